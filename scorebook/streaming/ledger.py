@@ -1,0 +1,54 @@
+"""Turning deliveries of box-score lines, with their repeats and corrections, into signed changes."""
+
+from __future__ import annotations
+
+import dataclasses
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from scorebook.plans.lines import current_lines
+from scorebook.schemas import FEEDS, INT, struct_of
+from scorebook.sources.tables import Change, VersionedTable
+from scorebook.streaming.base import has_batch
+
+
+class LineLedger:
+    """An append-only table in which a line's new revision has ``sign`` 1 and the one it supersedes -1.
+
+    A reversal repeats the old line in full. So the entries of any player, day or week add up to its current
+    lines on their own, even when a correction has moved a line elsewhere. A batch writes only its own
+    entries, and after ``max_batches`` of them those that cancel out are dropped.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str], max_batches: int = 500) -> None:
+        self.columns = ["line_id", "revision", *columns]
+        self.max_batches = max_batches
+        self.table = VersionedTable(spark, path)
+        self.table.create(StructType([*(FEEDS["game_log"][name] for name in self.columns), *struct_of(sign=INT)]))
+
+    def record(self, delivery: DataFrame, batch_id: int) -> DataFrame:
+        """Store the entries for a batch and return them; for a repeated batch, return those stored before."""
+        version = self.table.version()
+        if not has_batch(version, batch_id):
+            if len(version.folders) >= self.max_batches:
+                version = self.table.commit(version, current_lines(self.entries().where("sign > 0")))
+            version = self.table.commit(version, self._changes(delivery), Change((), {"batch_id": batch_id}))
+        return self.table.read(dataclasses.replace(version, folders=version.folders[-1:]))
+
+    def entries(self) -> DataFrame:
+        """All entries so far."""
+        return self.table.read()
+
+    def _changes(self, delivery: DataFrame) -> DataFrame:
+        # Line ids mostly rise with time, so the lower bound lets the scan skip the files of old batches.
+        recent = F.col("line_id") >= delivery.agg(F.min("line_id")).scalar()
+        known = self.entries().where((F.col("sign") > 0) & recent)
+        known = known.join(delivery.select("line_id").distinct(), "line_id", "left_semi")
+        old = current_lines(known).withColumn("sign", F.lit(-1))
+        new = current_lines(delivery.select(*self.columns)).withColumn("sign", F.lit(1))
+        # A stored revision wins against an equal one, as it sorts first.
+        winner = F.first("sign").over(Window.partitionBy("line_id").orderBy(F.desc("revision"), "sign"))
+        return old.unionByName(new).withColumn("winner", winner).where("winner > 0").drop("winner")
