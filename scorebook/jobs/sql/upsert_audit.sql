@@ -7,5 +7,6 @@ WITH loads AS (
     FROM (SELECT *, min(run_date) OVER (PARTITION BY player_id) AS first_seen FROM typed_stats)
     GROUP BY run_date
 )
-SELECT *, (sum(inserted) OVER so_far - updated)::BIGINT AS untouched, (sum(inserted) OVER so_far)::BIGINT AS table_rows
+SELECT *, (sum(inserted) OVER so_far - inserted - updated)::BIGINT AS untouched,
+       (sum(inserted) OVER so_far)::BIGINT AS table_rows
 FROM loads WINDOW so_far AS (ORDER BY run_date)
