@@ -1 +1,5 @@
-"""Column expressions. All of them are built-in Spark SQL and run inside the JVM."""
+"""Column expressions. All of them are built-in Spark SQL and run inside the JVM.
+
+Those that are repeated over many columns are written as SQL text, which reaches the JVM in one call where
+a chain of ``Column`` operators takes dozens.
+"""

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,15 +15,6 @@ MILESTONE_CATEGORIES = ("pts", "reb", "ast", "stl", "blk")
 DOUBLE_FIGURES = 10
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def add_up(terms: Iterable[Column]) -> Column:
-    """The sum of several columns of one row."""
-    return reduce(operator.add, terms)
-
-
 def or_zero(value: Column | str) -> Column:
     """The value, with null counted as 0."""
     return F.coalesce(value, F.lit(0))
@@ -36,16 +25,15 @@ def total(name: str) -> Column:
     return F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`")
 
 
-def ratio(numerator: Column | str, denominator: Column | str, decimals: int | None = None) -> Column:
-    """A quotient that is null unless the denominator is positive. Halves are rounded away from zero."""
-    divisor = _column(denominator)
-    quotient = F.when(divisor > 0, _column(numerator) / divisor)
-    return quotient if decimals is None else F.round(quotient, decimals)
+def ratio(numerator: str, denominator: str, decimals: int | None = None) -> Column:
+    """The quotient of two SQL expressions; null unless the second is positive. Halves round away from zero."""
+    quotient = f"CASE WHEN ({denominator}) > 0 THEN ({numerator}) / ({denominator}) END"
+    return F.expr(quotient if decimals is None else f"round({quotient}, {decimals})")
 
 
-def fantasy_points(weights: Mapping[str, Column | float] = STANDARD_WEIGHTS) -> Column:
-    """The weighted sum of the named totals."""
-    return add_up(F.col(name) * weight for name, weight in weights.items())
+def fantasy_points(weights: Mapping[str, float | str] = STANDARD_WEIGHTS) -> Column:
+    """The weighted sum of the named totals. A weight is a number or a column's name, and a null one adds 0."""
+    return F.expr(" + ".join(f"{name} * coalesce(double({weight}), 0)" for name, weight in weights.items()))
 
 
 def categories_in_double_figures() -> Column:

@@ -16,49 +16,35 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def text(name: str) -> Column:
-    """The text unchanged, or null if it is empty."""
-    value = quoted(name)
-    return F.expr(f"CASE WHEN {value} != '' THEN {value} END")
-
-
-def whole_number(name: str, sql_type: str = "int") -> Column:
-    """An integer whose fraction is dropped, since tools write 220 as '220.0' in a column with gaps.
+def typed_sql(name: str, data_type: DataType) -> str:
+    """SQL that reads the text column ``name`` as ``data_type``.
 
-    The digits never pass through a double, so 64-bit ids stay exact.
+    Empty text is null. A whole number drops its fraction, since tools write 220 as '220.0' in a column with
+    gaps, and it never passes through a double, so 64-bit ids stay exact. A double must be a finite decimal;
+    Spark's own cast would also let 'NaN', 'inf', '1d' and hexadecimal through.
     """
     value = quoted(name)
-    return F.expr(
-        f"CASE WHEN {value} RLIKE r'{WHOLE_NUMBER}' "
-        f"THEN try_cast(substring_index({value}, '.', 1) AS {sql_type}) END"
-    )
-
-
-def decimal_number(name: str) -> Column:
-    """A finite double. Spark's own cast would also let 'NaN', 'inf', '1d' and hexadecimal through."""
-    value = quoted(name)
-    number = f"try_cast({value} AS double)"
-    return F.expr(
-        f"CASE WHEN {value} RLIKE r'{DECIMAL_NUMBER}' AND abs({number}) < double('inf') THEN {number} END"
-    )
-
-
-def typed(name: str, data_type: DataType) -> Column:
-    """The text column ``name`` read as ``data_type``."""
     if isinstance(data_type, StringType):
-        return text(name)
+        return f"CASE WHEN {value} != '' THEN {value} END"
     if isinstance(data_type, IntegralType):
-        return whole_number(name, data_type.simpleString())
+        number = f"try_cast(substring_index({value}, '.', 1) AS {data_type.simpleString()})"
+        return f"CASE WHEN {value} RLIKE r'{WHOLE_NUMBER}' THEN {number} END"
     if isinstance(data_type, DoubleType):
-        return decimal_number(name)
+        number = f"try_cast({value} AS double)"
+        return f"CASE WHEN {value} RLIKE r'{DECIMAL_NUMBER}' AND abs({number}) < double('inf') THEN {number} END"
     raise TypeError(f"no lenient reading of {name} as {data_type.simpleString()}")
 
 
+def typed(name: str, data_type: DataType) -> Column:
+    """The text column ``name`` read as ``data_type``, by the rules of :func:`typed_sql`."""
+    return F.expr(typed_sql(name, data_type))
+
+
 def iso_date(value: Column) -> Column:
     """The date, if the text is exactly a real yyyy-MM-dd date."""
     return F.when(value.rlike(ISO_DATE), value.try_cast("date"))
 
 
-def leading_date(value: Column) -> Column:
+def leading_date(value: Column | str) -> Column:
     """The date that a text such as '1990-02-03T00:00:00' starts with."""
     return iso_date(F.substring(value, 1, 10))

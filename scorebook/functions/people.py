@@ -1,4 +1,4 @@
-"""Cleaning of the personal details in a profile."""
+"""Cleaning of the personal details in a profile. Every function takes the name of a column."""
 
 from __future__ import annotations
 
@@ -16,29 +16,28 @@ FEET_AND_INCHES = r"^\s*+\+?\d++\s*+-\s*+\+?\d++\s*+\z"
 POSITIONS = ("guard", "forward", "center")
 
 
-def height_in_cm(height: Column) -> Column:
+def height_in_cm(height: str) -> Column:
     """A height such as '6-9' in centimetres, to one decimal; null for any other form."""
-    feet = F.substring_index(height, "-", 1).try_cast("double")
-    inches = F.substring_index(height, "-", -1).try_cast("double")
-    centimetres = (feet * INCHES_PER_FOOT + inches) * CM_PER_INCH
-    return F.when(height.rlike(FEET_AND_INCHES) & (centimetres < float("inf")), F.round(centimetres, 1))
+    feet, inches = (f"try_cast(substring_index({height}, '-', {side}) AS double)" for side in (1, -1))
+    cm = f"({feet} * {INCHES_PER_FOOT} + {inches}) * {CM_PER_INCH}D"
+    return F.expr(f"CASE WHEN {height} RLIKE r'{FEET_AND_INCHES}' AND {cm} < double('inf') THEN round({cm}, 1) END")
 
 
-def weight_in_kg(pounds: Column) -> Column:
+def weight_in_kg(pounds: str) -> Column:
     """Pounds in kilograms, to one decimal."""
-    return F.round(pounds * KG_PER_POUND, 1)
+    return F.expr(f"round({pounds} * {KG_PER_POUND}D, 1)")
 
 
 def _ascii_lower(value: Column) -> Column:
     return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def main_position(position: Column) -> Column:
+def main_position(position: str) -> Column:
     """The first position of a text such as 'Forward-Center', in lower case; null if it is not a known one."""
     first = _ascii_lower(F.trim(F.substring_index(position, "-", 1)))
     return F.when(first.isin(*POSITIONS), first)
 
 
-def name_key(name: Column) -> Column:
+def name_key(name: str) -> Column:
     """A name without differences of ASCII case and spacing. Accents still tell names apart."""
     return _ascii_lower(F.regexp_replace(F.trim(name), " {2,}", " "))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from scorebook.operators.concurrency import concurrently
 from scorebook.reports import dashboard
@@ -36,29 +38,43 @@ class Edition:
         self.folder = str(folder)
         self.markers = MarkerLog(spark, f"{folder}/_ready")
 
-    def refresh(self, stats: VersionedTable, profiles: VersionedTable, as_of: datetime.date | None = None) -> dict:
-        """Rebuild the edition unless no load has changed its tables since, and return what is published."""
+    def refresh(self, stats: VersionedTable, profiles: VersionedTable, as_of: datetime.date | None = None) -> bool:
+        """Rebuild the edition if a load has changed its tables since the last time, and say whether one had."""
         day = as_of or datetime.date.max
         stats_version, profile_version = stats.version_as_of(day), profiles.version_as_of(day)
         sources = {"stats_version": stats_version.number, "profile_version": profile_version.number}
         published = self.markers.latest()
         if published and sources.items() <= published.items():
-            return published
+            return False
 
         build = f"build-{uuid.uuid4().hex}"
         datasets = build_datasets(stats.read(stats_version), profiles.read(profile_version))
-
-        def write(name: str) -> None:
-            datasets[name].write.parquet(f"{self.folder}/{build}/{name}")
-
-        concurrently(self.spark, write, datasets)
-        published = {"build": build, "datasets": list(datasets), **sources}
-        self.markers.add(published)
-        return published
+        writes = [partial(rows.write.parquet, f"{self.folder}/{build}/{name}") for name, rows in datasets.items()]
+        concurrently(self.spark, writes)
+        schemas = {name: rows.schema.jsonValue() for name, rows in datasets.items()}
+        self.markers.add({"build": build, "schemas": schemas, **sources})
+        return True
 
     def read(self, dataset: str) -> DataFrame:
         """A dataset as last published."""
+        return self._read(self._published(), dataset)
+
+    def contents(self) -> DataFrame:
+        """Each published dataset with the table versions that it came from and its number of rows."""
+        published = self._published()
+        versions = [f"{published[name]} AS {name}" for name in ("stats_version", "profile_version")]
+        sizes = [
+            self._read(published, name).selectExpr(f"'{name}' AS dataset", *versions, "count(*) AS row_count")
+            for name in published["schemas"]
+        ]
+        return reduce(DataFrame.union, sizes)
+
+    def _published(self) -> dict:
         published = self.markers.latest()
-        if published is None or dataset not in published["datasets"]:
-            raise LookupError(f"{self.folder} holds no published dataset {dataset}")
-        return self.spark.read.parquet(f"{self.folder}/{published['build']}/{dataset}")
+        if published is None:
+            raise LookupError(f"nothing is published in {self.folder}")
+        return published
+
+    def _read(self, published: dict, dataset: str) -> DataFrame:
+        schema = StructType.fromJson(published["schemas"][dataset])
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{published['build']}/{dataset}")

@@ -3,58 +3,66 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Mapping
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from scorebook.jobs.loads import PROFILES, STATS, Receipt, load_landed
-from scorebook.plans.lines import Scope, lines_in_scope, players_in_scope
+from scorebook.jobs.datasets import PROFILES, STATS
+from scorebook.jobs.loads import load_landed
+from scorebook.jobs.screening import Receipt
+from scorebook.operators.concurrency import concurrently
+from scorebook.plans.lines import ALL_GAMES, Scope, lines_in_scope, players_in_scope
 from scorebook.plans.profiles import failed_lookups, found_profiles, look_up_profiles
 from scorebook.plans.totals import player_totals, rank_measures
 from scorebook.schemas import PROFILE_COLUMNS, STATS_COLUMNS
 from scorebook.sources.feeds import read_feed
 from scorebook.sources.landing import Extract, LandingZone
 from scorebook.sources.scratch import materialize
-from scorebook.sources.tables import Change, VersionedTable
+from scorebook.sources.tables import VersionedTable
+
+
+class ProfileExtraction(NamedTuple):
+    """A landed profile extract, and its records beside the id that each was requested for."""
+
+    extract: Extract
+    found: DataFrame
 
 
 def extract_stats(
-    game_log: DataFrame, output_folder: str, scope: Scope = Scope(), run_date: datetime.date | None = None
+    game_log: DataFrame, output_folder: str, scope: Scope = ALL_GAMES, run_date: datetime.date | None = None
 ) -> Extract:
     """Land the totals and ranks of every player in scope as the 64-column stats extract of ``run_date``."""
     ranked = rank_measures(player_totals(lines_in_scope(game_log, scope)))
     zone = LandingZone(game_log.sparkSession, output_folder, STATS.name)
-    return zone.publish(ranked.select(*STATS_COLUMNS), run_date or datetime.date.today())
+    return zone.publish(ranked.selectExpr(*STATS_COLUMNS), run_date or datetime.date.today())
 
 
 def extract_profiles(
     game_log: DataFrame,
     responses: DataFrame,
     output_folder: str,
-    scope: Scope = Scope(),
+    scope: Scope = ALL_GAMES,
     run_date: datetime.date | None = None,
-) -> tuple[Extract, DataFrame]:
+) -> ProfileExtraction:
     """Land the profiles of the players in scope as the 12-column profile extract of ``run_date``.
 
-    A failed lookup does not fail the run; it is recorded in :func:`lookup_failures`. Returns the extract,
-    and its records beside the id that each was requested for.
+    A failed lookup does not fail the run; it is recorded in :func:`lookup_failures`.
     """
     spark, run_date = game_log.sparkSession, run_date or datetime.date.today()
     lookups = materialize(look_up_profiles(players_in_scope(game_log, scope), responses))
-
-    failures = failed_lookups(lookups).withColumn("run_date", F.lit(run_date))
-    report = lookup_failures(spark, output_folder)
-    report.commit(report.create(failures.schema, ["run_date"]), failures, Change([(run_date,)]))
+    lookup_failures(spark, output_folder, run_date).overwrite(failed_lookups(lookups))
 
     # Two requests can be answered with the same person. The load keeps the last record, so order matters.
     found = found_profiles(lookups)
     records = found.orderBy("requested_id").select(*PROFILE_COLUMNS)
-    return LandingZone(spark, output_folder, PROFILES.name).publish(records, run_date), found
+    return ProfileExtraction(LandingZone(spark, output_folder, PROFILES.name).publish(records, run_date), found)
 
 
-def lookup_failures(spark: SparkSession, output_folder: str) -> VersionedTable:
-    """The players whose lookup failed in each profile extraction, and why."""
-    return VersionedTable(spark, f"{output_folder}/lookup_failures")
+def lookup_failures(spark: SparkSession, output_folder: str, run_date: datetime.date) -> VersionedTable:
+    """The players whose lookup failed in the profile extraction of a day, and why."""
+    return VersionedTable(spark, f"{output_folder}/lookup_failures/{run_date}")
 
 
 def land_archive(spark: SparkSession, data_dir: str, dataset: str, output_folder: str) -> LandingZone:
@@ -65,11 +73,16 @@ def land_archive(spark: SparkSession, data_dir: str, dataset: str, output_folder
 
 
 def refresh_stats(
-    game_log: DataFrame, raw_folder: str, table: VersionedTable, scope: Scope, run_date: datetime.date
+    game_log: DataFrame, raw_folder: str, table: VersionedTable, runs: Mapping[datetime.date, Scope]
 ) -> list[Receipt]:
-    """The daily run: extract, land and load. Run it again after a stop at any point."""
-    extract = extract_stats(game_log, raw_folder, scope, run_date)
-    return load_landed(table, STATS, LandingZone(table.spark, raw_folder, STATS.name), [extract])
+    """The daily run: extract, land and load. Run it again after a stop at any point.
+
+    ``runs`` gives the scope of each run date, usually one. Missed runs are caught up together, and each
+    still makes its own version.
+    """
+    extractions = [partial(extract_stats, game_log, raw_folder, scope, day) for day, scope in runs.items()]
+    extracts = concurrently(table.spark, extractions)
+    return load_landed(table, STATS, LandingZone(table.spark, raw_folder, STATS.name), extracts)
 
 
 def refresh_profiles(
@@ -77,10 +90,13 @@ def refresh_profiles(
     responses: DataFrame,
     raw_folder: str,
     table: VersionedTable,
-    scope: Scope,
-    run_date: datetime.date,
+    runs: Mapping[datetime.date, Scope],
 ) -> list[Receipt]:
-    """The weekly run: look up, land and load, from the responses fetched through ``run_date``."""
-    known = responses.where(F.to_date("fetched_at") <= run_date)
-    extract, _ = extract_profiles(game_log, known, raw_folder, scope, run_date)
-    return load_landed(table, PROFILES, LandingZone(table.spark, raw_folder, PROFILES.name), [extract])
+    """The weekly run, like :func:`refresh_stats`. Each run sees the responses fetched through its date."""
+
+    def extract(day: datetime.date) -> Extract:
+        known = responses.where(f"fetched_at < TIMESTAMP_NTZ '{day + datetime.timedelta(days=1)}'")
+        return extract_profiles(game_log, known, raw_folder, runs[day], day).extract
+
+    extracts = concurrently(table.spark, [partial(extract, day) for day in runs])
+    return load_landed(table, PROFILES, LandingZone(table.spark, raw_folder, PROFILES.name), extracts)

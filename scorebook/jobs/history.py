@@ -1,4 +1,4 @@
-"""Partitioned tables that keep all seasons: the game log, the season totals and the day-by-day standings."""
+"""Partitioned tables that keep all seasons: the season totals and the day-by-day standings."""
 
 from __future__ import annotations
 
@@ -15,29 +15,6 @@ from scorebook.plans.totals import player_totals
 from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import Change, VersionedTable
 
-GAME_LOG_PARTITIONS = ("season", "game_month")
-
-
-def load_game_log(delivery: DataFrame, path: str) -> VersionedTable:
-    """Upsert delivered lines into the table of current lines, partitioned by season and month.
-
-    Only a higher revision replaces a line. The partitions that such lines enter or leave are rewritten;
-    of the others, only the key columns are read. A delivery with nothing new makes no version.
-    """
-    table = VersionedTable(delivery.sparkSession, path)
-    incoming = current_lines(delivery).withColumn("game_month", F.trunc("game_date", "month"))
-    base = table.create(incoming.schema, GAME_LOG_PARTITIONS)
-
-    partition = F.struct(*GAME_LOG_PARTITIONS)
-    stored = table.read(base).select("line_id", F.col("revision").alias("_stored"), partition.alias("_leaves"))
-    news = materialize(incoming.join(stored, "line_id", "left").where("_stored IS NULL OR revision > _stored"))
-    touched = news.select(F.inline(F.array_compact(F.array(partition, "_leaves")))).distinct().collect()
-    if touched:
-        unchanged = table.read(base, touched).join(news.where(F.isnotnull("_stored")), "line_id", "left_anti")
-        rows = unchanged.unionByName(news.drop("_stored", "_leaves"))
-        table.commit(base, rows.hint("rebalance", *GAME_LOG_PARTITIONS), Change(touched))
-    return table
-
 
 def store_season_totals(game_log: DataFrame, path: str) -> VersionedTable:
     """Replace the stored totals of every season that ``game_log`` mentions; other seasons stay."""
@@ -67,9 +44,8 @@ def daily_standings(lines: DataFrame, first_day: datetime.date, last_day: dateti
         )
         .withColumn("pts_per_game", ratio("pts", "gp", 1))
     )
-    days = spells.select(
-        F.explode(F.sequence(F.unix_date("since"), F.unix_date("until"))).alias("day"), "*"
-    ).select(F.date_from_unix_date("day").alias("date_to"), "player_id", "gp", "pts", "pts_per_game")
+    days = spells.selectExpr("explode(sequence(unix_date(since), unix_date(until))) AS day", "*")
+    days = days.selectExpr("date_from_unix_date(day) AS date_to", "player_id", "gp", "pts", "pts_per_game")
     return add_ranks(days, [Ranking("pts_per_game")], ["player_id"], ["date_to"])
 
 

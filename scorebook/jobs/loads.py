@@ -7,95 +7,32 @@ up takes the same few Spark jobs as loading one.
 from __future__ import annotations
 
 import datetime
-import logging
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from scorebook.functions.parsing import whole_number
+from scorebook.jobs import screening
+from scorebook.jobs.datasets import Dataset
+from scorebook.jobs.screening import Receipt
+from scorebook.operators.concurrency import concurrently
 from scorebook.operators.conform import require_columns
-from scorebook.operators.lookup import Lookup
 from scorebook.operators.merge import count_new_keys, successive_upserts
-from scorebook.plans.profiles import curate_profiles
-from scorebook.plans.stats import curate_stats
-from scorebook.schemas import (
-    BIGINT,
-    DATE,
-    PLAYER_METADATA,
-    PLAYER_STATS,
-    PROFILE_COLUMNS,
-    STATS_COLUMNS,
-    STRING,
-    struct_of,
-)
+from scorebook.schemas import BIGINT, DATE, struct_of
 from scorebook.sources.catalog import CatalogTable
-from scorebook.sources.csv_files import SOURCE, read_csv
+from scorebook.sources.csv_files import read_csv
 from scorebook.sources.landing import Extract, LandingZone
-from scorebook.sources.markers import MarkerLog
-from scorebook.sources.scratch import materialize
-from scorebook.sources.tables import STEP, Change, Partition, Version, VersionedTable
-
-logger = logging.getLogger(__name__)
+from scorebook.sources.tables import STEP, Change, Version, VersionedTable
 
-# How many waiting extracts share one pass, which keeps plans small after a long outage.
+# How many waiting extracts share one pass, which limits the work that a failure loses after a long outage.
 EXTRACTS_PER_PASS = 32
 
-NULL_KEY = "null_player_id"
-REPEATED_KEY = "repeated_player_id"
-
 LOAD_LOG = struct_of(
     version=BIGINT,
     run_date=DATE,
     **dict.fromkeys("raw_rows null_key_rows repeated_rows inserted updated untouched table_rows".split(), BIGINT),
 )
 
-_ID, _ORDER = "_player_id", "_order"
-
-
-@dataclass(frozen=True)
-class Dataset:
-    """How one kind of extract becomes rows of its table."""
-
-    name: str
-    columns: tuple[str, ...]
-    schema: StructType
-    curate: Callable[[DataFrame], DataFrame]
-    partition_by: tuple[str, ...] = ()
-
-    @property
-    def keys(self) -> list[str]:
-        """The columns that identify a stored row."""
-        return ["player_id", *self.partition_by]
-
-
-STATS = Dataset("stats", STATS_COLUMNS, PLAYER_STATS, curate_stats)
-PROFILES = Dataset("metadata", PROFILE_COLUMNS, PLAYER_METADATA, curate_profiles)
-STATS_BY_SEASON = Dataset(
-    "stats",
-    ("season", *STATS_COLUMNS),
-    StructType([*struct_of(season=STRING), *PLAYER_STATS]),
-    partial(curate_stats, within=["season"]),
-    partition_by=("season",),
-)
-
-
-@dataclass(frozen=True)
-class Receipt:
-    """What was found in one extract, and its ``outcome``: 'loaded', 'already_loaded' or 'refused'."""
-
-    run_date: datetime.date
-    outcome: str
-    raw_rows: int
-    null_key_rows: int
-    repeated_rows: int
-    checksum: str
-    partitions: tuple[Partition, ...]
-
 
 def load_folder(
     spark: SparkSession,
@@ -113,7 +50,7 @@ def load_folder(
     Every file is bound by its own header, and a missing column fails the load before anything is written.
     """
     records = read_csv(spark, input_folder, dataset.columns, optional=["row_id"], renames=renames)
-    dated = records.withColumn("run_date", F.lit(run_date) if run_date else F.current_date())
+    dated = records.withColumn("run_date", F.lit(run_date or datetime.date.today()))
     return load_records(CatalogTable(spark, catalog, database, table), dataset, dated, strict)
 
 
@@ -134,10 +71,8 @@ def load_landed(
     receipts = []
     for start in range(0, len(waiting), EXTRACTS_PER_PASS):
         batch = waiting[start : start + EXTRACTS_PER_PASS]
-        scans = map(zone.read, batch)
-        records = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
         sources = {extract.run_date: extract.folder for extract in batch}
-        receipts += load_records(table, dataset, records, strict, sources)
+        receipts += load_records(table, dataset, zone.read(*batch), strict, sources)
     return receipts
 
 
@@ -157,165 +92,71 @@ def load_records(
     """
     require_columns(records.columns, [*dataset.columns, "run_date"])
     base = table.create(dataset.schema, dataset.partition_by)
-    screened = _screen(records, dataset)
-    receipts = _inspect(screened, dataset, base, strict)
-    _report(table, receipts)
-    accepted = [receipt for receipt in receipts if receipt.outcome == "loaded"]
-    if accepted:
-        screened = screened.where(F.col("run_date").isin([receipt.run_date for receipt in accepted]))
-        _set_aside(table, dataset, screened.where(F.isnotnull("reason")), accepted)
-        kept = screened.where(F.isnull("reason")).withColumn("player_id", F.col(_ID))
-        _upsert(table, base, dataset, kept.select("run_date", *dataset.columns), accepted, sources or {})
-    return receipts
-
-
-def _screen(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """The records, read once, each with the ``reason`` to leave it out or null.
-
-    "Last" goes by ``row_id`` and then by place in the files. Repeats are found among the keys alone and
-    joined back, so the wide records are not shuffled and a much-repeated key overloads no task.
-    """
-    present = {name.lower() for name in records.columns}
-    row_id = F.col("row_id").try_cast("bigint") if "row_id" in present else F.lit(None).cast("bigint")
-    file = F.col(f"{SOURCE}.file") if SOURCE in present else F.lit(None).cast("string")
-    offset = F.col(f"{SOURCE}.offset") if SOURCE in present else F.monotonically_increasing_id()
-    staged = materialize(
-        records.fillna("", subset=list(dataset.partition_by)).select(
-            "run_date",
-            *dataset.columns,
-            whole_number("player_id", "bigint").alias(_ID),
-            F.struct(row_id.alias("row_id"), file.alias("file"), offset.alias("offset")).alias(_ORDER),
-        )
-    )
-    keys = [_ID, "run_date", *dataset.partition_by]
-    repeated = (
-        staged.where(F.isnotnull(_ID))
-        .groupBy(*keys)
-        .agg(F.max(_ORDER).alias("_last"), F.count("*").alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .drop("_copies")
-    )
-    reason = F.when(F.isnull(_ID), NULL_KEY).when(F.col(_ORDER) < F.col("_last"), REPEATED_KEY)
-    return Lookup.computed(repeated, keys).attach(staged, spread_by=[_ORDER]).withColumn("reason", reason)
-
-
-def _inspect(screened: DataFrame, dataset: Dataset, base: Version, strict: bool) -> list[Receipt]:
-    """Count and checksum every extract, and decide what happens to it."""
-    values = ", ".join(f"coalesce({name}, '')" for name in dataset.columns)
-    tallies = screened.groupBy("run_date", *dataset.partition_by).agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(F.col("reason") == NULL_KEY).alias("null_key_rows"),
-        F.count_if(F.col("reason") == REPEATED_KEY).alias("repeated_rows"),
-        F.bit_xor(F.when(F.isnull("reason"), F.expr(f"xxhash64({values})"))).alias("content"),
+    screened = screening.screen(records, dataset)
+    receipts = screening.inspect(screened, dataset, base.notes.get("checksums", {}), strict)
+    screening.report(table, receipts)
+    accepted = [receipt for receipt in receipts if receipt.outcome == screening.LOADED]
+    if not accepted:
+        return receipts
+
+    days = [receipt.run_date for receipt in accepted]
+    screened = screened.where(F.col("run_date").isin(days))
+    step = F.array_position(F.lit(days), F.col("run_date")).cast("int")
+    kept = screening.kept_records(screened, dataset).withColumn(STEP, step)
+    touched = {partition for receipt in accepted for partition in receipt.partitions}
+    stored = table.read(base, touched if dataset.partition_by else None)
+    states, inserted, _ = concurrently(
+        table.spark,
+        [
+            lambda: _states(stored, dataset.curate(kept), dataset, accepted),
+            lambda: dict(count_new_keys(stored, kept, dataset.keys, STEP).collect()),
+            lambda: screening.set_aside(table, dataset, screened, accepted),
+        ],
     )
-    by_date: dict[datetime.date, list[Row]] = defaultdict(list)
-    for tally in tallies.collect():
-        by_date[tally.run_date].append(tally)
-
-    receipts = []
-    for run_date, parts in sorted(by_date.items()):
-        raw, null_keys, repeats, content = (
-            sum(part[name] or 0 for part in parts)
-            for name in ("raw_rows", "null_key_rows", "repeated_rows", "content")
-        )
-        checksum = f"{raw}:{content}"
-        if base.notes.get("checksums", {}).get(str(run_date)) == checksum:
-            outcome = "already_loaded"
-        else:
-            outcome = "refused" if strict and null_keys + repeats else "loaded"
-        partitions = tuple(tuple(part[name] for name in dataset.partition_by) for part in parts)
-        receipts.append(Receipt(run_date, outcome, raw, null_keys, repeats, checksum, partitions))
+    table.commit(base, states, *_changes(base, accepted, inserted, sources or {}))
     return receipts
 
 
-def _report(table: VersionedTable, receipts: list[Receipt]) -> None:
-    """Log every outcome, and keep a record of each refusal beside the table."""
-    for receipt in receipts:
-        refused = receipt.outcome == "refused"
-        logger.log(
-            logging.WARNING if refused else logging.INFO,
-            "extract of %(run_date)s %(outcome)s: %(raw_rows)d rows, %(null_key_rows)d without a player id, "
-            "%(repeated_rows)d repeated",
-            vars(receipt),
-        )
-        if refused and receipt.checksum not in {refusal["checksum"] for refusal in refusals(table)}:
-            MarkerLog(table.spark, f"{table.path}/refusals").add(vars(receipt))
-
-
-def _set_aside(table: VersionedTable, dataset: Dataset, rejected: DataFrame, receipts: list[Receipt]) -> None:
-    """Replace the quarantine of these run dates, so that a rerun adds nothing twice."""
-    schema = struct_of(
-        run_date=DATE, reason=STRING, row_id=BIGINT, file=STRING, **dict.fromkeys(dataset.columns, STRING)
-    )
-    store = quarantine(table)
-    days = Change([(receipt.run_date,) for receipt in receipts])
-    rows = rejected.select("run_date", "reason", f"{_ORDER}.row_id", f"{_ORDER}.file", *dataset.columns)
-    store.commit(store.create(schema, ["run_date"]), rows.hint("rebalance", "run_date"), days)
-
-
-def _upsert(
-    table: VersionedTable,
-    base: Version,
-    dataset: Dataset,
-    kept: DataFrame,
-    receipts: list[Receipt],
-    sources: Mapping[datetime.date, str],
-) -> None:
-    """Commit one version per extract, each rewriting only the partitions that its extract holds."""
-    step = F.array_position(F.lit([receipt.run_date for receipt in receipts]), F.col("run_date"))
-    kept = kept.withColumn(STEP, step.cast("int"))
-    touched = {partition for receipt in receipts for partition in receipt.partitions}
-    stored = table.read(base, touched if dataset.partition_by else None)
-
-    incoming = dataset.curate(kept).select(*dataset.schema.names, STEP)
+def _states(stored: DataFrame, curated: DataFrame, dataset: Dataset, receipts: Sequence[Receipt]) -> DataFrame:
+    """The rows to write for each extract: the table after its upsert, in the partitions that it holds."""
+    incoming = curated.selectExpr(*dataset.schema.names, STEP)
     states = successive_upserts(stored, incoming, dataset.keys, "ingestion_date", STEP, len(receipts))
-    if dataset.partition_by:
-        rewritten = [
-            F.struct(*map(F.lit, (number, *partition)))
-            for number, receipt in enumerate(receipts, 1)
-            for partition in receipt.partitions
-        ]
-        states = states.where(F.struct(STEP, *dataset.partition_by).isin(rewritten))
-
-    inserted = dict(count_new_keys(stored, kept, dataset.keys, STEP).collect())
+    if not dataset.partition_by:
+        return states
+    rewritten = [
+        F.struct(*map(F.lit, (step, *partition)))
+        for step, receipt in enumerate(receipts, 1)
+        for partition in receipt.partitions
+    ]
+    return states.where(F.struct(STEP, *dataset.partition_by).isin(rewritten))
+
+
+def _changes(
+    base: Version, receipts: Sequence[Receipt], inserted: Mapping[int, int], sources: Mapping[datetime.date, str]
+) -> list[Change]:
+    """One change per extract, whose notes hold its row of the load log and what marks it as taken."""
     changes, notes = [], base.notes
-    for number, receipt in enumerate(receipts, 1):
-        day = str(receipt.run_date)
+    for step, receipt in enumerate(receipts, 1):
+        day, new_rows = str(receipt.run_date), inserted.get(step, 0)
+        rows_before, updated = notes.get("load", {}).get("table_rows", 0), receipt.kept_rows - new_rows
         notes = {
             "as_of": str(max(base.as_of, receipt.run_date)),
             "checksums": notes.get("checksums", {}) | {day: receipt.checksum},
             "sources": notes.get("sources", {}) | {day: sources.get(receipt.run_date)},
-            "load": _log_row(receipt, base.number + number, inserted.get(number, 0), notes.get("load")),
+            "load": {
+                "version": base.number + step,
+                "run_date": day,
+                "raw_rows": receipt.raw_rows,
+                "null_key_rows": receipt.null_key_rows,
+                "repeated_rows": receipt.repeated_rows,
+                "inserted": new_rows,
+                "updated": updated,
+                "untouched": rows_before - updated,
+                "table_rows": rows_before + new_rows,
+            },
         }
-        changes.append(Change(receipt.partitions if dataset.partition_by else None, notes))
-    table.commit(base, states, *changes)
-
-
-def _log_row(receipt: Receipt, version: int, inserted: int, previous: dict | None) -> dict:
-    rows_before = previous["table_rows"] if previous else 0
-    updated = receipt.raw_rows - receipt.null_key_rows - receipt.repeated_rows - inserted
-    return {
-        "version": version,
-        "run_date": str(receipt.run_date),
-        "raw_rows": receipt.raw_rows,
-        "null_key_rows": receipt.null_key_rows,
-        "repeated_rows": receipt.repeated_rows,
-        "inserted": inserted,
-        "updated": updated,
-        "untouched": rows_before - updated,
-        "table_rows": rows_before + inserted,
-    }
-
-
-def quarantine(table: VersionedTable) -> VersionedTable:
-    """The records that a table's loads left out, as they were delivered and with the reason."""
-    return VersionedTable(table.spark, f"{table.path}/quarantine")
-
-
-def refusals(table: VersionedTable) -> list[dict]:
-    """The receipts of the extracts that strict loads refused."""
-    log = MarkerLog(table.spark, f"{table.path}/refusals")
-    return [log.read(number) for number in log.numbers()]
+        changes.append(Change(receipt.partitions if base.partition_by else None, notes))
+    return changes
 
 
 def load_log(table: VersionedTable) -> DataFrame:

@@ -7,17 +7,22 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.jobs import extracts, history, profile_changes, setup, uploads
+from scorebook.functions.measures import total
+from scorebook.jobs import extracts, history, profile_changes, revisions, setup, uploads
 from scorebook.jobs.dashboard import Edition
-from scorebook.jobs.loads import PROFILES, STATS, STATS_BY_SEASON, Dataset, load_landed, load_log, load_records
+from scorebook.jobs.datasets import PROFILES, STATS, STATS_BY_SEASON, Dataset
+from scorebook.jobs.loads import load_landed, load_log, load_records
 from scorebook.jobs.rollback import withdraw_last_load
+from scorebook.jobs.screening import quarantine
+from scorebook.operators.concurrency import concurrently
 from scorebook.plans.archive import current_profiles, profiles_by_load
 from scorebook.plans.lines import Scope
+from scorebook.plans.queries import MARCH_SCOPE
 from scorebook.plans.stats import SUMMARY_COLUMNS
 from scorebook.reports.versions import points_added
 from scorebook.schemas import FRACTIONAL_MEASURES, PLAYER_DETAILS
@@ -29,8 +34,6 @@ from scorebook.sources.landing import LandingZone
 from scorebook.sources.scratch import new_folder
 from scorebook.sources.tables import VersionedTable
 
-MARCH_SCOPE = Scope(SEASON, REGULAR_SEASON, MARCH_REPORT)
-
 
 def _land_archive(spark: SparkSession, data_dir: str, dataset: Dataset) -> LandingZone:
     return extracts.land_archive(spark, data_dir, dataset.name, new_folder(spark, "raw"))
@@ -81,27 +84,27 @@ def totals_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = "gp l min fg3_pct tov blka pf pts fantasy_pts dd2"
     types = {
         "player_id": "bigint",
-        **PLAYER_DETAILS,
+        **{name: data_type.simpleString() for name, data_type in PLAYER_DETAILS.items()},
         **{name: "double" if name in FRACTIONAL_MEASURES else "bigint" for name in measures.split()},
         **{f"{name}_rank": "int" for name in ranked.split()},
     }
     landed = LandingZone(spark, folder, STATS.name).read()
-    return landed.select(*[F.col(name).cast(data_type) for name, data_type in types.items()])
+    return landed.selectExpr(*[f"cast({name} AS {sql_type})" for name, sql_type in types.items()])
 
 
 def metadata_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records landed as the profile extract for the March report, each beside the id asked for."""
     game_log, responses = (read_feed(spark, data_dir, feed) for feed in ("game_log", "profile_responses"))
-    return extracts.extract_profiles(game_log, responses, new_folder(spark, "raw"), MARCH_SCOPE, MARCH_REPORT)[1]
+    return extracts.extract_profiles(game_log, responses, new_folder(spark, "raw"), MARCH_SCOPE, MARCH_REPORT).found
 
 
 def daily_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stats table after two daily runs: one at the end of last season, one for the March report."""
     folder = new_folder(spark, "refresh")
     table = VersionedTable(spark, f"{folder}/{setup.STATS_TABLE}")
-    game_log = read_feed(spark, data_dir, "game_log")
-    for season, day in ((PREVIOUS_SEASON, date(2024, 4, 15)), (SEASON, MARCH_REPORT)):
-        extracts.refresh_stats(game_log, folder, table, Scope(season, REGULAR_SEASON, day), day)
+    days = {PREVIOUS_SEASON: date(2024, 4, 15), SEASON: MARCH_REPORT}
+    runs = {day: Scope(season, REGULAR_SEASON, day) for season, day in days.items()}
+    extracts.refresh_stats(read_feed(spark, data_dir, "game_log"), folder, table, runs)
     return table.read().select(*SUMMARY_COLUMNS)
 
 
@@ -110,15 +113,15 @@ def weekly_metadata_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "refresh")
     table = VersionedTable(spark, f"{folder}/{setup.PROFILE_TABLE}")
     game_log, responses = (read_feed(spark, data_dir, feed) for feed in ("game_log", "profile_responses"))
-    for day in (date(2025, 3, 3), date(2025, 4, 14)):
-        extracts.refresh_profiles(game_log, responses, folder, table, Scope(SEASON, REGULAR_SEASON, day), day)
+    runs = {day: Scope(SEASON, REGULAR_SEASON, day) for day in (date(2025, 3, 3), date(2025, 4, 14))}
+    extracts.refresh_profiles(game_log, responses, folder, table, runs)
     return table.read()
 
 
 def land_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw layer holds once every archived extract of both datasets is published."""
-    stats, profiles = (_land_archive(spark, data_dir, dataset).inventory() for dataset in (STATS, PROFILES))
-    return stats.union(profiles)
+    stats, profiles = concurrently(spark, [partial(_land_archive, spark, data_dir, kind) for kind in (STATS, PROFILES)])
+    return stats.inventory().union(profiles.inventory())
 
 
 def csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +155,12 @@ def upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_log(_load_archive(spark, data_dir, STATS)).drop("version")
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile records that the loads set aside, with the reason, to take up with their supplier."""
+    set_aside = quarantine(_load_archive(spark, data_dir, PROFILES)).read()
+    return set_aside.select("run_date", "row_id", "reason", "player_id", "player_name")
+
+
 def strict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stats table when every extract with a missing or repeated player id is refused."""
     columns = "player_id player_name gp pts pts_per_game pts_per_game_rank ingestion_date".split()
@@ -197,14 +206,14 @@ def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored game log by season and month, after one load up to the March report and one of the rest."""
     game_log, path = read_feed(spark, data_dir, "game_log"), new_folder(spark, "game_log")
-    early = F.to_date("published_at") < MARCH_REPORT
-    history.load_game_log(game_log.where(early), path)
-    lines = history.load_game_log(game_log.where(~early), path).read()
-    return lines.groupBy(*history.GAME_LOG_PARTITIONS).agg(
+    early = F.expr(f"published_at < TIMESTAMP_NTZ '{MARCH_REPORT}'")
+    revisions.load_game_log(game_log.where(early), path)
+    lines = revisions.load_game_log(game_log.where(~early), path).read()
+    return lines.groupBy(*revisions.PARTITIONS).agg(
         F.count("*").alias("line_count"),
         F.count_if(F.col("revision") > 1).alias("corrected_lines"),
         F.count_distinct("player_id").alias("player_count"),
-        F.coalesce(F.sum("pts"), F.lit(0)).alias("pts"),
+        total("pts"),
     )
 
 
@@ -223,14 +232,13 @@ def totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The datasets published for the March and April reports, with their table versions and sizes."""
-    stats, profiles = (_load_archive(spark, data_dir, dataset) for dataset in (STATS, PROFILES))
-    folder, sizes = new_folder(spark, "dashboard"), []
-    for name, day in (("march", MARCH_REPORT), ("april", APRIL_REPORT)):
+    tables = concurrently(spark, [partial(_load_archive, spark, data_dir, kind) for kind in (STATS, PROFILES)])
+    folder = new_folder(spark, "dashboard")
+
+    def publish(name: str, day: date) -> DataFrame:
         edition = Edition(spark, f"{folder}/{name}")
-        published = edition.refresh(stats, profiles, day)
-        versions = {key: published[key] for key in ("stats_version", "profile_version")}
-        for dataset in published["datasets"]:
-            labels = {"edition": name, "dataset": dataset, "as_of": day, **versions}
-            columns = [F.lit(value).alias(key) for key, value in labels.items()]
-            sizes.append(edition.read(dataset).select(*columns, F.count("*").alias("row_count")))
-    return reduce(DataFrame.union, sizes)
+        edition.refresh(*tables, as_of=day)
+        return edition.contents().select(F.lit(name).alias("edition"), F.lit(day).alias("as_of"), "*")
+
+    editions = [partial(publish, "march", MARCH_REPORT), partial(publish, "april", APRIL_REPORT)]
+    return reduce(DataFrame.union, concurrently(spark, editions))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from scorebook.functions.parsing import whole_number
+from scorebook.functions.parsing import typed
 from scorebook.operators.latest import latest_per_key
 from scorebook.plans.uploads import ORIGIN, bind_records, compare_headers, complete_files, under_prefix
 from scorebook.schemas import BIGINT, INT, PROFILE_COLUMNS, STRING, TIMESTAMP, struct_of
@@ -28,8 +28,7 @@ def conform_uploads(files: DataFrame, path: str, prefix: str = RAW_PREFIXES["met
     """Store the records of the files that have all declared columns, and return the verdict on each file."""
     uploads = under_prefix(files, prefix)
     records = bind_records(complete_files(uploads, PROFILE_COLUMNS), PROFILE_COLUMNS).drop(ORIGIN)
-    table = VersionedTable(files.sparkSession, path)
-    table.commit(table.create(records.schema), records)
+    VersionedTable(files.sparkSession, path).overwrite(records)
     return compare_headers(uploads, PROFILE_COLUMNS)
 
 
@@ -49,7 +48,7 @@ def merge_uploads(files: DataFrame, path: str, prefix: str = RAW_PREFIXES["metad
 
     records = (
         bind_records(uploads, [name for name in schema.names if name != ORIGIN])
-        .withColumn("player_id", whole_number("player_id", "bigint"))
+        .withColumn("player_id", typed("player_id", BIGINT))
         .where(F.isnotnull("player_id"))
     )
     candidates = table.read(base).unionByName(records, allowMissingColumns=True)

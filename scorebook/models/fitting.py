@@ -1,8 +1,12 @@
-"""Fitting Spark ML models to named feature columns, with a fallback for when there is too little to learn from."""
+"""Fitting Spark ML models, with a fallback for when there is too little to learn from.
+
+Features, labels and fitted models are all SQL expressions. A model therefore scores rows in generated
+code, and can be logged or stored as the formula that it is.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,15 +15,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.measures import add_up, ratio
+from scorebook.functions.measures import ratio, total
 from scorebook.operators.lookup import Lookup
 from scorebook.operators.prefix import aggregate_higher
 
-Features = Mapping[str, Column]
-
 # A regression needs this many examples per feature; with fewer, their mean is the better forecast.
 EXAMPLES_PER_FEATURE = 5
 
+# No line with more points, or more seconds played, than these is believed.
+MOST_POINTS, MOST_SECONDS = 150, 6000
+
 
 class Fitted(NamedTuple):
     """What a model says about each row, and a small table on how well it does."""
@@ -28,62 +33,57 @@ class Fitted(NamedTuple):
     report: DataFrame
 
 
-def plausible(value: Column | str, low: float, high: float) -> Column:
+def plausible(value: str, low: float, high: float) -> str:
     """The value if it lies in a range, else null, so that a typing error cannot bend a model."""
-    column = F.col(value) if isinstance(value, str) else value
-    return F.when(column.between(low, high), column)
+    return f"CASE WHEN {value} >= {low} AND {value} <= {high} THEN {value} END"
 
 
-def feature_vector(features: Features) -> Column:
+def feature_vector(features: Sequence[str]) -> Column:
     """The features as the vector column that Spark ML expects. None of them may be null."""
-    return array_to_vector(F.array(*[value.cast("double") for value in features.values()])).alias("features")
+    return array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in features)})")).alias("features")
 
 
-def linear_score(features: Features, weights, intercept: float) -> Column:
-    """A fitted linear model as a plain expression, so that scoring runs in generated code."""
-    terms = [value * float(weight) for value, weight in zip(features.values(), weights, strict=True)]
-    return add_up([F.lit(float(intercept)), *terms])
+def training_table(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """The examples in the form that Spark ML learns from."""
+    return examples.select(feature_vector(features), F.expr(f"double({label}) AS label"))
 
 
-def fit_regression(examples: DataFrame, features: Features, label: Column, shrinkage: float = 1e-3) -> Column:
-    """Fit a ridge regression in one pass over the examples, and return its prediction."""
-    count, mean = examples.agg(F.count("*"), F.avg(label)).first()
-    if count < EXAMPLES_PER_FEATURE * len(features):
-        return F.lit(mean or 0.0)
-    table = examples.select(feature_vector(features), label.cast("double").alias("label"))
-    if examples.where(label != mean).isEmpty():
-        return F.lit(mean)
-    model = LinearRegression(solver="normal", regParam=shrinkage).fit(table)
-    return linear_score(features, model.coefficients, model.intercept)
+def linear_score(features: Sequence[str], weights: Iterable[float], intercept: float) -> str:
+    """The weighted sum of the features."""
+    terms = [f"{weight}D * ({value})" for value, weight in zip(features, weights, strict=True)]
+    return f"({' + '.join([f'{intercept}D', *terms])})"
 
 
-def fit_probability(examples: DataFrame, features: Features, label: Column, shrinkage: float = 1e-3) -> Column:
+def fit_regression(examples: DataFrame, features: Sequence[str], label: str, shrinkage: float = 1e-3) -> str:
+    """Fit a ridge regression by its normal equations, and return its prediction."""
+    summary = examples.selectExpr("count(*)", f"avg({label})", f"min({label}) < max({label})")
+    count, mean, varies = summary.first()
+    if count < EXAMPLES_PER_FEATURE * len(features) or not varies:
+        return f"{mean or 0.0}D"
+    model = LinearRegression(solver="normal", regParam=shrinkage).fit(training_table(examples, features, label))
+    return linear_score(features, model.coefficients.toArray(), model.intercept)
+
+
+def fit_probability(examples: DataFrame, features: Sequence[str], label: str, shrinkage: float = 1e-3) -> str:
     """Fit a logistic regression to a boolean label, and return the probability that it is true."""
-    count, positives = examples.agg(F.count("*"), F.count_if(label)).first()
+    count, positives = examples.selectExpr("count(*)", f"count_if({label})").first()
     if positives in (0, count):
-        return F.lit((positives + 0.5) / (count + 1))
-    table = examples.select(feature_vector(features), label.cast("double").alias("label"))
-    model = LogisticRegression(regParam=shrinkage, maxIter=50, tol=1e-4).fit(table)
-    return 1 / (1 + F.exp(-linear_score(features, model.coefficients.toArray(), model.intercept)))
+        return f"{(positives + 0.5) / (count + 1)}D"
+    model = LogisticRegression(regParam=shrinkage, maxIter=50, tol=1e-4).fit(training_table(examples, features, label))
+    return f"(1 / (1 + exp(-{linear_score(features, model.coefficients.toArray(), model.intercept)})))"
 
 
-def root_mean_squared_error(forecast: Column | str, actual: str) -> Column:
+def root_mean_squared_error(forecast: str, actual: str) -> Column:
     """The error of a forecast over the rows where the actual value is known."""
-    return F.sqrt(F.avg(F.pow(F.try_subtract(forecast, actual), 2)))
+    return F.expr(f"sqrt(avg(pow(double({forecast}) - {actual}, 2)))")
 
 
 def roc_area(scored: DataFrame, score: str, truth: str, per: str) -> DataFrame:
     """Per group, the chance that a true row scores above a false one, ties counting half."""
-    histogram = Lookup.computed(
-        scored.groupBy(per, score).agg(
-            F.count_if(truth).alias("positives"), F.count_if(~F.col(truth)).alias("negatives")
-        ),
-        [per, score],
-    )
-    above = aggregate_higher(histogram.table, [per], score, {"above": (F.sum, F.col("positives"))}, histogram.small)
-    wins = F.sum((F.coalesce("above", F.lit(0)) + F.col("positives") / 2) * F.col("negatives"))
-    return above.groupBy(per).agg(
-        F.sum("positives").alias("positives"),
-        F.sum("negatives").alias("negatives"),
-        ratio(ratio(wins, F.sum("positives")), F.sum("negatives")).alias("roc_area"),
+    counts = scored.groupBy(per, score).agg(
+        F.expr(f"count_if({truth}) AS positives"), F.expr(f"count_if(NOT {truth}) AS negatives")
     )
+    histogram = Lookup.computed(counts, [per, score])
+    above = aggregate_higher(histogram.table, [per], score, {"above": (F.sum, "positives")}, histogram.small)
+    area = ratio("sum((coalesce(above, 0) + positives / 2) * negatives)", "double(sum(positives)) * sum(negatives)")
+    return above.groupBy(per).agg(total("positives"), total("negatives"), area.alias("roc_area"))

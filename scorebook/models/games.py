@@ -1,79 +1,72 @@
-"""Forecasts for single games, from what was known the day before."""
+"""Forecasts of a player's points in single games, from what was known the day before."""
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.measures import or_zero
-from scorebook.models.fitting import Fitted, fit_regression, plausible, root_mean_squared_error
-from scorebook.reports.form import with_fixture
+from scorebook.models.fitting import MOST_POINTS, Fitted, fit_regression, plausible, root_mean_squared_error
+from scorebook.plans.lines import with_fixture
 from scorebook.sources.scratch import materialize
 
 # The spans, in days, over which recent form is measured: about half a season, and a month.
 SEASON_DAYS, MONTH_DAYS = 150, 30
+# A longer break than this many days rests a player no further.
 LONGEST_REST = 14
 
+_BELIEVABLE_POINTS = plausible("pts", 0, MOST_POINTS)
+
 
 def forecast_points(lines: DataFrame, games: DataFrame, cutoff: datetime.date) -> Fitted:
     """The points of every registered player's line after ``cutoff``, by a model fitted to those through it.
 
     The report sets its error beside that of always predicting the training lines' mean.
     """
-    scored = lines.where(~F.col("is_guest") & F.isnotnull("pts"))
-    at_home = or_zero(F.expr("int(team_id = home_team_id) - int(team_id = away_team_id)")).alias("at_home")
-    played = materialize(with_fixture(scored, games).select("line_id", "player_id", "game_date", "pts", at_home))
+    scored = with_fixture(lines.where("NOT is_guest AND pts IS NOT NULL"), games)
+    at_home = "coalesce(int(team_id = home_team_id) - int(team_id = away_team_id), 0) AS at_home"
+    played = materialize(scored.selectExpr("line_id", "player_id", "game_date", "pts", at_home))
     # Both sides are plain shuffles here, so adaptive execution can split a player's overfull day.
     rows = materialize(played.join(_form_before_each_day(played), ["player_id", "game_date"]))
 
     is_training = F.col("game_date") <= cutoff
-    training = rows.where(is_training & F.col("pts").between(0, 150))
-    constant, typical = rows.where(is_training).agg(F.avg("pts"), F.avg(plausible("pts", 0, 150))).first()
-
-    def level(span: str, prior: Column, prior_games: float) -> Column:
-        """The mean over a span, drawn towards a prior while there are few games."""
-        return (F.col(f"{span}_pts") + prior * prior_games) / (F.col(f"{span}_games") + prior_games)
+    constant, typical = rows.where(is_training).selectExpr("avg(pts)", f"avg({_BELIEVABLE_POINTS})").first()
+    career = _level("career", f"{typical or 0.0}D", 0.5)
+    season = _level("season", career, 3)
+    features = [career, season, _level("month", season, 3), "rest", f"at_home * {season}"]
+    model = fit_regression(rows.where(is_training).where(f"{_BELIEVABLE_POINTS} IS NOT NULL"), features, "pts")
 
-    career = level("career", F.lit(typical or 0.0), 0.5)
-    season = level("season", career, 3)
-    features = {
-        "career": career,
-        "season": season,
-        "month": level("month", season, 3),
-        "rest": F.col("rest"),
-        "at_home": F.col("at_home") * season,
-    }
-    predicted = F.greatest(fit_regression(training, features, F.col("pts")), F.lit(0.0))
-    forecast = rows.where(~is_training).select(
-        "line_id", "player_id", "game_date", F.col("pts").alias("actual_pts"), predicted.alias("predicted_pts")
+    forecast = rows.where(~is_training).selectExpr(
+        "line_id", "player_id", "game_date", "pts AS actual_pts", f"greatest({model}, 0D) AS predicted_pts"
     )
     report = forecast.agg(
         F.count("*").alias("lines_checked"),
         root_mean_squared_error("predicted_pts", "actual_pts").alias("model_error"),
-        root_mean_squared_error(F.lit(constant).cast("double"), "actual_pts").alias("constant_error"),
+        root_mean_squared_error(f"{constant or 0.0}D", "actual_pts").alias("constant_error"),
     )
     return Fitted(forecast, report)
 
 
+def _level(span: str, prior: str, prior_games: float) -> str:
+    """The mean points over a span, drawn towards a prior while there are few games."""
+    return f"(({span}_pts + {prior} * {prior_games}D) / ({span}_games + {prior_games}D))"
+
+
 def _form_before_each_day(played: DataFrame) -> DataFrame:
     """Per player and day played: the rest since their last game, and their games and points on earlier days."""
-    by_day = Window.partitionBy("player_id").orderBy(F.unix_date("game_date"))
+    by_day = Window.partitionBy("player_id").orderBy("day")
     spans = {"career": Window.unboundedPreceding, "season": -SEASON_DAYS, "month": -MONTH_DAYS}
-    points = plausible("pts", 0, 150)
-    rest = F.least(F.datediff("game_date", F.lag("game_date").over(by_day)), F.lit(LONGEST_REST))
+    form = {
+        f"{span}_{name}": or_zero(F.sum(name).over(by_day.rangeBetween(start, -1)))
+        for span, start in spans.items()
+        for name in ("games", "pts")
+    }
     return (
         played.groupBy("player_id", "game_date")
-        .agg(F.count(points).alias("games"), F.sum(points).alias("pts"))
-        .select(
-            "player_id",
-            "game_date",
-            rest.alias("rest"),
-            *[
-                or_zero(F.sum(name).over(by_day.rangeBetween(start, -1))).alias(f"{span}_{name}")
-                for span, start in spans.items()
-                for name in ("games", "pts")
-            ],
-        )
+        .agg(F.expr(f"count({_BELIEVABLE_POINTS}) AS games"), F.expr(f"sum({_BELIEVABLE_POINTS}) AS pts"))
+        .withColumn("day", F.unix_date("game_date"))
+        .withColumns({"rest": F.least(F.col("day") - F.lag("day").over(by_day), F.lit(LONGEST_REST)), **form})
+        .drop("day", "games", "pts")
     )

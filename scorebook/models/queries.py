@@ -9,7 +9,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.models import games, ratings, seasons, styles
+from scorebook.models import availability, games, ratings, seasons, styles
 from scorebook.models.fitting import Fitted
 from scorebook.plans.folder import FeedFolder
 from scorebook.season import MARCH_REPORT, PREVIOUS_SEASON, SEASON
@@ -70,3 +70,9 @@ def next_game_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast and actual points of every line after the March report."""
     data = FeedFolder(spark, data_dir)
     return _reported("points", games.forecast_points(data.lines, data.feed("games"), MARCH_REPORT))
+
+
+def injury_aware_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's chance of playing, and expected points, in their team's games after the March report."""
+    data = FeedFolder(spark, data_dir)
+    return _reported("availability", availability.forecast_availability(data.lines, data.feed("games"), MARCH_REPORT))

@@ -1,4 +1,4 @@
-"""Ratings that correct for who was played. Each is the solution of a sparse system of equations."""
+"""Ratings that correct for who was played. Each season's are the solution of a sparse system of equations."""
 
 from __future__ import annotations
 
@@ -6,78 +6,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.measures import total
-from scorebook.operators.linear_system import solve
-from scorebook.reports.form import with_fixture
+from scorebook.operators.linear_system import COUPLINGS_PER_BLOCK, solve
+from scorebook.plans.lines import with_fixture
 from scorebook.season import REGULAR_SEASON
 from scorebook.sources.scratch import materialize
 
 # Every team is rated as if it had also drawn this many games against a team of the average rating.
-PRIOR_GAMES, AVERAGE_RATING = 2, 100.0
+PRIOR_GAMES, AVERAGE_RATING = 2, 100
 # Every defence is rated as if it had also faced this many lines on which it had no effect.
 PRIOR_LINES = 200
 
 
-def team_strength(games: DataFrame, precision: float = 1e-7) -> DataFrame:
+def _unknown(role: str, id_column: str) -> str:
+    """SQL for the name of a team's or player's unknown in one season."""
+    return f"concat_ws(' ', {role}, {id_column}, season)"
+
+
+def _size_and_area() -> tuple[Column, Column]:
+    """What the solver needs to know of an unknown's couplings. Most stay within a league, so that is the area."""
+    return F.count("*").alias("coupling_count"), F.min("area").alias("area")
+
+
+def team_strength(
+    games: DataFrame, precision: float = 1e-7, couplings_per_block: int = COUPLINGS_PER_BLOCK
+) -> DataFrame:
     """Each team's rating per regular season: its mean margin plus its opponents' mean rating.
 
     The prior games make every equation diagonally dominant, so no rating is off by more than ``precision``.
     """
-    played = games.where(
-        (F.col("season_type") == REGULAR_SEASON) & (F.col("home_team_id") != F.col("away_team_id"))
-    ).withColumn("margin", F.col("home_pts").cast("bigint") - F.col("away_pts"))
     sides = "stack(2, home_team_id, away_team_id, margin, away_team_id, home_team_id, -margin)"
-
-    def team(name: str) -> Column:
-        return F.struct("season", F.col(name).alias("team_id"))
-
     pairings = materialize(
-        played.where(F.isnotnull("margin"))
-        .selectExpr("season", f"{sides} AS (team_id, opponent_id, total_margin)")
-        .groupBy(team("team_id").alias("unknown"), team("opponent_id").alias("other"))
-        .agg(F.count("*").alias("game_count"), total("total_margin"))
+        games.where(F.col("season_type") == REGULAR_SEASON)
+        .selectExpr("*", "bigint(home_pts) - away_pts AS margin")
+        .where("margin IS NOT NULL AND home_team_id != away_team_id")
+        .selectExpr("season", "league_id", f"{sides} AS (team_id, opponent_id, total_margin)")
+        .groupBy("season", "team_id", "opponent_id")
+        .agg(F.count("*").alias("game_count"), total("total_margin"), F.min("league_id").alias("area"))
     )
+    team, opponent = (_unknown("'team'", name) for name in ("team_id", "opponent_id"))
+    named = ("season AS system", f"{team} AS unknown")
+    couplings = pairings.selectExpr(*named, f"{opponent} AS other", "-game_count AS weight")
+    # The unknowns are the ratings less the average.
     equations = (
-        pairings.groupBy("unknown")
-        .agg(total("game_count"), total("total_margin"))
-        .withColumns(
-            {
-                "diagonal": F.col("game_count") + PRIOR_GAMES,
-                "target": F.col("total_margin") + PRIOR_GAMES * AVERAGE_RATING,
-                "value": F.lit(AVERAGE_RATING),
-            }
-        )
+        pairings.groupBy("season", "team_id")
+        .agg(total("game_count"), total("total_margin"), *_size_and_area())
+        .selectExpr("*", *named, f"game_count + {PRIOR_GAMES} AS diagonal", "total_margin AS target")
     )
-    solution = solve(equations, pairings.withColumn("weight", -F.col("game_count")), precision * PRIOR_GAMES)
-    return solution.select("unknown.*", "game_count", "total_margin", F.col("value").alias("rating"))
+    solved = solve(equations, couplings, precision * PRIOR_GAMES, couplings_per_block)
+    return solved.selectExpr("season", "team_id", "game_count", "total_margin", f"{AVERAGE_RATING} + value AS rating")
 
 
-def opponent_adjusted_scoring(lines: DataFrame, games: DataFrame, tolerance: float = 5e-4) -> DataFrame:
+def opponent_adjusted_scoring(
+    lines: DataFrame, games: DataFrame, tolerance: float = 5e-4, couplings_per_block: int = COUPLINGS_PER_BLOCK
+) -> DataFrame:
     """Each player's regular-season points per game against an average defence.
 
     Points are modelled as the player's level plus the opponent's effect, and both are fitted together by
     least squares, with the effects drawn towards zero. The lines are first totalled per player and opponent.
     """
-    team, home, away = F.col("team_id"), F.col("home_team_id"), F.col("away_team_id")
     scored = lines.where((F.col("season_type") == REGULAR_SEASON) & F.isnotnull("pts"))
+    opponent = F.expr("if(team_id = home_team_id, away_team_id, home_team_id) AS opponent_id")
     meetings = materialize(
         with_fixture(scored, games)
-        .where((team == home) != (team == away))
-        .groupBy("season", "player_id", F.when(team == home, away).otherwise(home).alias("opponent_id"))
-        .agg(F.count("*").alias("weight"), total("pts"))
-    )
-    player = "struct(season, true AS is_player, player_id AS id)"
-    opponent = "struct(season, false AS is_player, opponent_id AS id)"
-    couplings = meetings.selectExpr(
-        f"stack(2, {player}, {opponent}, {opponent}, {player}) AS (unknown, other)", "weight", "pts"
+        .where("(team_id = home_team_id) != (team_id = away_team_id)")
+        .groupBy("season", "player_id", opponent)
+        .agg(F.count("*").alias("gp"), total("pts"), F.min("league_id").alias("area"))
     )
+    sides = "stack(2, 'player', player_id, 'defence', opponent_id, 'defence', opponent_id, 'player', player_id)"
+    both_ways = meetings.selectExpr("season", "area", "gp", "pts", f"{sides} AS (role, id, other_role, other_id)")
+    named = ("season AS system", f"{_unknown('role', 'id')} AS unknown")
+    couplings = both_ways.selectExpr(*named, f"{_unknown('other_role', 'other_id')} AS other", "gp AS weight")
     equations = (
-        couplings.groupBy("unknown")
-        .agg(F.sum("weight").alias("gp"), F.sum("pts").alias("target"))
-        .withColumn("diagonal", F.expr(f"gp + if(unknown.is_player, 0, {PRIOR_LINES})"))
-        .withColumn("value", F.expr("if(unknown.is_player, target / gp, 0D)"))
-    )
-    return (
-        solve(equations, couplings, tolerance)
-        .where("unknown.is_player")
-        .selectExpr("unknown.season", "unknown.id AS player_id", "gp", "target / gp AS raw_pts", "value AS adjusted_pts")
+        both_ways.groupBy("season", "role", "id")
+        .agg(total("gp"), total("pts"), *_size_and_area())
+        .selectExpr("*", *named, f"gp + if(role = 'player', 0, {PRIOR_LINES}) AS diagonal", "pts AS target")
     )
+    players = solve(equations, couplings, tolerance, couplings_per_block).where("role = 'player'")
+    return players.selectExpr("season", "id AS player_id", "gp", "pts / gp AS raw_pts", "value AS adjusted_pts")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.measures import STANDARD_WEIGHTS, fantasy_points, or_zero, ratio, season_year, total
+from scorebook.functions.measures import STANDARD_WEIGHTS, fantasy_points, season_year, total
 from scorebook.models.fitting import (
+    MOST_POINTS,
+    MOST_SECONDS,
     Fitted,
     fit_probability,
     fit_regression,
@@ -22,6 +26,9 @@ from scorebook.sources.scratch import materialize
 # The age around which players peak; features measure age from here.
 PEAK_AGE = 27
 
+# What voters may see in a player's season.
+MERITS = ("output", "output_per_game", "pts", "w", "gp")
+
 
 def _regular_season(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("is_guest") & (F.col("season_type") == REGULAR_SEASON))
@@ -35,40 +42,37 @@ def forecast_votes(lines: DataFrame, votes: DataFrame) -> Fitted:
     the ROC curve for the seasons whose votes are known.
     """
     league, candidate = ["season", "league_id"], ["season", "league_id", "player_id"]
-    merits = {
-        "output": fantasy_points(),
-        "output_per_game": fantasy_points() / (F.col("gp") + 2),
-        "scoring": F.col("pts"),
-        "wins": F.col("w"),
-        "games": F.col("gp"),
-    }
-    voted = votes.select(*candidate).distinct().withColumn("voted", F.lit(True))
     candidates = materialize(
         _regular_season(lines)
         .groupBy(*candidate)
         .agg(F.count("*").alias("gp"), F.count_if("won").alias("w"), *map(total, STANDARD_WEIGHTS))
-        .join(voted, candidate, "left")
-        .select(*candidate, F.isnotnull("voted").alias("voted"), *[merits[name].alias(name) for name in merits])
+        .withColumn("output", fantasy_points())
+        .join(votes.groupBy(*candidate).agg(F.count("*").alias("votes")), candidate, "left")
+        .selectExpr("*", "output / (gp + 2) AS output_per_game", "votes IS NOT NULL AS voted")
+        .select(*candidate, "voted", *MERITS)
     )
     norms = candidates.groupBy(*league).agg(
-        *[F.avg(name).alias(f"{name}_mean") for name in merits],
-        *[F.stddev_pop(name).alias(f"{name}_spread") for name in merits],
+        *[F.expr(f"avg({name}) AS {name}_mean") for name in MERITS],
+        *[F.expr(f"stddev_pop({name}) AS {name}_spread") for name in MERITS],
     )
-    compared = Lookup.computed(norms, league).attach(candidates, spread_by=["player_id"], how="inner")
-    features = {name: or_zero(ratio(F.col(name) - F.col(f"{name}_mean"), f"{name}_spread")) for name in merits}
+    compared = Lookup.computed(norms, league).attach(candidates, spread_by=["player_id"])
+    features = [f"coalesce(try_divide({name} - {name}_mean, {name}_spread), 0)" for name in MERITS]
 
     season = F.col("season")
     known = [name for (name,) in votes.select("season").distinct().collect()]
-    later = compared.where(season > min(known, default=None))
-    targets = [name for (name,) in later.select("season").distinct().collect()]
+    is_later = season > min(known, default=None)
+    targets = [name for (name,) in candidates.where(is_later).select("season").distinct().collect()]
 
     def fit(target: str) -> Column:
         examples = compared.where(season.isin(known) & (season < target))
-        return F.when(season == target, fit_probability(examples, features, F.col("voted")))
+        return F.when(season == target, F.expr(fit_probability(examples, features, "voted")))
 
-    probability = F.coalesce(*concurrently(lines.sparkSession, fit, targets), F.lit(0.0))
-    was_voted = F.when(season.isin(known), F.col("voted"))
-    forecast = later.select(*candidate, was_voted.alias("was_voted"), probability.alias("vote_probability"))
+    by_season = concurrently(lines.sparkSession, [partial(fit, target) for target in targets])
+    forecast = compared.where(is_later).select(
+        *candidate,
+        F.when(season.isin(known), F.col("voted")).alias("was_voted"),
+        F.coalesce(*by_season, F.lit(0.0)).alias("vote_probability"),
+    )
     return Fitted(forecast, roc_area(forecast.where(season.isin(known)), "vote_probability", "was_voted", "season"))
 
 
@@ -78,44 +82,33 @@ def forecast_scoring(lines: DataFrame, last_season: str, next_season: str, min_g
     The model learns the change from one season to the next, on pairs that end with ``last_season`` at the
     latest. The report sets its error beside that of simply repeating the last season.
     """
-    season, games = F.col("season"), F.col("gp")
+    season = F.col("season")
     seasons = materialize(
         _regular_season(lines)
         .groupBy("player_id", "season")
         .agg(
-            F.count("*").alias("gp"),
-            F.avg(or_zero("pts")).alias("rate"),
-            F.avg(plausible("fga", 0, 100)).alias("shots"),
-            F.avg(plausible("secs", 0, 6000) / 60).alias("minutes"),
-            F.avg(plausible("age", 14, 60)).alias("age"),
+            F.expr("count(*) AS gp"),
+            F.expr("avg(coalesce(pts, 0)) AS rate"),
+            F.expr(f"avg({plausible('fga', 0, MOST_POINTS)}) AS shots"),
+            F.expr(f"avg({plausible('secs', 0, MOST_SECONDS)}) / 60 AS minutes"),
+            F.expr(f"coalesce(avg({plausible('age', 14, 60)}) - {PEAK_AGE}, 0) AS past_peak"),
         )
-        .where(games >= min_games)
+        .where(F.col("gp") >= min_games)
         .withColumn("year", season_year())
     )
-    past = seasons.where((season <= last_season) & F.col("rate").between(0, 100))
-    outcomes = past.select("player_id", (F.col("year") - 1).alias("year"), F.col("rate").alias("next_rate"))
-
-    rate, past_peak = or_zero(plausible("rate", 0, 100)), or_zero(F.col("age") - PEAK_AGE)
-    features = {
-        "rate": rate,
-        "shots": F.coalesce("shots", rate),
-        "minutes": F.coalesce("minutes", rate * 2),
-        "past_peak": past_peak,
-        "rate_past_peak": rate * past_peak,
-    }
+    past = seasons.where((season <= last_season) & F.col("rate").between(0, MOST_POINTS))
+    outcomes = past.selectExpr("player_id", "year - 1 AS year", "rate AS next_rate")
     pairs = materialize(past.join(outcomes, ["player_id", "year"]))
-    change = fit_regression(pairs, features, F.col("next_rate") - rate, shrinkage=0.01)
 
-    actual = seasons.where(season == next_season).select("player_id", F.col("rate").alias("actual_rate"))
+    rate = f"coalesce({plausible('rate', 0, MOST_POINTS)}, 0)"
+    features = [rate, f"coalesce(shots, {rate})", f"coalesce(minutes, 2 * {rate})", "past_peak", f"{rate} * past_peak"]
+    change = fit_regression(pairs, features, "next_rate - rate", shrinkage=0.01)
+
+    actual = seasons.where(season == next_season).selectExpr("player_id", "rate AS actual_rate")
     forecast = (
         seasons.where(season == last_season)
         .join(actual, "player_id", "left")
-        .select(
-            "player_id",
-            F.col("rate").alias("last_rate"),
-            "actual_rate",
-            F.greatest(F.col("rate") + change, F.lit(0.0)).alias("predicted_rate"),
-        )
+        .selectExpr("player_id", "rate AS last_rate", "actual_rate", f"greatest(rate + {change}, 0D) AS predicted_rate")
     )
     report = forecast.agg(
         F.count("actual_rate").alias("players_checked"),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.measures import or_zero, ratio
 from scorebook.functions.people import POSITIONS, main_position
-from scorebook.models.fitting import Features, Fitted, feature_vector, linear_score, plausible
+from scorebook.models.fitting import Fitted, feature_vector, linear_score, plausible, training_table
 from scorebook.operators.concurrency import concurrently
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.sources.scratch import materialize
@@ -17,20 +19,23 @@ from scorebook.sources.scratch import materialize
 STYLE_RATES = ("pts_per_game", "reb_per_game", "ast_per_game", "stl_per_game", "blk_per_game")
 STYLE_SCORES = tuple(f"{rate}_score" for rate in STYLE_RATES)
 
+# The counts whose rate per minute tells positions apart.
+POSITION_COUNTS = ("reb", "ast", "stl", "blk", "fg3a")
+
 
 def style_scores(stats: DataFrame) -> DataFrame:
     """The players who have all five rates, with each rate in standard deviations from its mean."""
     players = materialize(stats.select("player_id", *STYLE_RATES)).dropna()
-    spreads = [F.when(F.min(rate) < F.max(rate), F.struct(F.avg(rate), F.stddev_pop(rate))) for rate in STYLE_RATES]
+    norms = [f"if(min({rate}) < max({rate}), array(avg({rate}), stddev_pop({rate})), NULL)" for rate in STYLE_RATES]
     scores = [
-        (F.col(rate) - spread[0]) / spread[1] if spread else F.lit(0.0)
-        for rate, spread in zip(STYLE_RATES, players.agg(*spreads).first(), strict=True)
+        f"({rate} - {norm[0]}D) / {norm[1]}D AS {rate}_score" if norm else f"0D AS {rate}_score"
+        for rate, norm in zip(STYLE_RATES, players.selectExpr(*norms).first(), strict=True)
     ]
-    return players.withColumns(dict(zip(STYLE_SCORES, scores, strict=True)))
+    return players.selectExpr("*", *scores)
 
 
 def similar_players(stats: DataFrame, count: int = 5) -> DataFrame:
-    """For each player, the ``count`` others whose per-game figures are nearest, by an approximate search."""
+    """For each player, the ``count`` others whose per-game figures are nearest."""
     return nearest_neighbours(style_scores(stats), "player_id", STYLE_SCORES, count)
 
 
@@ -40,71 +45,69 @@ def archetypes(stats: DataFrame, groups: int = 6, attempts: int = 3) -> Fitted:
     k-means can settle in a poor grouping, so the tightest of several ``attempts`` is kept.
     """
     players = style_scores(stats)
-    features = {name: F.col(name) for name in STYLE_SCORES}
     # Rates have one decimal, so many players coincide. Each set of figures is clustered once, with a weight.
-    points = materialize(players.groupBy(*STYLE_SCORES).count()).select(feature_vector(features), "count")
+    points = materialize(players.groupBy(*STYLE_SCORES).count()).select(feature_vector(STYLE_SCORES), "count")
 
-    def attempt(seed: int):
-        return KMeans(k=groups, weightCol="count", maxIter=50, tol=0.02, seed=seed).fit(points)
-
-    archetype = F.lit(0)
+    archetype = "0"
     if not points.isEmpty():
-        models = concurrently(stats.sparkSession, attempt, range(attempts))
+        learners = [KMeans(k=groups, weightCol="count", maxIter=50, tol=0.02, seed=seed) for seed in range(attempts)]
+        models = concurrently(stats.sparkSession, [partial(learner.fit, points) for learner in learners])
         centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
-        distances = F.array(*[_squared_distance(centre) for centre in sorted(map(tuple, centres))])
-        archetype = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+        # The nearest centre c is the one with the highest x·c - |c|²/2.
+        closeness = [linear_score(STYLE_SCORES, centre, -centre @ centre / 2) for centre in sorted(centres, key=tuple)]
+        archetype = _index_of_highest(closeness)
 
-    grouped = players.select("player_id", *STYLE_RATES, archetype.alias("archetype"))
-    means = [F.avg(rate).alias(rate) for rate in STYLE_RATES]
+    grouped = players.selectExpr("player_id", *STYLE_RATES, f"{archetype} AS archetype")
+    means = [F.expr(f"avg({rate}) AS {rate}") for rate in STYLE_RATES]
     return Fitted(grouped, grouped.groupBy("archetype").agg(F.count("*").alias("player_count"), *means))
 
 
-def _squared_distance(centre: tuple[float, ...]) -> Column:
-    return F.expr(" + ".join(f"pow({name} - {at}D, 2)" for name, at in zip(STYLE_SCORES, centre, strict=True)))
-
-
 def classify_positions(profiles: DataFrame, stats: DataFrame, folds: int = 3) -> Fitted:
     """Predict every player's position from body size and playing style, and report the accuracy.
 
     The players are split into ``folds`` by id, and each fold is predicted by a model fitted to the others.
     A player's own listing therefore never shapes their prediction, and a mismatch is worth a look.
     """
-    per_minute = {name: plausible(ratio(name, "min"), 0, 2) for name in ("reb", "ast", "stl", "blk", "fg3a")}
+    measures = {
+        "height": plausible("height_cm", 140, 250),
+        "weight": plausible("weight_kg", 40, 200),
+        **{name: f"sqrt({plausible(f'try_divide({name}, min)', 0, 2)})" for name in POSITION_COUNTS},
+    }
     players = materialize(
-        profiles.select("player_id", "position", "height_cm", "weight_kg")
-        .join(stats.select("player_id", "min", *per_minute), "player_id", "left")
-        .select(
+        profiles.select("player_id", main_position("position").alias("listed_position"), "height_cm", "weight_kg")
+        .join(stats.select("player_id", "min", *POSITION_COUNTS), "player_id", "left")
+        .selectExpr(
             "player_id",
-            main_position(F.col("position")).alias("listed_position"),
-            F.pmod(F.xxhash64("player_id"), F.lit(folds)).alias("fold"),
-            plausible("height_cm", 140, 250).alias("height"),
-            plausible("weight_kg", 40, 200).alias("weight"),
-            *[F.sqrt(rate).alias(name) for name, rate in per_minute.items()],
+            "listed_position",
+            f"pmod(xxhash64(player_id), {folds}) AS fold",
+            *[f"{value} AS {name}" for name, value in measures.items()],
         )
     )
-    measured = ["height", "weight", *per_minute]
-    means = players.agg(*[or_zero(F.avg(name)) for name in measured]).first()
-    features = {name: or_zero(F.col(name) - mean) for name, mean in zip(measured, means, strict=True)}
-    listed = players.where(F.isnotnull("listed_position"))
-
-    def predict(fold: int) -> Column:
-        return _fit_positions(listed.where(F.col("fold") != fold), features)
-
-    by_fold = F.array(*concurrently(stats.sparkSession, predict, range(folds)))
-    predicted = players.select("player_id", "listed_position", by_fold[F.col("fold")].alias("predicted_position"))
-    accuracy = F.avg((F.col("listed_position") == F.col("predicted_position")).cast("int"))
-    report = predicted.agg(F.count("listed_position").alias("held_out_players"), accuracy.alias("accuracy"))
+    means = players.selectExpr(*[f"coalesce(avg({name}), 0)" for name in measures]).first()
+    features = [f"coalesce({name} - {mean}D, 0)" for name, mean in zip(measures, means, strict=True)]
+    others = [players.where(f"listed_position IS NOT NULL AND fold != {fold}") for fold in range(folds)]
+    by_fold = concurrently(stats.sparkSession, [partial(_fit_positions, examples, features) for examples in others])
+
+    choice = " ".join(f"WHEN {fold} THEN {model}" for fold, model in enumerate(by_fold))
+    predicted = players.selectExpr("player_id", "listed_position", f"CASE fold {choice} END AS predicted_position")
+    report = predicted.selectExpr(
+        "count(listed_position) AS held_out_players", "avg(int(listed_position = predicted_position)) AS accuracy"
+    )
     return Fitted(predicted, report)
 
 
-def _fit_positions(examples: DataFrame, features: Features) -> Column:
+def _fit_positions(examples: DataFrame, features: Sequence[str]) -> str:
     """Fit a multinomial logistic regression, and return the position that it scores highest."""
-    seen = sorted(name for (name,) in examples.select("listed_position").distinct().collect())
+    seen = sorted(f"'{name}'" for (name,) in examples.select("listed_position").distinct().collect())
     if len(seen) < 2:
-        return F.lit((seen or POSITIONS)[0])
-    label = (F.array_position(F.lit(seen), F.col("listed_position")) - 1.0).alias("label")
+        return seen[0] if seen else f"'{POSITIONS[0]}'"
+    classes = f"array({', '.join(seen)})"
     learner = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, tol=1e-3)
-    model = learner.fit(examples.select(feature_vector(features), label))
+    model = learner.fit(training_table(examples, features, f"array_position({classes}, listed_position) - 1"))
     rows = zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray(), strict=True)
-    scores = F.array(*[linear_score(features, weights, intercept) for weights, intercept in rows])
-    return F.element_at(F.lit(seen), F.array_position(scores, F.array_max(scores)).cast("int"))
+    return f"{classes}[{_index_of_highest([linear_score(features, *row) for row in rows])}]"
+
+
+def _index_of_highest(scores: Sequence[str]) -> str:
+    entries = ", ".join(f"struct({score} AS score, {index} AS index)" for index, score in enumerate(scores))
+    return f"array_max(array({entries})).index"

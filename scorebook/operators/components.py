@@ -73,8 +73,6 @@ def _merge_neighbours(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:
     """The distinct edges that remain between merged nodes."""
-    one_end = merge.attach(edges.toDF("node", "other"), spread_by=["other"]).selectExpr(
-        "other AS node", "component AS a", "node AS other"
-    )
-    both_ends = merge.attach(one_end, spread_by=["other"]).where("a != component")
-    return both_ends.selectExpr("least(a, component) AS a", "greatest(a, component) AS b").distinct()
+    one_end = merge.renamed(node="a", component="new_a").attach(edges, spread_by=["b"])
+    both_ends = merge.renamed(node="b", component="new_b").attach(one_end, spread_by=["a"]).where("new_a != new_b")
+    return both_ends.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from scorebook.functions.parsing import typed
+from scorebook.functions.parsing import quoted, typed_sql
 
 
 class MissingColumnsError(ValueError):
@@ -38,7 +38,10 @@ def apply_types(records: DataFrame, schema: StructType) -> DataFrame:
     Columns that are typed already, and those that the schema does not name, pass through.
     """
     require_columns(records.columns, schema.names)
-    is_text = {name.lower() for name, data_type in records.dtypes if data_type == "string"}
-    return records.withColumns(
-        {field.name: typed(field.name, field.dataType) for field in schema if field.name in is_text}
+    readings = {field.name: f"{typed_sql(field.name, field.dataType)} AS {quoted(field.name)}" for field in schema}
+    return records.selectExpr(
+        *[
+            readings[name.lower()] if data_type == "string" and name.lower() in readings else quoted(name)
+            for name, data_type in records.dtypes
+        ]
     )

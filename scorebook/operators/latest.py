@@ -16,4 +16,4 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
     """
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     numbered = rows.withColumn("_recency", F.row_number().over(newest_first))
-    return numbered.where(F.col("_recency") <= count).drop("_recency")
+    return numbered.where(f"_recency <= {count}").drop("_recency")

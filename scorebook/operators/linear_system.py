@@ -1,64 +1,117 @@
-"""Large sparse systems of linear equations, solved by conjugate gradients with one join per step."""
+"""Large sparse systems of linear equations that are symmetric and positive definite.
+
+The unknowns are dealt into blocks of bounded size, keeping closely coupled ones together, and every task
+solves its blocks as if the others did not exist. Conjugate gradients over the whole system then correct for
+the couplings between blocks. Few couplings cross, so this takes a few shuffles where the plain method
+would take dozens.
+"""
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.lookup import is_small
-from scorebook.sources.scratch import materialize
+from scorebook.operators.lookup import Lookup
+from scorebook.sources.scratch import materialize, stage
 
+COUPLINGS_PER_BLOCK = 1_500_000
+MAX_STEPS = 1000
 
-def solve(equations: DataFrame, couplings: DataFrame, tolerance: float, max_steps: int = 2000) -> DataFrame:
-    """Solve a symmetric positive-definite system, and return ``equations`` with the solution as ``value``.
 
-    ``equations`` has one row per ``unknown`` with its ``diagonal`` entry, its right-hand side ``target``
-    and a first guess ``value``; other columns pass through. ``couplings`` holds the remaining entries, in
-    both directions, as ``unknown``, ``other`` and ``weight``, and is read in every step. The iteration ends
-    when no equation is off by more than ``tolerance``.
+def solve(
+    equations: DataFrame, couplings: DataFrame, tolerance: float, couplings_per_block: int = COUPLINGS_PER_BLOCK
+) -> DataFrame:
+    """Add the solution to ``equations`` as ``value``, such that none is off by more than ``tolerance``.
 
-    This is the form of Chronopoulos and Gear (1989), scaled by the diagonal. It needs a single aggregate
-    per step, and those three numbers are all that leaves the cluster.
+    ``equations`` has a row per ``unknown`` (a unique text) with its ``diagonal`` entry, its right-hand side
+    ``target`` and its ``coupling_count``. ``couplings`` holds the other entries, in both directions, as
+    ``unknown``, ``other`` and ``weight``. Both name the ``system``, which no coupling leaves; equations also
+    name an ``area`` of it, which few do. Areas affect only the speed.
     """
-    state = materialize(equations)
-    small = is_small(state)
-
-    def with_product(rows: DataFrame, vector: str) -> DataFrame:
-        entries = rows.selectExpr("unknown AS other", f"{vector} AS entry")
-        terms = couplings.join(F.broadcast(entries) if small else entries, "other")
-        kept = [name for name in rows.columns if name not in ("unknown", "product")]
-        return materialize(
-            rows.selectExpr("unknown", *kept, f"diagonal * ({vector}) AS product")
-            .unionByName(terms.selectExpr("unknown", "weight * entry AS product"), allowMissingColumns=True)
-            .groupBy("unknown")
-            .agg(F.sum("product").alias("product"), *[F.expr(f"max({name}) AS {name}") for name in kept])
-        )
+    equations = materialize(equations)
+    sizes = equations.groupBy("system").agg(F.sum("coupling_count").alias("size"))
+    blocks = math.ceil((sizes.agg(F.max("size")).first()[0] or 0) / couplings_per_block)
+    if blocks <= 1:
+        whole = (rows.withColumn("block", F.lit(0)) for rows in (equations, couplings))
+        return equations.join(_solve_blocks(*whole, tolerance), "unknown")
+    dealt = stage(_deal_into_blocks(equations, blocks, couplings_per_block))
+    return equations.join(_conjugate_gradients(dealt, couplings, tolerance), "unknown")
+
+
+def _deal_into_blocks(equations: DataFrame, blocks: int, couplings_per_block: int) -> DataFrame:
+    """Give each area one of its system's blocks, or as many in a row as it fills."""
+    area = ["system", "area"]
+    spans = equations.groupBy(*area).agg(F.ceil(F.sum("coupling_count") / couplings_per_block).alias("span"))
+    block = f"pmod(pmod(xxhash64(area), {blocks}) + pmod(xxhash64(unknown), coalesce(span, 1)), {blocks}) AS block"
+    spanning = Lookup.computed(spans.where("span > 1"), area).attach(equations, spread_by=["unknown"])
+    return spanning.selectExpr("system", block, "unknown", "diagonal", "target")
+
+
+def _solve_blocks(equations: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
+    """The ``value`` of each unknown, from the couplings within its block alone."""
 
-    state = with_product(state, "value").selectExpr(
-        *equations.columns, "target - product AS residual", "0D AS direction", "0D AS direction_product"
-    )
-    if state.where(F.abs("residual") > tolerance).isEmpty():
-        return state.select(*equations.columns)
+    def solve_block(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        unknowns = rows["unknown"].combine_chunks()
+        left, right = (pc.index_in(entries[end], unknowns).to_numpy() for end in ("unknown", "other"))
+        weight, diagonal, residual = (part.to_numpy() for part in (entries["weight"], rows["diagonal"], rows["target"]))
+        value, direction = np.zeros(len(rows)), residual / diagonal
+        energy = (residual * direction).sum()
+        # The outer iteration takes these solutions as exact, so they go far below its tolerance.
+        while np.abs(residual).max() > tolerance * 1e-5:
+            product = diagonal * direction + np.bincount(left, weight * direction[right], len(rows))
+            length = energy / (direction * product).sum()
+            value, residual = value + length * direction, residual - length * product
+            last_energy, energy = energy, (residual * residual / diagonal).sum()
+            direction = residual / diagonal + energy / last_energy * direction
+        return pa.table({"unknown": unknowns, "value": value})
 
+    block = ["system", "block"]
+    rows = equations.selectExpr(*block, "unknown", "double(diagonal)", "double(target)")
+    entries = couplings.selectExpr(*block, "unknown", "other", "double(weight)")
+    by_block = rows.groupBy(*block).cogroup(entries.groupBy(*block))
+    return by_block.applyInArrow(solve_block, "unknown string, value double")
+
+
+def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
+    """The ``value`` of each unknown, with the block solutions as preconditioner.
+
+    This is the form of Chronopoulos and Gear (1989), which needs one pass over the couplings per step.
+    Three numbers per step are all that leaves the cluster. ``target`` holds what is still unexplained.
+    """
+    blocks = Lookup.of(equations.select("unknown", "block"), ["unknown"])
+    one_end = blocks.attach(couplings.select("system", "unknown", "other", "weight"), spread_by=["other"])
+    placed = stage(blocks.renamed(unknown="other", block="other_block").attach(one_end, spread_by=["unknown"]))
+    inner, crossing = placed.where("block = other_block"), stage(placed.where("block != other_block"))
+
+    state = equations.selectExpr("*", "0D AS value", "0D AS direction", "0D AS direction_product")
     last_energy = length = None
-    for _ in range(max_steps):
-        state = with_product(state, "residual / diagonal")
-        [(worst, energy, curvature)] = state.selectExpr(
-            "max(abs(residual))", "sum(residual * residual / diagonal)", "sum(product * residual / diagonal)"
-        ).collect()
-        if worst <= tolerance:
-            return state.select(*equations.columns)
+    for _ in range(MAX_STEPS):
+        if state.where(F.abs("target") > tolerance).isEmpty():
+            return state.select("unknown", "value")
+        steps = stage(_solve_blocks(state, inner, tolerance).toDF("unknown", "step"))
+        from_outside = (
+            Lookup(steps.toDF("other", "step"), ["other"], blocks.small)
+            .attach(crossing, spread_by=["unknown"])
+            .groupBy("unknown")
+            .agg(F.expr("sum(weight * step) AS outside"))
+        )
+        state = stage(state.join(steps, "unknown").join(from_outside, "unknown", "left").fillna({"outside": 0.0}))
+        energy, curvature = state.selectExpr("sum(step * target)", "sum(step * (target + outside))").first()
         memory = energy / last_energy if last_energy else 0.0
         length = energy / (curvature - memory * energy / length if last_energy else curvature)
         last_energy = energy
-        direction = f"(residual / diagonal + {memory}D * direction)"
-        direction_product = f"(product + {memory}D * direction_product)"
-        state = state.withColumns(
-            {
-                "value": F.expr(f"value + {length}D * {direction}"),
-                "residual": F.expr(f"residual - {length}D * {direction_product}"),
-                "direction": F.expr(direction),
-                "direction_product": F.expr(direction_product),
-            }
+        direction = f"(step + {memory}D * direction)"
+        direction_product = f"(target + outside + {memory}D * direction_product)"
+        state = state.selectExpr(
+            *("system", "block", "unknown", "diagonal"),
+            f"target - {length}D * {direction_product} AS target",
+            f"value + {length}D * {direction} AS value",
+            f"{direction} AS direction",
+            f"{direction_product} AS direction_product",
         )
-    raise ArithmeticError(f"the equations are not solved to {tolerance} after {max_steps} steps")
+    raise ArithmeticError(f"the equations are not solved to {tolerance} after {MAX_STEPS} steps")

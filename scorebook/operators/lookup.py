@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
 from scorebook.functions.parsing import quoted
+from scorebook.operators.skew import SHARES, Crowds
 from scorebook.sources.scratch import materialize
 
 # The most bytes that may be broadcast or handled by a single task.
@@ -17,7 +18,6 @@ SMALL_TABLE_SETTING = "spark.scorebook.smallTableBytes"
 SMALL_TABLE_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
-_SALTS_PER_PARTITION = 4
 _KEY, _SALT = "_lookup_key", "_lookup_salt"
 
 
@@ -33,13 +33,16 @@ def is_small(table: DataFrame) -> bool:
     return size <= int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
 
 
-def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows that agree with a row of ``keys`` on all its columns, or with ``left_anti`` the others.
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null agrees with null, as it does within structs."""
+    key = f"struct({', '.join(keys)})"
+    values = [quoted(name) for name in table.columns if name not in keys]
+    return rows.join(table.selectExpr(f"{key} AS {_KEY}", *values), F.expr(f"{key} = {_KEY}"), how).drop(_KEY)
 
-    Null agrees with null.
-    """
-    key = F.struct(*keys.columns)
-    return rows.join(keys.select(key.alias(_KEY)), key == F.col(_KEY), how)
+
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that agree with a row of ``keys`` on all its columns, nulls too; with ``left_anti``, the others."""
+    return _join(rows, keys, keys.columns, how)
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ class Lookup:
     """A table with one row per key, and whether it was measured to be small. Null is a key like any other.
 
     Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key, which
-    is what a lookup table usually is. So a small table is broadcast, and a large one is joined with salt.
+    is what a lookup table usually is. So a small table is broadcast, and a large one is shuffled with salt
+    on the crowded keys.
     """
 
     table: DataFrame
@@ -64,25 +68,21 @@ class Lookup:
         """Compute a table once, then measure it."""
         return cls.of(materialize(table), keys)
 
+    def renamed(self, **names: str) -> Lookup:
+        """The same table with some columns, keys among them, under new names."""
+        return Lookup(self.table.withColumnsRenamed(names), [names.get(key, key) for key in self.keys], self.small)
+
     def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
         """Add the table's other columns to ``rows``, by a 'left' or an 'inner' join.
 
-        ``spread_by`` names columns that vary among the rows of one key. With a large table, ``rows`` are
-        read twice, so that each key is copied only to the salts that its rows have.
+        ``spread_by`` names columns that vary among the rows of one key. With a large table, the keys of
+        ``rows`` are read once more, to find the crowded ones.
         """
-        values = [name for name in self.table.columns if name not in self.keys]
-        key = F.struct(*self.keys)
-        table = self.table.select(key.alias(_KEY), *values)
         if self.small:
-            return rows.join(F.broadcast(table), key == F.col(_KEY), how).drop(_KEY)
-
-        salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-        salted_key = F.struct(*self.keys, _SALT)
-        copies = (
-            salted.select(*self.keys, _SALT)
-            .distinct()
-            .join(table, key == F.col(_KEY))
-            .select(salted_key.alias(_KEY), *values)
-        )
-        return salted.join(copies, salted_key == F.col(_KEY), how).drop(_KEY, _SALT)
+            return _join(rows, F.broadcast(self.table), self.keys, how)
+        crowds = Crowds(rows, self.keys)
+        if not crowds:
+            return _join(rows, self.table, self.keys, how)
+        salted = crowds.with_shares(rows).withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), SHARES))
+        copies = crowds.with_shares(self.table).withColumn(_SALT, F.expr(f"explode(sequence(0L, {SHARES} - 1))"))
+        return _join(salted, copies.drop(SHARES), [*self.keys, _SALT], how).drop(SHARES, _SALT)

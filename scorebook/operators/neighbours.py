@@ -1,100 +1,139 @@
-"""Approximate nearest neighbours in a few dimensions.
+"""Exact nearest neighbours in a few dimensions, as a spatial join in two shuffles.
 
-Points that are close in space are mostly close along a Z-order curve, and those that one curve parts are
-together on another (Yao, Li and Kumar, ICDE 2010). Each point is compared with a fixed stretch of several
-randomly turned curves. The work is linear in the points, even where a great many of them coincide.
+A sample cuts space into cells of about equally many points. In the first shuffle, each point learns from its
+own cell how far away its neighbours can be at most. In the second, it visits every cell within that reach.
+Nothing that could be nearer is left out, and no point is compared with more than its surroundings.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-POINTS_PER_TASK = 100_000
-_KEY_BITS = 60
+from scorebook.operators.latest import latest_per_key
+from scorebook.operators.lookup import Lookup
+from scorebook.operators.skew import shuffle_partitions
+from scorebook.sources.scratch import materialize
+
+# Tasks receive this module's helpers with their code, so the package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+POINTS_PER_CELL = 50_000
+# Within a cell, distances are worked out for boxes of about this many points.
+POINTS_PER_BOX = 128
+# These bound the sample to a million points. With still more data the cells grow, and hold more boxes.
+MAX_CELLS, SAMPLE_PER_CELL = 2**14, 64
+
+
+class Boxes:
+    """Space halved again and again into about ``count`` boxes, none with fewer than ``at_least`` of ``points``."""
+
+    def __init__(self, points: np.ndarray, count: float, at_least: int) -> None:
+        self.depth = math.ceil(math.log2(max(count, 1)))
+        # Box n is cut into the boxes 2n and 2n + 1.
+        self.axes, self.cuts = np.zeros(2**self.depth, int), np.full(2**self.depth, np.inf)
+        contents = {1: points}
+        for box in range(1, 2**self.depth):
+            inside = contents.pop(box)
+            if len(inside) >= 2 * at_least:
+                middle = np.sort(inside, axis=0)[at_least - 1 : len(inside) - at_least + 1]
+                self.axes[box] = middle.std(axis=0).argmax()
+                values = middle[:, self.axes[box]]
+                if len(steps := np.flatnonzero(np.diff(values))):
+                    step = steps[np.abs(2 * steps + 2 - len(values)).argmin()]
+                    self.cuts[box] = values[step : step + 2].mean()
+            above = inside[:, self.axes[box]] > self.cuts[box]
+            contents |= {2 * box: inside[~above], 2 * box + 1: inside[above]}
+
+    def near(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's index beside each box that is nearer than its reach. The points' own boxes come first."""
+        index, box, gaps = np.arange(len(points)), np.ones(len(points), int), np.zeros(points.shape)
+        for _ in range(self.depth):
+            offset = points[index, self.axes[box]] - self.cuts[box]
+            across = gaps.copy()
+            across[np.arange(len(box)), self.axes[box]] = offset
+            crosses = np.linalg.norm(across, axis=1) < reach[index]
+            half = 2 * box + (offset > 0)
+            index, box = np.append(index, index[crosses]), np.append(half, half[crosses] ^ 1)
+            gaps = np.vstack([gaps, across[crosses]])
+        return index, box
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """The box of each point."""
+        return self.near(points, np.zeros(len(points)))[1]
 
 
 def nearest_neighbours(
-    points: DataFrame,
-    key: str,
-    coordinates: Sequence[str],
-    count: int,
-    curves: int = 4,
-    reach: int = 192,
-    points_per_task: int = POINTS_PER_TASK,
+    points: DataFrame, key: str, coordinates: Sequence[str], count: int, points_per_cell: int = POINTS_PER_CELL
 ) -> DataFrame:
-    """For each point, ``count`` other ones: their ``place``, ``neighbour_id`` and true Euclidean ``distance``.
+    """For each point, the ``count`` nearest others: their ``place``, ``neighbour_id`` and Euclidean ``distance``.
 
-    ``key`` is a bigint id. A point sees at least ``reach`` others to each side on each of the ``curves``;
-    more of either raises the share of true neighbours found. ``points`` are read several times.
+    ``key`` is a bigint id and the coordinates are finite doubles. Ties may go either way. ``points`` are
+    read twice.
     """
-    quartiles = F.array(*[F.percentile_approx(name, [0.25, 0.5, 0.75], 100) for name in coordinates])
-    size, spread = points.agg(F.count("*"), quartiles).first()
-    lower, centre, upper = np.array(spread).T if size else np.zeros((3, len(coordinates)))
-    scale = 2 * (upper - lower).max() or 1.0
-    tasks = max(1, math.ceil(size / points_per_task))
-
-    random = np.random.default_rng(0)
-    found = [
-        _with_curve_position(points.select(key, *coordinates), coordinates, centre, scale, random)
-        .repartitionByRange(tasks, "position", key)
-        .sortWithinPartitions("position", key)
-        .select(key, *coordinates)
-        .mapInPandas(_search(count, max(reach, count)), f"{key} bigint, neighbour_id bigint, distance double")
-        for _ in range(curves)
-    ]
-    nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour_id"))), 1, count)
-    return (
-        reduce(DataFrame.union, found)
-        .groupBy(key)
-        .agg(nearest.alias("nearest"))
-        .select(key, F.posexplode("nearest"))
-        .select(key, (F.col("pos") + 1).alias("place"), "col.neighbour_id", "col.distance")
+    # Where many points coincide, a few stand for all in the search, and the rest take those as neighbours.
+    searched = materialize(latest_per_key(points.select(key, *coordinates), coordinates, [key], count + 1))
+    stand_ins = searched.groupBy(*coordinates).agg(F.sort_array(F.collect_list(key)).alias("ids"))
+    coinciding = (
+        Lookup.computed(stand_ins.where(F.size("ids") > count), coordinates)
+        .attach(points, spread_by=[key], how="inner")
+        .where(f"NOT array_contains(ids, {key})")
+        .select(key, F.posexplode(F.slice("ids", 1, count)))
+        .selectExpr(key, "pos + 1 AS place", "col AS neighbour_id", "0D AS distance")
     )
+    place = F.row_number().over(Window.partitionBy(key).orderBy("distance", "neighbour_id"))
+    found = _search(searched, key, list(coordinates), count, points_per_cell).withColumn("place", place)
+    return coinciding.unionByName(found.where(f"place <= {count}"))
 
 
-def _with_curve_position(
-    points: DataFrame, coordinates: Sequence[str], centre: np.ndarray, scale: float, random: np.random.Generator
-) -> DataFrame:
-    """Turn and shift the space at random, squeeze each axis into a grid, and interleave the cells' bits."""
-    dimensions = len(coordinates)
-    bits = _KEY_BITS // dimensions
-    rotation = np.linalg.qr(random.normal(size=(dimensions, dimensions)))[0] / scale
-    offsets = random.uniform(-0.5, 0.5, dimensions) - rotation @ centre
-    cells = {}
-    for axis, (weights, offset) in enumerate(zip(rotation, offsets, strict=True)):
-        turned = " + ".join(f"{weight}D * {name}" for weight, name in zip(weights, coordinates, strict=True))
-        cells[f"cell_{axis}"] = F.expr(f"floor((atan({turned} + {offset}D) / pi() + 0.5D) * {2**bits - 1})")
-    interleaved = " | ".join(
-        f"shiftleft({cell} & {1 << bit}, {bit * (dimensions - 1) + axis})"
-        for axis, cell in enumerate(cells)
-        for bit in range(bits)
-    )
-    return points.withColumns(cells).withColumn("position", F.expr(interleaved)).drop(*cells)
-
-
-def _search(count: int, reach: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stretch = pd.concat([*batches] or [pd.DataFrame()])
-        wanted = min(count, len(stretch) - 1)
-        if wanted < 1:
-            return
-        ids, axes = stretch.iloc[:, 0].to_numpy(), stretch.iloc[:, 1:].to_numpy().T.copy()
-        others, squares = [], []
-        for start in range(0, len(ids), reach):
-            own = np.arange(start, min(start + reach, len(ids)))
-            first = max(0, start - reach)
-            squared = sum((axis[own, None] - axis[first : start + 2 * reach]) ** 2 for axis in axes)
-            squared[own - start, own - first] = np.inf
-            closest = np.argpartition(squared, wanted - 1, axis=1)[:, :wanted]
-            others.append(ids[first + closest].ravel())
-            squares.append(np.take_along_axis(squared, closest, axis=1).ravel())
-        yield pd.DataFrame(dict(enumerate([ids.repeat(wanted), np.hstack(others), np.sqrt(np.hstack(squares))])))
-
-    return search
+def _search(points: DataFrame, key: str, coordinates: list[str], count: int, points_per_cell: int) -> DataFrame:
+    """For each point, a few others that include its ``count`` nearest."""
+    size = points.count()
+    enough_for_all_tasks = min(shuffle_partitions(points.sparkSession), size / POINTS_PER_BOX)
+    wanted = min(MAX_CELLS, max(size / points_per_cell, enough_for_all_tasks))
+    sample = points.sample(min(1.0, SAMPLE_PER_CELL * wanted / max(size, 1)), seed=0).select(*coordinates)
+    cells = Boxes(np.array(sample.collect()).reshape(-1, len(coordinates)), wanted, count + 1)
+
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(cell=cells.of(batch[coordinates].to_numpy()), at_home=True, reach=0.0)
+
+    def plan_visits(cell: pd.DataFrame) -> pd.DataFrame:
+        space, reach = cell[coordinates].to_numpy(), np.full(len(cell), np.inf)
+        for residents, _, distances in _distances_by_box(space, cell, count):
+            if len(residents) > count:
+                reach[residents] = np.partition(distances, count, axis=1)[:, count]
+        index, visited = cells.near(space, reach)
+        return cell.iloc[index].assign(cell=visited, at_home=np.arange(len(index)) < len(cell), reach=reach[index])
+
+    def meet(cell: pd.DataFrame) -> pd.DataFrame:
+        ids, reach, found = cell[key].to_numpy(), cell["reach"].to_numpy(), []
+        for visitors, residents, distances in _distances_by_box(cell[coordinates].to_numpy(), cell, count):
+            nearest = np.argpartition(distances, min(count, len(residents) - 1), axis=1)[:, : count + 1]
+            own, other = visitors.repeat(nearest.shape[1]), residents[nearest].ravel()
+            distance = np.take_along_axis(distances, nearest, axis=1).ravel()
+            keep = (own != other) & (distance <= reach[own])
+            found.append((ids[own[keep]], ids[other[keep]], distance[keep]))
+        return pd.DataFrame(dict(enumerate(map(np.concatenate, zip(*found, strict=True)))))
+
+    visit = points.selectExpr("*", "0L AS cell", "true AS at_home", "0D AS reach").schema
+    visits = points.mapInPandas(locate, visit).groupBy("cell").applyInPandas(plan_visits, visit)
+    return visits.groupBy("cell").applyInPandas(meet, f"{key} bigint, neighbour_id bigint, distance double")
+
+
+def _distances_by_box(space: np.ndarray, cell: pd.DataFrame, count: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each box of a cell: the rows that reach it, the rows that are at home in it, and their distances."""
+    home = np.flatnonzero(cell["at_home"])
+    boxes = Boxes(space[home], len(home) / POINTS_PER_BOX, count + 1)
+    index, reached = boxes.near(space, cell["reach"].to_numpy())
+    visits = pd.Series(index).groupby(reached).indices
+    for box, inside in pd.Series(home).groupby(boxes.of(space[home])).indices.items():
+        visitors, residents = index[visits[box]], home[inside]
+        yield visitors, residents, np.sqrt(sum((axis[visitors, None] - axis[residents]) ** 2 for axis in space.T))

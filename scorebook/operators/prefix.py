@@ -1,4 +1,4 @@
-"""Running sums and maxima over groups that are too large for one task."""
+"""Running sums and maxima, also over groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -8,43 +8,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # For each new column, an aggregate that can be applied to its own results (sum, min or max) and its input.
-Aggregates = Mapping[str, tuple[Callable[[Column | str], Column], Column]]
+Aggregates = Mapping[str, tuple[Callable[[Column | str], Column], Column | str]]
 
 # Bands per factor of e, so that a band spans a thousandth of its values' size.
 _BAND_RESOLUTION = 1000
 _BAND, _CARRIED = "_band", "_carried"
 
 
-def _earlier_rows(keys: Sequence[str], *order: Column | str):
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def aggregate_earlier(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregates: Aggregates
+) -> DataFrame:
+    """Add aggregates over the strictly earlier rows of each key, null where there are none; one task per key."""
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: function(value).over(earlier) for name, (function, value) in aggregates.items()})
 
 
-def aggregate_earlier(
+def aggregate_earlier_in_blocks(
     rows: DataFrame, keys: Sequence[str], block: str, order: Sequence[Column | str], aggregates: Aggregates
 ) -> DataFrame:
-    """Add aggregates over the strictly earlier rows of each key; null where there are none.
+    """The result of :func:`aggregate_earlier`, with one task per key and ``block``.
 
     ``block`` is a column that never falls along ``order``. Each block is scanned on its own, behind one
     extra row that carries the result of the blocks before it. ``rows`` are read twice.
     """
     inputs = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
-
-    def over(window) -> dict[str, Column]:
-        return {name: function(name).over(window) for name, (function, _) in aggregates.items()}
-
-    earlier_blocks = _earlier_rows(keys, block)
-    carried = (
-        inputs.groupBy(*keys, block)
-        .agg(*[function(name).alias(name) for name, (function, _) in aggregates.items()])
-        .withColumns({**over(earlier_blocks), _CARRIED: F.count("*").over(earlier_blocks) > 0})
-        .where(_CARRIED)
-    )
-    return (
-        inputs.unionByName(carried, allowMissingColumns=True)
-        .withColumns(over(_earlier_rows([*keys, block], F.desc(_CARRIED), *order)))
-        .where(F.isnull(_CARRIED))
-        .drop(_CARRIED)
-    )
+    in_place = {name: (function, name) for name, (function, _) in aggregates.items()}
+    blocks = inputs.groupBy(*keys, block).agg(*[function(name).alias(name) for function, name in in_place.values()])
+    carried = aggregate_earlier(blocks, keys, [block], in_place).withColumn(_CARRIED, F.lit(True))
+    both = inputs.unionByName(carried, allowMissingColumns=True)
+    scanned = aggregate_earlier(both, [*keys, block], [F.desc(_CARRIED), *order], in_place)
+    return scanned.where(F.isnull(_CARRIED)).drop(_CARRIED)
 
 
 def aggregate_higher(
@@ -55,11 +48,8 @@ def aggregate_higher(
     ``histogram`` has one row per key and value. Unless it is ``small``, it is cut into bands of values.
     """
     if small:
-        higher = _earlier_rows(keys, F.desc(value))
-        return histogram.withColumns(
-            {name: function(column).over(higher) for name, (function, column) in aggregates.items()}
-        )
+        return aggregate_earlier(histogram, keys, [F.desc(value)], aggregates)
     logarithm = F.signum(value) * F.log1p(F.abs(value))
     band = F.nanvl(F.rint(logarithm * -_BAND_RESOLUTION), F.lit(float("-inf")))
     banded = histogram.withColumn(_BAND, F.coalesce(band + 0.0, F.lit(float("inf"))))
-    return aggregate_earlier(banded, keys, _BAND, [F.desc(value)], aggregates).drop(_BAND)
+    return aggregate_earlier_in_blocks(banded, keys, _BAND, [F.desc(value)], aggregates).drop(_BAND)

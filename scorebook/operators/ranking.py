@@ -1,8 +1,9 @@
-"""Exact ranks without sorting the rows.
+"""Exact ranks that never send a large group through one task.
 
 A rank is one plus the number of rows strictly ahead. So rows are counted per distinct value, the counts
 are summed from the best value down, and every row looks its value up. ``rank()`` over a window would
-instead send each whole group through one task, and sort it there once per ranked column.
+instead sort each whole group in one task, once per ranked column; it is used only for groups that were
+counted and found small.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.measures import or_zero
 from scorebook.functions.parsing import quoted
 from scorebook.operators.latest import latest_per_key
 from scorebook.operators.lookup import Lookup
 from scorebook.operators.prefix import aggregate_higher
+from scorebook.operators.skew import Crowds, shuffle_partitions
 
 # Beyond this many lookups in a row, generated code grows too large to pay for the shuffle that it saves.
 _MAX_CHAINED_LOOKUPS = 8
@@ -40,7 +41,7 @@ class Ranking:
     @property
     def merit(self) -> str:
         """SQL for a double that is higher for a better row. Spark sorts NaN above every number."""
-        value = f"{'-' if self.ascending else ''}double({quoted(self.column)})"
+        value = f"0D {'-' if self.ascending else '+'} {quoted(self.column)}"
         return f"coalesce({value}, double('NaN'))" if self.nulls_first else value
 
 
@@ -50,37 +51,42 @@ def add_ranks(
     """Add a rank column per ranking. Equal values, nulls too, share a rank and leave a gap after it.
 
     Rows compete ``within`` their group, in which ``key`` identifies them. They are read more than once.
+    This suits a few large groups, such as whole extracts; for many groups see :func:`ranks_by_group`.
     """
-    merits = ", ".join(ranking.merit for ranking in rankings)
-    entries = rows.selectExpr(*within, *key, f"posexplode(array({merits})) AS ({_METRIC}, {_MERIT})")
+    entries = _entries(rows, rankings, [*within, *key])
     standings = _standings(entries, [*within, _METRIC])
 
     if len(rankings) <= (_MAX_CHAINED_LOOKUPS if standings.small else 1):
         for index, ranking in enumerate(rankings):
             probe = rows.withColumns({_METRIC: F.lit(index), _MERIT: F.expr(ranking.merit)})
-            rows = standings.attach(probe, spread_by=key).withColumnRenamed(_RANK, ranking.name)
+            rows = standings.renamed(**{_RANK: ranking.name}).attach(probe, spread_by=key)
         return rows.drop(_METRIC, _MERIT)
 
-    ranks = [
-        F.expr(f"max(if({_METRIC} = {index}, {_RANK}, NULL)) AS {quoted(ranking.name)}")
-        for index, ranking in enumerate(rankings)
-    ]
     identity = F.struct(*within, *key)
-    by_row = standings.attach(entries, spread_by=key).groupBy(identity.alias("_row")).agg(*ranks)
+    by_row = standings.attach(entries, spread_by=key).groupBy(identity.alias("_row")).agg(*_side_by_side(rankings))
     return rows.join(by_row, identity == F.col("_row")).drop("_row")
 
 
-def _standings(entries: DataFrame, groups: Sequence[str]) -> Lookup:
-    """The rank of every distinct merit in every group."""
-    keys = [*groups, _MERIT]
-    histogram = Lookup.computed(entries.groupBy(*keys).agg(F.count("*").alias(_TIES)), keys)
-    ahead = aggregate_higher(histogram.table, groups, _MERIT, {_RANK: (F.sum, F.col(_TIES))}, histogram.small)
-    return Lookup(ahead.select(*keys, (or_zero(_RANK) + 1).cast("int").alias(_RANK)), keys, histogram.small)
+def ranks_by_group(
+    rows: DataFrame, rankings: Sequence[Ranking], key: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    """The group, key and ranks of every row, as in :func:`add_ranks`, where the groups are many.
 
+    Ordinary groups take one shuffle and one sort for all rankings. Only crowded ones are ranked by counting.
+    """
+    identity = [*within, *key]
+    crowds = Crowds(rows, within, weight=len(rankings))
+    ordinary, crowded = crowds.split(rows) if crowds else (rows, None)
 
-def top_places(
-    rows: DataFrame, merit: Column, places: int, key: Sequence[str], within: Sequence[str]
-) -> DataFrame:
+    # The rows multiply after this shuffle, so its partitions are fixed and not merged for being small.
+    grouped = ordinary.repartition(shuffle_partitions(rows.sparkSession), *within)
+    rank = F.rank().over(Window.partitionBy(_METRIC, *within).orderBy(F.desc(_MERIT)))
+    entries = _entries(grouped, rankings, identity).withColumn(_RANK, rank)
+    ranks = entries.groupBy(*identity).agg(*_side_by_side(rankings))
+    return ranks.union(add_ranks(crowded, rankings, key, within).select(*ranks.columns)) if crowds else ranks
+
+
+def top_places(rows: DataFrame, merit: Column, places: int, key: Sequence[str], within: Sequence[str]) -> DataFrame:
     """The rows that rank in the first ``places`` of their group, with their ``place``.
 
     The highest ``merit`` is best, null does not compete, and all ties stay, however many they are.
@@ -90,6 +96,31 @@ def top_places(
     keys = [*within, _MERIT]
     best = latest_per_key(entries.groupBy(*keys).agg(F.count("*").alias(_TIES)), within, [_MERIT], places)
     through = F.sum(_TIES).over(Window.partitionBy(*within).orderBy(F.desc(_MERIT)))
-    podium = best.select(*keys, (through - F.col(_TIES) + 1).alias("place")).where(F.col("place") <= places)
-    podium = podium.withColumn("place", F.col("place").cast("int"))
+    podium = (
+        best.withColumn("_ahead", through - F.col(_TIES))
+        .where(f"_ahead < {places}")
+        .selectExpr(*keys, "int(_ahead + 1) AS place")
+    )
     return Lookup.computed(podium, keys).attach(entries, spread_by=key, how="inner").drop(_MERIT)
+
+
+def _entries(rows: DataFrame, rankings: Sequence[Ranking], identity: Sequence[str]) -> DataFrame:
+    """One row per row and ranking."""
+    merits = ", ".join(ranking.merit for ranking in rankings)
+    return rows.selectExpr(*identity, f"posexplode(array({merits})) AS ({_METRIC}, {_MERIT})")
+
+
+def _side_by_side(rankings: Sequence[Ranking]) -> list[Column]:
+    """Aggregates that turn a row's ranked entries back into columns."""
+    return [
+        F.expr(f"max(if({_METRIC} = {index}, {_RANK}, NULL)) AS {quoted(ranking.name)}")
+        for index, ranking in enumerate(rankings)
+    ]
+
+
+def _standings(entries: DataFrame, groups: Sequence[str]) -> Lookup:
+    """The rank of every distinct merit in every group."""
+    keys = [*groups, _MERIT]
+    histogram = Lookup.computed(entries.groupBy(*keys).agg(F.count("*").alias(_TIES)), keys)
+    ahead = aggregate_higher(histogram.table, groups, _MERIT, {"_ahead": (F.sum, F.col(_TIES))}, histogram.small)
+    return Lookup(ahead.selectExpr(*keys, f"int(coalesce(_ahead, 0) + 1) AS {_RANK}"), keys, histogram.small)

@@ -3,77 +3,95 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.measures import or_zero
+from scorebook.functions.measures import or_zero, total
 from scorebook.operators.latest import latest_per_key
-from scorebook.operators.prefix import Aggregates, aggregate_earlier
+from scorebook.operators.prefix import Aggregates, aggregate_earlier, aggregate_earlier_in_blocks
+from scorebook.operators.skew import Crowds
 from scorebook.sources.scratch import materialize
 
 _SEGMENT, _BORROWED = "_segment", "_borrowed"
 
 
 class Timeline:
-    """Rows in order of ``keys`` and then ``order``, cut into segments of about equal size.
+    """Rows in order of ``keys`` and then ``order``.
 
-    A plain window sends all rows of a key to one task. Here a range shuffle decides the cuts, so a common
-    key spans as many segments as it needs. Windows run per segment, and only what a segment must know of
-    its neighbours crosses a cut. There is at most one segment per shuffle partition, which bounds what is
-    broadcast below, whatever the size of the data.
+    Ordinary keys go through a plain window. The rows of crowded keys are cut into segments by a range
+    shuffle; windows then run per segment, and only what a segment must know of its neighbours crosses a cut.
+    There is at most one cut per shuffle partition, which bounds what is broadcast below.
 
     Keys must not be null, and ``order`` must tell a key's rows apart.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        """``rows`` are read more than once; use :meth:`computed` unless they are stored."""
         self.keys, self.order = list(keys), list(order)
-        # The cuts come from a sample, so they are stored for all later passes to agree on them.
-        cut = rows.repartitionByRange(*keys, *order).withColumn(_SEGMENT, F.spark_partition_id())
-        self._rows = materialize(cut)
         self._in_segment = Window.partitionBy(*keys, _SEGMENT).orderBy(*order)
+        self._segments = None
+        if crowds := Crowds(rows, keys):
+            rows, crowded = crowds.split(rows)
+            # The cuts come from a sample, so they are stored for all later passes to agree on them.
+            cut = crowded.repartitionByRange(*keys, *order).withColumn(_SEGMENT, F.spark_partition_id())
+            self._segments = materialize(cut).withColumn(_BORROWED, F.lit(False))
+        self._ordinary = rows.withColumns({_SEGMENT: F.lit(0), _BORROWED: F.lit(False)})
+
+    @classmethod
+    def computed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+        """The timeline of rows that are costly to compute again."""
+        return cls(materialize(rows), keys, order)
 
     def earlier(self, aggregates: Aggregates) -> DataFrame:
         """The rows, with aggregates over all strictly earlier rows of their key."""
-        return aggregate_earlier(self._rows, self.keys, _SEGMENT, self.order, aggregates).drop(_SEGMENT)
+        rows = aggregate_earlier(self._ordinary, self.keys, self.order, aggregates)
+        if self._segments is not None:
+            rows = rows.union(aggregate_earlier_in_blocks(self._segments, self.keys, _SEGMENT, self.order, aggregates))
+        return rows.drop(_SEGMENT, _BORROWED)
 
     def trailing(
-        self, rows: int, over_rows: Mapping[str, Column], days: int, sums_over_days: Mapping[str, Column]
+        self, count: int, over_rows: Mapping[str, Column], days: int, sums_over_days: Mapping[str, Column]
     ) -> DataFrame:
         """The rows, with figures over two trailing frames, both from one shuffle.
 
-        ``over_rows`` are aggregates over the last ``rows`` rows, ending at this one. ``sums_over_days``
+        ``over_rows`` are aggregates over the last ``count`` rows, ending at this one. ``sums_over_days``
         are values to sum over the last ``days`` days, ending with all of this row's day; the first
         ``order`` column must be that date.
         """
-        day = self.order[0]
-        last_rows = self._in_segment.rowsBetween(1 - rows, 0)
+        day, own = self.order[0], ~F.col(_BORROWED)
+        last_rows = self._in_segment.rowsBetween(1 - count, 0)
 
         def last_days(name: str, *partition: str) -> Column:
             frame = Window.partitionBy(*partition).orderBy(F.unix_date(day)).rangeBetween(1 - days, 0)
             return or_zero(F.sum(name).over(frame))
 
         here = {name: last_days(name, *self.keys, _SEGMENT) for name in sums_over_days}
-        elsewhere = F.struct(*[(last_days(name, *self.keys) - here[name]).alias(name) for name in here])
-        # Only days within reach of a cut get anything from another segment: at most days + 1 per cut.
-        across_cuts = (
-            self._rows_of_cut_keys.groupBy(*self.keys, _SEGMENT, day)
-            .agg(*[F.sum(value).alias(name) for name, value in sums_over_days.items()])
-            .select(*self.keys, _SEGMENT, day, elsewhere.alias("_elsewhere"))
-            .where(" OR ".join(f"_elsewhere.{name} != 0" for name in here))
-        )
-        own = F.isnull(_BORROWED)
-        return (
-            self._with_lead_in(rows - 1)
-            .withColumns({name: F.when(own, value) for name, value in sums_over_days.items()})
-            .withColumns({name: aggregate.over(last_rows) for name, aggregate in over_rows.items()})
-            .withColumns(here)
-            .where(own)
-            .join(F.broadcast(across_cuts), [*self.keys, _SEGMENT, day], "left")
-            .withColumns({name: F.col(name) + or_zero(f"_elsewhere.{name}") for name in here})
-            .drop(_SEGMENT, _BORROWED, "_elsewhere")
-        )
+
+        def within_segments(rows: DataFrame) -> DataFrame:
+            return (
+                rows.withColumns({name: F.when(own, value) for name, value in sums_over_days.items()})
+                .withColumns({name: aggregate.over(last_rows) for name, aggregate in over_rows.items()} | here)
+                .where(own)
+            )
+
+        rows = within_segments(self._ordinary)
+        if self._segments is not None:
+            elsewhere = F.struct(*[(last_days(name, *self.keys) - here[name]).alias(name) for name in here])
+            # Only days within reach of a cut get anything from another segment: at most days + 1 per cut.
+            across_cuts = (
+                self._segments.groupBy(*self.keys, _SEGMENT, day)
+                .agg(*[F.sum(value).alias(name) for name, value in sums_over_days.items()])
+                .select(*self.keys, _SEGMENT, day, elsewhere.alias("_elsewhere"))
+                .where(" OR ".join(f"_elsewhere.{name} != 0" for name in here))
+            )
+            rows = rows.unionByName(
+                within_segments(self._segments_with_lead_in(count - 1))
+                .join(F.broadcast(across_cuts), [*self.keys, _SEGMENT, day], "left")
+                .withColumns({name: F.col(name) + or_zero(f"_elsewhere.{name}") for name in here})
+                .drop("_elsewhere")
+            )
+        return rows.drop(_SEGMENT, _BORROWED)
 
     def runs(self, label: str, sums: Sequence[str]) -> DataFrame:
         """One row per longest unbroken run of a key's rows with the same ``label``.
@@ -81,60 +99,56 @@ class Timeline:
         Columns: the keys, ``run_number`` (from 1), the label, ``previous_label``, ``first`` and ``last``
         (structs of the order columns), ``length``, and the totals of ``sums``.
         """
-        previous = F.lag(F.struct(label)).over(self._in_segment)
-        starts = ~previous.eqNullSafe(F.struct(label))
-        position = F.struct(*self.order)
-        so_far = self._in_segment.rowsBetween(Window.unboundedPreceding, 0)
-        # Runs are first numbered within each segment, where 0 is the rest of a run that began earlier.
-        pieces = materialize(
-            self._with_lead_in(1)
-            .withColumns({"_starts": starts, "previous_label": F.when(starts, previous[label])})
-            .where(F.isnull(_BORROWED))
-            .withColumn("run_number", F.count_if("_starts").over(so_far))
-            .groupBy(*self.keys, _SEGMENT, "run_number", label)
+        runs = self._runs_within_segments(self._ordinary, label, sums).drop(_SEGMENT)
+        if self._segments is None:
+            return runs
+
+        pieces = materialize(self._runs_within_segments(self._segments_with_lead_in(1), label, sums))
+        per_segment = pieces.groupBy(*self.keys, _SEGMENT).agg(F.max("run_number").alias("_runs"))
+        before = aggregate_earlier(per_segment, self.keys, [_SEGMENT], {"_runs": (F.sum, "_runs")})
+        return runs.unionByName(
+            pieces.join(F.broadcast(before), [*self.keys, _SEGMENT])
+            .groupBy(*self.keys, (F.col("run_number") + or_zero("_runs")).alias("run_number"), label)
             .agg(
                 F.max("previous_label").alias("previous_label"),
-                F.min(position).alias("first"),
-                F.max(position).alias("last"),
-                F.count("*").alias("length"),
-                *[F.sum(name).alias(name) for name in sums],
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                *map(total, ("length", *sums)),
             )
         )
-        before = Window.partitionBy(*self.keys).orderBy(_SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
-        # At most one key continues across each cut.
-        continued = (
-            pieces.groupBy(*self.keys, _SEGMENT)
-            .agg(F.max("run_number").alias("_runs"))
-            .withColumn("_runs", F.sum("_runs").over(before))
-            .where(F.isnotnull("_runs"))
-        )
+
+    def _runs_within_segments(self, rows: DataFrame, label: str, sums: Sequence[str]) -> DataFrame:
+        """The runs, numbered within each segment, where 0 is the rest of a run that began earlier."""
+        previous = F.lag(F.struct(label)).over(self._in_segment)
+        starts = ~previous.eqNullSafe(F.struct(label))
+        so_far = self._in_segment.rowsBetween(Window.unboundedPreceding, 0)
+
+        def end(pick: str) -> Column:
+            return F.expr(f"struct({', '.join(f'{pick}({name}, _place) AS {name}' for name in self.order)})")
+
         return (
-            pieces.join(F.broadcast(continued), [*self.keys, _SEGMENT], "left")
-            .groupBy(*self.keys, (F.col("run_number") + or_zero("_runs")).alias("run_number"), label)
+            rows.withColumns({"_starts": starts, "previous_label": F.when(starts, previous[label])})
+            .where(~F.col(_BORROWED))
+            .withColumns({"run_number": F.count_if("_starts").over(so_far), "_place": F.row_number().over(so_far)})
+            .groupBy(*self.keys, _SEGMENT, "run_number", label)
             .agg(
                 F.max("previous_label").alias("previous_label"),
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                *[or_zero(F.sum(name)).alias(name) for name in ("length", *sums)],
+                end("min_by").alias("first"),
+                end("max_by").alias("last"),
+                F.count("*").alias("length"),
+                *map(total, sums),
             )
         )
 
-    @cached_property
-    def _rows_of_cut_keys(self) -> DataFrame:
-        """The rows of the keys that a cut may run through: the first key of each segment."""
-        first_keys = self._rows.groupBy(_SEGMENT).agg(F.min(F.struct(*self.keys)).alias("key"))
-        return self._rows.join(F.broadcast(first_keys.select("key.*")), self.keys, "left_semi")
-
-    def _with_lead_in(self, count: int) -> DataFrame:
-        """The rows, and in each segment borrowed copies of the ``count`` rows of its key just before it."""
+    def _segments_with_lead_in(self, count: int) -> DataFrame:
+        """The segments, each with borrowed copies of the ``count`` rows of its key just before it."""
         if count == 0:
-            return self._rows.withColumn(_BORROWED, F.lit(None).cast("boolean"))
-        tails = latest_per_key(self._rows_of_cut_keys, [*self.keys, _SEGMENT], self.order, count)
+            return self._segments
+        tails = latest_per_key(self._segments, [*self.keys, _SEGMENT], self.order, count)
         following = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(1, count)
         borrowers = F.array_remove(F.collect_set(_SEGMENT).over(following), F.col(_SEGMENT))
-        borrowed = (
+        return self._segments.unionByName(
             tails.withColumn("_borrowers", borrowers)
             .withColumns({_SEGMENT: F.explode("_borrowers"), _BORROWED: F.lit(True)})
             .drop("_borrowers")
         )
-        return self._rows.unionByName(borrowed, allowMissingColumns=True)

@@ -7,18 +7,17 @@ shuffle however many extracts there are, and only the columns that a question us
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scorebook.functions.parsing import whole_number
+from scorebook.functions.parsing import typed
 from scorebook.operators.latest import latest_per_key
 from scorebook.plans.profiles import curate_profiles
 from scorebook.plans.stats import rank_rates, rate_stats
-from scorebook.schemas import PLAYER_METADATA, RATES
+from scorebook.schemas import BIGINT, PLAYER_METADATA, RATES
 from scorebook.sources.scratch import materialize
 
 
 def _identified(archive: DataFrame) -> DataFrame:
-    return archive.withColumn("player_id", whole_number("player_id", "bigint")).where(F.isnotnull("player_id"))
+    return archive.withColumn("player_id", typed("player_id", BIGINT)).where("player_id IS NOT NULL")
 
 
 def _last_of_each_extract(archive: DataFrame) -> DataFrame:

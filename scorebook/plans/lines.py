@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime
 import itertools
+import operator
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.measures import or_zero
 from scorebook.operators.latest import latest_per_key
+from scorebook.operators.lookup import Lookup
 
 _ARGUMENT_TYPES = {"season": "string", "season_type": "string", "date_to": "date"}
 
@@ -33,9 +34,12 @@ class Scope:
         }
         return {name: test for name, test in tests.items() if getattr(self, name) is not None}
 
+    def covers(self) -> Column:
+        """Whether a line passes all tests."""
+        return reduce(operator.and_, self.tests().values(), F.lit(True))
 
-def _all(tests) -> Column:
-    return reduce(lambda left, right: left & right, tests, F.lit(True))
+
+ALL_GAMES = Scope()
 
 
 def current_lines(game_log: DataFrame) -> DataFrame:
@@ -49,9 +53,9 @@ def lines_in_scope(game_log: DataFrame, scope: Scope) -> DataFrame:
     A correction can move a line out of scope, so filtering first would bring its old revision back.
     The filter still reaches the scan: of the other rows, only the keys of corrections are shuffled.
     """
-    if scope == Scope():
+    if scope == ALL_GAMES:
         return current_lines(game_log)
-    covered = _all(scope.tests().values())
+    covered = scope.covers()
     is_correction = F.col("revision") > game_log.agg(F.min("revision")).scalar()
     moved_out = game_log.where(~covered & is_correction).select("line_id", "revision")
     candidates = game_log.where(covered).withColumn("_covered", F.lit(True))
@@ -64,6 +68,12 @@ def players_in_scope(game_log: DataFrame, scope: Scope) -> DataFrame:
     return lines_in_scope(game_log, scope).select("player_id").distinct()
 
 
+def with_fixture(lines: DataFrame, games: DataFrame) -> DataFrame:
+    """Add the ``home_team_id`` and ``away_team_id`` of each line's game; null if it is not listed."""
+    fixtures = Lookup.of(games.select("game_id", "home_team_id", "away_team_id"), ["game_id"])
+    return fixtures.attach(lines, spread_by=["line_id"])
+
+
 def scope_sizes(lines: DataFrame, scope: Scope) -> DataFrame:
     """The lines, games and players in scope, for every way to give or omit the scope's arguments.
 
@@ -72,23 +82,25 @@ def scope_sizes(lines: DataFrame, scope: Scope) -> DataFrame:
     """
     tests = scope.tests()
     ways = [way for size in range(len(tests) + 1) for way in itertools.combinations(tests, size)]
+    passes = [" AND ".join(f"passes_{name}" for name in way) or "true" for way in ways]
     per_entity = (
-        lines.select("*", F.posexplode(F.array("game_id", "player_id")).alias("kind", "id"))
-        .groupBy("kind", "id")
-        .agg(*[F.count_if(_all(map(tests.get, way))).alias(f"way_{n}") for n, way in enumerate(ways)])
+        lines.withColumns({f"passes_{name}": test for name, test in tests.items()})
+        .selectExpr("*", "stack(2, true, game_id, false, player_id) AS (is_game, id)")
+        .groupBy("is_game", "id")
+        .agg(F.array(*[F.expr(f"count_if({test})") for test in passes]).alias("lines_by_way"))
     )
-
-    def size(way: tuple[str, ...], line_count: Column) -> Column:
-        is_game = F.col("kind") == 0
-        return F.struct(
-            *[
-                F.lit(getattr(scope, name) if name in way else None).cast(sql_type).alias(name)
-                for name, sql_type in _ARGUMENT_TYPES.items()
-            ],
-            or_zero(F.sum(F.when(is_game, line_count))).alias("line_count"),
-            F.count_if(is_game & (line_count > 0)).alias("game_count"),
-            F.count_if(~is_game & (line_count > 0)).alias("player_count"),
+    sizes = [
+        F.struct(
+            F.lit(list(way)).cast("array<string>").alias("given"),
+            F.expr(f"coalesce(sum(lines_by_way[{index}]) FILTER (WHERE is_game), 0) AS line_count"),
+            F.expr(f"count_if(is_game AND lines_by_way[{index}] > 0) AS game_count"),
+            F.expr(f"count_if(NOT is_game AND lines_by_way[{index}] > 0) AS player_count"),
         )
-
-    sizes = F.array(*[size(way, F.col(f"way_{n}")) for n, way in enumerate(ways)])
-    return per_entity.agg(sizes.alias("sizes")).select(F.inline("sizes"))
+        for index, way in enumerate(ways)
+    ]
+    arguments = [
+        F.when(F.array_contains("given", name), F.lit(getattr(scope, name))).cast(sql_type).alias(name)
+        for name, sql_type in _ARGUMENT_TYPES.items()
+    ]
+    one_row = per_entity.agg(F.array(*sizes).alias("sizes"))
+    return one_row.select(F.inline("sizes")).select(*arguments, "line_count", "game_count", "player_count")

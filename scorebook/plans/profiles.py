@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.measures import or_zero
-from scorebook.functions.parsing import leading_date, text, whole_number
+from scorebook.functions.parsing import leading_date, typed
 from scorebook.functions.people import height_in_cm, weight_in_kg
 from scorebook.functions.responses import RECORD_FIELDS, first_record, is_json_object, sealed_json
 from scorebook.operators.conform import apply_types
-from scorebook.schemas import PROFILE_COLUMNS, PROFILE_EXTRACT
+from scorebook.schemas import INT, PROFILE_COLUMNS, PROFILE_EXTRACT, STRING
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -51,8 +51,8 @@ def look_up_profiles(players: DataFrame, responses: DataFrame) -> DataFrame:
 
 def found_profiles(lookups: DataFrame) -> DataFrame:
     """The record of every good lookup, with empty text as null, as it is in a CSV file."""
-    values = [text(name).alias(name) for name in PROFILE_COLUMNS]
-    return lookups.where(F.isnull("failure")).select("requested_id", *values)
+    found = lookups.where(F.isnull("failure")).select("requested_id", *PROFILE_COLUMNS)
+    return found.withColumns({name: typed(name, STRING) for name in PROFILE_COLUMNS})
 
 
 def failed_lookups(lookups: DataFrame) -> DataFrame:
@@ -71,11 +71,11 @@ def curate_profiles(records: DataFrame) -> DataFrame:
     """All 15 columns of the profile table. 'Undrafted', like any other word, is no number and so null."""
     return type_profiles(records).withColumns(
         {
-            "birthdate": leading_date(F.col("birthdate")),
-            "draft_year": whole_number("draft_year"),
-            "draft_number": whole_number("draft_number"),
-            "height_cm": height_in_cm(F.col("height")),
-            "weight_kg": weight_in_kg(F.col("weight")),
+            "birthdate": leading_date("birthdate"),
+            "draft_year": typed("draft_year", INT),
+            "draft_number": typed("draft_number", INT),
+            "height_cm": height_in_cm("height"),
+            "weight_kg": weight_in_kg("weight"),
             "ingestion_date": F.col("run_date"),
         }
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.merge import successive_upserts
 from scorebook.operators.ranking import add_ranks
 from scorebook.plans import archive, lines, profiles, stats, totals, uploads
+from scorebook.plans.folder import FeedFolder
 from scorebook.schemas import MEASURES, PER_GAME_RATES, PLAYER_DETAILS, PROFILE_COLUMNS
 from scorebook.season import MARCH_REPORT, REGULAR_SEASON, SEASON
 from scorebook.sources.feeds import read_feed
@@ -41,23 +42,18 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the March report's scope, with each of its three arguments given or omitted."""
-    return lines.scope_sizes(lines.current_lines(read_feed(spark, data_dir, "game_log")), MARCH_SCOPE)
+    return lines.scope_sizes(FeedFolder(spark, data_dir).lines, MARCH_SCOPE)
 
 
 def rank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's regular-season ranks on all 29 measures, within their league and season."""
-    regular = lines.current_lines(read_feed(spark, data_dir, "game_log")).where(
-        F.col("season_type") == REGULAR_SEASON
-    )
-    within = ["season", "league_id"]
-    ranked = totals.rank_measures(totals.player_totals(regular, within).drop(*PLAYER_DETAILS), within)
-    return ranked.select(*within, "player_id", *[ranking.name for ranking in totals.MEASURE_RANKINGS])
+    return totals.league_ranks(FeedFolder(spark, data_dir).lines.where(F.col("season_type") == REGULAR_SEASON))
 
 
 def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fantasy points and rank per scoring scheme, season and player."""
-    current = lines.current_lines(read_feed(spark, data_dir, "game_log"))
-    return totals.fantasy_scores(current, read_feed(spark, data_dir, "scoring_rules"))
+    data = FeedFolder(spark, data_dir)
+    return totals.fantasy_scores(data.lines, data.feed("scoring_rules"))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +83,7 @@ def lookup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _career_measures(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
-    current = lines.current_lines(read_feed(spark, data_dir, "game_log"))
-    return totals.player_totals(current).select("player_id", "gp", *measures)
+    return totals.player_totals(FeedFolder(spark, data_dir).lines).select("player_id", "gp", *measures)
 
 
 def percentages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +97,7 @@ def milestone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_stats(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return archive.stats_by_load(read_feed(spark, data_dir, "raw_stats")).select("run_date", "player_id", *columns)
+    return FeedFolder(spark, data_dir).stats_by_load.select("run_date", "player_id", *columns)
 
 
 def per_game_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +112,7 @@ def points_per_shot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day on which a stats load last delivered each player."""
-    return archive.current_stats(read_feed(spark, data_dir, "raw_stats")).select("player_id", "ingestion_date")
+    return FeedFolder(spark, data_dir).stats.select("player_id", "ingestion_date")
 
 
 def _extract_ranks(spark: SparkSession, data_dir: str, ascending: bool) -> DataFrame:

@@ -14,8 +14,7 @@ from scorebook.schemas import PER_GAME_RATES, PER_GAME_TOTALS, PLAYER_DETAILS, R
 
 # Fewer turnovers are better, and a player without games, who has no rate, has made fewest of all.
 RATE_RANKINGS = tuple(
-    Ranking(rate, ascending=True, nulls_first=True) if rate == "tov_per_game" else Ranking(rate)
-    for rate in RATES
+    Ranking(rate, ascending=True, nulls_first=True) if rate == "tov_per_game" else Ranking(rate) for rate in RATES
 )
 
 # The part of the stats table that sums a player up: who they are, the main totals, the rates and ranks.

@@ -9,15 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.measures import (
-    STANDARD_WEIGHTS,
-    categories_in_double_figures,
-    fantasy_points,
-    or_zero,
-    ratio,
-    total,
-)
-from scorebook.operators.ranking import Ranking, add_ranks
+from scorebook.functions.measures import STANDARD_WEIGHTS, categories_in_double_figures, fantasy_points, ratio, total
+from scorebook.operators.ranking import Ranking, add_ranks, ranks_by_group
 from scorebook.schemas import BOX_SCORE_COUNTS, MEASURES, PLAYER_DETAILS
 from scorebook.sources.scratch import materialize
 
@@ -59,9 +52,16 @@ def player_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return sums.withColumns(derived).select(*per, "player_id", "latest.*", *MEASURES)
 
 
-def rank_measures(totals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add each player's rank on each of the 29 measures."""
-    return add_ranks(materialize(totals), MEASURE_RANKINGS, ["player_id"], within)
+def rank_measures(totals: DataFrame) -> DataFrame:
+    """Add each player's rank among all players on each of the 29 measures."""
+    return add_ranks(materialize(totals), MEASURE_RANKINGS, ["player_id"])
+
+
+def league_ranks(lines: DataFrame) -> DataFrame:
+    """Each player's rank on each of the 29 measures, within every season and league that they played in."""
+    league = ["season", "league_id"]
+    totals = materialize(player_totals(lines, league).drop(*PLAYER_DETAILS))
+    return ranks_by_group(totals, MEASURE_RANKINGS, ["player_id"], league)
 
 
 def fantasy_scores(lines: DataFrame, rules: DataFrame, schemes_per_pass: int = SCHEMES_PER_PASS) -> DataFrame:
@@ -76,7 +76,7 @@ def fantasy_scores(lines: DataFrame, rules: DataFrame, schemes_per_pass: int = S
     share = F.pmod(F.xxhash64("scheme"), F.lit(passes))
     lists = [rules.where(share == n).agg(F.collect_list(F.struct("*"))).scalar() for n in range(passes)]
     weighted = reduce(DataFrame.union, [totals.withColumn("schemes", schemes) for schemes in lists])
-    score = fantasy_points({name: or_zero(f"{name}_weight") for name in STANDARD_WEIGHTS})
+    score = fantasy_points({name: f"{name}_weight" for name in STANDARD_WEIGHTS})
     scores = weighted.select("*", F.inline("schemes")).select(
         "scheme", "season", "player_id", "gp", score.alias("fantasy_pts")
     )

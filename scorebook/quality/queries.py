@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from scorebook.plans.folder import FeedFolder
 from scorebook.plans.notices import route_notices
+from scorebook.plans.queries import MARCH_SCOPE
 from scorebook.quality import timeliness, values
-from scorebook.season import APRIL_REPORT
+from scorebook.season import APRIL_REPORT, MARCH_REPORT
 from scorebook.sources.scratch import new_folder
 
 
@@ -53,3 +54,13 @@ def missed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled uploads that did not arrive, from April 2024 to the April report."""
     notices = route_notices(FeedFolder(spark, data_dir).feed("arrival_events"))
     return timeliness.missed_uploads(notices, date(2024, 4, 1), APRIL_REPORT)
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the game each season's lines and corrections were published."""
+    return timeliness.feed_lateness(FeedFolder(spark, data_dir).feed("game_log"))
+
+
+def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players whose games or points in the March report no longer hold, with the old and new figures."""
+    return timeliness.restated_totals(FeedFolder(spark, data_dir).feed("game_log"), MARCH_SCOPE, MARCH_REPORT)

@@ -1,4 +1,4 @@
-"""Checks of when the data came: overdue rows, stale extracts and scheduled uploads that never arrived."""
+"""Checks of when the data came: overdue rows, stale extracts, missed uploads, and late or corrected lines."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorebook.plans.lines import Scope, lines_in_scope
+
 # The delivery schedule: stats every day and profiles every Monday, from October to April.
 DAYS_BETWEEN_UPLOADS = {"stats": 1, "metadata": 7}
 PLAYING_MONTHS = (10, 11, 12, 1, 2, 3, 4)
@@ -59,3 +61,36 @@ def missed_uploads(notices: DataFrame, first_day: datetime.date, last_day: datet
         .where(F.isnull("upload"))
         .select("dataset", day, "last_upload", F.datediff(day, F.to_date("last_upload")).alias("days_silent"))
     )
+
+
+def feed_lateness(game_log: DataFrame) -> DataFrame:
+    """Per season, how many days after the game its lines and their corrections were published.
+
+    ``share_by_then`` tells how long to wait before a report, and how far back a refresh has to reach.
+    """
+    delay = ("revision > 1 AS is_correction", "datediff(published_at, game_date) AS days_late")
+    deliveries = game_log.selectExpr("line_id", "revision", "season", *delay).distinct()
+    of_kind = Window.partitionBy("season", "is_correction")
+    share = F.sum("deliveries").over(of_kind.orderBy("days_late")) / F.sum("deliveries").over(of_kind)
+    by_delay = deliveries.groupBy("season", "is_correction", "days_late").agg(F.count("*").alias("deliveries"))
+    return by_delay.withColumn("share_by_then", share)
+
+
+def restated_totals(game_log: DataFrame, scope: Scope, reported_on: datetime.date) -> DataFrame:
+    """The players whose games or points in a report have since been changed by corrections and late lines."""
+    known_then = game_log.where(f"published_at < TIMESTAMP_NTZ '{reported_on + datetime.timedelta(days=1)}'")
+    then, now = (
+        lines_in_scope(log, scope).selectExpr("player_id", "coalesce(pts, 0) AS pts", f"{reported} AS reported")
+        for log, reported in ((known_then, True), (game_log, False))
+    )
+    return (
+        then.union(now)
+        .groupBy("player_id")
+        .agg(
+            F.expr("count_if(reported) AS reported_gp"),
+            F.expr("sum(if(reported, pts, 0)) AS reported_pts"),
+            F.expr("count_if(NOT reported) AS gp"),
+            F.expr("sum(if(reported, 0, pts)) AS pts"),
+        )
+        .where("gp != reported_gp OR pts != reported_pts")
+    )

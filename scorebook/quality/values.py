@@ -88,7 +88,7 @@ def reconcile_scores(lines: DataFrame, games: DataFrame) -> DataFrame:
 def duplicate_players(profiles: DataFrame) -> DataFrame:
     """The players who share a name and a birthdate with another id, and the lowest id of each such group."""
     person = ["name_key", "birthdate"]
-    keyed = profiles.select("player_id", name_key(F.col("player_name")).alias("name_key"), "birthdate")
+    keyed = profiles.select("player_id", name_key("player_name").alias("name_key"), "birthdate")
     people = materialize(keyed).where((F.col("name_key") != "") & F.isnotnull("birthdate"))
     groups = people.groupBy(*person).agg(F.min("player_id").alias("canonical_id"), F.count("*").alias("group_size"))
     repeated = Lookup.computed(groups.where(F.col("group_size") > 1), person)

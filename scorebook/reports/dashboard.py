@@ -70,7 +70,7 @@ def totals_report(stats: DataFrame, profiles: DataFrame) -> DataFrame:
 def efficiency_report(stats: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attempts, accuracy and points per shot of every player who shot, beside the figure for all of them."""
     shooters = stats.where(F.col("fga") > 0)
-    overall = shooters.where(F.isnotnull("pts")).agg(ratio(F.sum("pts"), F.sum("fga"))).scalar()
+    overall = shooters.where(F.isnotnull("pts")).agg(ratio("sum(pts)", "sum(fga)")).scalar()
     shooting = "pts fga fg_pct fg3a fg3_pct fta ft_pct pts_per_shot".split()
     return with_profile(shooters, profiles, "position").select(
         "player_id", "player_name", "position", *shooting, overall.alias("overall_pts_per_shot")

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.measures import or_zero, ratio, season_year, total
-from scorebook.operators.lookup import Lookup
 from scorebook.operators.timeline import Timeline
+from scorebook.plans.lines import with_fixture
 from scorebook.season import REGULAR_SEASON
 
 LINE_ORDER = ("game_date", "line_id")
+PLAYER_SEASON = ("player_id", "season")
 
 # The longest gaps between games, in days, that count as short and as normal rest.
 SHORT_REST, NORMAL_REST = 3, 7
@@ -23,7 +24,7 @@ SHORT_REST, NORMAL_REST = 3, 7
 def career_totals(lines: DataFrame) -> DataFrame:
     """Each player's career figures after every game, and whether it was their best scoring game so far."""
     counts = ("pts", "reb", "ast")
-    timeline = Timeline(lines.select("player_id", *LINE_ORDER, *counts), ["player_id"], LINE_ORDER)
+    timeline = Timeline.computed(lines.select("player_id", *LINE_ORDER, *counts), ["player_id"], LINE_ORDER)
     before = timeline.earlier(
         {
             "games_before": (F.sum, F.lit(1)),
@@ -44,7 +45,7 @@ def career_totals(lines: DataFrame) -> DataFrame:
 
 def rolling_form(lines: DataFrame, games: int = 5, days: int = 30) -> DataFrame:
     """Each player's scoring over their last ``games`` games and last ``days`` days of the season."""
-    timeline = Timeline(lines.select("player_id", "season", *LINE_ORDER, "pts"), ["player_id", "season"], LINE_ORDER)
+    timeline = Timeline.computed(lines.select(*PLAYER_SEASON, *LINE_ORDER, "pts"), PLAYER_SEASON, LINE_ORDER)
     over_games = {f"last{games}_pts": F.avg("pts")}
     over_days = {f"games_{days}d": F.lit(1), f"pts_{days}d": F.col("pts")}
     form = timeline.trailing(games, over_games, days, over_days)
@@ -54,9 +55,7 @@ def rolling_form(lines: DataFrame, games: int = 5, days: int = 30) -> DataFrame:
 def scoring_streaks(lines: DataFrame, min_points: int = 20, min_games: int = 3) -> DataFrame:
     """Runs of at least ``min_games`` games in a row, within a season, with at least ``min_points`` each."""
     is_hot = (F.col("pts") >= min_points).alias("is_hot")
-    timeline = Timeline(
-        lines.select("player_id", "season", *LINE_ORDER, "pts", is_hot), ["player_id", "season"], LINE_ORDER
-    )
+    timeline = Timeline.computed(lines.select(*PLAYER_SEASON, *LINE_ORDER, "pts", is_hot), PLAYER_SEASON, LINE_ORDER)
     return (
         timeline.runs("is_hot", ["pts"])
         .where(F.col("is_hot") & (F.col("length") >= min_games))
@@ -75,7 +74,7 @@ def scoring_streaks(lines: DataFrame, min_points: int = 20, min_games: int = 3)
 def team_stints(lines: DataFrame) -> DataFrame:
     """Each registered player's unbroken spells with a team, and the team that they came from."""
     registered = lines.where(~F.col("is_guest")).select("player_id", *LINE_ORDER, "team_id", "pts")
-    stints = Timeline(registered, ["player_id"], LINE_ORDER).runs("team_id", ["pts"])
+    stints = Timeline.computed(registered, ["player_id"], LINE_ORDER).runs("team_id", ["pts"])
     return stints.selectExpr(
         "player_id",
         "int(run_number) AS stint_number",
@@ -101,12 +100,6 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_fixture(lines: DataFrame, games: DataFrame) -> DataFrame:
-    """Add the ``home_team_id`` and ``away_team_id`` of each line's game; null if it is not listed."""
-    fixtures = Lookup.of(games.select("game_id", "home_team_id", "away_team_id"), ["game_id"])
-    return fixtures.attach(lines, spread_by=["line_id"])
-
-
 def schedule_splits(lines: DataFrame, games: DataFrame) -> DataFrame:
     """Each player's games, wins and points by venue and by the rest since their last game of the season."""
     team = F.col("team_id")

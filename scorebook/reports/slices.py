@@ -50,13 +50,13 @@ def slicer_leaderboards(stats: DataFrame, profiles: DataFrame, places: int = 3)
 def position_percentiles(stats: DataFrame, profiles: DataFrame) -> DataFrame:
     """The share of a position's players whom each player matches or beats at points, rebounds and assists."""
     rates = {name: f"{name}_per_game" for name in ("pts", "reb", "ast")}
-    group = F.coalesce(main_position(F.col("position")), F.lit("unknown")).alias("position_group")
+    group = F.coalesce(main_position("position"), F.lit("unknown")).alias("position_group")
     players = materialize(with_profile(stats, profiles, "position").select("player_id", group, *rates.values()))
     # One row for each of the four groups.
     sizes = players.groupBy("position_group").agg(*[F.count(rate).alias(name) for name, rate in rates.items()])
     ranked = add_ranks(players, [Ranking(rate) for rate in rates.values()], ["player_id"], ["position_group"])
     shares = [
-        F.when(F.isnotnull(rate), ratio(F.col(name) - F.col(f"{rate}_rank") + 1, name)).alias(f"{name}_percentile")
+        F.when(F.isnotnull(rate), ratio(f"{name} - {rate}_rank + 1", name)).alias(f"{name}_percentile")
         for name, rate in rates.items()
     ]
     return ranked.join(F.broadcast(sizes), "position_group").select("player_id", "position_group", *shares)
@@ -74,7 +74,7 @@ def draft_class_report(stats: DataFrame, profiles: DataFrame) -> DataFrame:
             F.count("*").alias("player_count"),
             total("gp"),
             total("pts"),
-            ratio(F.coalesce(F.sum("pts"), F.lit(0)), F.sum("gp")).alias("pts_per_game"),
+            ratio("coalesce(sum(pts), 0)", "sum(gp)").alias("pts_per_game"),
             F.avg("height_cm").alias("mean_height_cm"),
             F.min_by("player_id", best_first).alias("best_player_id"),
         )

@@ -27,20 +27,14 @@ def teammate_pairs(lines: DataFrame, min_games: int = 10) -> DataFrame:
 def teammate_pools(lines: DataFrame) -> DataFrame:
     """The pools of players linked by chains of shared teams; each is named after its lowest player id.
 
-    A squad, one team in one season, is linked in itself and stands for all its players. The graph that is
-    searched has only squads, joined wherever a player was in two.
+    Teammates are not paired. Each player is linked to one member of each squad, a team in a season, which
+    connects the same players with as many links as there are memberships.
     """
     squad = ["team_id", "season"]
     members = materialize(lines.where(~F.col("is_guest")).select("player_id", *squad).distinct())
-    names = Lookup.computed(members.groupBy(*squad).agg(F.min("player_id").alias("squad")), squad)
-    careers = materialize(
-        names.attach(members, spread_by=["player_id"], how="inner").select("player_id", "squad")
-    )
-    players = Lookup.computed(careers.groupBy("player_id").agg(F.min("squad").alias("node")), ["player_id"])
-    links = players.attach(careers, spread_by=["squad"], how="inner").selectExpr("squad AS a", "node AS b")
+    anchors = Lookup.computed(members.groupBy(*squad).agg(F.min("player_id").alias("anchor")), squad)
+    links = anchors.attach(members, spread_by=["player_id"]).selectExpr("player_id AS a", "anchor AS b")
 
-    components = Lookup.of(connected_components(links.distinct()), ["node"])
-    pooled = components.attach(players.table, spread_by=["player_id"], how="inner")
+    pooled = connected_components(links).withColumnRenamed("node", "player_id")
     pools = pooled.groupBy("component").agg(F.min("player_id").alias("pool_id"), F.count("*").alias("pool_size"))
-    named = Lookup.computed(pools, ["component"]).attach(pooled, spread_by=["player_id"], how="inner")
-    return named.select("player_id", "pool_id", "pool_size")
+    return Lookup.computed(pools, ["component"]).attach(pooled, spread_by=["player_id"]).drop("component")

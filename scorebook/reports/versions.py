@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.functions.measures import add_up
 from scorebook.operators.ranking import Ranking, add_ranks
 from scorebook.plans.stats import RATE_RANKINGS, rank_rates
 from scorebook.schemas import RATES
@@ -42,8 +41,8 @@ def rerank(stats: DataFrame) -> DataFrame:
     """The eight ranks worked out afresh over the whole table, and how many of the stored ones differ."""
     ranks = [ranking.name for ranking in RATE_RANKINGS]
     stored = materialize(stats.select("player_id", "ingestion_date", *RATES, F.struct(*ranks).alias("stored")))
-    stale = add_up((~F.col(name).eqNullSafe(F.col("stored")[name])).cast("int") for name in ranks)
-    return rank_rates(stored).select("player_id", "ingestion_date", *ranks, stale.alias("stale_ranks"))
+    stale = " + ".join(f"int({name} IS DISTINCT FROM stored.{name})" for name in ranks)
+    return rank_rates(stored).selectExpr("player_id", "ingestion_date", *ranks, f"{stale} AS stale_ranks")
 
 
 def rank_movers(stats_by_load: DataFrame) -> DataFrame:

@@ -30,9 +30,7 @@ def struct_of(**columns: DataType) -> StructType:
 
 
 # What a box score counts for one player in one game.
-BOX_SCORE_COUNTS = tuple(
-    "fgm fga fg3m fg3a ftm fta oreb dreb reb ast tov stl blk blka pf pfd pts plus_minus".split()
-)
+BOX_SCORE_COUNTS = tuple("fgm fga fg3m fg3a ftm fta oreb dreb reb ast tov stl blk blka pf pfd pts plus_minus".split())
 
 # The 29 season measures of a stats extract, in file order.
 MEASURES = tuple(
@@ -67,8 +65,7 @@ STATS_EXTRACT = struct_of(player_id=BIGINT, **PLAYER_DETAILS, **_MEASURE_TYPES,
 STATS_COLUMNS = tuple(STATS_EXTRACT.names)
 
 PROFILE_EXTRACT = struct_of(
-    **dict.fromkeys(PROFILE_COLUMNS, STRING)
-    | {"player_id": BIGINT, "weight": INT, "from_year": INT, "to_year": INT}
+    **dict.fromkeys(PROFILE_COLUMNS, STRING) | {"player_id": BIGINT, "weight": INT, "from_year": INT, "to_year": INT}
 )
 
 PLAYER_STATS = struct_of(
@@ -101,6 +98,19 @@ PLAYER_METADATA = struct_of(
     weight_kg=DOUBLE,
 )
 
+# A play-by-play log. Plays are numbered in order within their game, and a correction has a higher revision.
+PLAYS = struct_of(
+    game_id=BIGINT,
+    play_number=INT,
+    revision=INT,
+    season=STRING,
+    game_date=DATE,
+    period=INT,
+    team_id=BIGINT,
+    action=STRING,
+    pts=INT,
+)
+
 # The input feeds, by table name.
 FEEDS = {
     "game_log": struct_of(
@@ -134,9 +144,7 @@ FEEDS = {
         home_pts=INT,
         away_pts=INT,
     ),
-    "raw_stats": struct_of(
-        row_id=BIGINT, run_date=DATE, season=STRING, **dict.fromkeys(STATS_COLUMNS, STRING)
-    ),
+    "raw_stats": struct_of(row_id=BIGINT, run_date=DATE, season=STRING, **dict.fromkeys(STATS_COLUMNS, STRING)),
     "raw_metadata": struct_of(row_id=BIGINT, run_date=DATE, **dict.fromkeys(PROFILE_COLUMNS, STRING)),
     "profile_responses": struct_of(
         response_id=BIGINT, player_id=BIGINT, fetched_at=TIMESTAMP, http_status=INT, payload=STRING
@@ -150,9 +158,7 @@ FEEDS = {
         detail_type=STRING,
         detail=struct_of(event_name=STRING, bucket_name=STRING, object_key=STRING, size_bytes=BIGINT),
     ),
-    "award_votes": struct_of(
-        vote_id=BIGINT, season=STRING, league_id=BIGINT, player_id=BIGINT, ballot_place=INT
-    ),
+    "award_votes": struct_of(vote_id=BIGINT, season=STRING, league_id=BIGINT, player_id=BIGINT, ballot_place=INT),
     "scoring_rules": struct_of(
         scheme=STRING,
         pts_weight=DOUBLE,

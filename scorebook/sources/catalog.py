@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.functions.parsing import quoted
@@ -28,6 +29,13 @@ def create_database(spark: SparkSession, catalog: str, database: str, location:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(catalog, database)}{where}")
 
 
+def merge_into(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+    """Upsert rows into a table whose format supports ``MERGE``, such as Iceberg or Delta. Parquet does not."""
+    same_key = " AND ".join(f"incoming.{key} = {table}.{key}" for key in map(quoted, keys))
+    merge = rows.alias("incoming").mergeInto(table, F.expr(same_key))
+    merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+
+
 class CatalogTable(VersionedTable):
     """An unpartitioned table in its database's folder, whose catalog entry follows the current version."""
 

@@ -14,13 +14,13 @@ from scorebook.functions.parsing import quoted
 from scorebook.operators.conform import MissingColumnsError
 from scorebook.operators.lookup import Lookup
 from scorebook.schemas import STRING, struct_of
-from scorebook.sources.markers import MarkerLog
+from scorebook.sources.markers import Folder, MarkerLog
 from scorebook.sources.scratch import materialize
 
 # The column that says where a record was read: a struct of its file and a number that rises within it.
 SOURCE = "source"
 
-# Values may hold line breaks, so one task reads a whole file. Capping files keeps reads parallel.
+# A file whose values may hold line breaks is read by one task. Capping files keeps reads parallel.
 RECORDS_PER_FILE = 500_000
 
 _DIALECT = {
@@ -39,9 +39,13 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     writer.partitionBy(*partition_by).csv(folder, lineSep="\n")
 
 
-def _scan(spark: SparkSession, folder: str, schema: StructType, check_headers: bool) -> DataFrame:
-    reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True)
-    return reader.csv(str(folder), schema=schema, enforceSchema=not check_headers)
+def _scan(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: bool) -> DataFrame:
+    return spark.read.options(**_DIALECT, **options, recursiveFileLookup=True).csv(list(folders), schema=schema)
+
+
+def _scan_own(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """Files from :func:`write_csv`. A header that does not match the schema is an error."""
+    return _scan(spark, folders, schema, multiLine=True, enforceSchema=False)
 
 
 def _source() -> Column:
@@ -49,9 +53,9 @@ def _source() -> Column:
     return F.struct(file, F.monotonically_increasing_id().alias("offset")).alias(SOURCE)
 
 
-def read_uniform_csv(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
+def read_uniform_csv(spark: SparkSession, folders: Sequence[str], header: Sequence[str]) -> DataFrame:
     """The text records and ``SOURCE`` of files that share a known header. Any other header is an error."""
-    return _scan(spark, folder, struct_of(**dict.fromkeys(header, STRING)), True).select("*", _source())
+    return _scan_own(spark, folders, struct_of(**dict.fromkeys(header, STRING))).select("*", _source())
 
 
 def read_csv(
@@ -64,46 +68,48 @@ def read_csv(
     """The text records and ``SOURCE`` of all files under a folder, each bound by its own header.
 
     Case, order and extra columns do not matter. ``renames`` maps a supplier's header names to ours. A
-    file that lacks a required column raises :class:`MissingColumnsError` at once.
+    file that lacks a required column raises :class:`MissingColumnsError` at once. Large files are split
+    among tasks, unless some value holds a line break.
     """
-    theirs = {ours: name.lower() for name, ours in (renames or {}).items()}
+    theirs = {ours.lower(): name.lower() for name, ours in (renames or {}).items()}
     columns = [*required, *optional]
     wanted = [theirs.get(name, name) for name in columns]
 
-    headers = _headers(spark, folder)
+    files = _describe_files(spark, folder)
     missing = F.array_except(F.lit(wanted[: len(required)]), "header")
-    width, fault = headers.agg(
-        F.max(F.size("header")), F.min(F.when(F.size(missing) > 0, F.struct("file", missing.alias("names"))))
-    ).first()
+    first_fault = F.min(F.when(F.size(missing) > 0, F.struct("file", missing.alias("names"))))
+    width, has_breaks, fault = files.agg(F.max(F.size("header")), F.bool_or("has_breaks"), first_fault).first()
     if width is None:
         raise MissingColumnsError(f"{folder}, which holds no CSV header,", required)
     if fault:
         raise MissingColumnsError(fault.file, fault.names)
 
-    slots = [f"field_{index}" for index in range(width)]
-    records = _scan(spark, folder, struct_of(**dict.fromkeys(slots, STRING)), False)
-    records = records.select(F.array(*slots).alias("fields"), _source()).withColumn("file", F.col("source.file"))
-    layouts = Lookup.of(headers.select("file", field_indexes(F.col("header"), wanted).alias("at")), ["file"])
-    return layouts.attach(records, spread_by=["fields"]).selectExpr(
+    slots = struct_of(**{f"field_{index}": STRING for index in range(width)})
+    records = _scan(spark, [str(folder)], slots, multiLine=has_breaks).select(F.array("*").alias("fields"), _source())
+    layouts = Lookup.of(files.select("file", field_indexes(F.col("header"), wanted).alias("at")), ["file"])
+    return layouts.attach(records.select("*", f"{SOURCE}.file"), spread_by=["fields"]).selectExpr(
         *[f"get(fields, at[{index}]) AS {quoted(name)}" for index, name in enumerate(columns)], SOURCE
     )
 
 
-def _headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each non-empty file and its header names. Only the first block of a file is read."""
-    lines = (
-        spark.read.text(str(folder), recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("value", _source())
+def _describe_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each non-empty file with its ``header`` names, and whether a line of it ends inside quotes."""
+    lines = spark.read.text(str(folder), recursiveFileLookup=True).where("value != ''")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    return materialize(
+        lines.select("value", F.col("_metadata.file_path").alias("file"), place)
+        .groupBy("file")
+        .agg(
+            header_names(F.min_by("value", "place")).alias("header"),
+            F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("has_breaks"),
+        )
+        .where(F.size("header") > 0)
     )
-    first = lines.groupBy("source.file").agg(F.min_by("value", "source.offset").alias("line"))
-    return materialize(first.select("file", header_names(F.col("line")).alias("header")))
 
 
 def read_whole_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Hand-uploaded files under ``root``/``prefix``, nested ones too, in the shape of the raw_files feed."""
-    base = spark._jvm.org.apache.hadoop.fs.Path(str(root))
-    base = base.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(base).toString().rstrip("/")
+    base = Folder(spark, root).uri
     files = spark.read.load(f"{base}/{prefix}", format="binaryFile", recursiveFileLookup=True)
     return files.select(
         F.substr("path", F.lit(len(base) + 2)).alias("object_key"),
@@ -125,4 +131,4 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     marker = MarkerLog(spark, f"{folder}/_ready").latest()
     if marker is None:
         raise LookupError(f"{folder} holds no complete export")
-    return _scan(spark, f"{folder}/{marker['folder']}", StructType.fromJson(marker["schema"]), True)
+    return _scan_own(spark, [f"{folder}/{marker['folder']}"], StructType.fromJson(marker["schema"]))

@@ -12,9 +12,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return spark.read.schema(FEEDS[feed]).parquet(f"{data_dir}/{feed}.parquet")
 
 
-def stream_feed(
-    spark: SparkSession, data_dir: str, feed: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_feed(spark: SparkSession, data_dir: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """A feed as a stream: the files that it holds now, then each one that is added."""
     reader = spark.readStream.schema(FEEDS[feed])
     if files_per_batch is not None:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.schemas import DATE, STRING, struct_of
-from scorebook.sources.csv_files import read_uniform_csv, write_csv
+from scorebook.sources.csv_files import SOURCE, read_uniform_csv, write_csv
 from scorebook.sources.literals import literal_table
 from scorebook.sources.markers import Folder, MarkerLog
 
@@ -73,23 +74,26 @@ class LandingZone:
         """The extract of every day, oldest first."""
         return [self.extract(day) for day in self.run_dates()]
 
-    def read(self, extract: Extract | None = None) -> DataFrame:
-        """An extract's text records with their source and run date; by default the newest extract's."""
-        extract = extract or self.extract(max(self.run_dates(), default=datetime.date.today()))
-        records = read_uniform_csv(self.spark, extract.folder, extract.header)
-        return records.withColumn("run_date", F.lit(extract.run_date))
+    def read(self, *extracts: Extract) -> DataFrame:
+        """The text records of some extracts, with their source and run date; by default the newest extract's."""
+        folders = defaultdict(list)
+        for extract in extracts or [self.extract(max(self.run_dates(), default=datetime.date.today()))]:
+            folders[extract.header].append(extract.folder)
+        scans = [read_uniform_csv(self.spark, paths, header) for header, paths in folders.items()]
+        records = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+        return records.selectExpr("*", f"date(left(substring_index({SOURCE}.file, 'run_date=', -1), 10)) AS run_date")
 
     def inventory(self) -> DataFrame:
         """Each extract's records and missing player ids, counted in its files, and which one is current."""
         extracts = self.extracts()
-        ids = [self.read(extract).select("run_date", "player_id") for extract in extracts]
-        none = literal_table(self.spark, struct_of(run_date=DATE, player_id=STRING))
-        newest = extracts[-1].run_date if extracts else None
-        return (
-            reduce(DataFrame.union, ids, none)
-            .groupBy(F.lit(self.dataset).alias("dataset"), "run_date")
-            .agg(F.count("*").alias("record_count"), F.count_if(F.isnull("player_id")).alias("empty_ids"))
-            .withColumn("is_current", F.col("run_date") == newest)
+        days = literal_table(self.spark, struct_of(run_date=DATE, player_id=STRING), map(vars, extracts))
+        rows = days.withColumn("is_record", F.lit(False))
+        if extracts:
+            rows = rows.union(self.read(*extracts).select("run_date", "player_id", F.lit(True)))
+        return rows.groupBy(F.lit(self.dataset).alias("dataset"), "run_date").agg(
+            F.expr("count_if(is_record) AS record_count"),
+            F.expr("count_if(is_record AND player_id IS NULL) AS empty_ids"),
+            F.col("run_date").isin([extract.run_date for extract in extracts[-1:]]).alias("is_current"),
         )
 
     def _markers(self, run_date: datetime.date) -> MarkerLog:

@@ -10,8 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_table(
-    spark: SparkSession, schema: StructType, rows: Iterable[Mapping[str, object]] = ()
-) -> DataFrame:
+def literal_table(spark: SparkSession, schema: StructType, rows: Iterable[Mapping[str, object]] = ()) -> DataFrame:
     """A table of the given rows. Arrow makes it part of the plan, where a list would need Python workers."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -30,6 +30,11 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, as Spark reports those of the files in it."""
+        return self._files.makeQualified(self._to_path(self.path)).toString().rstrip("/")
+
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 

@@ -111,9 +111,7 @@ class VersionedTable:
         newest_first = map(self._load, reversed(self.markers.numbers()))
         return next((version for version in newest_first if version.as_of <= day), None) or self.version(0)
 
-    def read(
-        self, version: Version | int | None = None, partitions: Collection[Partition] | None = None
-    ) -> DataFrame:
+    def read(self, version: Version | int | None = None, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of a version, by default the current one; optionally only some partitions."""
         if not isinstance(version, Version):
             version = self.version(version)
@@ -121,15 +119,13 @@ class VersionedTable:
         if not folders:
             return literal_table(self.spark, version.schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(version.schema)
         if not version.partition_by:
-            return self.spark.read.schema(version.schema).parquet(*paths)
+            return reader.parquet(*paths)
 
         by_write = itertools.groupby(paths, lambda path: path.rsplit("/", len(version.partition_by))[0])
-        scans = [
-            self.spark.read.schema(version.schema).option("basePath", base).parquet(*leaves)
-            for base, leaves in by_write
-        ]
-        rows = reduce(DataFrame.union, scans).select(*map(quoted, version.schema.names))
+        scans = [reader.option("basePath", base).parquet(*leaves) for base, leaves in by_write]
+        rows = reduce(DataFrame.union, scans).selectExpr(*map(quoted, version.schema.names))
         if version.partition_labels:
             rows = rows.replace(version.partition_labels, subset=version.partition_by)
         return rows
@@ -165,11 +161,22 @@ class VersionedTable:
             )
         return version
 
+    def overwrite(self, rows: DataFrame) -> Version:
+        """Replace all rows, creating the table with their schema if need be."""
+        return self.commit(self.create(rows.schema), rows)
+
     def restore(self, base: Version, earlier: Version, **notes: Any) -> Version:
         """Make an earlier state current again, as a new version. No data is copied."""
-        return self._publish(
-            dataclasses.replace(earlier, number=base.number + 1, notes=earlier.notes | notes)
-        )
+        return self._publish(dataclasses.replace(earlier, number=base.number + 1, notes=earlier.notes | notes))
+
+    def expired_folders(self, keep: int) -> list[str]:
+        """The folders that only versions before the last ``keep`` need, for a retention job to delete."""
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        versions = self.history()
+        needed = {folder for version in versions[-keep:] for folder in version.folders}
+        earlier = {folder for version in versions[:-keep] for folder in version.folders}
+        return sorted(f"{self.path}/{folder}" for folder in earlier - needed)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
         root = f"data/{uuid.uuid4().hex}"

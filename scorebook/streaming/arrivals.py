@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from scorebook.functions.measures import total
-from scorebook.jobs.loads import Dataset, load_landed
+from scorebook.jobs.datasets import Dataset
+from scorebook.jobs.loads import load_landed
 from scorebook.plans.notices import DEFAULT_BUCKET, route_notices
 from scorebook.schemas import BIGINT, DATE, STRING, TIMESTAMP, struct_of
 from scorebook.sources.landing import LandingZone

@@ -9,9 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorebook.sources.tables import Version
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class StreamJob(ABC):
     """A stream that keeps a stored result up to date. Started again on the same folder, it resumes.
@@ -34,15 +31,7 @@ class StreamJob(ABC):
     def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run every ``interval``, such as '1 minute', or without one stop when the waiting input is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(source).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        # State that never expires must not live on the heap. The query copies the setting as it starts.
-        self.spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
+        return self.writer(source).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Work through the waiting input and return the result."""

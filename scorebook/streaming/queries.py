@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.jobs.datasets import PROFILES, STATS, Dataset
 from scorebook.jobs.extracts import land_archive
-from scorebook.jobs.loads import PROFILES, STATS, Dataset
 from scorebook.jobs.setup import PROFILE_TABLE, STATS_TABLE
 from scorebook.plans.folder import FeedFolder
 from scorebook.plans.stats import SUMMARY_COLUMNS
