@@ -157,7 +157,7 @@ def upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile records that the loads set aside, with the reason, to take up with their supplier."""
-    set_aside = quarantine(_load_archive(spark, data_dir, PROFILES)).read()
+    set_aside = quarantine(_load_archive(spark, data_dir, PROFILES), PROFILES).read()
     return set_aside.select("run_date", "row_id", "reason", "player_id", "player_name")
 
 

@@ -139,18 +139,19 @@ def report(table: VersionedTable, receipts: Sequence[Receipt]) -> None:
 
 def set_aside(table: VersionedTable, dataset: Dataset, screened: DataFrame, receipts: Sequence[Receipt]) -> None:
     """Replace the quarantine of the receipts' days with the records left out, so that a rerun adds none twice."""
-    values = dict.fromkeys(dataset.columns, STRING)
-    store = quarantine(table)
-    base = store.create(struct_of(run_date=DATE, reason=STRING, row_id=BIGINT, file=STRING, **values), ["run_date"])
     rejected = screened.where("reason IS NOT NULL").hint("rebalance", "run_date")
     if all(receipt.kept_rows == receipt.raw_rows for receipt in receipts):
         rejected = rejected.limit(0)
-    store.commit(base, rejected, Change([(receipt.run_date,) for receipt in receipts]))
+    store = quarantine(table, dataset)
+    store.commit(store.version(), rejected, Change([(receipt.run_date,) for receipt in receipts]))
 
 
-def quarantine(table: VersionedTable) -> VersionedTable:
+def quarantine(table: VersionedTable, dataset: Dataset) -> VersionedTable:
     """The records that a table's loads left out, as they were delivered and with the reason."""
-    return VersionedTable(table.spark, f"{table.path}/quarantine")
+    values = dict.fromkeys(dataset.columns, STRING)
+    store = VersionedTable(table.spark, f"{table.path}/quarantine")
+    store.create(struct_of(run_date=DATE, reason=STRING, row_id=BIGINT, file=STRING, **values), ["run_date"])
+    return store
 
 
 def refusals(table: VersionedTable) -> list[dict]:

@@ -35,7 +35,7 @@ def describe(table: CatalogTable) -> DataFrame:
     rows = table.spark.table(table.name)
     columns = [
         {
-            "table_name": table.path.rpartition("/")[2],
+            "table_name": table.name_parts[-1],
             "column_name": field.name,
             "ordinal": ordinal,
             "data_type": field.dataType.simpleString(),

@@ -31,8 +31,6 @@ POSSESSIONS_PER_FREE_THROW = 0.44
 # How many of a team's games count as recent.
 RECENT_GAMES = 5
 
-_BY_DAY = Window.partitionBy("player_id", "season").orderBy("game_date")
-
 
 def forecast_availability(lines: DataFrame, games: DataFrame, cutoff: datetime.date) -> Fitted:
     """For each game day after ``cutoff``, the chance that each of the team's players plays, and their points.
@@ -73,6 +71,10 @@ def forecast_availability(lines: DataFrame, games: DataFrame, cutoff: datetime.d
     return Fitted(forecast, report)
 
 
+def _by_day() -> WindowSpec:
+    return Window.partitionBy("player_id", "season").orderBy("game_date")
+
+
 def _call_ups(lines: DataFrame, games: DataFrame) -> DataFrame:
     """One row per player and game day of their team, with their form as of their last appearance before it.
 
@@ -106,10 +108,10 @@ def _call_ups(lines: DataFrame, games: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                **{name: or_zero(F.avg(name).over(_BY_DAY)) for name in figures},
-                "appearances": F.row_number().over(_BY_DAY),
-                "next_date": F.lead("game_date").over(_BY_DAY),
-                "next_pts": F.lead("pts").over(_BY_DAY),
+                **{name: or_zero(F.avg(name).over(_by_day())) for name in figures},
+                "appearances": F.row_number().over(_by_day()),
+                "next_date": F.lead("game_date").over(_by_day()),
+                "next_pts": F.lead("pts").over(_by_day()),
             }
         )
     )
@@ -129,16 +131,16 @@ def _call_ups(lines: DataFrame, games: DataFrame) -> DataFrame:
 
 def _with_absences(call_ups: DataFrame) -> DataFrame:
     """Add what earlier game days say: the games missed in a row, the attendance, and the days of rest."""
-    earlier = _BY_DAY.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _by_day().rowsBetween(Window.unboundedPreceding, -1)
     since_last_played = earlier.partitionBy("player_id", "season", "last_played")
 
     def attendance(games: WindowSpec) -> Column:
         return (F.count_if("played").over(games) + 1) / (F.count("played").over(games) + 1.5)
 
-    previous_day = F.coalesce(F.lag("game_date").over(_BY_DAY), "last_played")
+    previous_day = F.coalesce(F.lag("game_date").over(_by_day()), "last_played")
     return call_ups.withColumns(
         {
-            "recent_attendance": attendance(_BY_DAY.rowsBetween(-RECENT_GAMES, -1)),
+            "recent_attendance": attendance(_by_day().rowsBetween(-RECENT_GAMES, -1)),
             "season_attendance": attendance(earlier),
             "rest": F.least(F.datediff("game_date", previous_day), F.lit(LONGEST_REST)),
             "games_missed": F.count_if(~F.col("played")).over(since_last_played),

@@ -24,12 +24,13 @@ POSITION_COUNTS = ("reb", "ast", "stl", "blk", "fg3a")
 
 
 def style_scores(stats: DataFrame) -> DataFrame:
-    """The players who have all five rates, with each rate in standard deviations from its mean."""
+    """The players who have all five rates, with each in standard deviations from its mean; 0 if all agree."""
     players = materialize(stats.select("player_id", *STYLE_RATES)).dropna()
-    norms = [f"if(min({rate}) < max({rate}), array(avg({rate}), stddev_pop({rate})), NULL)" for rate in STYLE_RATES]
+    norm = "if(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(coalesce(min({0}), 0), 1))"
+    norms = players.selectExpr(*map(norm.format, STYLE_RATES)).first()
     scores = [
-        f"({rate} - {norm[0]}D) / {norm[1]}D AS {rate}_score" if norm else f"0D AS {rate}_score"
-        for rate, norm in zip(STYLE_RATES, players.selectExpr(*norms).first(), strict=True)
+        f"({rate} - {mean}D) / {spread}D AS {rate}_score"
+        for rate, (mean, spread) in zip(STYLE_RATES, norms, strict=True)
     ]
     return players.selectExpr("*", *scores)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,8 @@ class CatalogTable(VersionedTable):
     def __init__(self, spark: SparkSession, catalog: str, database: str, table: str) -> None:
         location = spark.catalog.getDatabase(_identifier(catalog, database)).locationUri
         super().__init__(spark, f"{location.rstrip('/')}/{table.lower()}")
-        self.name = _identifier(catalog, database, table)
+        self.name_parts = (catalog, database, table)
+        self.name = _identifier(*self.name_parts)
 
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> Version:
         """Store and register the table unless it exists. An entry left behind by a crash catches up."""
@@ -52,14 +54,14 @@ class CatalogTable(VersionedTable):
             return self._register(self.version())
         if self.spark.catalog.tableExists(self.name):
             raise ValueError(f"{self.name} already names a table that is not versioned")
-        schema = schema.toNullable()
-        folders = self._write(literal_table(self.spark, schema), [])
-        return self._publish(Version(0, schema, [], folders))
+        return super().create(schema)
 
     def _publish(self, version: Version) -> Version:
-        if len(version.folders) != 1:
+        """A catalog entry points at exactly one folder, so a version without rows gets an empty one."""
+        if len(version.folders) > 1:
             raise ValueError(f"every version of {self.name} must be written whole")
-        return self._register(super()._publish(version))
+        folders = version.folders or self._write(literal_table(self.spark, version.schema), [])
+        return self._register(super()._publish(dataclasses.replace(version, folders=folders)))
 
     def _register(self, version: Version) -> Version:
         folder = f"{self.path}/{version.folders[0]}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,9 +18,7 @@ from scorebook.sources.tables import VersionedTable
 from scorebook.streaming.base import StreamJob
 
 ROUTED_NOTICES = struct_of(event_id=STRING, dataset=STRING, object_key=STRING, event_time=TIMESTAMP, run_date=DATE)
-BURSTS = struct_of(
-    dataset=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP, notice_count=BIGINT, total_bytes=BIGINT
-)
+BURSTS = struct_of(dataset=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP, notice_count=BIGINT, total_bytes=BIGINT)
 
 
 class NoticeRouter(StreamJob):
@@ -47,10 +47,18 @@ class ArrivalLoader(StreamJob):
     """
 
     def __init__(
-        self, folder: str, dataset: Dataset, zone: LandingZone, table: VersionedTable, bucket: str = DEFAULT_BUCKET
+        self,
+        folder: str,
+        dataset: Dataset,
+        zone: LandingZone,
+        table: VersionedTable,
+        bucket: str = DEFAULT_BUCKET,
+        after_batch: Callable[[], object] | None = None,
     ) -> None:
+        """``after_batch`` runs once a batch's loads are committed, for example to refresh the dashboard."""
         super().__init__(table.spark, folder)
         self.dataset, self.zone, self.table, self.bucket = dataset, zone, table, bucket
+        self.after_batch = after_batch
         table.create(dataset.schema, dataset.partition_by)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -61,6 +69,8 @@ class ArrivalLoader(StreamJob):
         """Load the complete extracts that a batch of notices names."""
         announced = notices.where(F.col("run_date").isin(self.zone.run_dates())).distinct().collect()
         load_landed(self.table, self.dataset, self.zone, [self.zone.extract(day) for (day,) in announced])
+        if self.after_batch:
+            self.after_batch()
 
     def read(self) -> DataFrame:
         return self.table.read()

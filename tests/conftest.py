@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
-from scorebook.operators.lookup import SMALL_TABLE_SETTING
+from scorebook.schemas import FEEDS
 from scorebook.session import build_session
-from tests.support import using
+from tests import awkward
+from tests.support import AS_IF_LARGE, using, write_feed
 
 # Every example runs Spark jobs, so there are few of them and failures are not shrunk.
 settings.register_profile(
     "spark",
-    max_examples=5,
+    max_examples=4,
     deadline=None,
     derandomize=True,
     database=None,
@@ -22,29 +23,28 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
-# Makes the library treat every table as large: no broadcasts, and as many segments as partitions.
-AS_IF_LARGE = {
-    SMALL_TABLE_SETTING: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
+    folder = tmp_path_factory.getbasetemp() / "spark"
     session = build_session(
         "scorebook-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            # The tests run thousands of tiny jobs, which favours quick compilation and small buffers.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+            ),
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "3",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -63,6 +63,27 @@ def small_data(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_data(data_root):
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward.feeds().items():
+        write_feed(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in FEEDS:
+        write_feed(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with using(spark, AS_IF_LARGE):

@@ -1,14 +1,30 @@
 """Helpers that build small inputs and compare results."""
 
 import contextlib
+import io
 import math
+import uuid
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from scorebook.operators.lookup import SMALL_TABLE_SETTING
+from scorebook.operators.skew import CROWDED_KEY_SETTING
 from scorebook.schemas import FEEDS
 from scorebook.sources.literals import literal_table
+from scorebook.statements import complete
+
+# Makes the library treat a few rows as a lot: no lookup is broadcast, and modest keys count as crowded.
+AS_IF_LARGE = {
+    SMALL_TABLE_SETTING: "-1",
+    CROWDED_KEY_SETTING: "10",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -42,11 +58,24 @@ def using(spark, settings):
                 spark.conf.set(name, value)
 
 
+def table(spark, columns, rows):
+    """A DataFrame of tuples, with columns given as in 'id bigint, name string'."""
+    schema = spark.createDataFrame([], columns).schema
+    return literal_table(spark, schema, [dict(zip(schema.names, row, strict=True)) for row in rows])
+
+
 def feed(spark, name, rows):
     """A feed of the given rows; columns that a row leaves out are null."""
     return literal_table(spark, FEEDS[name], rows)
 
 
+def write_feed(folder, name, rows):
+    """Add a file of rows to a feed in a folder."""
+    path = Path(folder) / f"{name}.parquet"
+    path.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(FEEDS[name])), path / f"{uuid.uuid4().hex}.parquet")
+
+
 def game_log(spark, *lines):
     """A game log whose lines are numbered from 1 unless they say otherwise."""
     return feed(spark, "game_log", [LINE_DEFAULTS | {"line_id": n} | line for n, line in enumerate(lines, 1)])
@@ -75,6 +104,13 @@ def rows_of(frame, *columns):
     return ordered((frame.select(*columns) if columns else frame).collect())
 
 
+def plan_of(frame):
+    """The physical plan of a DataFrame, as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _same(left, right, tolerance):
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
@@ -85,21 +121,26 @@ def _same(left, right, tolerance):
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Compare two collections of rows, whatever their order."""
     actual, expected = ordered(actual), ordered(expected)
-    for got, wanted in zip(actual, expected):
+    for got, wanted in zip(actual, expected, strict=False):
         assert all(_same(*values, tolerance) for values in zip(got, wanted, strict=True)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
 def run_sql(data_dir, sql):
-    """Answer DuckDB SQL over the feeds in a folder."""
-    connection = duckdb.connect()
-    for name in FEEDS:
-        path = Path(data_dir) / f"{name}.parquet"
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
-    answer = connection.sql(sql)
-    types = [SPARK_TYPE_NAMES.get(str(name), str(name).lower()) for name in answer.types]
-    return list(zip(answer.columns, types, strict=True)), answer.fetchall()
+    """The columns and rows of DuckDB SQL over the feeds in a folder."""
+    with duckdb.connect() as connection:
+        for name in FEEDS:
+            if (path := Path(data_dir) / f"{name}.parquet").exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        answer = connection.sql(sql)
+        types = [SPARK_TYPE_NAMES.get(str(name), str(name).lower()) for name in answer.types]
+        return list(zip(answer.columns, types, strict=True)), answer.fetchall()
+
+
+def sql_rows(data_dir, needs, sql):
+    """The rows of DuckDB SQL that builds on the library's named statements."""
+    return run_sql(data_dir, complete(f"-- needs: {needs}\n{sql}"))[1]
 
 
 def assert_matches_sql(frame, data_dir, sql):
