@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from scorebook.cli.arguments import build_parser
-from scorebook.cli.commands import RefusedExtractError
+from scorebook.cli.commands import RefusedInputError
 from scorebook.operators.conform import MissingColumnsError
 from scorebook.session import build_session
 from scorebook.sources.markers import ConcurrentWriteError
@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"scorebook {options.command}")
     try:
         options.run(spark, options)
-    except (ConcurrentWriteError, MissingColumnsError, RefusedExtractError) as error:
+    except (ConcurrentWriteError, MissingColumnsError, RefusedInputError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -6,7 +6,7 @@ from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormat
 from collections.abc import Callable
 from datetime import date
 
-from scorebook.cli import commands
+from scorebook.cli import choices, commands
 from scorebook.jobs.setup import PROFILE_TABLE, STATS_TABLE
 from scorebook.plans.notices import DEFAULT_BUCKET
 from scorebook.queries import available_queries
@@ -26,7 +26,7 @@ _ASSIGNMENTS = {"type": _assignment, "action": "append", "default": []}
 
 
 def _dataset(parser: ArgumentParser) -> None:
-    parser.add_argument("dataset", choices=commands.DATASETS)
+    parser.add_argument("dataset", choices=choices.DATASETS)
 
 
 def _tables(parser: ArgumentParser) -> None:
@@ -105,8 +105,13 @@ def build_parser() -> ArgumentParser:
 
     command(commands.refresh, _dataset, _feeds, _raw_layer, _tables, _scope, _run_date, _then_publish)
     command(commands.watch, _dataset, _feeds, _raw_layer, _tables, _streaming, _then_publish)
-    command(commands.stream, _feeds, _tables, _streaming).add_argument("name", choices=commands.STREAMS)
-    command(commands.store, _feeds, _output).add_argument("name", choices=commands.STORES)
+    command(commands.stream, _feeds, _tables, _streaming).add_argument("name", choices=choices.STREAMS)
+
+    store = command(commands.store, _output)
+    store.add_argument("name", choices=choices.STORES)
+    source = store.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", metavar="FOLDER", help="the folder of the input feeds")
+    source.add_argument("--uploads", metavar="FOLDER", help="for the upload tables: a folder with raw_metadata/ in it")
 
     plays = command(commands.plays, _answer)
     plays.add_argument("--input", required=True, metavar="FOLDER", help="the delivered logs, as Parquet")
@@ -122,6 +127,7 @@ def build_parser() -> ArgumentParser:
     expired = command(commands.expired, _dataset, _tables)
     expired.add_argument("--keep", type=int, required=True, metavar="VERSIONS", help="how many must stay readable")
 
+    command(commands.report, _tables, _as_of, _answer).add_argument("name", choices=choices.REPORTS)
     command(commands.dashboard, _tables, _output, _as_of)
     target = command(commands.export, _dataset, _tables, _as_of).add_mutually_exclusive_group(required=True)
     target.add_argument("--output", metavar="FOLDER", help="write CSV files, superseding the folder's last export")

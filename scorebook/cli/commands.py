@@ -8,70 +8,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.jobs import extracts, loads, profile_changes, revisions, screening, uploads
+from scorebook.cli.choices import DATASETS, REPORTS, STORES, STREAMS
+from scorebook.jobs import extracts, loads, revisions, screening
 from scorebook.jobs.dashboard import Edition
-from scorebook.jobs.datasets import PROFILES, STATS, STATS_BY_SEASON
-from scorebook.jobs.history import backfill_standings, store_season_totals
+from scorebook.jobs.datasets import PROFILES, STATS
+from scorebook.jobs.history import backfill_standings
 from scorebook.jobs.rollback import withdraw_last_load
 from scorebook.jobs.setup import create_tables
-from scorebook.operators.lookup import Lookup
-from scorebook.plans.archive import profiles_by_load
+from scorebook.operators.lookup import among
 from scorebook.plans.lines import Scope
 from scorebook.plans.possessions import possessions, team_efficiency
-from scorebook.quality.values import quarantine_rule_breakers
 from scorebook.queries import available_queries
 from scorebook.reports.dashboard import run_sql
 from scorebook.schemas import PLAYS
 from scorebook.sources.catalog import CatalogTable, merge_into
-from scorebook.sources.csv_files import export_csv
+from scorebook.sources.csv_files import export_csv, read_whole_files
 from scorebook.sources.feeds import read_feed, stream_feed
 from scorebook.sources.landing import LandingZone
-from scorebook.sources.tables import VersionedTable
-from scorebook.streaming.arrivals import ArrivalLoader, NoticeRouter, UploadBursts
-from scorebook.streaming.lookups import LookupAlerts, ProfileCache
-from scorebook.streaming.scoring import CountryScoring, DailyLeaders, SeasonTotals
+from scorebook.streaming.arrivals import ArrivalLoader
+from scorebook.streaming.scoring import CountryScoring
 
-DATASETS = {dataset.name: dataset for dataset in (STATS, PROFILES)}
 
-# Each stream's feed and job.
-STREAMS = {
-    "notices": ("arrival_events", NoticeRouter),
-    "upload-bursts": ("arrival_events", UploadBursts),
-    "season-totals": ("game_log", SeasonTotals),
-    "daily-leaders": ("game_log", DailyLeaders),
-    "country-scoring": ("game_log", CountryScoring),
-    "profile-cache": ("profile_responses", ProfileCache),
-    "lookup-alerts": ("profile_responses", LookupAlerts),
-}
-
-
-def _store_stats_by_season(raw_stats: DataFrame, path: str) -> None:
-    loads.load_records(VersionedTable(raw_stats.sparkSession, path), STATS_BY_SEASON, raw_stats)
-
-
-def _store_changed_profiles(raw_metadata: DataFrame, path: str) -> None:
-    profile_changes.upsert_changed_profiles(profiles_by_load(raw_metadata), path)
-
-
-def _store_profile_history(raw_metadata: DataFrame, path: str) -> None:
-    profile_changes.update_profile_history(profiles_by_load(raw_metadata), path)
-
-
-# Each further table's feed, and the job that brings the table in a folder up to date with it.
-STORES = {
-    "game-log": ("game_log", revisions.load_game_log),
-    "season-totals": ("game_log", store_season_totals),
-    "stats-by-season": ("raw_stats", _store_stats_by_season),
-    "rule-breakers": ("raw_stats", quarantine_rule_breakers),
-    "changed-profiles": ("raw_metadata", _store_changed_profiles),
-    "profile-history": ("raw_metadata", _store_profile_history),
-    "conformed-uploads": ("raw_files", uploads.conform_uploads),
-    "merged-uploads": ("raw_files", uploads.merge_uploads),
-}
-
-
-class RefusedExtractError(RuntimeError):
-    """A strict load found missing or repeated player ids."""
+class RefusedInputError(RuntimeError):
+    """A command will not work on what it was given."""
 
 
 def _tables(spark: SparkSession, options: Namespace) -> dict[str, CatalogTable]:
@@ -113,8 +72,8 @@ def extract(spark: SparkSession, options: Namespace) -> None:
     if options.dataset == STATS.name:
         landed = extracts.extract_stats(game_log, *run)
     else:
-        landed = extracts.extract_profiles(game_log, read_feed(spark, options.data, "profile_responses"), *run).extract
-    print(landed.folder)
+        landed = extracts.extract_profiles(game_log, read_feed(spark, options.data, "profile_responses"), *run)
+    print(landed.extract.folder)
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
@@ -130,7 +89,7 @@ def load(spark: SparkSession, options: Namespace) -> None:
         )
     _publish(spark, options)
     if refused := [str(receipt.run_date) for receipt in receipts if receipt.outcome == screening.REFUSED]:
-        raise RefusedExtractError(f"refused the extracts of {', '.join(refused)}")
+        raise RefusedInputError(f"refused the extracts of {', '.join(refused)}")
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
@@ -167,15 +126,19 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 def store(spark: SparkSession, options: Namespace) -> None:
     """Bring one of the history or upload tables up to date with its feed."""
     feed, job = STORES[options.name]
-    job(read_feed(spark, options.data, feed), options.output)
+    if options.data:
+        job(read_feed(spark, options.data, feed), options.output)
+    elif feed == "raw_files":
+        job(read_whole_files(spark, options.uploads), options.output)
+    else:
+        raise RefusedInputError(f"{options.name} is made from the feed {feed}, so it needs --data")
 
 
 def plays(spark: SparkSession, options: Namespace) -> None:
     """Merge play-by-play logs into their table, and give the possession figures of their games."""
     delivery = spark.read.schema(PLAYS).parquet(options.input)
     stored = revisions.load_plays(delivery, options.folder).read()
-    delivered_games = Lookup.computed(delivery.select("game_id").distinct(), ["game_id"])
-    _answer(team_efficiency(possessions(delivered_games.attach(stored, ["play_number"], "inner"))), options)
+    _answer(team_efficiency(possessions(among(stored, delivery.select("game_id")))), options)
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -234,6 +197,12 @@ def sql(spark: SparkSession, options: Namespace) -> None:
     _answer(run_sql(spark, options.statement, dict(options.param), views), options)
 
 
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Run a report on the stored curated tables."""
+    stats, profiles = (table.read(table.version_as_of(options.as_of)) for table in _tables(spark, options).values())
+    _answer(REPORTS[options.name](stats, profiles), options)
+
+
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made report, check, model or trial of a job over a folder of feeds."""
     _answer(available_queries()[options.name](spark, options.data), options)

@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def computed_once(value: Column) -> Column:
+    """The value, as a new column whose costly parsing the optimizer cannot copy into the filters that follow."""
+    return F.explode_outer(F.array(value))
+
+
 def typed_sql(name: str, data_type: DataType) -> str:
     """SQL that reads the text column ``name`` as ``data_type``.
 

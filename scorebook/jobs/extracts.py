@@ -23,20 +23,20 @@ from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import VersionedTable
 
 
-class ProfileExtraction(NamedTuple):
-    """A landed profile extract, and its records beside the id that each was requested for."""
+class Extraction(NamedTuple):
+    """A landed extract, and the typed rows that it was written from."""
 
     extract: Extract
-    found: DataFrame
+    rows: DataFrame
 
 
 def extract_stats(
     game_log: DataFrame, output_folder: str, scope: Scope = ALL_GAMES, run_date: datetime.date | None = None
-) -> Extract:
+) -> Extraction:
     """Land the totals and ranks of every player in scope as the 64-column stats extract of ``run_date``."""
-    ranked = rank_measures(player_totals(lines_in_scope(game_log, scope)))
+    ranked = rank_measures(player_totals(lines_in_scope(game_log, scope))).selectExpr(*STATS_COLUMNS)
     zone = LandingZone(game_log.sparkSession, output_folder, STATS.name)
-    return zone.publish(ranked.selectExpr(*STATS_COLUMNS), run_date or datetime.date.today())
+    return Extraction(zone.publish(ranked, run_date or datetime.date.today()), ranked)
 
 
 def extract_profiles(
@@ -45,10 +45,11 @@ def extract_profiles(
     output_folder: str,
     scope: Scope = ALL_GAMES,
     run_date: datetime.date | None = None,
-) -> ProfileExtraction:
+) -> Extraction:
     """Land the profiles of the players in scope as the 12-column profile extract of ``run_date``.
 
-    A failed lookup does not fail the run; it is recorded in :func:`lookup_failures`.
+    A failed lookup does not fail the run; it is recorded in :func:`lookup_failures`. The returned rows
+    also say which id each record was requested for.
     """
     spark, run_date = game_log.sparkSession, run_date or datetime.date.today()
     lookups = materialize(look_up_profiles(players_in_scope(game_log, scope), responses))
@@ -57,7 +58,7 @@ def extract_profiles(
     # Two requests can be answered with the same person. The load keeps the last record, so order matters.
     found = found_profiles(lookups)
     records = found.orderBy("requested_id").select(*PROFILE_COLUMNS)
-    return ProfileExtraction(LandingZone(spark, output_folder, PROFILES.name).publish(records, run_date), found)
+    return Extraction(LandingZone(spark, output_folder, PROFILES.name).publish(records, run_date), found)
 
 
 def lookup_failures(spark: SparkSession, output_folder: str, run_date: datetime.date) -> VersionedTable:
@@ -81,7 +82,7 @@ def refresh_stats(
     still makes its own version.
     """
     extractions = [partial(extract_stats, game_log, raw_folder, scope, day) for day, scope in runs.items()]
-    extracts = concurrently(table.spark, extractions)
+    extracts = [extraction.extract for extraction in concurrently(table.spark, extractions)]
     return load_landed(table, STATS, LandingZone(table.spark, raw_folder, STATS.name), extracts)
 
 

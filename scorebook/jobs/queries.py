@@ -1,6 +1,7 @@
 """Each batch job run over a folder of feeds, returning what it stored.
 
-Every call works in a new folder under ``spark.checkpoint.dir`` and so starts from empty tables.
+Every call works in a new folder under ``spark.checkpoint.dir`` and so starts from empty tables. Those that
+need a catalog register that folder as a new database, whose name starts with ``scorebook_``.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from scorebook.plans.lines import Scope
 from scorebook.plans.queries import MARCH_SCOPE
 from scorebook.plans.stats import SUMMARY_COLUMNS
 from scorebook.reports.versions import points_added
-from scorebook.schemas import FRACTIONAL_MEASURES, PLAYER_DETAILS
+from scorebook.schemas import PLAYER_DETAILS
 from scorebook.season import APRIL_REPORT, MARCH_REPORT, PREVIOUS_SEASON, REGULAR_SEASON, SEASON, SEASON_START
 from scorebook.sources.catalog import DEFAULT_CATALOG, CatalogTable, create_database
 from scorebook.sources.csv_files import export_csv, read_export
@@ -77,25 +78,18 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main columns of the stats extract for the March report, read back from its files."""
-    folder = new_folder(spark, "raw")
-    extracts.extract_stats(read_feed(spark, data_dir, "game_log"), folder, MARCH_SCOPE, MARCH_REPORT)
-    measures = "gp w l w_pct min fg_pct fg3_pct ft_pct reb ast tov stl blk blka pf pts fantasy_pts dd2 td3"
-    ranked = "gp l min fg3_pct tov blka pf pts fantasy_pts dd2"
-    types = {
-        "player_id": "bigint",
-        **{name: data_type.simpleString() for name, data_type in PLAYER_DETAILS.items()},
-        **{name: "double" if name in FRACTIONAL_MEASURES else "bigint" for name in measures.split()},
-        **{f"{name}_rank": "int" for name in ranked.split()},
-    }
-    landed = LandingZone(spark, folder, STATS.name).read()
-    return landed.selectExpr(*[f"cast({name} AS {sql_type})" for name, sql_type in types.items()])
+    """The main columns of the rows landed as the stats extract for the March report."""
+    game_log = read_feed(spark, data_dir, "game_log")
+    landed = extracts.extract_stats(game_log, new_folder(spark, "raw"), MARCH_SCOPE, MARCH_REPORT)
+    measures = "gp w l w_pct min fg_pct fg3_pct ft_pct reb ast tov stl blk blka pf pts fantasy_pts dd2 td3".split()
+    ranks = [f"{name}_rank" for name in "gp l min fg3_pct tov blka pf pts fantasy_pts dd2".split()]
+    return landed.rows.select("player_id", *PLAYER_DETAILS, *measures, *ranks)
 
 
 def metadata_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records landed as the profile extract for the March report, each beside the id asked for."""
     game_log, responses = (read_feed(spark, data_dir, feed) for feed in ("game_log", "profile_responses"))
-    return extracts.extract_profiles(game_log, responses, new_folder(spark, "raw"), MARCH_SCOPE, MARCH_REPORT).found
+    return extracts.extract_profiles(game_log, responses, new_folder(spark, "raw"), MARCH_SCOPE, MARCH_REPORT).rows
 
 
 def daily_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

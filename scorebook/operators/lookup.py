@@ -40,11 +40,6 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
     return rows.join(table.selectExpr(f"{key} AS {_KEY}", *values), F.expr(f"{key} = {_KEY}"), how).drop(_KEY)
 
 
-def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows that agree with a row of ``keys`` on all its columns, nulls too; with ``left_anti``, the others."""
-    return _join(rows, keys, keys.columns, how)
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A table with one row per key, and whether it was measured to be small. Null is a key like any other.
@@ -86,3 +81,13 @@ class Lookup:
         salted = crowds.with_shares(rows).withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), SHARES))
         copies = crowds.with_shares(self.table).withColumn(_SALT, F.expr(f"explode(sequence(0L, {SHARES} - 1))"))
         return _join(salted, copies.drop(SHARES), [*self.keys, _SALT], how).drop(SHARES, _SALT)
+
+
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` on all its columns. With few keys, ``rows`` are not shuffled."""
+    return Lookup.computed(keys.distinct(), keys.columns).attach(rows, spread_by=rows.columns, how="inner")
+
+
+def not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`among` leaves out."""
+    return _join(rows, keys, keys.columns, "left_anti")

@@ -99,7 +99,7 @@ def _search(points: DataFrame, key: str, coordinates: list[str], count: int, poi
     enough_for_all_tasks = min(shuffle_partitions(points.sparkSession), size / POINTS_PER_BOX)
     wanted = min(MAX_CELLS, max(size / points_per_cell, enough_for_all_tasks))
     sample = points.sample(min(1.0, SAMPLE_PER_CELL * wanted / max(size, 1)), seed=0).select(*coordinates)
-    cells = Boxes(np.array(sample.collect()).reshape(-1, len(coordinates)), wanted, count + 1)
+    cells = Boxes(sample.toArrow().to_pandas().to_numpy(), wanted, count + 1)
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.measures import or_zero
-from scorebook.functions.parsing import leading_date, typed
+from scorebook.functions.parsing import computed_once, leading_date, typed
 from scorebook.functions.people import height_in_cm, weight_in_kg
 from scorebook.functions.responses import RECORD_FIELDS, first_record, is_json_object, sealed_json
 from scorebook.operators.conform import apply_types
@@ -21,10 +21,9 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     """
     payload, sealed, record = F.col("payload"), F.col("_sealed"), F.col("_record")
     failure = F.when(~is_json_object(sealed, payload), "bad_payload").when(record.isNull(), "no_record")
-    # Exploding a single value keeps the optimizer from copying the parse into every filter that follows.
     return (
         responses.withColumnRenamed("player_id", "requested_id")
-        .withColumn("_sealed", F.explode_outer(F.array(sealed_json(payload))))
+        .withColumn("_sealed", computed_once(sealed_json(payload)))
         .withColumn("_record", first_record(sealed))
         .withColumn("failure", failure)
         .withColumn("_record", F.when(F.isnull("failure"), record))

@@ -91,9 +91,10 @@ def propose_schemas(files: DataFrame) -> DataFrame:
         "header", lambda name, index: F.when(F.array_position("header", name) == index + 1, name).otherwise("")
     )
     crawled = files.where(dataset.isNotNull()).withColumn("header", header)
+    # A plain explode would add a filter for empty lists, which parses each header again for every name in it.
     cells = (
         _split_into_records(crawled, dataset.alias("dataset"), names.alias("names"))
-        .select("dataset", "position", "fields", F.posexplode("names").alias("index", "column_name"))
+        .select("dataset", "position", "fields", F.posexplode_outer("names").alias("index", "column_name"))
         .where(F.col("column_name") != "")
         .withColumn("value", F.when(F.col("position") > 0, _value(F.get("fields", "index"))))
     )

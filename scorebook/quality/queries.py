@@ -40,9 +40,8 @@ def duplicate_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each curated table was last seen on which day, and how much is overdue."""
-    data, allowed = FeedFolder(spark, data_dir), timeliness.DAYS_BETWEEN_UPLOADS
-    stats = timeliness.freshness(data.stats, "player_stats", allowed["stats"])
-    return stats.union(timeliness.freshness(data.profiles, "player_metadata", allowed["metadata"]))
+    data = FeedFolder(spark, data_dir)
+    return timeliness.table_freshness(data.stats, data.profiles)
 
 
 def totals_regressions(spark: SparkSession, data_dir: str) -> DataFrame:

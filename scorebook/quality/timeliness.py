@@ -14,15 +14,21 @@ DAYS_BETWEEN_UPLOADS = {"stats": 1, "metadata": 7}
 PLAYING_MONTHS = (10, 11, 12, 1, 2, 3, 4)
 
 
-def freshness(table: DataFrame, table_name: str, allowed_days: int) -> DataFrame:
-    """How many of a table's rows were last seen on each day, and whether that is too far behind the newest."""
+def table_freshness(stats: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How many of each table's rows were last seen on each day, and whether that is too far behind its newest."""
+    stats_days, profile_days = (
+        rows.selectExpr(f"'player_{name}' AS table_name", f"{DAYS_BETWEEN_UPLOADS[name]} AS allowed", "ingestion_date")
+        for name, rows in {"stats": stats, "metadata": profiles}.items()
+    )
     whole_table = Window.partitionBy("table_name")
-    behind = F.datediff(F.max("ingestion_date").over(whole_table), "ingestion_date")
     return (
-        table.groupBy(F.lit(table_name).alias("table_name"), "ingestion_date")
+        stats_days.union(profile_days)
+        .groupBy("table_name", "allowed", "ingestion_date")
         .agg(F.count("*").alias("row_count"))
-        .withColumns({"row_share": F.col("row_count") / F.sum("row_count").over(whole_table), "days_behind": behind})
-        .withColumn("is_stale", F.col("days_behind") > allowed_days)
+        .withColumn("row_share", F.col("row_count") / F.sum("row_count").over(whole_table))
+        .withColumn("days_behind", F.datediff(F.max("ingestion_date").over(whole_table), "ingestion_date"))
+        .withColumn("is_stale", F.col("days_behind") > F.col("allowed"))
+        .drop("allowed")
     )
 
 

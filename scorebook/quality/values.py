@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.measures import or_zero, total
+from scorebook.functions.parsing import computed_once, typed_sql
 from scorebook.functions.people import name_key
 from scorebook.operators.lookup import Lookup
 from scorebook.plans.stats import type_stats
-from scorebook.schemas import STATS_COLUMNS, STATS_EXTRACT, STRING
+from scorebook.schemas import BIGINT, DOUBLE, INT, STATS_COLUMNS, STATS_EXTRACT
 from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import Change, VersionedTable
 
-NUMERIC_COLUMNS = tuple(field.name for field in STATS_EXTRACT if field.dataType != STRING)
+NUMERIC_TYPES = (INT, BIGINT, DOUBLE)
 
 # What makes a typed stats record break each rule. Sums are taken in 64 bits, so they cannot overflow.
 BOX_SCORE_RULES = {
@@ -26,20 +27,18 @@ BOX_SCORE_RULES = {
 }
 
 
-def _typed_beside_raw(raw_stats: DataFrame) -> DataFrame:
-    return type_stats(raw_stats.withColumn("raw", F.struct(*STATS_COLUMNS)))
-
-
 def cast_failures(raw_stats: DataFrame) -> DataFrame:
     """Per extract and numeric column, the values that were empty and those that typing turned into null."""
-    # Per value: null if it is empty, and otherwise whether it failed.
-    outcomes = ", ".join(f"if(raw.{name} != '', {name} IS NULL, NULL)" for name in NUMERIC_COLUMNS)
+    fields = [field for field in STATS_EXTRACT if field.dataType in NUMERIC_TYPES]
+    names, kinds = [field.name for field in fields], [str(NUMERIC_TYPES.index(field.dataType)) for field in fields]
+    tests = [f"WHEN {kind} THEN isnull({typed_sql('value', number)})" for kind, number in enumerate(NUMERIC_TYPES)]
+    failed = f"CASE array({', '.join(kinds)})[index] {' '.join(tests)} END"
     return (
-        _typed_beside_raw(raw_stats)
-        .selectExpr("run_date", "row_id", f"posexplode(array({outcomes})) AS (index, failed)")
+        raw_stats.selectExpr("run_date", "row_id", f"posexplode(array({', '.join(names)})) AS (index, value)")
+        .selectExpr("*", f"CASE WHEN value != '' THEN {failed} END AS failed")
         .groupBy("run_date", "index")
         .agg(
-            F.get(F.lit(list(NUMERIC_COLUMNS)), "index").alias("column_name"),
+            F.get(F.lit(names), "index").alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("failed")).alias("empty_values"),
             F.count_if("failed").alias("failed_values"),
@@ -51,11 +50,12 @@ def cast_failures(raw_stats: DataFrame) -> DataFrame:
 
 def rule_breakers(raw_stats: DataFrame) -> DataFrame:
     """The records that break box-score arithmetic, each once, with its ``raw`` values and ``broken_rules``."""
-    broken = F.array_compact(F.array(*[F.when(F.expr(test), name) for name, test in BOX_SCORE_RULES.items()]))
+    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in BOX_SCORE_RULES.items())
+    judged = type_stats(raw_stats.withColumn("raw", F.struct(*STATS_COLUMNS)))
     return (
-        _typed_beside_raw(raw_stats)
-        .where(" OR ".join(BOX_SCORE_RULES.values()))
-        .select("row_id", "run_date", "player_id", broken.alias("broken_rules"), "raw")
+        judged.withColumn("broken", computed_once(F.expr(f"concat_ws(',', {names})")))
+        .where("broken != ''")
+        .selectExpr("row_id", "run_date", "player_id", "split(broken, ',') AS broken_rules", "raw")
     )
 
 

@@ -16,11 +16,6 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load generates more classes than the default cache holds, so each further load would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Stream state that never expires must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark remove a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column triples the time to build an 81-column plan.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.operators.latest import latest_per_key
-from scorebook.operators.lookup import matching
+from scorebook.operators.lookup import among
 from scorebook.schemas import BIGINT, BOOLEAN, struct_of
 from scorebook.sources.tables import STEP, Change, Version, VersionedTable
 
@@ -36,13 +36,13 @@ class KeyedTable:
         bookkeeping = struct_of(**{_WRITTEN_IN: BIGINT, REMOVED: BOOLEAN})
         return self.layers.create(StructType([*schema, *bookkeeping]))
 
-    def read(self, version: Version | int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows of a version; optionally only those that match ``among``, a table of some key columns."""
+    def read(self, version: Version | int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of a version; optionally only those among ``keys``, a table of some key columns."""
         if not isinstance(version, Version):
             version = self.layers.version(version)
         rows = self.layers.read(version)
-        if among is not None:
-            rows = matching(rows, among)
+        if keys is not None and version.folders:
+            rows = among(rows, keys)
         if len(version.folders) > 1:
             rows = latest_per_key(rows, self.keys, [_WRITTEN_IN])
         return rows.where(~F.col(REMOVED)).drop(_WRITTEN_IN, REMOVED)

@@ -6,15 +6,15 @@ Readers follow the markers. They never see half a write, and nothing has to be o
 
 from __future__ import annotations
 
+import bisect
 import json
-import re
 import threading
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_MARKER_NAME = re.compile(r"(\d{10})\.json")
+_MARKER_NAME = "{:010d}.json"
 _CLAIM_LOCK = threading.Lock()
 
 
@@ -38,6 +38,10 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
+        return self._files.exists(self._child(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to this folder and sorted."""
         depth = pattern.count("/") + 1
@@ -71,14 +75,20 @@ class MarkerLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
 
-    def numbers(self) -> list[int]:
-        """All marker numbers, oldest first."""
-        matches = map(_MARKER_NAME.fullmatch, self.folder.glob("*.json"))
-        return [int(match[1]) for match in matches if match]
+    def numbers(self) -> range:
+        """All marker numbers. They have no gaps, so a few probes find the last, however many a stream has left."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.has(_MARKER_NAME.format(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 4
+        return range(bisect.bisect_left(range(beyond), True, key=is_free))
 
     def read(self, number: int) -> dict[str, Any]:
         """The content of one marker."""
-        return json.loads(self.folder.read_text(f"{number:010d}.json"))
+        return json.loads(self.folder.read_text(_MARKER_NAME.format(number)))
 
     def latest(self) -> dict[str, Any] | None:
         """The content of the newest marker, if there is one."""
@@ -86,7 +96,7 @@ class MarkerLog:
         return self.read(numbers[-1]) if numbers else None
 
     def add(self, content: dict[str, Any], number: int | None = None) -> None:
-        """Add a marker, by default the next. Asking for a ``number`` that is taken is an error."""
+        """Add the next marker. A writer that says which ``number`` it expects fails if that is taken."""
         if number is None:
-            number = max(self.numbers(), default=-1) + 1
-        self.folder.create_text(f"{number:010d}.json", json.dumps(content, default=str))
+            number = len(self.numbers())
+        self.folder.create_text(_MARKER_NAME.format(number), json.dumps(content, default=str))

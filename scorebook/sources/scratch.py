@@ -20,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.split("[")[0] == "local":
+    if context.master.startswith("local"):
         return _single_machine_root()
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,12 +12,12 @@ from scorebook.functions.measures import total
 from scorebook.jobs.datasets import Dataset
 from scorebook.jobs.loads import load_landed
 from scorebook.plans.notices import DEFAULT_BUCKET, route_notices
-from scorebook.schemas import BIGINT, DATE, STRING, TIMESTAMP, struct_of
+from scorebook.schemas import BIGINT, STRING, TIMESTAMP, struct_of
 from scorebook.sources.landing import LandingZone
-from scorebook.sources.tables import VersionedTable
+from scorebook.sources.tables import Change, VersionedTable
 from scorebook.streaming.base import StreamJob
+from scorebook.streaming.logs import NoticeLog, has_batch
 
-ROUTED_NOTICES = struct_of(event_id=STRING, dataset=STRING, object_key=STRING, event_time=TIMESTAMP, run_date=DATE)
 BURSTS = struct_of(dataset=STRING, first_time=TIMESTAMP, last_time=TIMESTAMP, notice_count=BIGINT, total_bytes=BIGINT)
 
 
@@ -27,14 +27,13 @@ class NoticeRouter(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, bucket: str = DEFAULT_BUCKET) -> None:
         super().__init__(spark, folder)
         self.bucket = bucket
-        self.output = f"{folder}/notices"
+        self.log = NoticeLog(spark, f"{folder}/notices")
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        notices = route_notices(source, self.bucket).select(*ROUTED_NOTICES.names).dropDuplicates(["event_id"])
-        return notices.writeStream.format("parquet").partitionBy("dataset").option("path", self.output)
+        return route_notices(source, self.bucket).writeStream.foreachBatch(self.log.record)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ROUTED_NOTICES).parquet(self.output).select(*ROUTED_NOTICES.names)
+        return self.log.read()
 
 
 class ArrivalLoader(StreamJob):
@@ -80,47 +79,40 @@ class UploadBursts(StreamJob):
     """Groups each dataset's notices into bursts, which end after more than ``gap_minutes`` of silence.
 
     A session window would merge all notices of a dataset in one task. They are instead counted, in
-    parallel, per time slot as long as the gap. A slot cannot hold two bursts, so joining up neighbouring
-    slots gives the same result, and their number depends only on the calendar.
+    parallel, per time slot as long as the gap. A slot cannot hold two bursts, so joining the slots up with
+    the stored bursts gives the same result, and the number of both depends only on the calendar.
     """
 
     def __init__(self, spark: SparkSession, folder: str, bucket: str = DEFAULT_BUCKET, gap_minutes: int = 30) -> None:
         super().__init__(spark, folder)
         self.bucket, self.gap_minutes = bucket, gap_minutes
+        self.log = NoticeLog(spark, f"{folder}/notices")
         self.table = VersionedTable(spark, f"{folder}/bursts")
         self.table.create(BURSTS)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        slots = (
-            route_notices(source, self.bucket)
-            .select("event_id", "dataset", "event_time", "size_bytes")
-            .dropDuplicates(["event_id"])
-            .groupBy("dataset", F.window("event_time", f"{self.gap_minutes} minutes"))
-            .agg(
-                F.min("event_time").alias("first_time"),
-                F.max("event_time").alias("last_time"),
-                F.count("*").alias("notice_count"),
-                F.sum("size_bytes").alias("total_bytes"),
-            )
-        )
-        return slots.writeStream.outputMode("complete").foreachBatch(self.apply)
-
-    def apply(self, slots: DataFrame, batch_id: int) -> None:
-        """Store the bursts that all slots so far make up."""
+        return route_notices(source, self.bucket).writeStream.foreachBatch(self.apply)
+
+    def apply(self, notices: DataFrame, batch_id: int) -> None:
+        """Take in one batch of routed notices."""
+        base = self.table.version()
+        if has_batch(base, batch_id):
+            return
+        news = self.log.record(notices, batch_id).selectExpr("dataset", "event_time", "event_time", "1", "size_bytes")
+        slots = _merged(news.toDF(*BURSTS.names), F.window("first_time", f"{self.gap_minutes} minutes"))
+
         in_order = Window.partitionBy("dataset").orderBy("first_time")
-        deadline = F.lag("last_time").over(in_order) + F.make_dt_interval(mins=F.lit(self.gap_minutes))
-        bursts = (
-            slots.withColumn("after_silence", F.col("first_time") > deadline)
-            .withColumn("burst", F.count_if("after_silence").over(in_order))
-            .groupBy("dataset", "burst")
-            .agg(
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-                total("notice_count"),
-                total("total_bytes"),
-            )
-        )
-        self.table.commit(self.table.version(), bursts)
+        last_so_far = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        deadline = last_so_far + F.make_dt_interval(mins=F.lit(self.gap_minutes))
+        spans = self.table.read(base).union(slots).withColumn("after_silence", F.col("first_time") > deadline)
+        bursts = _merged(spans.withColumn("burst", F.count_if("after_silence").over(in_order)), F.col("burst"))
+        self.table.commit(base, bursts, Change(notes={"batch_id": batch_id}))
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+def _merged(spans: DataFrame, group: Column) -> DataFrame:
+    """One span of notices for each ``group`` of a dataset's spans."""
+    ends = F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    return spans.groupBy("dataset", group).agg(*ends, total("notice_count"), total("total_bytes")).select(*BURSTS.names)

@@ -7,8 +7,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from scorebook.sources.tables import Version
-
 
 class StreamJob(ABC):
     """A stream that keeps a stored result up to date. Started again on the same folder, it resumes.
@@ -37,8 +35,3 @@ class StreamJob(ABC):
         """Work through the waiting input and return the result."""
         self.start(source).awaitTermination()
         return self.read()
-
-
-def has_batch(version: Version, batch_id: int) -> bool:
-    """Whether a table already holds a batch. Spark hands the last batch over again after a stop."""
-    return version.notes.get("batch_id", -1) >= batch_id

@@ -13,8 +13,8 @@ from scorebook.plans.profiles import decode_responses
 from scorebook.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, struct_of
 from scorebook.sources.keyed import KeyedTable
 from scorebook.sources.scratch import materialize
-from scorebook.sources.tables import Change, VersionedTable
-from scorebook.streaming.base import StreamJob, has_batch
+from scorebook.streaming.base import StreamJob
+from scorebook.streaming.logs import BatchLog
 
 HTTP_OK, HTTP_TOO_MANY_REQUESTS = 200, 429
 
@@ -39,9 +39,8 @@ class ProfileCache(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.failures = VersionedTable(spark, f"{folder}/failures")
+        self.failures = BatchLog(spark, f"{folder}/failures", struct_of(**_RESPONSE))
         self.table = KeyedTable(spark, f"{folder}/profiles", ["player_id"])
-        self.failures.create(struct_of(**_RESPONSE))
         self.table.create(CACHED_PROFILES)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -50,12 +49,11 @@ class ProfileCache(StreamJob):
 
     def apply(self, decoded: DataFrame, batch_id: int) -> None:
         """Take in one batch of decoded responses."""
-        decoded, logged = materialize(decoded), self.failures.version()
-        if not has_batch(logged, batch_id):
-            self.failures.commit(logged, decoded.where(F.isnotnull("failure")), Change((), {"batch_id": batch_id}))
+        decoded = materialize(decoded)
+        self.failures.append(decoded.where(F.isnotnull("failure")), batch_id)
 
         base = self.table.layers.version()
-        cached = self.table.read(base, among=decoded.select("player_id").distinct()).drop("failures_since")
+        cached = self.table.read(base, keys=decoded.select("player_id")).drop("failures_since")
         good = cached.unionByName(decoded.where(F.isnull("failure")).drop("failure"))
         last_good = materialize(latest_per_key(good, ["player_id"], ["fetched_at", "response_id"]))
 

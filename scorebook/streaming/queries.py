@@ -30,7 +30,7 @@ def _load_on_arrival(spark: SparkSession, data_dir: str, dataset: Dataset, table
 def stream_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notice of a new raw file, once, with the dataset that it was routed to."""
     router = NoticeRouter(spark, new_folder(spark, "notice_router"))
-    return router.catch_up(stream_feed(spark, data_dir, "arrival_events"))
+    return router.catch_up(stream_feed(spark, data_dir, "arrival_events")).drop("size_bytes")
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from scorebook.functions.measures import ratio, total
-from scorebook.operators.lookup import Lookup, matching
+from scorebook.operators.lookup import Lookup, not_among
 from scorebook.operators.ranking import top_places
 from scorebook.schemas import BIGINT, DATE, DOUBLE, INT, STRING, struct_of
 from scorebook.sources.keyed import REMOVED, KeyedTable
 from scorebook.sources.scratch import materialize
-from scorebook.streaming.base import StreamJob, has_batch
-from scorebook.streaming.ledger import LineLedger
+from scorebook.streaming.base import StreamJob
+from scorebook.streaming.logs import LineLedger, has_batch
 
 
 class LineStream(StreamJob):
@@ -54,7 +54,7 @@ class LineStream(StreamJob):
     def _replacing(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
         """``rows``, and a removal for every other stored row of the ``groups``."""
         rows = materialize(rows.select(*self.schema.names))
-        gone = matching(self.table.read(among=groups), rows.select(*self.keys), "left_anti")
+        gone = not_among(self.table.read(keys=groups), rows.select(*self.keys))
         return gone.withColumn(REMOVED, F.lit(True)).unionByName(rows.withColumn(REMOVED, F.lit(False)))
 
 
@@ -76,7 +76,7 @@ class SeasonTotals(LineStream):
             F.sum("sign").alias("gp"), *[F.expr(f"sum(sign * bigint({name})) AS {name}") for name in counts]
         )
         return (
-            self.table.read(among=gains.select(*self.keys))
+            self.table.read(keys=changes.select(*self.keys))
             .drop("pts_per_game")
             .unionByName(gains)
             .groupBy(*self.keys)
@@ -90,9 +90,7 @@ class DailyLeaders(LineStream):
 
     line_columns = ("league_id", "game_date", "player_id", "player_name", "pts", "is_guest")
     keys = ("line_id", "league_id", "game_date")
-    schema = struct_of(
-        line_id=BIGINT, league_id=BIGINT, game_date=DATE, player_id=BIGINT, player_name=STRING, pts=INT
-    )
+    schema = struct_of(line_id=BIGINT, league_id=BIGINT, game_date=DATE, player_id=BIGINT, player_name=STRING, pts=INT)
 
     def updates(self, changes: DataFrame) -> DataFrame:
         board = ["league_id", "game_date"]
@@ -100,7 +98,7 @@ class DailyLeaders(LineStream):
         boards = Lookup.computed(changes.where(competes).select(*board).distinct(), board)
         recent = F.col("game_date") >= boards.table.agg(F.min("game_date")).scalar()
         contenders = materialize(
-            boards.attach(self.ledger.entries().where(competes & recent), spread_by=["line_id"], how="inner")
+            boards.attach(self.ledger.read().where(competes & recent), spread_by=["line_id"], how="inner")
             .groupBy(*self.schema.names)
             .agg(total("sign"))
             .where("sign > 0")
@@ -125,7 +123,7 @@ class CountryScoring(LineStream):
         recent = F.col("game_date") >= weeks.agg(F.min("week_start")).scalar()
         # The weeks are bounded by the calendar. Lines are totalled per player before they meet the profiles.
         scoring = (
-            self.ledger.entries()
+            self.ledger.read()
             .where(recent)
             .withColumn("week_start", week)
             .join(F.broadcast(weeks), "week_start", "left_semi")

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from scorebook.cli import commands, main
+from scorebook.cli import choices, main
 from scorebook.jobs.dashboard import Edition
 from scorebook.jobs.extracts import land_archive
 from scorebook.schemas import PLAYS, PROFILE_COLUMNS
@@ -55,6 +55,10 @@ def test_from_game_log_to_dashboard(spark, tiny_data, tables, database, tmp_path
     assert not players.where("has_profile").isEmpty()
     assert run(f"export stats {tables} --output {tmp_path}/export") == 0
     assert rows_of(read_export(spark, tmp_path / "export")) == rows_of(spark.table(f"{database}.player_stats"))
+    for name in choices.REPORTS:
+        assert run(f"report {name} {tables}") == 0
+    assert run(f"dashboard {tables} --as-of 2025-04-13 --output {tmp_path}/before") == 0
+    assert Edition(spark, tmp_path / "before").read("players").isEmpty()
 
 
 def test_loading_comparing_and_withdrawing(spark, tables, database, tmp_path, capsys):
@@ -97,12 +101,19 @@ def test_a_stream_takes_its_options(spark, tiny_data, tables, tmp_path):
     assert not VersionedTable(spark, tmp_path / "countries" / "table").read().isEmpty()
 
 
-@pytest.mark.parametrize("name", commands.STORES)
+@pytest.mark.parametrize("name", choices.STORES)
 def test_every_further_table_can_be_stored(spark, tiny_data, tmp_path, name):
     assert run(f"store {name} --data {tiny_data} --output {tmp_path}") == 0
     assert not VersionedTable(spark, tmp_path).read().isEmpty()
 
 
+def test_uploads_are_merged_from_their_folder(spark, tmp_path):
+    write_profiles(tmp_path / "in" / "raw_metadata", {"player_id": 1, "jersey": 23}, header=["player_id", "jersey"])
+    assert run(f"store merged-uploads --uploads {tmp_path}/in --output {tmp_path}/table") == 0
+    assert rows_of(VersionedTable(spark, tmp_path / "table").read(), "player_id", "jersey") == [(1, "23")]
+    assert run(f"store game-log --uploads {tmp_path}/in --output {tmp_path}/other") == 1
+
+
 def test_backfill(spark, tiny_data, tmp_path):
     assert run(f"backfill --data {tiny_data} --output {tmp_path} --first-day 2025-02-28 --last-day 2025-03-01") == 0
     assert VersionedTable(spark, tmp_path).read().select("date_to").distinct().count() == 2

@@ -40,7 +40,7 @@ def test_a_correction_that_moves_a_line_out_of_scope_hides_it(spark):
 def test_a_stats_extraction_lands_all_columns_and_a_rerun_replaces_it(spark, tmp_path):
     extracts.extract_stats(game_log(spark, {"pts": 1}), tmp_path, run_date=FIRST)
     landed = extracts.extract_stats(game_log(spark, {"pts": 10, "reb": 10}, {}), tmp_path, run_date=FIRST)
-    assert spark.read.csv(landed.folder, header=True).columns == [name.upper() for name in STATS_COLUMNS]
+    assert spark.read.csv(landed.extract.folder, header=True).columns == [name.upper() for name in STATS_COLUMNS]
     records = LandingZone(spark, tmp_path, "stats").read()
     assert rows_of(records, "gp", "pts", "dd2", "fg_pct", "fantasy_pts") == [("2", "10", "1", None, "25.0")]
 

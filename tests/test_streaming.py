@@ -14,7 +14,7 @@ from scorebook.sources.landing import LandingZone
 from scorebook.sources.tables import VersionedTable
 from scorebook.statements import statement
 from scorebook.streaming.arrivals import ArrivalLoader, NoticeRouter, UploadBursts
-from scorebook.streaming.ledger import LineLedger
+from scorebook.streaming.logs import LineLedger
 from scorebook.streaming.lookups import LookupAlerts, ProfileCache
 from scorebook.streaming.scoring import CountryScoring, DailyLeaders, SeasonTotals
 from tests import awkward
@@ -104,10 +104,11 @@ def test_a_lowered_score_hands_the_lead_on(spark, tmp_path, either_size):
 
 
 def test_folding_the_ledger_keeps_its_balance(spark, tmp_path):
-    ledger = LineLedger(spark, tmp_path, ["pts"], max_batches=2)
+    ledger = LineLedger(spark, tmp_path, ["pts"])
+    ledger.max_folders = 2
     for batch_id, revision in enumerate([1, 3, 2, 4]):
         ledger.record(game_log(spark, {"revision": revision, "pts": revision}), batch_id)
-    assert rows_of(ledger.entries(), "pts", "sign") == [(3, -1), (3, 1), (4, 1)]
+    assert rows_of(ledger.read(), "pts", "sign") == [(3, -1), (3, 1), (4, 1)]
 
 
 def notice(event_id, key, minute=0):
