@@ -9,7 +9,7 @@ from datetime import date
 from scorebook.cli import choices, commands
 from scorebook.jobs.setup import PROFILE_TABLE, STATS_TABLE
 from scorebook.plans.notices import DEFAULT_BUCKET
-from scorebook.queries import available_queries
+from scorebook.queries import available_queries, parameters
 from scorebook.sources.catalog import DEFAULT_CATALOG
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -143,6 +143,12 @@ def build_parser() -> ArgumentParser:
     queries = available_queries()
     query = command(commands.query, _feeds, _answer)
     query.add_argument("name", choices=queries, metavar="NAME")
+    query.add_argument("--param", **_ASSIGNMENTS, metavar="NAME=VALUE", help="replace one of the query's defaults")
     query.formatter_class = RawDescriptionHelpFormatter
-    query.epilog = "queries:\n" + "\n".join(f"  {name:26} {function.__doc__}" for name, function in queries.items())
+    query.epilog = "queries:\n" + "\n".join(map(_describe, queries.values()))
     return parser
+
+
+def _describe(query: Callable) -> str:
+    defaults = "".join(f" [{name}={value}]" for name, value in parameters(query).items())
+    return f"  {query.__name__:26} {query.__doc__}{defaults}"

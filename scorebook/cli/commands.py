@@ -18,7 +18,7 @@ from scorebook.jobs.setup import create_tables
 from scorebook.operators.lookup import among
 from scorebook.plans.lines import Scope
 from scorebook.plans.possessions import possessions, team_efficiency
-from scorebook.queries import available_queries
+from scorebook.queries import available_queries, parameters
 from scorebook.reports.dashboard import run_sql
 from scorebook.schemas import PLAYS
 from scorebook.sources.catalog import CatalogTable, merge_into
@@ -205,4 +205,11 @@ def report(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made report, check, model or trial of a job over a folder of feeds."""
-    _answer(available_queries()[options.name](spark, options.data), options)
+    function = available_queries()[options.name]
+    arguments = parameters(function)
+    for name, text in options.param:
+        if name not in arguments:
+            raise RefusedInputError(f"{options.name} has no parameter {name}")
+        kind = type(arguments[name])
+        arguments[name] = date.fromisoformat(text) if kind is date else kind(text)
+    _answer(function(spark, options.data, **arguments), options)

@@ -6,6 +6,7 @@ A model's report is logged and stored as JSON in a new folder under ``spark.chec
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,14 +39,14 @@ def opponent_adjusted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.opponent_adjusted_scoring(data.lines, data.feed("games"))
 
 
-def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five players whose per-game figures are most like each player's."""
-    return styles.similar_players(FeedFolder(spark, data_dir).stats)
+def similar_players(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The players whose per-game figures are most like each player's."""
+    return styles.similar_players(FeedFolder(spark, data_dir).stats, count)
 
 
-def player_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's playing style, one of six."""
-    return _reported("archetypes", styles.archetypes(FeedFolder(spark, data_dir).stats))
+def player_archetypes(spark: SparkSession, data_dir: str, groups: int = 6) -> DataFrame:
+    """Every player's playing style, as the number of a group of players with like figures."""
+    return _reported("archetypes", styles.archetypes(FeedFolder(spark, data_dir).stats, groups))
 
 
 def position_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +61,21 @@ def mvp_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported("votes", seasons.forecast_votes(data.lines, data.feed("award_votes")))
 
 
-def player_development(spark: SparkSession, data_dir: str) -> DataFrame:
-    """This season's points per game as forecast at the end of the last, beside the actual figure."""
+def player_development(
+    spark: SparkSession, data_dir: str, last_season: str = PREVIOUS_SEASON, next_season: str = SEASON
+) -> DataFrame:
+    """A season's points per game as forecast at the end of the last, beside the actual figure."""
     lines = FeedFolder(spark, data_dir).lines
-    return _reported("development", seasons.forecast_scoring(lines, PREVIOUS_SEASON, SEASON))
+    return _reported("development", seasons.forecast_scoring(lines, last_season, next_season))
 
 
-def next_game_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast and actual points of every line after the March report."""
+def next_game_points(spark: SparkSession, data_dir: str, cutoff: date = MARCH_REPORT) -> DataFrame:
+    """The forecast and actual points of every line after a cut-off day."""
     data = FeedFolder(spark, data_dir)
-    return _reported("points", games.forecast_points(data.lines, data.feed("games"), MARCH_REPORT))
+    return _reported("points", games.forecast_points(data.lines, data.feed("games"), cutoff))
 
 
-def injury_aware_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's chance of playing, and expected points, in their team's games after the March report."""
+def injury_aware_forecast(spark: SparkSession, data_dir: str, cutoff: date = MARCH_REPORT) -> DataFrame:
+    """Every player's chance of playing, and expected points, in their team's games after a cut-off day."""
     data = FeedFolder(spark, data_dir)
-    return _reported("availability", availability.forecast_availability(data.lines, data.feed("games"), MARCH_REPORT))
+    return _reported("availability", availability.forecast_availability(data.lines, data.feed("games"), cutoff))

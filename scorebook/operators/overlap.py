@@ -1,9 +1,10 @@
-"""Finding the members that have many groups in common, by prefix filtering.
+"""Finding the members that have many groups in common, without pairing everyone in a large group.
 
-Put all groups in order of size. Two members who share ``n`` groups must share one that is not among
-either's ``n`` - 1 largest (Chaudhuri, Ganti and Kaushik, ICDE 2006). So partners are sought only in the
-other groups, and the largest are merely looked up for the partners found. The result is exact, and a
-crowded group brings together only those members who are in ``n`` groups of at least its size.
+Groups are counted first. In a small one, such as a team's line-up, a member meets a bounded number of others.
+Large ones are prefix-filtered (Chaudhuri, Ganti and Kaushik, ICDE 2006): two members who share ``n`` groups
+must share one that is not among either's ``n`` - 1 largest. So partners are sought only in the other groups,
+and the largest are merely looked up for the partners found. The result is exact, and a large group brings
+together only those members who are in ``n`` groups of at least its size.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from scorebook.operators.latest import latest_per_key
 from scorebook.operators.lookup import Lookup
 from scorebook.sources.scratch import materialize
 
-# A group is searched in tiles of about this many members, so that several tasks share a large one.
-TILE_SIZE = 256
+# A group with more members than this is large. It is searched in tiles of this size, which several tasks share.
+TILE_SIZE = 64
 
 
 def frequent_partners(
@@ -34,55 +35,64 @@ def frequent_partners(
     ``memberships`` has one row per member and group. ``sums`` are totalled over the shared groups, and
     can use the other columns of the two members' rows as the structs ``a`` and ``b``, in either order.
     """
-    details = [name for name in memberships.columns if name != member and name not in group]
-    rows = materialize(
-        memberships.select(F.col(member).alias("member"), *group, F.struct(*details).alias("details"))
-    )
-    sizes = Lookup.computed(rows.groupBy(*group).agg(F.count("*").alias("size")), group)
-    sized = sizes.attach(rows, spread_by=["member"], how="inner")
-    order = F.struct("size", *group)
-
-    # Each member's cut is the last group searched; the groups beyond it are kept for the look-up.
-    largest = F.array_sort(F.collect_list(F.struct(order.alias("order"), "details")))
-    outlines = Lookup.computed(
-        latest_per_key(sized, ["member"], ["size", *group], min_shared)
-        .groupBy("member")
-        .agg(largest.alias("largest"))
-        .where(F.size("largest") == min_shared)
-        .selectExpr("member", "largest[0].order AS cut", f"slice(largest, 2, {min_shared}) AS beyond"),
-        ["member"],
+    group = list(group)
+    details = F.struct(*[name for name in memberships.columns if name != member and name not in group])
+    rows = materialize(memberships.select(F.col(member).alias("member"), *group, details.alias("a")))
+    as_partners = rows.toDF("partner", *group, "b")
+    large = materialize(rows.groupBy(*group).agg(F.count("*").alias("size")).where(F.col("size") > tile_size))
+
+    if large.isEmpty():
+        meetings = rows.join(as_partners, group).where("member < partner")
+    else:
+        sized = Lookup.of(large, group).attach(rows, spread_by=["member"])
+        outlines = _outlines(sized.where(F.isnotnull("size")), group, min_shared)
+        searched = outlines.attach(sized, spread_by=group).where(f"size IS NULL OR {_order(group)} <= cut")
+        found = _meet_in_tiles(materialize(searched.drop("beyond")), group, tile_size)
+        candidates = materialize(found.select("member", "partner").distinct())
+        looked_up = (
+            outlines.attach(candidates, spread_by=["partner"], how="inner")
+            .select("member", "partner", F.inline("beyond"))
+            .select("member", "partner", "order.*", "a")
+            .join(as_partners, ["partner", *group])
+        )
+        meetings = found.union(looked_up.select(*found.columns))
+    return (
+        meetings.groupBy(F.least("member", "partner").alias("low"), F.greatest("member", "partner").alias("high"))
+        .agg(F.count("*").alias("shared"), *[F.sum(term).alias(name) for name, term in sums.items()])
+        .where(F.col("shared") >= min_shared)
     )
-    searched = outlines.attach(sized, spread_by=group, how="inner").where(order <= F.col("cut")).drop("beyond")
 
-    totals = {"shared": F.lit(1), **sums}
 
-    def tally(meetings: DataFrame) -> DataFrame:
-        return meetings.groupBy("member", "partner").agg(*[F.sum(term).alias(name) for name, term in totals.items()])
+def _order(group: Sequence[str]) -> str:
+    return f"struct(size, {', '.join(group)})"
 
-    candidates = materialize(tally(_meetings(materialize(searched), group, tile_size)))
-    looked_up = (
-        outlines.attach(candidates.select("member", "partner"), spread_by=["partner"], how="inner")
-        .select("member", "partner", F.inline("beyond"))
-        .select("member", "partner", "order.*", F.col("details").alias("a"))
-        .join(rows.toDF("partner", *group, "b"), ["partner", *group])
-    )
-    return (
-        candidates.union(tally(looked_up))
-        .groupBy(F.least("member", "partner").alias("low"), F.greatest("member", "partner").alias("high"))
-        .agg(*[F.sum(name).alias(name) for name in totals])
-        .where(F.col("shared") >= min_shared)
+
+def _outlines(in_large_groups: DataFrame, group: Sequence[str], min_shared: int) -> Lookup:
+    """Each member's ``cut``, the largest of their large groups to search if any, and the groups ``beyond`` it."""
+    largest_first = F.expr(f"sort_array(collect_list(struct({_order(group)} AS order, a)), false) AS largest")
+    return Lookup.computed(
+        latest_per_key(in_large_groups, ["member"], ["size", *group], min_shared)
+        .groupBy("member")
+        .agg(largest_first)
+        .select(
+            "member",
+            F.get("largest", min_shared - 1)["order"].alias("cut"),
+            F.slice("largest", 1, min_shared - 1).alias("beyond"),
+        ),
+        ["member"],
     )
 
 
-def _meetings(searched: DataFrame, group: Sequence[str], tile_size: int) -> DataFrame:
+def _meet_in_tiles(searched: DataFrame, group: Sequence[str], tile_size: int) -> DataFrame:
     """Two members searched in the same group, with the one whose cut comes first as ``member``."""
-    tiles = F.ceil(F.col("size") / tile_size)
+    tiles = F.ceil(F.coalesce("size", F.lit(1)) / tile_size)
     own_tile, every_tile = F.pmod(F.xxhash64("member"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
-    left = searched.select(*group, own_tile, every_tile, "member", "cut", "details")
-    right = searched.select(*group, every_tile, own_tile, "member", "cut", "details")
+    left = searched.select(*group, own_tile, every_tile, "member", F.struct("cut", "member"), "a")
+    right = searched.select(*group, every_tile, own_tile, "member", F.struct("cut", "member"), "a")
     cell = [*group, "row_tile", "column_tile"]
     return (
-        left.toDF(*cell, "member", "cut", "a")
-        .join(right.toDF(*cell, "partner", "partner_cut", "b"), cell)
-        .where("cut < partner_cut OR (cut = partner_cut AND member < partner)")
+        left.toDF(*cell, "member", "turn", "a")
+        .join(right.toDF(*cell, "partner", "partner_turn", "b"), cell)
+        .where("turn < partner_turn")
+        .select("member", "partner", "a", "b")
     )

@@ -9,7 +9,7 @@ from scorebook.functions.measures import ratio, total
 from scorebook.operators.timeline import Timeline
 
 # The actions that only the team with the ball can make. Others, such as fouls, say nothing about who has it.
-SHOT, FREE_THROW, REBOUND, TURNOVER = BALL_ACTIONS = ("shot", "free_throw", "rebound", "turnover")
+BALL_ACTIONS = ("shot", "free_throw", "rebound", "turnover")
 
 
 def possessions(plays: DataFrame) -> DataFrame:
@@ -23,6 +23,7 @@ def possessions(plays: DataFrame) -> DataFrame:
         *("game_id", "period", "play_number", "team_id", "pts"),
         *[f"int(action = '{action}') AS {action}s" for action in BALL_ACTIONS],
     )
+    # The play number alone sets the order; naming rebounds after it only brings that count along in `first`.
     runs = Timeline(counted, ["game_id", "period"], ["play_number", "rebounds"]).runs("team_id", ["pts", *counts])
     return runs.selectExpr(
         "game_id",
@@ -36,12 +37,12 @@ def possessions(plays: DataFrame) -> DataFrame:
     )
 
 
-def team_efficiency(possessions: DataFrame) -> DataFrame:
+def team_efficiency(by_possession: DataFrame) -> DataFrame:
     """Per game and team: the points scored and allowed per 100 possessions, and how possessions were used."""
     of_game = Window.partitionBy("game_id")
     opposing = {f"opposing_{name}": F.sum(name).over(of_game) - F.col(name) for name in ("pts", "possessions")}
     return (
-        possessions.withColumn("second_chance_pts", F.expr("if(offensive_rebounds > 0, pts, 0)"))
+        by_possession.withColumn("second_chance_pts", F.expr("if(offensive_rebounds > 0, pts, 0)"))
         .groupBy("game_id", "team_id")
         .agg(
             F.count("*").alias("possessions"),

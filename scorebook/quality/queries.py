@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.plans.folder import FeedFolder
+from scorebook.plans.lines import Scope
 from scorebook.plans.notices import route_notices
-from scorebook.plans.queries import MARCH_SCOPE
 from scorebook.quality import timeliness, values
-from scorebook.season import APRIL_REPORT, MARCH_REPORT
+from scorebook.season import APRIL_REPORT, MARCH_REPORT, REGULAR_SEASON, SEASON
 from scorebook.sources.scratch import new_folder
 
 
@@ -49,10 +49,12 @@ def totals_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.totals_regressions(FeedFolder(spark, data_dir).stats_by_load)
 
 
-def missed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_uploads(
+    spark: SparkSession, data_dir: str, first_day: date = date(2024, 4, 1), last_day: date = APRIL_REPORT
+) -> DataFrame:
     """The scheduled uploads that did not arrive, from April 2024 to the April report."""
     notices = route_notices(FeedFolder(spark, data_dir).feed("arrival_events"))
-    return timeliness.missed_uploads(notices, date(2024, 4, 1), APRIL_REPORT)
+    return timeliness.missed_uploads(notices, first_day, last_day)
 
 
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,9 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.feed_lateness(FeedFolder(spark, data_dir).feed("game_log"))
 
 
-def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The players whose games or points in the March report no longer hold, with the old and new figures."""
-    return timeliness.restated_totals(FeedFolder(spark, data_dir).feed("game_log"), MARCH_SCOPE, MARCH_REPORT)
+def restated_totals(
+    spark: SparkSession, data_dir: str, season: str = SEASON, reported_on: date = MARCH_REPORT
+) -> DataFrame:
+    """The players whose games or points in an earlier report no longer hold, with the old and new figures."""
+    game_log = FeedFolder(spark, data_dir).feed("game_log")
+    return timeliness.restated_totals(game_log, Scope(season, REGULAR_SEASON, reported_on), reported_on)

@@ -20,3 +20,9 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def parameters(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """The further arguments that a query takes, with their defaults."""
+    declared = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in declared if parameter.default is not parameter.empty}

@@ -31,9 +31,9 @@ def rows_at_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.rows_at_max(FeedFolder(spark, data_dir).stats)
 
 
-def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten players on each rate, with ties."""
-    return dashboard.leaderboard(FeedFolder(spark, data_dir).stats)
+def leaderboard(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The top players on each rate, with ties."""
+    return dashboard.leaderboard(FeedFolder(spark, data_dir).stats, places)
 
 
 def enrich_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +90,10 @@ def slicer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return slices.slicer_cube(data.stats, data.profiles)
 
 
-def slicer_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best scorers of every team, country and position."""
+def slicer_leaderboards(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """The best scorers of every team, country and position."""
     data = FeedFolder(spark, data_dir)
-    return slices.slicer_leaderboards(data.stats, data.profiles)
+    return slices.slicer_leaderboards(data.stats, data.profiles, places)
 
 
 def position_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +125,14 @@ def career_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.career_totals(FeedFolder(spark, data_dir).lines)
 
 
-def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring over the last five games and the last 30 days, after every game."""
-    return form.rolling_form(FeedFolder(spark, data_dir).lines)
+def rolling_form(spark: SparkSession, data_dir: str, games: int = 5, days: int = 30) -> DataFrame:
+    """Scoring over the last few games and the last few weeks, after every game."""
+    return form.rolling_form(FeedFolder(spark, data_dir).lines, games, days)
 
 
-def scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of three or more games with at least 20 points."""
-    return form.scoring_streaks(FeedFolder(spark, data_dir).lines)
+def scoring_streaks(spark: SparkSession, data_dir: str, min_points: int = 20, min_games: int = 3) -> DataFrame:
+    """Unbroken runs of high-scoring games."""
+    return form.scoring_streaks(FeedFolder(spark, data_dir).lines, min_points, min_games)
 
 
 def team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +156,9 @@ def age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.age_curve(FeedFolder(spark, data_dir).lines)
 
 
-def teammate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wins and points of teammates who shared at least ten games."""
-    return teammates.teammate_pairs(FeedFolder(spark, data_dir).lines)
+def teammate_pairs(spark: SparkSession, data_dir: str, min_games: int = 10) -> DataFrame:
+    """The wins and points of teammates who often played together."""
+    return teammates.teammate_pairs(FeedFolder(spark, data_dir).lines, min_games)
 
 
 def teammate_network(spark: SparkSession, data_dir: str) -> DataFrame:

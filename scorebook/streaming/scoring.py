@@ -10,8 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from scorebook.functions.measures import ratio, total
-from scorebook.operators.lookup import Lookup, not_among
-from scorebook.operators.ranking import top_places
+from scorebook.operators.lookup import among, not_among
 from scorebook.schemas import BIGINT, DATE, DOUBLE, INT, STRING, struct_of
 from scorebook.sources.keyed import REMOVED, KeyedTable
 from scorebook.sources.scratch import materialize
@@ -95,15 +94,14 @@ class DailyLeaders(LineStream):
     def updates(self, changes: DataFrame) -> DataFrame:
         board = ["league_id", "game_date"]
         competes = ~F.col("is_guest") & F.isnotnull("pts")
-        boards = Lookup.computed(changes.where(competes).select(*board).distinct(), board)
-        recent = F.col("game_date") >= boards.table.agg(F.min("game_date")).scalar()
-        contenders = materialize(
-            boards.attach(self.ledger.read().where(competes & recent), spread_by=["line_id"], how="inner")
-            .groupBy(*self.schema.names)
-            .agg(total("sign"))
-            .where("sign > 0")
-        )
-        return self._replacing(boards.table, top_places(contenders, F.col("pts"), 1, ["line_id"], board))
+        boards = changes.where(competes).select(*board)
+        entries = self.ledger.read().where(competes & (F.col("game_date") >= boards.agg(F.min("game_date")).scalar()))
+
+        def standing(rows: DataFrame, *columns: str) -> DataFrame:
+            return rows.groupBy(*columns).agg(total("sign")).where("sign > 0")
+
+        best = standing(among(entries, boards), *board, "pts").groupBy(*board).agg(F.max("pts").alias("pts"))
+        return self._replacing(boards, standing(among(entries, best), *self.schema.names))
 
 
 class CountryScoring(LineStream):

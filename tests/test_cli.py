@@ -132,3 +132,10 @@ def test_a_query_prints_its_answer_and_the_help_lists_all(spark, tiny_data, caps
     with pytest.raises(SystemExit):
         run("query --help")
     assert "Who scores the most points per game" in capsys.readouterr().out
+
+
+def test_a_query_takes_parameters(spark, empty_data, tmp_path):
+    period = "--param first_day=2025-01-06 --param last_day=2025-01-06"
+    assert run(f"query missed_uploads --data {empty_data} {period} --output {tmp_path}/out") == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "dataset") == [("metadata",), ("stats",)]
+    assert run(f"query missed_uploads --data {empty_data} --param places=3") == 1

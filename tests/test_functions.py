@@ -18,6 +18,7 @@ def nulls(*values):
     return dict.fromkeys((None, *values))
 
 
+# The malformed values are made up for the test.
 CASES = {
     "int": (
         lambda: typed("value", INT),

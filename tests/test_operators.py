@@ -92,8 +92,8 @@ def test_components_of_a_long_chain_a_star_and_lone_nodes(spark, either_size, ed
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, [chain, star, [500], [600, 601]]))
 
 
-@pytest.mark.parametrize("min_shared", [1, 3])
-def test_frequent_partners_beside_a_group_that_holds_everyone(spark, either_size, min_shared):
+@pytest.mark.parametrize(("min_shared", "tile_size"), [(1, 4), (3, 2), (3, 4), (3, 25)])
+def test_frequent_partners_beside_a_group_that_holds_everyone(spark, either_size, min_shared, tile_size):
     dice = random.Random(2)
     groups = [range(25), *(dice.sample(range(12), dice.randint(1, 6)) for _ in range(25))]
     shared, points = Counter(), Counter()
@@ -103,7 +103,7 @@ def test_frequent_partners_beside_a_group_that_holds_everyone(spark, either_size
             points[pair] += number * sum(pair)
     rows = [(number, member, number * member) for number, members in enumerate(groups) for member in members]
     memberships, sums = table(spark, "game int, id int, pts int", rows), {"pts": F.expr("a.pts + b.pts")}
-    partners = frequent_partners(memberships, "id", ["game"], min_shared, sums, tile_size=4)
+    partners = frequent_partners(memberships, "id", ["game"], min_shared, sums, tile_size)
     assert rows_of(partners) == ordered((*pair, n, points[pair]) for pair, n in shared.items() if n >= min_shared)
 
 

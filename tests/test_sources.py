@@ -146,6 +146,7 @@ def test_an_export_reads_back_exactly_here_and_in_other_tools(spark, tmp_path):
     assert ordered(records) == rows
 
 
+# Files made up to differ in every way that uploads do.
 UNEVEN_FILES = {
     "plain": 'ID,NAME\n1, a \n2,"x ""y"", z"\n\n3\n4,,surplus',
     "nested__deep": '\N{BYTE ORDER MARK}name,extra,Id,NAME\r\nback\\,e,5,second\r\n\r\n"",e,6,second\r\n',
