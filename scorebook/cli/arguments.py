@@ -57,6 +57,10 @@ def _run_date(parser: ArgumentParser) -> None:
     parser.add_argument("--run-date", **_DAY, default=date.today(), help="the extract's day; by default today")
 
 
+def _renames(parser: ArgumentParser) -> None:
+    parser.add_argument("--rename", **_ASSIGNMENTS, metavar="HEADER=COLUMN", help="bind a supplier's name in --input")
+
+
 def _then_publish(parser: ArgumentParser) -> None:
     parser.add_argument("--dashboard", metavar="FOLDER", help="refresh the dashboard there when the table changes")
 
@@ -95,13 +99,14 @@ def build_parser() -> ArgumentParser:
 
     command(commands.setup, _tables)
     command(commands.extract, _dataset, _feeds, _raw_layer, _scope, _run_date)
+    land = command(commands.land, _dataset, _raw_layer, _run_date, _renames)
+    land.add_argument("--input", required=True, metavar="FOLDER", help="the CSV files, nested ones too")
 
-    load = command(commands.load, _dataset, _tables, _run_date, _then_publish)
+    load = command(commands.load, _dataset, _tables, _run_date, _renames, _then_publish)
     source = load.add_mutually_exclusive_group(required=True)
     source.add_argument("--input", metavar="FOLDER", help="load the CSV files under this folder as one extract")
     source.add_argument("--raw", metavar="FOLDER", help="load every waiting extract of this raw layer")
     load.add_argument("--strict", action="store_true", help="refuse an extract with a missing or repeated player id")
-    load.add_argument("--rename", **_ASSIGNMENTS, metavar="HEADER=COLUMN", help="bind a supplier's name in --input")
 
     command(commands.refresh, _dataset, _feeds, _raw_layer, _tables, _scope, _run_date, _then_publish)
     command(commands.watch, _dataset, _feeds, _raw_layer, _tables, _streaming, _then_publish)

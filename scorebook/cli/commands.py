@@ -76,6 +76,12 @@ def extract(spark: SparkSession, options: Namespace) -> None:
     print(landed.extract.folder)
 
 
+def land(spark: SparkSession, options: Namespace) -> None:
+    """Publish a supplier's CSV files in the raw layer, as one extract."""
+    dataset, renames = DATASETS[options.dataset], dict(options.rename)
+    print(extracts.land_folder(spark, dataset, options.input, options.raw, options.run_date, renames).folder)
+
+
 def load(spark: SparkSession, options: Namespace) -> None:
     """Load CSV extracts into their curated table, one version per extract."""
     dataset = DATASETS[options.dataset]

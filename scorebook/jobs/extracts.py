@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.jobs.datasets import PROFILES, STATS
+from scorebook.jobs.datasets import PROFILES, STATS, Dataset
 from scorebook.jobs.loads import load_landed
 from scorebook.jobs.screening import Receipt
 from scorebook.operators.concurrency import concurrently
@@ -17,6 +17,7 @@ from scorebook.plans.lines import ALL_GAMES, Scope, lines_in_scope, players_in_s
 from scorebook.plans.profiles import failed_lookups, found_profiles, look_up_profiles
 from scorebook.plans.totals import player_totals, rank_measures
 from scorebook.schemas import PROFILE_COLUMNS, STATS_COLUMNS
+from scorebook.sources.csv_files import SOURCE, read_csv
 from scorebook.sources.feeds import read_feed
 from scorebook.sources.landing import Extract, LandingZone
 from scorebook.sources.scratch import materialize
@@ -66,6 +67,19 @@ def lookup_failures(spark: SparkSession, output_folder: str, run_date: datetime.
     return VersionedTable(spark, f"{output_folder}/lookup_failures/{run_date}")
 
 
+def land_folder(
+    spark: SparkSession,
+    dataset: Dataset,
+    input_folder: str,
+    output_folder: str,
+    run_date: datetime.date,
+    renames: Mapping[str, str] | None = None,
+) -> Extract:
+    """Land a supplier's CSV files, in their order and under one header, as the extract of ``run_date``."""
+    records = read_csv(spark, input_folder, dataset.columns, renames=renames).orderBy(SOURCE).drop(SOURCE)
+    return LandingZone(spark, output_folder, dataset.name).publish(records, run_date)
+
+
 def land_archive(spark: SparkSession, data_dir: str, dataset: str, output_folder: str) -> LandingZone:
     """Land every extract in a dataset's archive as it was delivered, to rebuild a raw layer."""
     zone = LandingZone(spark, output_folder, dataset)

@@ -12,8 +12,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM only interprets longer methods, such as the one generated to type 64 columns at once.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load generates more classes than the default cache holds, so each further load would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark remove a checkpoint once no DataFrame uses it.

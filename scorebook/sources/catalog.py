@@ -50,8 +50,11 @@ class CatalogTable(VersionedTable):
         """Store and register the table unless it exists. An entry left behind by a crash catches up."""
         if partition_by:
             raise ValueError("a partitioned table spans several folders; open it by path instead")
-        if self.markers.numbers():
-            return self._register(self.version())
+        while numbers := self.markers.numbers():
+            registered = self._register(self._load(numbers[-1]))
+            # A writer may have committed meanwhile, and its entry must not be left set back.
+            if self.markers.numbers() == numbers:
+                return registered
         if self.spark.catalog.tableExists(self.name):
             raise ValueError(f"{self.name} already names a table that is not versioned")
         return super().create(schema)

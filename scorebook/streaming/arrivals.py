@@ -42,7 +42,7 @@ class ArrivalLoader(StreamJob):
     Notices only say which extracts to load. Each is then read whole from the raw layer, so its ranks never
     depend on how the notices were batched. Batches run one after another, and a load passes over what the
     table already has, so the stream needs no state. A notice that comes before its extract is complete does
-    nothing; the extract's marker, stored last under the same day, brings another.
+    nothing; writing the extract's marker, last and under the same day, brings another.
     """
 
     def __init__(

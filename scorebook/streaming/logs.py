@@ -26,7 +26,10 @@ NOTICES = struct_of(
 
 def has_batch(version: Version, batch_id: int) -> bool:
     """Whether a table already holds a batch. Spark hands the last batch over again after a stop."""
-    return version.notes.get("batch_id", -1) >= batch_id
+    last = version.notes.get("batch_id", -1)
+    if last > batch_id:
+        raise RuntimeError(f"batch {batch_id} follows batch {last}; the stream's checkpoint was lost or replaced")
+    return last == batch_id
 
 
 class BatchLog:

@@ -88,6 +88,14 @@ def test_loading_comparing_and_withdrawing(spark, tables, database, tmp_path, ca
     assert len(capsys.readouterr().out.splitlines()) == 2
 
 
+def test_a_suppliers_files_are_landed_in_their_order(spark, tables, database, tmp_path):
+    for name, weights in {"a": range(300), "b": [7, 8]}.items():
+        write_profiles(tmp_path / "in" / name, *[{"player_id": 1, "weight": weight} for weight in weights])
+    assert run(f"land metadata --input {tmp_path}/in --raw {tmp_path}/raw") == 0
+    assert run(f"load metadata --raw {tmp_path}/raw {tables}") == 0
+    assert rows_of(spark.table(f"{database}.player_metadata"), "weight") == [(8,)]
+
+
 def test_watching_for_arrivals(spark, tiny_data, tables, database, tmp_path):
     land_archive(spark, tiny_data, "metadata", tmp_path / "raw")
     assert run(f"watch metadata --data {tiny_data} --raw {tmp_path}/raw --folder {tmp_path}/watch {tables}") == 0

@@ -169,8 +169,9 @@ def test_a_large_file_is_split_among_tasks(spark, tmp_path):
     folder = write_files(tmp_path, large="THEIR_ID,NAME\n" + "".join(f'{n},"a, b"\n' for n in range(2000)))
     with using(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         records = read_csv(spark, folder, ["id"], optional=["absent"], renames={"THEIR_ID": "id"})
-        rows = rows_of(records.selectExpr("int(id)", "absent", "spark_partition_id()"))
+        rows = rows_of(records.selectExpr("int(id)", "absent", "source.offset", "spark_partition_id()"))
     assert [row[:2] for row in rows] == [(n, None) for n in range(2000)]
+    assert rows == sorted(rows, key=lambda row: row[2])
     assert len({task for *_, task in rows}) > 3
 
 

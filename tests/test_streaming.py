@@ -93,6 +93,8 @@ def test_a_stop_between_the_ledger_and_the_table_loses_nothing(spark, tmp_path):
     totals.ledger.record(correction, batch_id=1)
     SeasonTotals(spark, tmp_path).apply(correction, batch_id=1)
     assert rows_of(totals.read(), "player_id", "gp", "pts") == [(2, 1, 12)]
+    with pytest.raises(RuntimeError, match="checkpoint was lost"):
+        totals.apply(correction, batch_id=0)
 
 
 def test_a_lowered_score_hands_the_lead_on(spark, tmp_path, either_size):
