@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from scorebook.cli.arguments import build_parser
-from scorebook.cli.commands import RefusedInputError
+from scorebook.cli.commands import CommandError
 from scorebook.operators.conform import MissingColumnsError
 from scorebook.session import build_session
 from scorebook.sources.markers import ConcurrentWriteError
@@ -17,14 +17,14 @@ logger = logging.getLogger("scorebook")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 0 for success, 1 if its input was refused."""
+    """Run one command and return the exit status: 0 for success, 1 for refused input or a failed check."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"scorebook {options.command}")
     try:
         options.run(spark, options)
-    except (ConcurrentWriteError, MissingColumnsError, RefusedInputError) as error:
+    except (CommandError, ConcurrentWriteError, MissingColumnsError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -22,6 +22,14 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _snapshot(text: str) -> tuple[str, str, int | date]:
+    view, state = _assignment(text)
+    dataset, _, when = state.partition("@")
+    if dataset not in choices.DATASETS:
+        raise ArgumentTypeError(f"{dataset!r} is not one of {', '.join(choices.DATASETS)}")
+    return view, dataset, int(when) if when.isdigit() else date.fromisoformat(when)
+
+
 _ASSIGNMENTS = {"type": _assignment, "action": "append", "default": []}
 
 
@@ -79,6 +87,8 @@ def _output(parser: ArgumentParser) -> None:
 def _answer(parser: ArgumentParser) -> None:
     parser.add_argument("--output", metavar="FOLDER", help="write all rows as Parquet into this new folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="without --output, how many to print")
+    parser.add_argument("--where", default="true", metavar="SQL", help="keep only the rows that meet this condition")
+    parser.add_argument("--expect-none", action="store_true", help="fail if there is any row, to raise an alert")
 
 
 def _as_of(parser: ArgumentParser) -> None:
@@ -142,7 +152,10 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--param", **_ASSIGNMENTS, metavar="NAME=VALUE", help="the text to put in place of :NAME")
     sql.add_argument(
-        "--snapshot", **_ASSIGNMENTS, metavar="VIEW=DATASET@WHEN", help="offer the state at a version number or a day"
+        "--snapshot",
+        **_ASSIGNMENTS | {"type": _snapshot},
+        metavar="VIEW=DATASET@WHEN",
+        help="offer a table as it stood at a version number or on a day",
     )
 
     queries = available_queries()

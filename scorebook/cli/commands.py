@@ -29,8 +29,8 @@ from scorebook.streaming.arrivals import ArrivalLoader
 from scorebook.streaming.scoring import CountryScoring
 
 
-class RefusedInputError(RuntimeError):
-    """A command will not work on what it was given."""
+class CommandError(RuntimeError):
+    """A command refuses its input, or a check has found something."""
 
 
 def _tables(spark: SparkSession, options: Namespace) -> dict[str, CatalogTable]:
@@ -54,10 +54,13 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
 
 
 def _answer(rows: DataFrame, options: Namespace) -> None:
+    rows = rows.where(options.where)
     if options.output:
         rows.write.parquet(options.output)
     else:
         rows.show(options.show, truncate=False)
+    if options.expect_none and not rows.isEmpty():
+        raise CommandError("the answer has rows, and none were expected")
 
 
 def setup(spark: SparkSession, options: Namespace) -> None:
@@ -95,7 +98,7 @@ def load(spark: SparkSession, options: Namespace) -> None:
         )
     _publish(spark, options)
     if refused := [str(receipt.run_date) for receipt in receipts if receipt.outcome == screening.REFUSED]:
-        raise RefusedInputError(f"refused the extracts of {', '.join(refused)}")
+        raise CommandError(f"refused the extracts of {', '.join(refused)}")
 
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
@@ -137,7 +140,7 @@ def store(spark: SparkSession, options: Namespace) -> None:
     elif feed == "raw_files":
         job(read_whole_files(spark, options.uploads), options.output)
     else:
-        raise RefusedInputError(f"{options.name} is made from the feed {feed}, so it needs --data")
+        raise CommandError(f"{options.name} is made from the feed {feed}, so it needs --data")
 
 
 def plays(spark: SparkSession, options: Namespace) -> None:
@@ -196,10 +199,9 @@ def sql(spark: SparkSession, options: Namespace) -> None:
     """Answer SQL over the curated tables and their earlier states."""
     tables = _tables(spark, options)
     views = {table.name_parts[-1]: table.read() for table in tables.values()}
-    for view, state in options.snapshot:
-        dataset, _, when = state.partition("@")
+    for view, dataset, when in options.snapshot:
         table = tables[dataset]
-        views[view] = table.read(int(when) if when.isdigit() else table.version_as_of(date.fromisoformat(when)))
+        views[view] = table.read(table.version_as_of(when) if isinstance(when, date) else when)
     _answer(run_sql(spark, options.statement, dict(options.param), views), options)
 
 
@@ -214,8 +216,9 @@ def query(spark: SparkSession, options: Namespace) -> None:
     function = available_queries()[options.name]
     arguments = parameters(function)
     for name, text in options.param:
-        if name not in arguments:
-            raise RefusedInputError(f"{options.name} has no parameter {name}")
-        kind = type(arguments[name])
-        arguments[name] = date.fromisoformat(text) if kind is date else kind(text)
+        try:
+            kind = type(arguments[name])
+            arguments[name] = date.fromisoformat(text) if kind is date else kind(text)
+        except (KeyError, ValueError) as error:
+            raise CommandError(f"{options.name} does not take {name}={text}") from error
     _answer(function(spark, options.data, **arguments), options)

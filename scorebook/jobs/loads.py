@@ -22,6 +22,7 @@ from scorebook.schemas import BIGINT, DATE, struct_of
 from scorebook.sources.catalog import CatalogTable
 from scorebook.sources.csv_files import read_csv
 from scorebook.sources.landing import Extract, LandingZone
+from scorebook.sources.markers import MarkerLog
 from scorebook.sources.tables import STEP, Change, Version, VersionedTable
 
 # How many waiting extracts share one pass, which limits the work that a failure loses after a long outage.
@@ -62,9 +63,12 @@ def load_landed(
     strict: bool = False,
 ) -> list[Receipt]:
     """Load those of a zone's extracts, by default all, that the table has not taken yet."""
-    taken = table.create(dataset.schema, dataset.partition_by).notes.get("sources", {})
+    loaded = table.create(dataset.schema, dataset.partition_by).notes.get("sources", {}).values()
+    # An extract that was published again unchanged makes no version, so it is noted beside the table.
+    repeats = MarkerLog(table.spark, f"{table.path}/repeats")
+    taken = {*loaded, *(repeat["folder"] for repeat in repeats)}
     offered = zone.extracts() if extracts is None else sorted(extracts, key=lambda extract: extract.run_date)
-    waiting = [extract for extract in offered if taken.get(str(extract.run_date)) != extract.folder]
+    waiting = [extract for extract in offered if extract.folder not in taken]
     for extract in waiting:
         require_columns(extract.header, dataset.columns, extract.folder)
 
@@ -72,7 +76,10 @@ def load_landed(
     for start in range(0, len(waiting), EXTRACTS_PER_PASS):
         batch = waiting[start : start + EXTRACTS_PER_PASS]
         sources = {extract.run_date: extract.folder for extract in batch}
-        receipts += load_records(table, dataset, zone.read(*batch), strict, sources)
+        for receipt in load_records(table, dataset, zone.read(*batch), strict, sources):
+            receipts.append(receipt)
+            if receipt.outcome == screening.ALREADY_LOADED:
+                repeats.add({"folder": sources[receipt.run_date]})
     return receipts
 
 

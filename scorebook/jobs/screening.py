@@ -29,7 +29,7 @@ REPEATED_KEY = "repeated_player_id"
 # What can happen to an extract.
 LOADED, ALREADY_LOADED, REFUSED = "loaded", "already_loaded", "refused"
 
-_ID, _ORDER = "_player_id", "_order"
+_ID, _ORDER, _HASH = "_player_id", "_order", "_hash"
 
 
 @dataclass(frozen=True)
@@ -69,18 +69,19 @@ def screen(records: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def _in_order(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """The records with their ``row_id`` and ``file``, where known, and an order that is the same in every pass.
+    """The records with a hash, their ``row_id`` and ``file`` where known, and an order that every pass agrees on.
 
     An archive's records are ordered by their unique ``row_id``. Others are ordered by that column if they
-    have it, and then by their place in the input. They are stored once, so that later passes agree on that
-    place and read only the columns that they need.
+    have it, and then by their place in the input. They are stored once, which fixes that place and lets
+    later passes read only the columns that they need.
     """
     types = {name.lower(): data_type for name, data_type in records.dtypes}
     if dataset.partition_by:
         records = records.fillna("", subset=list(dataset.partition_by))
     row_id = "try_cast(row_id AS bigint)" if "row_id" in types else "bigint(NULL)"
     file = f"{SOURCE}.file" if SOURCE in types else "string(NULL)"
-    columns = ["run_date", *dataset.columns, f"{row_id} AS row_id", f"{file} AS file"]
+    content = f"xxhash64(array_join(array({', '.join(dataset.columns)}), '|', ''))"
+    columns = ["run_date", *dataset.columns, f"{row_id} AS row_id", f"{file} AS file", f"{content} AS {_HASH}"]
     if types.get("row_id") == "bigint":
         return records.selectExpr(*columns, f"row_id AS {_ORDER}")
     place = f"{SOURCE}.offset" if SOURCE in types else "monotonically_increasing_id()"
@@ -96,12 +97,11 @@ def kept_records(screened: DataFrame, dataset: Dataset) -> DataFrame:
 
 def inspect(screened: DataFrame, dataset: Dataset, checksums: Mapping[str, str], strict: bool) -> list[Receipt]:
     """A receipt for every extract, oldest first. ``checksums`` are those of the days loaded before."""
-    content = F.expr(f"xxhash64(array_join(array({', '.join(dataset.columns)}), '|', ''))")
     tallies = screened.groupBy("run_date", *dataset.partition_by).agg(
         F.count("*").alias("raw_rows"),
         F.expr(f"count_if(reason = '{NULL_KEY}') AS null_key_rows"),
         F.expr(f"count_if(reason = '{REPEATED_KEY}') AS repeated_rows"),
-        F.bit_xor(F.when(F.isnull("reason"), content)).alias("content"),
+        F.expr(f"bit_xor(if(reason IS NULL, {_HASH}, 0)) AS content"),
     )
     by_date: dict[datetime.date, list[Row]] = defaultdict(list)
     for tally in tallies.collect():
@@ -110,7 +110,7 @@ def inspect(screened: DataFrame, dataset: Dataset, checksums: Mapping[str, str],
     receipts = []
     for run_date, parts in sorted(by_date.items()):
         raw, null_keys, repeats, digest = (
-            sum(part[name] or 0 for part in parts) for name in ("raw_rows", "null_key_rows", "repeated_rows", "content")
+            sum(part[name] for part in parts) for name in ("raw_rows", "null_key_rows", "repeated_rows", "content")
         )
         checksum = f"{raw}:{digest}"
         if checksums.get(str(run_date)) == checksum:
@@ -156,5 +156,4 @@ def quarantine(table: VersionedTable, dataset: Dataset) -> VersionedTable:
 
 def refusals(table: VersionedTable) -> list[dict]:
     """The receipts of the extracts that strict loads refused."""
-    log = MarkerLog(table.spark, f"{table.path}/refusals")
-    return [log.read(number) for number in log.numbers()]
+    return list(MarkerLog(table.spark, f"{table.path}/refusals"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.measures import or_zero
 from scorebook.models.fitting import MOST_POINTS, Fitted, fit_regression, plausible, root_mean_squared_error
+from scorebook.operators.lookup import Lookup
 from scorebook.plans.lines import with_fixture
 from scorebook.sources.scratch import materialize
 
@@ -28,8 +29,8 @@ def forecast_points(lines: DataFrame, games: DataFrame, cutoff: datetime.date) -
     scored = with_fixture(lines.where("NOT is_guest AND pts IS NOT NULL"), games)
     at_home = "coalesce(int(team_id = home_team_id) - int(team_id = away_team_id), 0) AS at_home"
     played = materialize(scored.selectExpr("line_id", "player_id", "game_date", "pts", at_home))
-    # Both sides are plain shuffles here, so adaptive execution can split a player's overfull day.
-    rows = materialize(played.join(_form_before_each_day(played), ["player_id", "game_date"]))
+    form = Lookup(_form_before_each_day(played), ["player_id", "game_date"], small=False)
+    rows = materialize(form.attach(played, spread_by=["line_id"]))
 
     is_training = F.col("game_date") <= cutoff
     constant, typical = rows.where(is_training).selectExpr("avg(pts)", f"avg({_BELIEVABLE_POINTS})").first()

@@ -51,8 +51,9 @@ def archetypes(stats: DataFrame, groups: int = 6, attempts: int = 3) -> Fitted:
 
     archetype = "0"
     if not points.isEmpty():
-        learners = [KMeans(k=groups, weightCol="count", maxIter=50, tol=0.02, seed=seed) for seed in range(attempts)]
-        models = concurrently(stats.sparkSession, [partial(learner.fit, points) for learner in learners])
+        # The block solver fails where there are fewer different sets of figures than groups.
+        learner = partial(KMeans, k=groups, weightCol="count", maxIter=50, tol=0.02, solver="row")
+        models = concurrently(stats.sparkSession, [partial(learner(seed=seed).fit, points) for seed in range(attempts)])
         centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
         # The nearest centre c is the one with the highest x·c - |c|²/2.
         closeness = [linear_score(STYLE_SCORES, centre, -centre @ centre / 2) for centre in sorted(centres, key=tuple)]

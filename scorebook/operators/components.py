@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.lookup import Lookup
 from scorebook.sources.scratch import stage
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 200_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load generates more classes than the default cache holds, so each further load would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Take the last value of a field that a JSON answer repeats, where Spark would refuse the whole answer.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Let Spark remove a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column triples the time to build an 81-column plan.

@@ -10,6 +10,7 @@ import bisect
 import json
 import threading
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -75,6 +76,9 @@ class MarkerLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
 
+    def __iter__(self) -> Iterator[dict[str, Any]]:
+        return map(self.read, self.numbers())
+
     def numbers(self) -> range:
         """All marker numbers. They have no gaps, so a few probes find the last, however many a stream has left."""
 

@@ -147,3 +147,16 @@ def test_a_query_takes_parameters(spark, empty_data, tmp_path):
     assert run(f"query missed_uploads --data {empty_data} {period} --output {tmp_path}/out") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "dataset") == [("metadata",), ("stats",)]
     assert run(f"query missed_uploads --data {empty_data} --param places=3") == 1
+    assert run(f"query missed_uploads --data {empty_data} --param first_day=soon") == 1
+
+
+def test_a_check_that_finds_something_fails_the_run(spark, empty_data):
+    tuesday = f"query missed_uploads --data {empty_data} --param first_day=2025-01-07 --param last_day=2025-01-07"
+    assert run(f"{tuesday} --expect-none") == 1
+    assert run(f"""{tuesday} --expect-none --where "dataset = 'metadata'" """) == 0
+
+
+@pytest.mark.parametrize("snapshot", ["march", "march=teams@1", "march=stats@soon"])
+def test_a_malformed_snapshot_is_a_usage_error(snapshot):
+    with pytest.raises(SystemExit, match="2"):
+        run(f"sql 'SELECT 1' --snapshot {snapshot}")

@@ -87,7 +87,7 @@ def test_only_a_whole_json_object_with_a_record_decodes(spark):
     record = {"PERSON_ID": 2**63 - 1, "DISPLAY_FIRST_LAST": 'Zoë "Z"', "TEAM_NAME": "", "country": "x", "HEIGHT": None}
     good = json.dumps({RECORD_LIST: [record, {"PERSON_ID": 2}]})
     payloads = {
-        None: [good, f"\n {good} "],
+        None: [good, f"\n {good} ", good.replace("{", '{"note": 1, "note": 2, ')],
         "bad_payload": [None, "", "Bad Gateway", good[:-1], good + "x", good + good, f"[{good}]", f"{good},1]", "null"],
         "no_record": ["{}", good.lower(), *(json.dumps({RECORD_LIST: value}) for value in ([], [1], None, record))],
     }

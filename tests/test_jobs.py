@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorebook.functions.responses import RECORD_LIST
-from scorebook.jobs import extracts, history, profile_changes, revisions, uploads
+from scorebook.jobs import extracts, history, profile_changes, queries, revisions, uploads
 from scorebook.jobs.dashboard import Edition
 from scorebook.plans.archive import profiles_by_load
 from scorebook.plans.lines import ALL_GAMES, Scope, lines_in_scope
@@ -19,7 +19,7 @@ from scorebook.sources.landing import LandingZone
 from scorebook.sources.literals import literal_table
 from scorebook.sources.tables import Change, VersionedTable
 from scorebook.statements import statement
-from tests.support import archive, assert_matches_sql, feed, game_log, rows_of
+from tests.support import archive, assert_matches_sql, feed, game_log, rows_of, run_sql
 
 FIRST, SECOND, THIRD = (date(2025, 3, day) for day in (1, 2, 3))
 
@@ -37,6 +37,25 @@ def test_a_correction_that_moves_a_line_out_of_scope_hides_it(spark):
     assert rows_of(lines_in_scope(log, Scope("2024-25", date_to=FIRST)), "line_id") == [(2,), (3,)]
 
 
+def size_of(data_dir, name):
+    return len(run_sql(data_dir, statement(name))[1])
+
+
+def test_a_second_setup_leaves_the_loaded_tables_alone(spark, tiny_data):
+    described = queries.create_tables(spark, tiny_data)
+    sizes = rows_of(described.groupBy("table_name", "nullable", "table_rows").count())
+    assert sizes == [("player_metadata", True, size_of(tiny_data, "metadata_job"), 15), ("player_stats", True, 0, 81)]
+    assert set(rows_of(described.where("table_name = 'player_stats'"), "ordinal", "column_name", "data_type")) > {
+        (1, "player_id", "bigint"),
+        (35, "td3", "int"),
+        (36, "ingestion_date", "date"),
+        (37, "pts_per_game", "double"),
+        (44, "gp_rank", "int"),
+        (73, "pts_per_game_rank", "int"),
+        (80, "pts_per_shot", "double"),
+    }
+
+
 def test_a_stats_extraction_lands_all_columns_and_a_rerun_replaces_it(spark, tmp_path):
     extracts.extract_stats(game_log(spark, {"pts": 1}), tmp_path, run_date=FIRST)
     landed = extracts.extract_stats(game_log(spark, {"pts": 10, "reb": 10}, {}), tmp_path, run_date=FIRST)
@@ -197,3 +216,11 @@ def test_a_dashboard_edition_is_rebuilt_only_when_its_tables_change(spark, tmp_p
     assert rebuilt == [(True, True), (True, False)]
     assert rows_of(live.read("top_scorer")) == [("late leader", 9.0, None)]
     assert rows_of(report.read("top_scorer")) == [("early leader", 9.0, None)]
+
+
+def test_the_monthly_editions_come_from_the_versions_of_their_days(spark, tiny_data):
+    published = {(row.edition, row.dataset): row for row in queries.dashboard_refresh(spark, tiny_data).collect()}
+    assert published["march", "players"].row_count == size_of(tiny_data, "read_as_of")
+    assert published["april", "efficiency"].row_count == size_of(tiny_data, "efficiency_report")
+    assert published["april", "leaderboard"].row_count == size_of(tiny_data, "leaderboard")
+    assert len({(row.edition, row.stats_version, row.profile_version) for row in published.values()}) == 2

@@ -112,6 +112,15 @@ def test_a_load_that_stopped_between_versions_resumes(spark, stored, tmp_path, m
     assert screening.quarantine(stored, PROFILES).read().count() == 1
 
 
+def test_an_extract_published_again_unchanged_is_read_only_once_more(spark, stored, tmp_path):
+    zone, seen = LandingZone(spark, tmp_path / "raw", "metadata"), []
+    for _ in range(2):
+        zone.publish_all(profiles(spark, (MARCH, "1", "1")))
+        seen += [outcomes(load_landed(stored, PROFILES, zone)) for _ in range(2)]
+    assert seen == [["loaded"], [], ["already_loaded"], []]
+    assert stored.version().number == 1
+
+
 def test_an_extract_without_a_column_loads_nothing(spark, stored, tmp_path):
     zone = LandingZone(spark, tmp_path / "raw", "metadata")
     zone.publish_all(profiles(spark, (MARCH, "1", "1")))

@@ -109,6 +109,13 @@ def test_archetypes_are_tight_and_reported(spark, request, size):
     assert dict(rows_of(fitted.report, "archetype", "player_count")) == Counter(players.archetype)
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_player_than_groups_get_a_group_each(spark, kinds):
+    rates = [f"double(id % {kinds}) AS {rate}" for rate in styles.STYLE_RATES]
+    grouped = styles.archetypes(spark.range(9).selectExpr("id AS player_id", *rates)).predictions
+    assert rows_of(grouped, "player_id", "archetype") == [(player, player % kinds) for player in range(9)]
+
+
 def test_positions_beat_the_commonest_guess_without_a_players_own_listing(data):
     fitted = styles.classify_positions(data.profiles, data.stats)
     players = frame_of(fitted.predictions)
