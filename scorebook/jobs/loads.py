@@ -17,7 +17,7 @@ from scorebook.jobs.datasets import Dataset
 from scorebook.jobs.screening import Receipt
 from scorebook.operators.concurrency import concurrently
 from scorebook.operators.conform import require_columns
-from scorebook.operators.merge import count_new_keys, successive_upserts
+from scorebook.operators.merge import count_new_keys, successive_upserts, upsert
 from scorebook.schemas import BIGINT, DATE, struct_of
 from scorebook.sources.catalog import CatalogTable
 from scorebook.sources.csv_files import read_csv
@@ -115,7 +115,7 @@ def load_records(
     states, inserted, _ = concurrently(
         table.spark,
         [
-            lambda: _states(stored, dataset.curate(kept), dataset, accepted),
+            lambda: _states(base, stored, dataset.curate(kept), dataset, accepted),
             lambda: dict(count_new_keys(stored, kept, dataset.keys, STEP).collect()),
             lambda: screening.set_aside(table, dataset, screened, accepted),
         ],
@@ -124,9 +124,13 @@ def load_records(
     return receipts
 
 
-def _states(stored: DataFrame, curated: DataFrame, dataset: Dataset, receipts: Sequence[Receipt]) -> DataFrame:
+def _states(
+    base: Version, stored: DataFrame, curated: DataFrame, dataset: Dataset, receipts: Sequence[Receipt]
+) -> DataFrame:
     """The rows to write for each extract: the table after its upsert, in the partitions that it holds."""
     incoming = curated.selectExpr(*dataset.schema.names, STEP)
+    if len(receipts) == 1 and receipts[0].run_date >= base.as_of:
+        return upsert(stored, incoming.drop(STEP), dataset.keys)
     states = successive_upserts(stored, incoming, dataset.keys, "ingestion_date", STEP, len(receipts))
     if not dataset.partition_by:
         return states

@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table after one upsert. ``incoming`` holds each key once, none null, and only its keys are shuffled."""
+    return stored.join(incoming.select(*keys).distinct(), list(keys), "left_anti").unionByName(incoming)
+
+
 def successive_upserts(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], recency: str, step: str, steps: int
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.merge import successive_upserts
+from scorebook.operators import merge
 from scorebook.operators.ranking import add_ranks
 from scorebook.plans import archive, lines, profiles, stats, totals, uploads
 from scorebook.plans.folder import FeedFolder
@@ -162,6 +162,4 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_feed(spark, data_dir, "raw_metadata")
     is_newest = F.col("run_date") == records.agg(F.max("run_date")).scalar()
     stored, incoming = (archive.current_profiles(records.where(part)) for part in (~is_newest, is_newest))
-    step = "step"
-    merged = successive_upserts(stored, incoming.withColumn(step, F.lit(1)), ["player_id"], "ingestion_date", step, 1)
-    return merged.drop(step)
+    return merge.upsert(stored, incoming, ["player_id"])

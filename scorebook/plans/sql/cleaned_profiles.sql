@@ -2,7 +2,8 @@
 WITH typed AS (
     SELECT row_id, run_date,
            nullif(COLUMNS('^(player_name|team_name|position|height|country)$'), ''),
-           TRY_CAST(regexp_extract(player_id, '^[[:space:]]*([+-]?\d+)(\.\d*)?[[:space:]]*$', 1) AS BIGINT) AS player_id,
+           TRY_CAST(regexp_extract(player_id,
+               '^[[:space:]]*([+-]?\d+)(\.\d*)?[[:space:]]*$', 1) AS BIGINT) AS player_id,
            TRY_CAST(regexp_extract(COLUMNS('^(weight|draft_number|.*_year)$'),
                '^[[:space:]]*([+-]?\d+)(\.\d*)?[[:space:]]*$', 1) AS INT),
            TRY_CAST(regexp_extract(birthdate, '^\d{4}-\d\d-\d\d') AS DATE) AS born,

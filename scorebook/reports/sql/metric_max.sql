@@ -1,5 +1,6 @@
 -- needs: player_stats
 SELECT max(COLUMNS(*)) FROM (
-    SELECT pts_per_game, reb_per_game, ast_per_game, tov_per_game, stl_per_game, blk_per_game, min_per_game, pts_per_shot
+    SELECT pts_per_game, reb_per_game, ast_per_game, tov_per_game, stl_per_game, blk_per_game, min_per_game,
+           pts_per_shot
     FROM player_stats
 )

@@ -37,6 +37,7 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "3",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
