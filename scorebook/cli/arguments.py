@@ -59,6 +59,7 @@ def _scope(parser: ArgumentParser) -> None:
     group.add_argument("--season", help="such as 2024-25")
     group.add_argument("--season-type", help="such as 'Regular Season'")
     group.add_argument("--date-to", **_DAY, help="the last day whose games count")
+    group.add_argument("--lines", metavar="FOLDER", help="read the table of 'store game-log' in place of the feed")
 
 
 def _run_date(parser: ArgumentParser) -> None:

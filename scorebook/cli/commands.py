@@ -44,6 +44,10 @@ def _table(spark: SparkSession, options: Namespace) -> CatalogTable:
     return _tables(spark, options)[options.dataset]
 
 
+def _game_log(spark: SparkSession, options: Namespace) -> DataFrame:
+    return revisions.read_lines(spark, options.lines) if options.lines else read_feed(spark, options.data, "game_log")
+
+
 def _scope(options: Namespace) -> Scope:
     return Scope(options.season, options.season_type, options.date_to)
 
@@ -71,7 +75,7 @@ def setup(spark: SparkSession, options: Namespace) -> None:
 
 def extract(spark: SparkSession, options: Namespace) -> None:
     """Land a dataset's CSV extract for the games in scope."""
-    game_log, run = read_feed(spark, options.data, "game_log"), (options.raw, _scope(options), options.run_date)
+    game_log, run = _game_log(spark, options), (options.raw, _scope(options), options.run_date)
     if options.dataset == STATS.name:
         landed = extracts.extract_stats(game_log, *run)
     else:
@@ -103,7 +107,7 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """The scheduled run: extract a dataset, land it and load it."""
-    game_log = read_feed(spark, options.data, "game_log")
+    game_log = _game_log(spark, options)
     run = (options.raw, _table(spark, options), {options.run_date: _scope(options)})
     if options.dataset == STATS.name:
         extracts.refresh_stats(game_log, *run)
@@ -152,7 +156,7 @@ def plays(spark: SparkSession, options: Namespace) -> None:
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Store the scoring standings for every day of a period."""
-    game_log = read_feed(spark, options.data, "game_log")
+    game_log = _game_log(spark, options)
     backfill_standings(game_log, options.output, _scope(options), options.first_day, options.last_day)
 
 

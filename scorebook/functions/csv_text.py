@@ -20,23 +20,21 @@ def records(csv_text: Column) -> Column:
     return F.regexp_extract_all(csv_text, F.lit(rf"\G{RECORD}"), 1)
 
 
-def raw_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+def fields(record: Column) -> Column:
+    """The fields of a record, without their enclosing quotes and with doubled quotes made single."""
+    in_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(in_quotes, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes, doubled quotes made single."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
 def header_names(csv_text: Column) -> Column:
     """The lower-cased names in a file's first record; none for an empty file."""
-    header = F.regexp_extract(csv_text, rf"\A{RECORD}", 1)
-    names = F.transform(raw_fields(header), lambda field: F.lower(unquote(field)))
-    return F.when(header != "", names).otherwise(F.array().cast("array<string>"))
+    header = F.regexp_extract_all(csv_text, F.lit(rf"\A{RECORD}"), 1)
+    return F.flatten(F.transform(header, lambda record: fields(F.lower(record))))
 
 
 def field_indexes(header: Column, columns: Sequence[str]) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.conform import conform
@@ -22,6 +22,11 @@ def load_game_log(delivery: DataFrame, path: str) -> VersionedTable:
     return upsert_revisions(delivery, path, ["line_id"])
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that :func:`load_game_log` stored. In place of the feed, they spare any job a full shuffle."""
+    return VersionedTable(spark, path).read().drop("revision")
+
+
 def load_plays(delivery: DataFrame, path: str) -> VersionedTable:
     """Merge delivered play-by-play logs, with the columns of ``PLAYS``, into the table of current plays."""
     return upsert_revisions(conform(delivery, PLAYS), path, ["game_id", "play_number"])
@@ -31,25 +36,33 @@ def upsert_revisions(delivery: DataFrame, path: str, key: Sequence[str]) -> Vers
     """Keep each ``key`` once, at its highest ``revision``, in a table partitioned by season and month.
 
     The partitions that new rows enter or superseded ones leave are rewritten; of the others, only the key
-    columns are read. A delivery with nothing new makes no version.
+    columns are read. A small delivery shuffles no stored row, and one with nothing new makes no version.
     """
-    table, key = VersionedTable(delivery.sparkSession, path), list(key)
+    table = VersionedTable(delivery.sparkSession, path)
     delivery = delivery.withColumn("game_month", F.trunc("game_date", "month"))
     base = table.create(delivery.schema, PARTITIONS)
-    rows = latest_per_key(delivery, key, ["revision"])
+    incoming = latest_per_key(delivery, key, ["revision"])
 
     if base.folders:
-        incoming = materialize(rows)
-        offered = Lookup.of(incoming.selectExpr(*key, "revision AS offered"), key)
-        # Ids mostly rise with time, so the lower bound lets the scan skip the files of old months.
-        stored = table.read(base).where(F.col(key[0]) >= incoming.agg(F.min(key[0])).scalar())
-        known = materialize(offered.attach(stored.select(*key, "revision", *PARTITIONS), key, "inner"))
-        news = incoming.join(known.where("offered <= revision"), key, "left_anti")
-        superseded = known.where("offered > revision")
-        touched = news.select(*PARTITIONS).union(superseded.select(*PARTITIONS)).distinct().collect()
-        rows = table.read(base, touched).join(superseded, key, "left_anti").unionByName(news)
+        news, superseded = _compare(materialize(incoming), table.read(base), key)
+        touched = news.select(*PARTITIONS).union(superseded.table.select(*PARTITIONS)).distinct().collect()
+        unchanged = superseded.attach(table.read(base, touched), how="left_anti")
+        rows = unchanged.unionByName(news.hint("rebalance", *PARTITIONS))
     else:
         touched = delivery.select(*PARTITIONS).distinct().collect()
+        rows = incoming.hint("rebalance", *PARTITIONS)
     if touched:
-        table.commit(base, rows.hint("rebalance", *PARTITIONS), Change(touched))
+        table.commit(base, rows, Change(touched))
     return table
+
+
+def _compare(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Lookup]:
+    """The incoming rows to store, and the keys and partitions of the stored rows that they supersede."""
+    offered = Lookup.of(incoming.selectExpr(*key, "revision AS offered"), key)
+    # Ids mostly rise with time, so the lower bound lets the scan skip the files of old months.
+    recent = stored.where(F.col(key[0]) >= incoming.agg(F.min(key[0])).scalar())
+    known = materialize(offered.attach(recent.select(*key, "revision", *PARTITIONS), how="inner"))
+    # Both are a part of the offered keys, whose size is known.
+    outdated = Lookup(known.where("offered <= revision"), key, offered.small)
+    superseded = Lookup(known.where("offered > revision"), key, offered.small)
+    return outdated.attach(incoming, how="left_anti"), superseded

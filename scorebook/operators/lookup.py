@@ -67,15 +67,15 @@ class Lookup:
         """The same table with some columns, keys among them, under new names."""
         return Lookup(self.table.withColumnsRenamed(names), [names.get(key, key) for key in self.keys], self.small)
 
-    def attach(self, rows: DataFrame, spread_by: Sequence[str], how: str = "left") -> DataFrame:
-        """Add the table's other columns to ``rows``, by a 'left' or an 'inner' join.
+    def attach(self, rows: DataFrame, spread_by: Sequence[str] = (), how: str = "left") -> DataFrame:
+        """Add the table's other columns to ``rows``, by a 'left' or an 'inner' join; 'left_anti' only filters.
 
-        ``spread_by`` names columns that vary among the rows of one key. With a large table, the keys of
-        ``rows`` are read once more, to find the crowded ones.
+        Unless ``rows`` hold each key about once, ``spread_by`` must name columns that vary among the rows of
+        a key. With a large table, their keys are then read once more, to find the crowded ones.
         """
         if self.small:
             return _join(rows, F.broadcast(self.table), self.keys, how)
-        crowds = Crowds(rows, self.keys)
+        crowds = Crowds(rows, self.keys) if spread_by else None
         if not crowds:
             return _join(rows, self.table, self.keys, how)
         salted = crowds.with_shares(rows).withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), SHARES))

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from scorebook.functions.parsing import typed
+from scorebook.operators.conform import apply_types
 from scorebook.operators.latest import latest_per_key
+from scorebook.operators.lookup import among
 from scorebook.plans.profiles import curate_profiles
 from scorebook.plans.stats import rank_rates, rate_stats
-from scorebook.schemas import BIGINT, PLAYER_METADATA, RATES
+from scorebook.schemas import BIGINT, PLAYER_METADATA, RATES, struct_of
 from scorebook.sources.scratch import materialize
 
 
 def _identified(archive: DataFrame) -> DataFrame:
-    return archive.withColumn("player_id", typed("player_id", BIGINT)).where("player_id IS NOT NULL")
+    return apply_types(archive, struct_of(player_id=BIGINT)).where("player_id IS NOT NULL")
 
 
 def _last_of_each_extract(archive: DataFrame) -> DataFrame:
@@ -28,6 +29,12 @@ def _last_of_all(archive: DataFrame) -> DataFrame:
     return latest_per_key(_identified(archive), ["player_id"], ["run_date", "row_id"])
 
 
+def ever_named(archive: DataFrame, player_name: str) -> DataFrame:
+    """All records of the players who bear a name in any of them. The name reaches the scan."""
+    records = _identified(archive)
+    return among(records, records.where(records["player_name"] == player_name).select("player_id"))
+
+
 def stats_by_load(raw_stats: DataFrame) -> DataFrame:
     """The row that each load keeps for each player, with its rates but not their ranks."""
     return rate_stats(_last_of_each_extract(raw_stats))

@@ -43,8 +43,8 @@ ALL_GAMES = Scope()
 
 
 def current_lines(game_log: DataFrame) -> DataFrame:
-    """Each line once, at its highest revision."""
-    return latest_per_key(game_log, ["line_id"], ["revision"])
+    """Each line once, at its highest revision. A log without that column holds current lines already."""
+    return latest_per_key(game_log, ["line_id"], ["revision"]) if "revision" in game_log.columns else game_log
 
 
 def lines_in_scope(game_log: DataFrame, scope: Scope) -> DataFrame:
@@ -53,9 +53,9 @@ def lines_in_scope(game_log: DataFrame, scope: Scope) -> DataFrame:
     A correction can move a line out of scope, so filtering first would bring its old revision back.
     The filter still reaches the scan: of the other rows, only the keys of corrections are shuffled.
     """
-    if scope == ALL_GAMES:
-        return current_lines(game_log)
     covered = scope.covers()
+    if scope == ALL_GAMES or "revision" not in game_log.columns:
+        return current_lines(game_log).where(covered)
     is_correction = F.col("revision") > game_log.agg(F.min("revision")).scalar()
     moved_out = game_log.where(~covered & is_correction).select("line_id", "revision")
     candidates = game_log.where(covered).withColumn("_covered", F.lit(True))

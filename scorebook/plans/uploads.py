@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.csv_text import field_indexes, header_names, raw_fields, records, unquote
-from scorebook.functions.parsing import leading_date
+from scorebook.functions.csv_text import field_indexes, fields, header_names, records
+from scorebook.functions.parsing import leading_date, quoted
 from scorebook.sources.landing import RAW_PREFIXES
 
 # The column that says where a record came from: uploaded_at, object_key and its position in the file.
@@ -38,24 +38,18 @@ def _split_into_records(files: DataFrame, *carried: Column | str) -> DataFrame:
         .select("*", F.posexplode(records(F.col("csv_text"))).alias("position", "record"))
         .drop("csv_text")
         .repartition("object_key", F.expr(f"position div {RECORDS_PER_RUN}"))
-        .withColumn("fields", raw_fields(F.col("record")))
+        .withColumn("fields", fields(F.col("record")))
     )
 
 
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), unquote(field))
-
-
 def bind_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per data record: its ``ORIGIN`` and ``columns`` as untrimmed text, found by its file's header.
 
     Empty fields, and those that a record or a header lacks, are null.
     """
     split = _split_into_records(files, "uploaded_at", field_indexes(F.col("header"), columns).alias("at"))
-    return split.where(F.col("position") > 0).select(
-        F.struct("uploaded_at", "object_key", "position").alias(ORIGIN),
-        *[_value(F.expr(f"get(fields, at[{index}])")).alias(name) for index, name in enumerate(columns)],
-    )
+    values = [f"nullif(get(fields, at[{index}]), '') AS {quoted(name)}" for index, name in enumerate(columns)]
+    return split.where("position > 0").selectExpr(f"struct(uploaded_at, object_key, position) AS {ORIGIN}", *values)
 
 
 def _missing(declared: Sequence[str]) -> Column:
@@ -96,7 +90,7 @@ def propose_schemas(files: DataFrame) -> DataFrame:
         _split_into_records(crawled, dataset.alias("dataset"), names.alias("names"))
         .select("dataset", "position", "fields", F.posexplode_outer("names").alias("index", "column_name"))
         .where(F.col("column_name") != "")
-        .withColumn("value", F.when(F.col("position") > 0, _value(F.get("fields", "index"))))
+        .withColumn("value", F.expr("if(position > 0, nullif(get(fields, index), ''), NULL)"))
     )
     counts = cells.groupBy("dataset", "column_name").agg(
         F.count_if(F.col("position") == 0).alias("file_count"),

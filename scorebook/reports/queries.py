@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.plans import archive
 from scorebook.plans.folder import FeedFolder
 from scorebook.reports import dashboard, estimates, form, slices, teammates, versions
 
@@ -64,8 +65,9 @@ def view_sql(spark: SparkSession, data_dir: str, min_games: int = 10, home_count
 
 def player_filter(spark: SparkSession, data_dir: str, player_name: str = "Tavi Orrendal") -> DataFrame:
     """The points of the players of one name, in every version of the stats table."""
-    data = FeedFolder(spark, data_dir)
-    return versions.points_by_version(data.stats_by_load, data.feed("raw_stats").select("run_date"), player_name)
+    raw_stats = FeedFolder(spark, data_dir).feed("raw_stats")
+    loaded = archive.stats_by_load(archive.ever_named(raw_stats, player_name))
+    return versions.points_by_version(loaded, raw_stats.select("run_date"), player_name)
 
 
 def rerank_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,10 @@ def points_by_version(stats_by_load: DataFrame, run_dates: DataFrame, player_nam
 
     A loaded row shows in every version until the player's next one, so no version has to be built.
     """
-    is_named = F.col("player_name") == player_name
-    ever_named = stats_by_load.join(stats_by_load.where(is_named).select("player_id"), "player_id", "left_semi")
     replaced_on = F.lead("run_date").over(Window.partitionBy("player_id").orderBy("run_date"))
     return (
-        ever_named.withColumn("replaced_on", replaced_on)
-        .where(is_named)
+        stats_by_load.withColumn("replaced_on", replaced_on)
+        .where(F.col("player_name") == player_name)
         .withColumn("versions", run_dates.agg(F.collect_set("run_date")).scalar())
         .withColumn("version_date", F.explode("versions"))
         .where("version_date >= run_date AND (replaced_on IS NULL OR version_date < replaced_on)")

@@ -122,9 +122,11 @@ def test_uploads_are_merged_from_their_folder(spark, tmp_path):
     assert run(f"store game-log --uploads {tmp_path}/in --output {tmp_path}/other") == 1
 
 
-def test_backfill(spark, tiny_data, tmp_path):
-    assert run(f"backfill --data {tiny_data} --output {tmp_path} --first-day 2025-02-28 --last-day 2025-03-01") == 0
-    assert VersionedTable(spark, tmp_path).read().select("date_to").distinct().count() == 2
+def test_backfill_from_the_stored_game_log(spark, tiny_data, empty_data, tmp_path):
+    period = "--first-day 2025-02-28 --last-day 2025-03-01"
+    assert run(f"store game-log --data {tiny_data} --output {tmp_path}/lines") == 0
+    assert run(f"backfill --data {empty_data} --lines {tmp_path}/lines --output {tmp_path}/days {period}") == 0
+    assert VersionedTable(spark, tmp_path / "days").read().select("date_to").distinct().count() == 2
 
 
 def test_plays(spark, tmp_path):

@@ -19,7 +19,7 @@ from scorebook.sources.landing import LandingZone
 from scorebook.sources.literals import literal_table
 from scorebook.sources.tables import Change, VersionedTable
 from scorebook.statements import statement
-from tests.support import archive, assert_matches_sql, feed, game_log, rows_of, run_sql
+from tests.support import archive, assert_matches_sql, feed, game_log, plan_of, rows_of, run_sql
 
 FIRST, SECOND, THIRD = (date(2025, 3, day) for day in (1, 2, 3))
 
@@ -100,6 +100,14 @@ def test_any_split_of_the_game_log_gives_the_same_table(spark, awkward_data, tmp
     assert_matches_sql(stored.read().drop("game_month"), awkward_data, statement("current_lines"))
 
 
+def test_stored_lines_are_scoped_by_partition_and_without_a_shuffle(spark, tiny_data, tmp_path):
+    log, scope = read_feed(spark, tiny_data, "game_log"), Scope("2024-25", date_to=FIRST)
+    revisions.load_game_log(log, tmp_path)
+    lines = lines_in_scope(revisions.read_lines(spark, tmp_path), scope)
+    assert "Exchange" not in plan_of(lines) and "PartitionFilters: [isnotnull(season" in plan_of(lines)
+    assert rows_of(lines, "line_id", "pts") == rows_of(lines_in_scope(log, scope), "line_id", "pts")
+
+
 def test_a_moved_line_rewrites_only_the_months_that_it_leaves_and_enters(spark, tmp_path):
     first = game_log(spark, {"game_date": date(2024, 11, 5)}, {"game_date": date(2024, 12, 5)})
     before = revisions.load_game_log(first, tmp_path).version()
