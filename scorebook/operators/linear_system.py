@@ -61,14 +61,16 @@ def _solve_blocks(equations: DataFrame, couplings: DataFrame, tolerance: float)
         weight, diagonal, residual = (part.to_numpy() for part in (entries["weight"], rows["diagonal"], rows["target"]))
         value, direction = np.zeros(len(rows)), residual / diagonal
         energy = (residual * direction).sum()
-        # The outer iteration takes these solutions as exact, so they go far below its tolerance.
-        while np.abs(residual).max() > tolerance * 1e-5:
+        for _ in range(MAX_STEPS + len(rows)):
+            # The outer iteration takes these solutions as exact, so they go far below its tolerance.
+            if np.abs(residual).max() <= tolerance * 1e-5:
+                return pa.table({"unknown": unknowns, "value": value})
             product = diagonal * direction + np.bincount(left, weight * direction[right], len(rows))
             length = energy / (direction * product).sum()
             value, residual = value + length * direction, residual - length * product
             last_energy, energy = energy, (residual * residual / diagonal).sum()
             direction = residual / diagonal + energy / last_energy * direction
-        return pa.table({"unknown": unknowns, "value": value})
+        raise ArithmeticError("a block of the equations is not positive definite")
 
     block = ["system", "block"]
     rows = equations.selectExpr(*block, "unknown", "double(diagonal)", "double(target)")

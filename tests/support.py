@@ -70,10 +70,11 @@ def feed(spark, name, rows):
 
 
 def write_feed(folder, name, rows):
-    """Add a file of rows to a feed in a folder."""
-    path = Path(folder) / f"{name}.parquet"
+    """Add a file of rows to a feed in a folder, all at once, as a running stream may be watching."""
+    path, file = Path(folder) / f"{name}.parquet", f"{uuid.uuid4().hex}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(FEEDS[name])), path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(FEEDS[name])), path / f".{file}")
+    (path / f".{file}").rename(path / file)
 
 
 def game_log(spark, *lines):

@@ -10,6 +10,13 @@ from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, run_sql, using
 
 QUERIES = available_queries()
 
+# The queries that SQL cannot state. Each has tests of its own in test_jobs, test_reports or test_models.
+WITHOUT_SQL = {
+    *("create_tables", "dashboard_refresh"),
+    *("teammate_network", "approx_distinct_players", "approx_game_quantiles", "approx_ranks"),
+    *(name for name, query in QUERIES.items() if query.__module__ == "scorebook.models.queries"),
+}
+
 # Results must not depend on the session's time zone or its ANSI mode.
 UNUSUAL_SESSION = {"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.ansi.enabled": "false"}
 
@@ -49,3 +56,7 @@ def test_query_runs_and_matches_its_sql(outcomes, name):
         expected_columns, expected_rows = run_sql(data_dir, statement(name))
         assert result.dtypes == expected_columns
         assert_same_rows(rows, expected_rows)
+
+
+def test_every_other_query_has_sql():
+    assert {name for name in QUERIES if not has_statement(name)} == WITHOUT_SQL

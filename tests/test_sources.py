@@ -4,6 +4,7 @@ import csv
 import uuid
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -16,7 +17,7 @@ from scorebook.sources.catalog import DEFAULT_CATALOG, CatalogTable, create_data
 from scorebook.sources.csv_files import export_csv, read_csv, read_export, read_whole_files
 from scorebook.sources.keyed import REMOVED, KeyedTable
 from scorebook.sources.landing import LandingZone
-from scorebook.sources.markers import ConcurrentWriteError
+from scorebook.sources.markers import ConcurrentWriteError, MarkerLog
 from scorebook.sources.scratch import materialize, shared_root, stage
 from scorebook.sources.tables import Change, VersionedTable
 from tests.support import ordered, rows_of, table, using
@@ -49,6 +50,14 @@ def versioned(spark, tmp_path):
     return VersionedTable(spark, tmp_path / "a table")
 
 
+def test_the_last_marker_is_found_however_many_there_are(spark, tmp_path):
+    markers = MarkerLog(spark, tmp_path / "markers")
+    assert markers.latest() is None
+    for number in range(20):
+        markers.add({"number": number})
+        assert (markers.numbers(), markers.latest()) == (range(number + 1), {"number": number})
+
+
 def test_old_versions_stay_readable_by_number_and_by_date(spark, versioned):
     first = versioned.commit(versioned.create(SCHEMA), people(spark, (1, "a")), Change(notes={"as_of": str(MONDAY)}))
     versioned.commit(first, people(spark, (2, "b")), Change(notes={"as_of": str(TUESDAY)}))
@@ -187,3 +196,13 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert all(root in path for path in stage(spark.range(3)).inputFiles())
     assert materialize(spark.range(3)).count() == 3
     assert root in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    def session_without_folder(master):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf={})
+
+    assert Path(shared_root(session_without_folder("local[2]"))).is_dir()
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session_without_folder("yarn"))

@@ -146,3 +146,22 @@ def test_the_notice_of_an_extracts_marker_loads_it(spark, tmp_path):
     [marker] = tmp_path.glob("raw_metadata/*/_ready/*.json")
     assert rows_of(deliver(job, tmp_path, notice("ready", str(marker.relative_to(tmp_path)))), "player_id") == [(1,)]
     assert [version.number for version in versions] == [0, 1]
+
+
+def test_a_running_stream_picks_up_new_files_and_folds_its_log(spark, tmp_path):
+    router = NoticeRouter(spark, tmp_path / "job")
+    router.log.max_folders = 2
+    first = [notice("a", "raw_stats/a"), notice("b", "raw_metadata/b")]
+    write_feed(tmp_path, "arrival_events", first)
+    running = router.start(stream_feed(spark, tmp_path, "arrival_events", files_per_batch=1), "100 milliseconds")
+    try:
+        running.processAllAvailable()
+        for name in "cd":
+            write_feed(tmp_path, "arrival_events", [*first, notice(name, f"raw_stats/{name}")])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    routed = rows_of(router.read(), "event_id", "dataset")
+    assert routed == [("a", "stats"), ("b", "metadata"), ("c", "stats"), ("d", "stats")]
+    folders = [folder.rpartition("/")[2] for folder in router.log.table.version().folders]
+    assert folders == ["dataset=metadata", "dataset=stats", "dataset=stats"]
