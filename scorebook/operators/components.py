@@ -8,11 +8,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scorebook.operators.lookup import Lookup
-from scorebook.sources.scratch import stage
+from scorebook.sources.scratch import Staging, stage
 
 EDGES_PER_TASK = 200_000
 
@@ -27,16 +27,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     factor per pass however long its chains are (Bögeholz, Brand and Todor, ICDE 2020).
     """
     merges: list[DataFrame] = []
-    edges = stage(edges.select("a", "b"))
-    for seed in itertools.count():
-        size = edges.count()
-        if size == 0 and merges:
-            break
-        tasks = max(1, math.ceil(2 * size / edges_per_task))
-        merges.append(stage(_merge_neighbours(edges, tasks, seed)))
-        if tasks == 1:
-            break
-        edges = stage(_contract(edges, Lookup.of(merges[-1], ["node"])))
+    edges = edges.select("a", "b")
+    with Staging() as staging:
+        for seed in itertools.count():
+            size, disputes = Observation(), Observation()
+            edges = staging.stage(edges.observe(size, F.count("*").alias("edges")))
+            tasks = max(1, math.ceil(2 * size.get["edges"] / edges_per_task))
+            merged = _merge_neighbours(edges, tasks, seed).observe(disputes, F.count_if("disputed").alias("nodes"))
+            merges.append(stage(merged.drop("disputed")))
+            # Where all tasks agree on every node, both ends of every edge have met.
+            if not disputes.get["nodes"]:
+                break
+            edges = _contract(edges, Lookup.of(merges[-1], ["node"]))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -68,7 +70,8 @@ def _merge_neighbours(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     # Ranges keep a node's edges together, yet split those of a node that has too many for one task.
     both_ways = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
     proposals = both_ways.mapInPandas(link, "node bigint, root bigint, priority bigint")
-    return proposals.groupBy("node").agg(F.min_by("root", "priority").alias("component"))
+    disputed = F.min("root") != F.max("root")
+    return proposals.groupBy("node").agg(F.min_by("root", "priority").alias("component"), disputed.alias("disputed"))
 
 
 def _contract(edges: DataFrame, merge: Lookup) -> DataFrame:

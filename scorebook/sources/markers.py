@@ -29,29 +29,35 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.hadoop_path = self._to_path(self.path)
+        self.files = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
     def uri(self) -> str:
         """The path in full, as Spark reports those of the files in it."""
-        return self._files.makeQualified(self._to_path(self.path)).toString().rstrip("/")
+        return self.files.makeQualified(self.hadoop_path).toString().rstrip("/")
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
-        return self._files.exists(self._child(name))
+        return self.files.exists(self._child(name))
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, relative to this folder and sorted."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._child(pattern)) or []
+        matches = self.files.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not yet taken."""
+        if self.has(new_name) or not self.files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot rename {self.path}/{name} to {new_name}")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._child(name))
+        stream = self.files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -60,13 +66,13 @@ class Folder:
     def create_text(self, name: str, content: str) -> None:
         """Add a small file all at once, unless the name is taken."""
         draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
+        stream = self.files.create(draft, False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
         with _CLAIM_LOCK:
-            if self._files.exists(target) or not self._files.rename(draft, target):
+            if self.files.exists(target) or not self.files.rename(draft, target):
                 raise ConcurrentWriteError(f"another writer has added {self.path}/{name}")
 
 

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook.sources.markers import Folder
+
 
 @functools.cache
 def _single_machine_root() -> str:
@@ -39,11 +41,34 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as Parquet.
+    """Compute ``rows`` once, as Parquet that is removed when the application ends.
 
     It is slower to write than a checkpoint, but readers can prune columns and Spark plans with the true
     size. A checkpoint inherits its plan's estimate, which a loop of self-joins inflates without bound.
     """
-    folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Staging().stage(rows)
+
+
+class Staging:
+    """Stages tables for the length of a ``with`` block, at whose end their files are removed."""
+
+    def __init__(self) -> None:
+        self._made: list[Folder] = []
+
+    def __enter__(self) -> Staging:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._made:
+            folder = self._made.pop()
+            folder.files.delete(folder.hadoop_path, True)
+            folder.files.cancelDeleteOnExit(folder.hadoop_path)
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, as Parquet in a new folder."""
+        spark = rows.sparkSession
+        folder = Folder(spark, new_folder(spark, "stage"))
+        rows.write.option("compression", "zstd").parquet(folder.path)
+        self._made.append(folder)
+        folder.files.deleteOnExit(folder.hadoop_path)
+        return spark.read.schema(rows.schema).parquet(folder.path)

@@ -128,12 +128,11 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 
 def run_sql(data_dir, sql):
-    """The columns and rows of DuckDB SQL over the feeds in a folder."""
+    """The columns and rows of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in FEEDS:
-            if (path := Path(data_dir) / f"{name}.parquet").exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         answer = connection.sql(sql)
         types = [SPARK_TYPE_NAMES.get(str(name), str(name).lower()) for name in answer.types]
         return list(zip(answer.columns, types, strict=True)), answer.fetchall()
