@@ -68,8 +68,8 @@ def _merge_neighbours(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
         yield pd.DataFrame({"node": nodes, "root": nodes[root], "priority": (priority[root] >> 1).astype("int64")})
 
     # Ranges keep a node's edges together, yet split those of a node that has too many for one task.
-    both_ways = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b")
-    proposals = both_ways.mapInPandas(link, "node bigint, root bigint, priority bigint")
+    shares = edges.union(edges.select("b", "a")).repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+    proposals = shares.mapInPandas(link, "node bigint, root bigint, priority bigint")
     disputed = F.min("root") != F.max("root")
     return proposals.groupBy("node").agg(F.min_by("root", "priority").alias("component"), disputed.alias("disputed"))
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from scorebook.functions.parsing import quoted
 from scorebook.operators.skew import SHARES, Crowds
-from scorebook.sources.scratch import materialize
+from scorebook.sources.scratch import materialize, stage
 
 # The most bytes that may be broadcast or handled by a single task.
 SMALL_TABLE_SETTING = "spark.scorebook.smallTableBytes"
@@ -23,13 +23,30 @@ _KEY, _SALT = "_lookup_key", "_lookup_salt"
 
 def is_small(table: DataFrame) -> bool:
     """Measure whether a table fits the broadcast limit. This reads it, so pass stored rows."""
+    return _fits(table, table.select(_bytes(table)).collect()[0][0])
+
+
+def stored_for_joins(table: DataFrame, store: Callable[[DataFrame], DataFrame] = stage) -> DataFrame:
+    """Store the one side of many-to-one joins, and mark it for broadcast if it was measured to be small.
+
+    A larger one is shuffled. As it is read from files, adaptive execution can then split a crowded key.
+    """
+    measured = Observation()
+    stored = store(table.observe(measured, _bytes(table)))
+    return F.broadcast(stored) if _fits(table, measured.get["bytes"]) else stored
+
+
+def _bytes(table: DataFrame) -> Column:
     fixed = _ROW_OVERHEAD_BYTES + 8 * len(table.columns)
     variable = [
         f"coalesce(octet_length(string({quoted(field.name)})), 0)"
         for field in table.schema
-        if isinstance(field.dataType, (StringType, ArrayType, StructType))
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     ]
-    size = table.selectExpr(f"coalesce(sum({' + '.join([f'{fixed}L', *variable])}), 0)").collect()[0][0]
+    return F.expr(f"coalesce(sum({' + '.join([f'{fixed}L', *variable])}), 0) AS bytes")
+
+
+def _fits(table: DataFrame, size: int) -> bool:
     return size <= int(table.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
 
 
