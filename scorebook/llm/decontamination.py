@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.corpus import attach, document_key, matching
-from scorebook.operators.lookup import is_small
-from scorebook.sources.scratch import Staging, stage
+from scorebook.operators.lookup import stored_for_joins
+from scorebook.sources.scratch import Staging
 
 NUMBER, UNIT, NAME = "<num>", "<unit>", "<name>"
 
@@ -63,24 +63,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
         items = _tokenised(benchmark.select("item_id", "text").distinct(), "item_id", F.xxhash64("item_id", "text"))
         width = F.when(F.size("words") >= _WIDTH + _STRIDE - 1, _WIDTH).otherwise(_SHORT_WIDTH)
         items = items.toDF("item_id", "item", "words", "template").withColumn("width", width)
-        items = staging.stage(items).withColumn("size", F.size("words")).where("size >= width")
+        items = stored_for_joins(items, staging.stage).withColumn("size", F.size("words")).where("size >= width")
 
-        places = staging.stage(_alignments(docs, items, staging))
-        candidates = _tokenised(attach(docs.select("doc_id", "text"), document_key(), places, "inner"), _key(), "places")
-        excerpts = candidates.selectExpr(
+        places = stored_for_joins(_alignments(docs, items, staging), staging.stage)
+        candidates = attach(docs.select("doc_id", "text"), document_key(), places, "inner")
+        excerpts = _tokenised(candidates, _key(), "places").selectExpr(
             "key",
             """inline(transform(places, place -> named_struct(
                 'item', place.item,
                 'doc_words', transform(sequence(place.first, place.last), i -> get(words, i)),
                 'doc_template', transform(sequence(place.first, place.last), i -> get(template, i)))))""",
         )
-        return stage(_judge(_compare(excerpts.join(_sized(items), "item")), evidence))
+        return stored_for_joins(_judge(_compare(excerpts.join(items, "item")), evidence))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """Add ``contaminated`` and ``leaks``, the (item_id, kind, coverage) of :func:`find_leaks` in item order."""
     listed = F.array_sort(F.collect_list(F.struct("item_id", "kind", "coverage"))).alias("leaks")
-    found = attach(docs, document_key(), stage(find_leaks(docs, benchmark, evidence).groupBy("key").agg(listed)))
+    by_document = find_leaks(docs, benchmark, evidence).groupBy("key").agg(listed)
+    found = attach(docs, document_key(), stored_for_joins(by_document))
     return found.withColumns({"contaminated": F.col("leaks").isNotNull(), "leaks": F.coalesce("leaks", F.array())})
 
 
@@ -93,10 +94,6 @@ def _key() -> Column:
     return document_key().alias("key")
 
 
-def _sized(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if is_small(table) else table
-
-
 def _tokenised(rows: DataFrame, *kept: Column | str) -> DataFrame:
     """The kept columns, then the lower-case ``words`` of ``text`` and its ``template``, token for token."""
     tokens = F.array_join(F.regexp_extract_all("text", F.lit(_TOKEN), 0), " ")
@@ -105,7 +102,8 @@ def _tokenised(rows: DataFrame, *kept: Column | str) -> DataFrame:
     for pattern, placeholder in _SLOTS:
         template = F.regexp_replace(template, pattern, placeholder)
     forms = {"words": F.col("spaced"), "template": template}
-    return spaced.withColumns({name: F.split(F.lower(F.ltrim(form)), " ") for name, form in forms.items()}).drop("spaced")
+    split = {name: F.split(F.lower(F.ltrim(form)), " ") for name, form in forms.items()}
+    return spaced.withColumns(split).drop("spaced")
 
 
 def _windows(form: str, width: int | str, stride: int, condition: str = "true") -> str:
@@ -122,13 +120,13 @@ def _alignments(docs: DataFrame, items: DataFrame, staging: Staging) -> DataFram
     """
     distinctive = f"size(filter(slice(template, i, width), token -> token NOT LIKE '<%')) >= {_FIXED_WORDS}"
     indexed = f"concat({_windows('template', 'width', 1, distinctive)}, {_windows('words', 'width', 1)})"
-    index = staging.stage(items.selectExpr("item", "size", f"inline({indexed})").withColumnRenamed("at", "item_at"))
+    index = stored_for_joins(items.selectExpr("item", "size", f"inline({indexed}) AS (item_at, window)"), staging.stage)
 
     shapes = [(_WIDTH, _STRIDE)]
     if not items.where(F.col("width") == _SHORT_WIDTH).isEmpty():
         shapes.append((_SHORT_WIDTH, 1))
     probes = ", ".join(_windows(form, *shape) for shape in shapes for form in ("template", "words"))
-    hits = _tokenised(docs, _key()).selectExpr("key", f"inline(concat({probes}))").join(_sized(index), "window")
+    hits = _tokenised(docs, _key()).selectExpr("key", f"inline(concat({probes}))").join(index, "window")
     place = "named_struct('item', item, 'first', at - item_at, 'last', at - item_at + size - 1)"
     return hits.groupBy("key").agg(F.expr(f"collect_set({place})").alias("places"))
 

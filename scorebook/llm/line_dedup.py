@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.corpus import attach, document_key, unused_name, with_fields
-from scorebook.sources.scratch import Staging, stage
+from scorebook.operators.lookup import stored_for_joins
+from scorebook.sources.scratch import Staging
 
 MIN_RUN = 3
 
@@ -61,18 +62,17 @@ def _with_removed_lines(docs: DataFrame, min_run: int) -> tuple[DataFrame, str]:
     if min_run < 1:
         raise ValueError("a run has at least one line")
     removed = unused_name()
-    # Each count is stored before it is joined, so that Spark can split the partition of a very common line.
     with Staging() as staging:
         positions = staging.stage(_winnow(docs, min_run))
-        shared = staging.stage(positions.groupBy("fingerprint").count().where("count > 1").drop("count"))
+        shared = stored_for_joins(positions.groupBy("fingerprint").count().where("count > 1"), staging.stage)
         stretches = staging.stage(_extend(positions.join(shared, "fingerprint", "left_semi"), min_run))
 
-        place = F.struct("key", "first")
-        places = stretches.groupBy("fingerprint", "stretch").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-        repeated = staging.stage(places.where("n > 1"))
-        later = stretches.join(repeated, ["fingerprint", "stretch"]).where(place > F.col("earliest"))
+        content, place = ["fingerprint", "stretch"], F.struct("key", "first")
+        places = stretches.groupBy(*content).agg(F.min(place).alias("earliest"), F.count("*").alias("places"))
+        repeated = stored_for_joins(places.where("places > 1"), staging.stage)
+        later = stretches.join(repeated, content).where(place > F.col("earliest"))
         lines = F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))))
-        deletions = stage(later.groupBy("key").agg(lines.alias(removed)))
+        deletions = stored_for_joins(later.groupBy("key").agg(lines.alias(removed)))
     return attach(docs, document_key(), deletions), removed
 
 

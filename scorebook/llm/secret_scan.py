@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.corpus import attach, unused_name
+from scorebook.operators.lookup import stored_for_joins
 from scorebook.sources.markers import MarkerLog
 from scorebook.sources.scratch import Staging, stage
 
@@ -106,7 +107,7 @@ def scan_history(
         F.array_sort(F.collect_set(F.struct("start", "rank", "end"))),
         lambda own: F.struct(kinds[own.rank - 1].alias("kind"), own.start.alias("start"), own.end.alias("end")),
     )
-    found = attach(addressed, F.col("blob"), stage(current.groupBy("key").agg(findings.alias("findings"))))
+    found = attach(addressed, F.col("blob"), stored_for_joins(current.groupBy("key").agg(findings.alias("findings"))))
     return found.withColumn("findings", F.coalesce("findings", F.array()))
 
 
