@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.arrays import Batches, per_partition
 from scorebook.operators.components import connected_components
+from scorebook.operators.lookup import is_small, stored_for_joins
 from scorebook.sources.scratch import Staging
 
 # Takes the payloads of a tile as flat values and lengths. Its result picks, among some rows, those linked to one.
@@ -38,24 +39,27 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_rows: int) ->
         load = F.greatest(F.size("payload") / _BLOCK_VALUES, F.lit(1 / block_rows))
         members = staging.stage(members.withColumn("load", load))
         hub = F.max_by("node", "centrality").alias("hub")
-        groups = staging.stage(members.groupBy("group").agg(hub, F.ceil(F.sum("load")).alias("blocks")))
+        groups = members.groupBy("group").agg(hub, F.ceil(F.sum("load")).alias("blocks"))
+        large = stored_for_joins(groups.where("blocks > 1"), staging.stage)
 
         every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
         blocks = F.when(F.col("node") == F.col("hub"), every_block).otherwise(F.array(_block_among("blocks")))
-        dealt = members.join(groups, "group").withColumn("block", F.explode(blocks))
-        first = connected_components(_link(dealt, F.xxhash64("group", "block"), F.lit(_BOTH), "node", matcher))
-
-        large = groups.where("blocks > 1").select("group")
+        dealt = members.join(large, "group", "left").fillna({"blocks": 1}).withColumn("block", F.explode(blocks))
+        first = _components(_link(dealt, F.xxhash64("group", "block"), F.lit(_BOTH), "node", matcher))
         if large.isEmpty():
             return first
-        labelled = members.join(large, "group").join(first, "node", "left")
+        labelled = members.join(large, "group", "left_semi").join(first, "node", "left")
         later = _link_remainder(labelled.withColumn("component", F.coalesce("component", "node")), matcher, staging)
-        return first if later is None else connected_components(later.union(first))
+        return first if later is None else _components(later.union(first))
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    components = connected_components(edges)
+    return F.broadcast(components) if is_small(components) else components
 
 
 def _link_remainder(members: DataFrame, matcher: Matcher, staging: Staging) -> DataFrame | None:
     """The edges between the components of each group, or None if every group is one component."""
-    members = staging.stage(members)
     sizes = members.groupBy("group", "component").agg(F.sum("load").alias("load"))
     layout = sizes.groupBy("group").agg(
         F.count("*").alias("components"),
@@ -63,7 +67,7 @@ def _link_remainder(members: DataFrame, matcher: Matcher, staging: Staging) -> D
         F.ceil(F.max("load")).alias("core_blocks"),
         F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
     )
-    layout = staging.stage(layout.where("components > 1"))
+    layout = stored_for_joins(layout.where("components > 1"), staging.stage)
     if layout.isEmpty():
         return None
 
@@ -89,7 +93,8 @@ def _link(members: DataFrame, tile: Column, side: Column, label: str, matcher: M
         while some := list(itertools.islice(forests, 1000)):
             yield pa.record_batch(list(np.concatenate(some, axis=1)), ["a", "b"])
 
-    placed = members.select(tile.alias("tile"), side.alias("side"), F.col(label).alias("label"), "payload", "centrality")
+    placed = members.withColumns({"tile": tile, "side": side, "label": F.col(label)})
+    placed = placed.select("tile", "side", "label", "payload", "centrality")
     ordered = placed.repartition("tile").sortWithinPartitions("tile", "side", F.desc("centrality"))
     return per_partition(ordered, link_tiles, "a bigint, b bigint")
 

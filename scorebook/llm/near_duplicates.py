@@ -18,13 +18,14 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm import arrays
 from scorebook.llm.corpus import attach, document_key, unused_name
 from scorebook.llm.linking import link_within_groups
 from scorebook.llm.words import hashed_words
+from scorebook.operators.lookup import stored_for_joins
 from scorebook.sources.scratch import Staging, stage
 
 
@@ -143,32 +144,34 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
 def _with_survivors(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     """For each row its ``key`` and ``n_shingles``, and the key of its group's ``survivor``."""
-    signature = "n_shingles bigint, digest array<bigint>, bands array<bigint>, sketch array<bigint>"
-    signed = docs.select(document_key().alias("key"), arrays.per_text(similarity.sign, signature)("text").alias("own"))
     with Staging() as staging:
-        signed = staging.stage(signed.select("key", F.monotonically_increasing_id().alias("node"), "own.*"))
-        classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"), _first("key"))
-        classes = staging.stage(classes)
-        nodes = staging.stage(signed.join(classes, "node", "left_semi").select("node", "key", "bands", "sketch"))
-
-        colliding = staging.stage(_collisions(nodes, staging).join(nodes.drop("bands"), "node"))
+        rows = staging.stage(_signed(docs, similarity, staging))
+        nodes = rows.where("represents")
+        colliding = nodes.join(_collisions(nodes, staging), "node")
         sketches = colliding.selectExpr("explode(groups) AS group", "node", "centrality", "sketch AS payload")
-        neighbourhoods = link_within_groups(sketches, similarity.sketches_agree, 4 * block_rows)
+        neighbourhoods = link_within_groups(sketches, similarity.sketches_agree, block_rows)
 
         wanted = colliding.join(neighbourhoods, "node").selectExpr("key", "component AS group", "node", "centrality")
-        sets = _full_sets(docs, staging.stage(wanted), similarity)
+        sets = _full_sets(docs, stored_for_joins(wanted, staging.stage), similarity)
         components = link_within_groups(sets, similarity.sets_agree, block_rows)
 
-        linked = staging.stage(classes.join(components, "node"))
-        firsts = staging.stage(linked.groupBy("component").agg(_first("survivor")))
-        survivors = linked.drop("survivor").join(firsts, "component").select("digest", "survivor")
-        survivors = survivors.union(classes.join(components, "node", "left_anti").select("digest", "survivor"))
-        with_words = signed.where("n_shingles > 0").join(survivors, "digest").select("key", "n_shingles", "survivor")
-        return stage(with_words.union(signed.where("n_shingles = 0").select("key", "n_shingles", "key")))
+        grouped = rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        smallest = F.min(F.struct(F.isnull("key.doc_id"), "key")).key.alias("survivor")
+        groups = grouped.groupBy("component").agg(smallest, F.count("*").alias("size"))
+        judged = grouped.join(stored_for_joins(groups.where("size > 1"), staging.stage), "component", "left")
+        return stage(judged.select("key", "n_shingles", F.coalesce("survivor", "key").alias("survivor")))
 
 
-def _first(key: str) -> Column:
-    return F.min(F.struct(F.col(key).doc_id.isNull(), key))[key].alias("survivor")
+def _signed(docs: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
+    """Each row's signature and ``node``. Equal sets, unless empty, share a node that one row ``represents``."""
+    signature = "n_shingles bigint, digest array<bigint>, bands array<bigint>, sketch array<bigint>"
+    signed = docs.select(document_key().alias("key"), arrays.per_text(similarity.sign, signature)("text").alias("own"))
+    signed = staging.stage(signed.select("key", F.monotonically_increasing_id().alias("row"), "own.*"))
+    sets = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("size"))
+    rows = signed.join(stored_for_joins(sets.where("size > 1"), staging.stage), "digest", "left")
+    return rows.withColumn("node", F.coalesce("node", "row")).selectExpr(
+        "key", "n_shingles", "bands", "sketch", "node", "node = row AND n_shingles > 0 AS represents"
+    )
 
 
 def _collisions(nodes: DataFrame, staging: Staging) -> DataFrame:
@@ -178,8 +181,9 @@ def _collisions(nodes: DataFrame, staging: Staging) -> DataFrame:
     """
     banded = nodes.select("node", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
-    shared = banded.join(staging.stage(buckets.where("size > 1")), "band")
-    return shared.groupBy("node").agg(F.collect_set("group").alias("groups"), F.sum("size").alias("centrality"))
+    shared = banded.join(stored_for_joins(buckets.where("size > 1"), staging.stage), "band")
+    by_node = shared.groupBy("node").agg(F.collect_set("group").alias("groups"), F.sum("size").alias("centrality"))
+    return stored_for_joins(by_node, staging.stage)
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
