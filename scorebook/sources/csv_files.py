@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from scorebook.functions.csv_text import field_indexes, header_names
+from scorebook.functions.csv_text import field_indexes, fields, header_names, records
 from scorebook.functions.parsing import quoted
 from scorebook.operators.conform import MissingColumnsError
 from scorebook.operators.lookup import Lookup
-from scorebook.schemas import STRING, struct_of
+from scorebook.schemas import FEEDS, INT, STRING, struct_of
+from scorebook.sources.literals import literal_table
 from scorebook.sources.markers import Folder, MarkerLog
-from scorebook.sources.scratch import materialize
+from scorebook.sources.scratch import Staging, shared_root
 
 # The column that says where a record was read: a struct of its file and a number that rises within it.
 SOURCE = "source"
 
-# A file whose values may hold line breaks is read by one task. Capping files keeps reads parallel.
-RECORDS_PER_FILE = 500_000
+# A file whose values may hold line breaks is read whole by one task. Capping files keeps reads parallel.
+RECORDS_PER_FILE = 200_000
+
+# What writers leave beside their data: checksums, drafts, unfinished attempts and notes of a commit.
+_NOT_DATA = re.compile(r"(^|/)(\.|_(temporary|ready|spark_metadata|pending-\w+)/|_(SUCCESS|(started|committed)_\d+)$)")
+_EXPORT_FILE = "part-{:06d}.csv"
 
 _DIALECT = {
     "header": True,
@@ -39,96 +45,168 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     writer.partitionBy(*partition_by).csv(folder, lineSep="\n")
 
 
-def _scan(spark: SparkSession, folders: Sequence[str], schema: StructType, **options: bool) -> DataFrame:
-    return spark.read.options(**_DIALECT, **options, recursiveFileLookup=True).csv(list(folders), schema=schema)
-
-
-def _scan_own(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
-    """Files from :func:`write_csv`. A header that does not match the schema is an error."""
-    return _scan(spark, folders, schema, multiLine=True, enforceSchema=False)
-
-
-def _source() -> Column:
-    file = F.col("_metadata.file_path").alias("file")
-    return F.struct(file, F.monotonically_increasing_id().alias("offset")).alias(SOURCE)
-
-
-def read_uniform_csv(spark: SparkSession, folders: Sequence[str], header: Sequence[str]) -> DataFrame:
-    """The text records and ``SOURCE`` of files that share a known header. Any other header is an error."""
-    return _scan_own(spark, folders, struct_of(**dict.fromkeys(header, STRING))).select("*", _source())
-
-
 def read_csv(
     spark: SparkSession,
-    folder: str,
+    folders: str | Sequence[str],
     required: Sequence[str],
     optional: Sequence[str] = (),
     renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The text records and ``SOURCE`` of all files under a folder, each bound by its own header.
+    """The text records and ``SOURCE`` of all files under some folders, each bound by its own header.
 
-    Case, order and extra columns do not matter. ``renames`` maps a supplier's header names to ours. A
-    file that lacks a required column raises :class:`MissingColumnsError` at once. Large files are split
-    among tasks, unless some value holds a line break.
+    Case, order, extra columns and the kind of line ends do not matter. ``renames`` maps a supplier's header
+    names to ours. A file that lacks a required column raises :class:`MissingColumnsError` at once. A large
+    file is split among tasks, unless one of its own values holds a line break.
     """
     theirs = {ours.lower(): name.lower() for name, ours in (renames or {}).items()}
     columns = [*required, *optional]
     wanted = [theirs.get(name, name) for name in columns]
 
-    files = _describe_files(spark, folder)
-    missing = F.array_except(F.lit(wanted[: len(required)]), "header")
-    first_fault = F.min(F.when(F.size(missing) > 0, F.struct("file", missing.alias("names"))))
-    width, has_breaks, fault = files.agg(F.max(F.size("header")), F.bool_or("has_breaks"), first_fault).first()
-    if width is None:
-        raise MissingColumnsError(f"{folder}, which holds no CSV header,", required)
-    if fault:
-        raise MissingColumnsError(fault.file, fault.names)
-
-    slots = struct_of(**{f"field_{index}": STRING for index in range(width)})
-    records = _scan(spark, [str(folder)], slots, multiLine=has_breaks).select(F.array("*").alias("fields"), _source())
-    layouts = Lookup.of(files.select("file", field_indexes(F.col("header"), wanted).alias("at")), ["file"])
-    return layouts.attach(records.select("*", f"{SOURCE}.file"), spread_by=["fields"]).selectExpr(
-        *[f"get(fields, at[{index}]) AS {quoted(name)}" for index, name in enumerate(columns)], SOURCE
+    inputs = _InputFiles(spark, folders if isinstance(folders, (list, tuple)) else [folders])
+    files = _describe_files(spark, inputs.readable, wanted)
+    if not files:
+        raise MissingColumnsError(f"{folders}, which holds no CSV header,", required)
+    for file in files:
+        if missing := [name for name, place in zip(wanted, file.at[: len(required)], strict=False) if place < 0]:
+            raise MissingColumnsError(inputs.originals.get(file.file, file.file), missing)
+
+    parsers = {False: _split_by_line, True: _split_whole}
+    scans = [
+        parse(spark, own)
+        for has_breaks, parse in parsers.items()
+        if (own := [file for file in files if file.has_breaks == has_breaks])
+    ]
+    rows = reduce(DataFrame.unionByName, scans)
+    if all(file.at == files[0].at for file in files):
+        places = files[0].at
+    else:
+        layouts = literal_table(spark, struct_of(file=STRING, at=ArrayType(INT)), map(Row.asDict, files))
+        rows = Lookup.of(layouts, ["file"]).attach(rows, spread_by=["offset"])
+        places = [f"at[{index}]" for index in range(len(columns))]
+    return inputs.under_own_names(rows).selectExpr(
+        *[f"get(fields, {place}) AS {quoted(name)}" for place, name in zip(places, columns, strict=True)],
+        f"struct(file, offset) AS {SOURCE}",
     )
 
 
-def _describe_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each non-empty file with its ``header`` names, and whether a line of it ends inside quotes."""
-    lines = spark.read.text(str(folder), recursiveFileLookup=True).where("value != ''")
+class _InputFiles:
+    """The data files under some folders. Spark's readers skip names that start with '_', so those are copied."""
+
+    def __init__(self, spark: SparkSession, folders: Sequence[str]) -> None:
+        self.readable: list[str] = []
+        self.empty: list[str] = []
+        self.originals: dict[str, str] = {}
+        for folder in (Folder(spark, path) for path in folders):
+            base = folder.uri
+            for name, size in folder.walk():
+                if _NOT_DATA.search(name):
+                    continue
+                path, last_part = f"{base}/{name}", name.rpartition("/")[2]
+                if size and last_part.startswith("_"):
+                    copies = Staging().new_folder(spark, f"{shared_root(spark)}/scorebook/input")
+                    folder.copy_file(name, copies, f"copy{last_part}")
+                    self.originals[copy := f"{copies.uri}/copy{last_part}"] = path
+                    path = copy
+                (self.readable if size else self.empty).append(path)
+
+    def under_own_names(self, rows: DataFrame) -> DataFrame:
+        """Rows whose ``file`` names the original, where a copy was read."""
+        return rows.replace(self.originals, subset="file") if self.originals else rows
+
+
+def _literally(paths: Iterable[str]) -> list[str]:
+    """Paths that a reader does not take for patterns."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
+def _file() -> Column:
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file")
+
+
+def _describe_files(spark: SparkSession, paths: Sequence[str], wanted: Sequence[str]) -> list[Row]:
+    """Each ``file`` with a header: its ``width``, where the wanted columns are ``at``, and if a value has breaks."""
+    if not paths:
+        return []
+    lines = spark.read.text(_literally(paths)).where("value != ''")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    return materialize(
-        lines.select("value", F.col("_metadata.file_path").alias("file"), place)
+    files = (
+        lines.select("value", _file(), place)
         .groupBy("file")
         .agg(
             header_names(F.min_by("value", "place")).alias("header"),
             F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("has_breaks"),
         )
-        .where(F.size("header") > 0)
     )
+    layout = F.size("header").alias("width"), field_indexes(F.col("header"), wanted).alias("at")
+    return sorted(file for file in files.select("file", "has_breaks", *layout).collect() if file.width)
+
+
+def _split_by_line(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+    slots = struct_of(**{f"field_{index}": STRING for index in range(max(file.width for file in files))})
+    lines = spark.read.options(**_DIALECT).csv(_literally(file.file for file in files), schema=slots)
+    return lines.select(F.array("*").alias("fields"), _file(), F.monotonically_increasing_id().alias("offset"))
+
+
+def _split_whole(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
+    """Spark's own parser for values with line breaks takes only one kind of line end per file."""
+    texts = spark.read.text(_literally(file.file for file in files), wholetext=True)
+    split = texts.select(_file(), F.posexplode(records(F.col("value"))).alias("offset", "record")).where("offset > 0")
+    values = F.transform(fields(F.col("record")), lambda value: F.when(value != "", value))
+    return split.select(values.alias("fields"), "file", F.col("offset").cast("bigint"))
 
 
 def read_whole_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Hand-uploaded files under ``root``/``prefix``, nested ones too, in the shape of the raw_files feed."""
+    """Hand-uploaded files under ``root``/``prefix``, nested ones too, in the shape of the raw_files feed.
+
+    An empty file has no record to be ordered by its time, and gets none.
+    """
     base = Folder(spark, root).uri
-    files = spark.read.load(f"{base}/{prefix}", format="binaryFile", recursiveFileLookup=True)
-    return files.select(
-        F.substr("path", F.lit(len(base) + 2)).alias("object_key"),
+    inputs = _InputFiles(spark, [f"{base}/{prefix}"])
+    empty = [{"object_key": path[len(base) + 1 :], "csv_text": ""} for path in inputs.empty]
+    files = spark.read.load(_literally(inputs.readable), format="binaryFile").withColumnRenamed("path", "file")
+    filled = inputs.under_own_names(files).select(
+        F.substr("file", F.lit(len(base) + 2)).alias("object_key"),
         F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         F.col("content").cast("string").alias("csv_text"),
     )
+    return filled.union(literal_table(spark, FEEDS["raw_files"], empty))
+
 
+def export_csv(rows: DataFrame, folder: str) -> None:
+    """Export a table as ``part-000000.csv`` and so on, directly in a folder and in place of its earlier export.
 
-def export_csv(rows: DataFrame, folder: str) -> str:
-    """Export a table, superseding the folder's earlier export, and return where the new files are."""
-    name = f"export-{uuid.uuid4().hex}"
-    write_csv(rows, f"{folder}/{name}")
-    MarkerLog(rows.sparkSession, f"{folder}/_ready").add({"folder": name, "schema": rows.schema.jsonValue()})
-    return f"{folder}/{name}"
+    All files are written aside first, so a failed query leaves the earlier export as it was. Where that had more
+    files, the surplus ones are left with only the header. No file that an export did not write is ever touched.
+    """
+    spark = rows.sparkSession
+    target, markers = Folder(spark, folder), MarkerLog(spark, f"{folder}/_ready")
+    earlier = (markers.latest() or {}).get("files", 0)
+    with Staging() as staging:
+        pending = staging.new_folder(spark, f"{target.path}/_pending").path.rpartition("/")[2]
+        write_csv(rows, f"{target.path}/{pending}/rows")
+        drafts = target.glob(f"{pending}/rows/*.csv")
+        if len(drafts) < earlier:
+            write_csv(rows.limit(0), f"{target.path}/{pending}/header")
+            header = target.read_text(target.glob(f"{pending}/header/*.csv")[0])
+            for number in range(len(drafts), earlier):
+                drafts.append(f"{pending}/{number}")
+                target.create_text(drafts[-1], header)
+
+        names = [_EXPORT_FILE.format(number) for number in range(len(drafts))]
+        if foreign := [name for name in names[earlier:] if target.has(name)]:
+            raise FileExistsError(f"{target.path}/{foreign[0]} is not from an export")
+        export = {"files": len(names), "schema": rows.schema.jsonValue()}
+        markers.add(export | {"complete": False})
+        for draft, name in zip(drafts, names, strict=True):
+            target.put_in_place(draft, name)
+        markers.add(export | {"complete": True})
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's latest complete export, with the types that it was written from."""
-    marker = MarkerLog(spark, f"{folder}/_ready").latest()
-    if marker is None:
+    """A folder's export, with the types that it was written from."""
+    marker = MarkerLog(spark, f"{folder}/_ready").latest() or {}
+    if not marker.get("complete"):
         raise LookupError(f"{folder} holds no complete export")
-    return _scan_own(spark, [f"{folder}/{marker['folder']}"], StructType.fromJson(marker["schema"]))
+    paths = _literally(f"{folder}/{_EXPORT_FILE.format(number)}" for number in range(marker["files"]))
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(paths, schema=StructType.fromJson(marker["schema"]))

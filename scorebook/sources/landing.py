@@ -2,7 +2,7 @@
 
 ::
 
-    <root>/<prefix>/files-<id>/run_date=2025-03-01/part-*.csv
+    <root>/<prefix>/2025-03-01/files-<id>/part-*.csv
     <root>/<prefix>/2025-03-01/_ready/0000000000.json
 
 An extract exists once its marker does. Publishing a date again adds a marker that supersedes the last.
@@ -12,17 +12,17 @@ from __future__ import annotations
 
 import datetime
 import uuid
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.schemas import DATE, STRING, struct_of
-from scorebook.sources.csv_files import SOURCE, read_uniform_csv, write_csv
+from scorebook.sources.csv_files import SOURCE, read_csv, write_csv
 from scorebook.sources.literals import literal_table
 from scorebook.sources.markers import Folder, MarkerLog
+from scorebook.sources.scratch import Staging
 
 # The folder of each dataset in the raw layer.
 RAW_PREFIXES = {"stats": "raw_stats/", "metadata": "raw_metadata/"}
@@ -47,16 +47,21 @@ class LandingZone:
 
     def publish(self, rows: DataFrame, run_date: datetime.date) -> Extract:
         """Land ``rows`` as the extract of one day."""
-        files = f"files-{uuid.uuid4().hex}/run_date={run_date}"
+        files = f"{run_date}/files-{uuid.uuid4().hex}"
         write_csv(rows, f"{self.folder.path}/{files}")
         return self._announce(files, rows.columns)
 
     def publish_all(self, rows: DataFrame) -> list[Extract]:
         """Land one extract for each ``run_date`` in ``rows``, in a single pass."""
-        files = f"files-{uuid.uuid4().hex}"
-        write_csv(rows, f"{self.folder.path}/{files}", partition_by=["run_date"])
-        header = [name for name in rows.columns if name != "run_date"]
-        return [self._announce(day, header) for day in self.folder.glob(f"{files}/run_date=*")]
+        header, extracts = [name for name in rows.columns if name != "run_date"], []
+        with Staging() as staging:
+            pending = staging.new_folder(self.spark, f"{self.folder.path}/_pending").path.rpartition("/")[2]
+            write_csv(rows, f"{self.folder.path}/{pending}/days", partition_by=["run_date"])
+            for day in self.folder.glob(f"{pending}/days/run_date=*"):
+                files = f"{day.rpartition('=')[2]}/files-{uuid.uuid4().hex}"
+                self.folder.rename(day, files)
+                extracts.append(self._announce(files, header))
+        return extracts
 
     def run_dates(self) -> list[datetime.date]:
         """The days that have a complete extract, oldest first."""
@@ -74,14 +79,16 @@ class LandingZone:
         """The extract of every day, oldest first."""
         return [self.extract(day) for day in self.run_dates()]
 
-    def read(self, *extracts: Extract) -> DataFrame:
-        """The text records of some extracts, with their source and run date; by default the newest extract's."""
-        folders = defaultdict(list)
-        for extract in extracts or [self.extract(max(self.run_dates(), default=datetime.date.today()))]:
-            folders[extract.header].append(extract.folder)
-        scans = [read_uniform_csv(self.spark, paths, header) for header, paths in folders.items()]
-        records = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
-        return records.selectExpr("*", f"date(left(substring_index({SOURCE}.file, 'run_date=', -1), 10)) AS run_date")
+    def read(self, *extracts: Extract, required: Sequence[str] = ()) -> DataFrame:
+        """The text records of some extracts, with their source and run date; by default the newest extract's.
+
+        Every file is bound by its own header, which must have the ``required`` columns.
+        """
+        extracts = extracts or [self.extract(max(self.run_dates(), default=datetime.date.today()))]
+        others = dict.fromkeys(name for extract in extracts for name in extract.header if name not in required)
+        records = read_csv(self.spark, [extract.folder for extract in extracts], required, list(others))
+        within_zone = F.substr(f"{SOURCE}.file", F.lit(len(self.folder.uri) + 2))
+        return records.withColumn("run_date", F.regexp_substr(within_zone, F.lit(r"\d{4}-\d\d-\d\d")).cast("date"))
 
     def inventory(self) -> DataFrame:
         """Each extract's records and missing player ids, counted in its files, and which one is current."""
@@ -100,7 +107,7 @@ class LandingZone:
         return MarkerLog(self.spark, f"{self.folder.path}/{run_date}/_ready")
 
     def _announce(self, files: str, columns: list[str]) -> Extract:
-        run_date = datetime.date.fromisoformat(files.rpartition("=")[2])
+        run_date = datetime.date.fromisoformat(files.partition("/")[0])
         header = tuple(name.lower() for name in columns)
         self._markers(run_date).add({"files": files, "header": header})
         return Extract(run_date, f"{self.folder.path}/{files}", header)

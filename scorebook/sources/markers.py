@@ -28,7 +28,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop.fs
+        self._to_path = self._hadoop.Path
         self.hadoop_path = self._to_path(self.path)
         self.files = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -50,8 +51,33 @@ class Folder:
         matches = self.files.globStatus(self._child(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The relative path and size of every file at any depth."""
+        waiting = [""]
+        while waiting:
+            parent = waiting.pop()
+            for status in self.files.listStatus(self._child(parent)):
+                name = parent + status.getPath().getName()
+                if status.isDirectory():
+                    waiting.append(f"{name}/")
+                else:
+                    yield name, status.getLen()
+
+    def copy_file(self, name: str, target: Folder, new_name: str) -> None:
+        """Copy a file to a name that is not yet taken."""
+        source, copy = self._child(name), target._child(new_name)
+        self._hadoop.FileUtil.copy(self.files, source, target.files, copy, False, False, self.files.getConf())
+
+    def put_in_place(self, draft: str, name: str) -> None:
+        """Make a finished draft the content of ``name``, which readers see either whole or as it was."""
+        options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self.files.getUri(), self.files.getConf())
+        context.rename(self._child(draft), self._child(name), options)
+
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file a name that is not yet taken."""
+        """Give a file or folder a name that is not yet taken."""
+        self.files.mkdirs(self._child(new_name).getParent())
         if self.has(new_name) or not self.files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"cannot rename {self.path}/{name} to {new_name}")
 

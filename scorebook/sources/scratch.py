@@ -64,11 +64,17 @@ class Staging:
             folder.files.delete(folder.hadoop_path, True)
             folder.files.cancelDeleteOnExit(folder.hadoop_path)
 
+    def new_folder(self, spark: SparkSession, prefix: str) -> Folder:
+        """Make a folder whose path is ``prefix`` and a random ending."""
+        folder = Folder(spark, f"{prefix}-{uuid.uuid4().hex}")
+        folder.files.mkdirs(folder.hadoop_path)
+        folder.files.deleteOnExit(folder.hadoop_path)
+        self._made.append(folder)
+        return folder
+
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once, as Parquet in a new folder."""
         spark = rows.sparkSession
-        folder = Folder(spark, new_folder(spark, "stage"))
-        rows.write.option("compression", "zstd").parquet(folder.path)
-        self._made.append(folder)
-        folder.files.deleteOnExit(folder.hadoop_path)
+        folder = self.new_folder(spark, f"{shared_root(spark)}/scorebook/stage")
+        rows.write.parquet(folder.path, mode="append", compression="zstd")
         return spark.read.schema(rows.schema).parquet(folder.path)
