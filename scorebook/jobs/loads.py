@@ -1,13 +1,13 @@
 """The loads: raw extracts are screened, curated and upserted into a versioned table.
 
 Each extract becomes one version. When several are waiting they are worked through together, so catching
-up takes the same few Spark jobs as loading one.
+up takes the same few Spark jobs as loading one. A small extract writes only its own rows.
 """
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,15 @@ from scorebook.sources.catalog import CatalogTable
 from scorebook.sources.csv_files import read_csv
 from scorebook.sources.landing import Extract, LandingZone
 from scorebook.sources.markers import MarkerLog
+from scorebook.sources.scratch import Staging
 from scorebook.sources.tables import STEP, Change, Version, VersionedTable
 
 # How many waiting extracts share one pass, which limits the work that a failure loses after a long outage.
 EXTRACTS_PER_PASS = 32
 
+# Extracts are stored as overlays until these are so many, or hold this share of the rows; then all is written anew.
+MAX_OVERLAYS, MAX_OVERLAID_SHARE = 8, 0.25
+
 LOAD_LOG = struct_of(
     version=BIGINT,
     run_date=DATE,
@@ -76,7 +80,7 @@ def load_landed(
     for start in range(0, len(waiting), EXTRACTS_PER_PASS):
         batch = waiting[start : start + EXTRACTS_PER_PASS]
         sources = {extract.run_date: extract.folder for extract in batch}
-        for receipt in load_records(table, dataset, zone.read(*batch), strict, sources):
+        for receipt in load_records(table, dataset, zone.read(*batch, required=dataset.columns), strict, sources):
             receipts.append(receipt)
             if receipt.outcome == screening.ALREADY_LOADED:
                 repeats.add({"folder": sources[receipt.run_date]})
@@ -99,41 +103,73 @@ def load_records(
     """
     require_columns(records.columns, [*dataset.columns, "run_date"])
     base = table.create(dataset.schema, dataset.partition_by)
-    screened = screening.screen(records, dataset)
-    receipts = screening.inspect(screened, dataset, base.notes.get("checksums", {}), strict)
-    screening.report(table, receipts)
-    accepted = [receipt for receipt in receipts if receipt.outcome == screening.LOADED]
-    if not accepted:
-        return receipts
+    with Staging() as staging:
+        screened = screening.screen(records, dataset, staging)
+        receipts = screening.inspect(screened, dataset, base.notes.get("checksums", {}), strict)
+        screening.report(table, receipts)
+        if accepted := [receipt for receipt in receipts if receipt.outcome == screening.LOADED]:
+            _store(table, base, dataset, screened, accepted, sources or {})
+    return receipts
+
 
+def _store(
+    table: VersionedTable,
+    base: Version,
+    dataset: Dataset,
+    screened: DataFrame,
+    accepted: Sequence[Receipt],
+    sources: Mapping[datetime.date, str],
+) -> None:
     days = [receipt.run_date for receipt in accepted]
     screened = screened.where(F.col("run_date").isin(days))
     step = F.array_position(F.lit(days), F.col("run_date")).cast("int")
     kept = screening.kept_records(screened, dataset).withColumn(STEP, step)
     touched = {partition for receipt in accepted for partition in receipt.partitions}
-    stored = table.read(base, touched if dataset.partition_by else None)
+    stored, overlaid = table.read(base, touched if dataset.partition_by else None), _overlaid_rows(base, accepted)
     states, inserted, _ = concurrently(
         table.spark,
         [
-            lambda: _states(base, stored, dataset.curate(kept), dataset, accepted),
+            lambda: _states(base, stored, dataset.curate(kept), dataset, accepted, overlaid),
             lambda: dict(count_new_keys(stored, kept, dataset.keys, STEP).collect()),
             lambda: screening.set_aside(table, dataset, screened, accepted),
         ],
     )
-    table.commit(base, states, *_changes(base, accepted, inserted, sources or {}))
-    return receipts
+    table.commit(base, states, *_changes(base, dataset, accepted, inserted, overlaid, sources))
+
+
+def _overlaid_rows(base: Version, receipts: Sequence[Receipt]) -> dict[int, int]:
+    """The steps that are small enough to be overlays, each with the number of rows in all overlays after it."""
+    size, layers = base.notes.get("load", {}).get("table_rows", 0), len(base.overlays)
+    rows, steps = base.notes.get("overlaid_rows", 0), {}
+    for step, receipt in enumerate(receipts, 1):
+        rows, layers = rows + receipt.kept_rows, layers + 1
+        if not base.partition_by and layers <= MAX_OVERLAYS and rows < MAX_OVERLAID_SHARE * size:
+            steps[step] = rows
+        else:
+            rows, layers, size = 0, 0, max(size, receipt.kept_rows)
+    return steps
 
 
 def _states(
-    base: Version, stored: DataFrame, curated: DataFrame, dataset: Dataset, receipts: Sequence[Receipt]
+    base: Version,
+    stored: DataFrame,
+    curated: DataFrame,
+    dataset: Dataset,
+    receipts: Sequence[Receipt],
+    overlaid: Collection[int],
 ) -> DataFrame:
-    """The rows to write for each extract: the table after its upsert, in the partitions that it holds."""
+    """The rows to write for each extract: the partitions that it holds after its upsert, or just its overlay."""
     incoming = curated.selectExpr(*dataset.schema.names, STEP)
-    if len(receipts) == 1 and receipts[0].run_date >= base.as_of:
-        return upsert(stored, incoming.drop(STEP), dataset.keys)
+    if len(receipts) == 1:
+        if receipts[0].run_date < base.as_of:
+            newer = stored.where(F.col("ingestion_date") > receipts[0].run_date).select(*dataset.keys)
+            incoming = incoming.join(newer, dataset.keys, "left_anti")
+        return incoming if overlaid else upsert(stored, incoming.drop(STEP), dataset.keys)
+
+    stored, incoming = stored.withColumn("_loaded_in", F.lit(0)), incoming.withColumn("_loaded_in", F.col(STEP))
     states = successive_upserts(stored, incoming, dataset.keys, "ingestion_date", STEP, len(receipts))
     if not dataset.partition_by:
-        return states
+        return states.where(~F.col(STEP).isin(list(overlaid)) | (F.col("_loaded_in") == F.col(STEP)))
     rewritten = [
         F.struct(*map(F.lit, (step, *partition)))
         for step, receipt in enumerate(receipts, 1)
@@ -143,7 +179,12 @@ def _states(
 
 
 def _changes(
-    base: Version, receipts: Sequence[Receipt], inserted: Mapping[int, int], sources: Mapping[datetime.date, str]
+    base: Version,
+    dataset: Dataset,
+    receipts: Sequence[Receipt],
+    inserted: Mapping[int, int],
+    overlaid: Mapping[int, int],
+    sources: Mapping[datetime.date, str],
 ) -> list[Change]:
     """One change per extract, whose notes hold its row of the load log and what marks it as taken."""
     changes, notes = [], base.notes
@@ -154,6 +195,7 @@ def _changes(
             "as_of": str(max(base.as_of, receipt.run_date)),
             "checksums": notes.get("checksums", {}) | {day: receipt.checksum},
             "sources": notes.get("sources", {}) | {day: sources.get(receipt.run_date)},
+            "overlaid_rows": overlaid.get(step, 0),
             "load": {
                 "version": base.number + step,
                 "run_date": day,
@@ -166,7 +208,8 @@ def _changes(
                 "table_rows": rows_before + new_rows,
             },
         }
-        changes.append(Change(receipt.partitions if base.partition_by else None, notes))
+        replaces = receipt.partitions if base.partition_by else None
+        changes.append(Change(replaces, notes, upsert_on=dataset.keys if step in overlaid else ()))
     return changes
 
 

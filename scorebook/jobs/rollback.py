@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.sources.tables import VersionedTable
+from scorebook.sources.tables import LoadOrderError, VersionedTable
 
 
-def withdraw_last_load(table: VersionedTable, compare: Sequence[str] = ()) -> DataFrame:
+def withdraw_last_load(
+    table: VersionedTable, compare: Sequence[str] = (), run_date: datetime.date | None = None
+) -> DataFrame:
     """Make the version before the newest load current again, and report on each row that the load wrote.
 
     The ``outcome`` is 'restored' or, for a player that the load added, 'removed'. The ``compare`` columns
     are shown as withdrawn and as restored. The withdrawn version stays readable, and its extract stays
     marked as taken, so that a repeated notice does not bring it back; a corrected extract does load.
+
+    ``run_date`` names the extract, by default the one with the latest date. If another was loaded after it,
+    no version lacks it alone, and :class:`LoadOrderError` is raised.
     """
     current = table.version()
     load = current.notes.get("load")
+    if load and load["run_date"] != str(run_date or current.as_of):
+        raise LoadOrderError(
+            f"cannot withdraw the extract of {run_date or current.as_of}: the last load was that of "
+            f"{load['run_date']}, which must be withdrawn first, by its date"
+        )
     earlier = table.version(load["version"] - 1) if load else current
     if load:
         table.restore(current, earlier, checksums=current.notes["checksums"], sources=current.notes["sources"])

@@ -17,7 +17,7 @@ from scorebook.operators.lookup import Lookup
 from scorebook.schemas import BIGINT, DATE, STRING, struct_of
 from scorebook.sources.csv_files import SOURCE
 from scorebook.sources.markers import MarkerLog
-from scorebook.sources.scratch import stage
+from scorebook.sources.scratch import Staging
 from scorebook.sources.tables import Change, Partition, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -50,13 +50,13 @@ class Receipt:
         return self.raw_rows - self.null_key_rows - self.repeated_rows
 
 
-def screen(records: DataFrame, dataset: Dataset) -> DataFrame:
+def screen(records: DataFrame, dataset: Dataset, staging: Staging) -> DataFrame:
     """The records, each with the ``reason`` to leave it out, or null for a player's last in an extract.
 
     Repeats are found among the keys alone and joined back, so the wide records are not shuffled and a
     much-repeated key overloads no task.
     """
-    identified = _in_order(records, dataset).selectExpr("*", f"{typed_sql('player_id', BIGINT)} AS {_ID}")
+    identified = _identified(records, dataset, staging)
     keys = [_ID, "run_date", *dataset.partition_by]
     repeated = (
         identified.groupBy(*keys)
@@ -68,8 +68,8 @@ def screen(records: DataFrame, dataset: Dataset) -> DataFrame:
     return Lookup.computed(repeated, keys).attach(identified, spread_by=[_ORDER]).selectExpr("*", f"{reason} AS reason")
 
 
-def _in_order(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """The records with a hash, their ``row_id`` and ``file`` where known, and an order that every pass agrees on.
+def _identified(records: DataFrame, dataset: Dataset, staging: Staging) -> DataFrame:
+    """The records with their typed id, a hash, ``row_id`` and ``file`` where known, and a fixed order.
 
     An archive's records are ordered by their unique ``row_id``. Others are ordered by that column if they
     have it, and then by their place in the input. They are stored once, which fixes that place and lets
@@ -82,10 +82,11 @@ def _in_order(records: DataFrame, dataset: Dataset) -> DataFrame:
     file = f"{SOURCE}.file" if SOURCE in types else "string(NULL)"
     content = f"xxhash64(array_join(array({', '.join(dataset.columns)}), '|', ''))"
     columns = ["run_date", *dataset.columns, f"{row_id} AS row_id", f"{file} AS file", f"{content} AS {_HASH}"]
+    columns.append(f"{typed_sql('player_id', BIGINT)} AS {_ID}")
     if types.get("row_id") == "bigint":
         return records.selectExpr(*columns, f"row_id AS {_ORDER}")
     place = f"{SOURCE}.offset" if SOURCE in types else "monotonically_increasing_id()"
-    stored = stage(records.selectExpr(*columns, f"{place} AS _place"))
+    stored = staging.stage(records.selectExpr(*columns, f"{place} AS _place"))
     return stored.selectExpr("*", f"struct(row_id, file, _place) AS {_ORDER}")
 
 

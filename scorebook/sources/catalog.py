@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.functions.parsing import quoted
-from scorebook.sources.literals import literal_table
-from scorebook.sources.tables import Version, VersionedTable
+from scorebook.sources.tables import Change, Version, VersionedTable
 
 DEFAULT_CATALOG = "spark_catalog"
 
@@ -37,8 +37,17 @@ def merge_into(rows: DataFrame, table: str, keys: Sequence[str]) -> None:
     merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
 
+def offer_versions(versions: Mapping[str, tuple[VersionedTable, int | date | None]]) -> None:
+    """Offer stored versions to SQL under the given names, each chosen by number, by day, or with None the current.
+
+    A name keeps showing its version whatever is loaded later. An unknown number raises :class:`LookupError`.
+    """
+    for name, (table, when) in versions.items():
+        table.read(table.version_as_of(when) if isinstance(when, date) else when).createOrReplaceTempView(name)
+
+
 class CatalogTable(VersionedTable):
-    """An unpartitioned table in its database's folder, whose catalog entry follows the current version."""
+    """An unpartitioned table in its database's folder, whose catalog entry is a view of the current version."""
 
     def __init__(self, spark: SparkSession, catalog: str, database: str, table: str) -> None:
         location = spark.catalog.getDatabase(_identifier(catalog, database)).locationUri
@@ -57,19 +66,28 @@ class CatalogTable(VersionedTable):
                 return registered
         if self.spark.catalog.tableExists(self.name):
             raise ValueError(f"{self.name} already names a table that is not versioned")
-        return super().create(schema)
+        return self._register(super().create(schema))
+
+    def commit(self, base: Version, rows: DataFrame, *changes: Change) -> Version:
+        return self._register(super().commit(base, rows, *changes))
 
-    def _publish(self, version: Version) -> Version:
-        """A catalog entry points at exactly one folder, so a version without rows gets an empty one."""
-        if len(version.folders) > 1:
-            raise ValueError(f"every version of {self.name} must be written whole")
-        folders = version.folders or self._write(literal_table(self.spark, version.schema), [])
-        return self._register(super()._publish(dataclasses.replace(version, folders=folders)))
+    def restore(self, base: Version, earlier: Version, **notes: Any) -> Version:
+        return self._register(super().restore(base, earlier, **notes))
 
     def _register(self, version: Version) -> Version:
-        folder = f"{self.path}/{version.folders[0]}"
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_string_literal(folder)}")
-        else:
-            self.spark.catalog.createTable(self.name, path=folder, source="parquet", schema=version.schema)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._statement(version)}")
         return version
+
+    def _statement(self, version: Version) -> str:
+        """SQL for the rows of a version: those of each folder whose keys no later overlay has."""
+
+        def scan(folder: str) -> str:
+            return f"parquet.{quoted(f'{self.path}/{folder}')}"
+
+        columns, keys = (", ".join(map(quoted, names)) for names in (version.schema.names, version.keys))
+        parts = []
+        for place, folder in enumerate(version.folders + version.overlays, 1 - len(version.folders)):
+            later = " UNION ALL ".join(f"SELECT {keys} FROM {scan(own)}" for own in version.overlays[max(place, 0) :])
+            parts.append(f"SELECT {columns} FROM {scan(folder)}" + (later and f" ANTI JOIN ({later}) USING ({keys})"))
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in version.schema)
+        return " UNION ALL ".join(parts) or f"SELECT {', '.join(nulls)} WHERE false"

@@ -2,6 +2,7 @@
 
 A version is a marker that lists Parquet folders. A commit writes new folders and then adds the next
 marker, so it shows all at once, and it fails if another writer has taken that number in the meantime.
+A small upsert is stored as an overlay: a folder whose rows take the place of the earlier ones with their keys.
 """
 
 from __future__ import annotations
@@ -12,16 +13,20 @@ import hashlib
 import itertools
 import re
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook.functions.parsing import quoted
 from scorebook.operators.conform import conform
+from scorebook.operators.latest import latest_per_key
+from scorebook.operators.merge import upsert
 from scorebook.sources.literals import literal_table
 from scorebook.sources.markers import Folder, MarkerLog
 
@@ -43,6 +48,14 @@ class Version:
     folders: list[str] = field(default_factory=list)
     partition_labels: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    overlays: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+
+    def crowded_partitions(self, folders: int) -> list[Partition]:
+        """The partitions that are spread over at least that many folders."""
+        depth = len(self.partition_by)
+        counts = Counter(tuple(part.partition("=")[2] for part in own.rsplit("/", depth)[1:]) for own in self.folders)
+        return [partition for partition, count in counts.items() if count >= folders]
 
     @property
     def as_of(self) -> datetime.date:
@@ -55,11 +68,16 @@ class Change:
     """What one new version does with its rows.
 
     They replace the whole table if ``replaces`` is None, and otherwise only the listed partitions.
-    An empty list therefore appends them.
+    An empty list therefore appends them. With ``upsert_on``, they replace just the rows with their keys.
     """
 
     replaces: Collection[Partition] | None = None
     notes: dict[str, Any] = field(default_factory=dict)
+    upsert_on: Sequence[str] = ()
+
+
+class LoadOrderError(LookupError):
+    """No version holds the wanted state, since an older extract was loaded after a newer one."""
 
 
 def _label(value: object) -> str:
@@ -88,7 +106,10 @@ class VersionedTable:
         self.markers = MarkerLog(spark, f"{self.path}/versions")
 
     def create(self, schema: StructType, partition_by: Sequence[str] = ()) -> Version:
-        """Store the empty version 0 unless the table exists, and return the current version."""
+        """Store the empty version 0 unless the table exists, and return the current version.
+
+        A partition column that is not in the schema only places the rows, and is not read back.
+        """
         if not self.markers.numbers():
             return self._publish(Version(0, schema.toNullable(), list(partition_by)))
         return self.version()
@@ -107,20 +128,35 @@ class VersionedTable:
         return [self._load(number) for number in self.markers.numbers()]
 
     def version_as_of(self, day: datetime.date) -> Version:
-        """The newest version that holds no load dated after ``day``."""
-        newest_first = map(self._load, reversed(self.markers.numbers()))
-        return next((version for version in newest_first if version.as_of <= day), None) or self.version(0)
+        """The version that holds exactly the loads dated through ``day``, of those that were not withdrawn."""
+        version = self.version()
+        while version.as_of > day:
+            load = version.notes.get("load")
+            if load and load["run_date"] <= day.isoformat():
+                raise LoadOrderError(
+                    f"{self.path} has no version as of {day}: the extract of {load['run_date']} was loaded after "
+                    f"that of {version.as_of}. Choose a version by number, or load the raw layer into a new table."
+                )
+            version = self._load((load["version"] if load else version.number) - 1)
+        return version
 
     def read(self, version: Version | int | None = None, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of a version, by default the current one; optionally only some partitions."""
         if not isinstance(version, Version):
             version = self.version(version)
-        folders = sorted(version.folders if partitions is None else _within(version, partitions))
+        rows = self._scan(version, sorted(version.folders if partitions is None else _within(version, partitions)))
+        if not version.overlays:
+            return rows
+        layers = [self._scan(version, [own]).withColumn(STEP, F.lit(step)) for step, own in enumerate(version.overlays)]
+        newest = latest_per_key(reduce(DataFrame.union, layers), version.keys, [STEP]) if layers[1:] else layers[0]
+        return upsert(rows, newest.drop(STEP), version.keys).selectExpr(*map(quoted, version.schema.names))
+
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, version.schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
         reader = self.spark.read.schema(version.schema)
-        if not version.partition_by:
+        if set(version.partition_by).isdisjoint(version.schema.names):
             return reader.parquet(*paths)
 
         by_write = itertools.groupby(paths, lambda path: path.rsplit("/", len(version.partition_by))[0])
@@ -138,7 +174,8 @@ class VersionedTable:
         """
         changes = changes or (Change(),)
         steps = [STEP] if len(changes) > 1 else []
-        rows = conform(rows, base.schema, keep=steps)
+        hidden = [name for name in base.partition_by if name not in base.schema.names]
+        rows = conform(rows, base.schema, keep=[*steps, *hidden])
         values = {value for change in changes for partition in change.replaces or () for value in partition}
         labels = {value: _label(value) for value in values if _label(value) != str(value)}
         if labels:
@@ -147,14 +184,19 @@ class VersionedTable:
 
         version = base
         for step, change in enumerate(changes, 1):
-            dropped = set(version.folders) if change.replaces is None else _within(version, change.replaces)
-            kept = [folder for folder in version.folders if folder not in dropped]
             added = [folder for folder in written if not steps or f"{STEP}={step}" in folder.split("/")]
+            if change.upsert_on:
+                folders, overlays = version.folders, version.overlays + added
+            else:
+                dropped = set(version.folders) if change.replaces is None else _within(version, change.replaces)
+                folders, overlays = [folder for folder in version.folders if folder not in dropped] + added, []
             version = self._publish(
                 dataclasses.replace(
                     version,
                     number=version.number + 1,
-                    folders=kept + added,
+                    folders=folders,
+                    overlays=overlays,
+                    keys=list(change.upsert_on),
                     partition_labels=version.partition_labels | {labels[value]: value for value in labels},
                     notes=version.notes | change.notes,
                 )
@@ -174,8 +216,8 @@ class VersionedTable:
         if keep < 1:
             raise ValueError("the current version must be kept")
         versions = self.history()
-        needed = {folder for version in versions[-keep:] for folder in version.folders}
-        earlier = {folder for version in versions[:-keep] for folder in version.folders}
+        needed = {folder for version in versions[-keep:] for folder in version.folders + version.overlays}
+        earlier = {folder for version in versions[:-keep] for folder in version.folders + version.overlays}
         return sorted(f"{self.path}/{folder}" for folder in earlier - needed)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> list[str]:

@@ -11,7 +11,7 @@ from scorebook.jobs.rollback import withdraw_last_load
 from scorebook.operators.conform import MissingColumnsError
 from scorebook.schemas import PLAYER_STATS
 from scorebook.sources.landing import LandingZone
-from scorebook.sources.tables import VersionedTable
+from scorebook.sources.tables import LoadOrderError, VersionedTable
 from tests.support import archive, rows_of
 
 JANUARY, MARCH, APRIL = date(2025, 1, 1), date(2025, 3, 1), date(2025, 4, 1)
@@ -79,9 +79,38 @@ def test_a_late_extract_adds_players_but_overwrites_none(spark, stored):
     load_records(stored, PROFILES, profiles(spark, (APRIL, "1", "200")))
     load_records(stored, PROFILES, profiles(spark, (MARCH, "1", "100"), (MARCH, "2", "100")))
     assert weights(stored) == [(1, 200, APRIL), (2, 100, MARCH)]
+
+
+def test_after_a_late_extract_time_travel_and_rollback_refuse_what_no_version_holds(spark, stored):
+    load_records(stored, PROFILES, profiles(spark, (APRIL, "1", "200")))
+    load_records(stored, PROFILES, profiles(spark, (MARCH, "2", "100")))
+    assert [stored.version_as_of(day).number for day in (JANUARY, APRIL)] == [0, 2]
+    with pytest.raises(LoadOrderError, match="no version as of 2025-03-01"):
+        stored.version_as_of(MARCH)
+    with pytest.raises(LoadOrderError, match="cannot withdraw the extract of 2025-04-01"):
+        withdraw_last_load(stored)
+    assert rows_of(withdraw_last_load(stored, run_date=MARCH), "player_id", "outcome") == [(2, "removed")]
     assert stored.version_as_of(MARCH).number == 0
 
 
+@pytest.mark.parametrize("together", [False, True])
+def test_a_small_extract_writes_only_its_own_rows(spark, stored, together):
+    days = [date(2025, 3, day) for day in (1, 2, 3, 4)]
+    players = dict(zip(days, [range(40), [1, 2, 40], [2, 3], range(30, 36)], strict=True))
+    extracts = [[(day, str(player), str(day.day)) for player in own] for day, own in players.items()]
+    for records in [sum(extracts, [])] if together else extracts:
+        load_records(stored, PROFILES, profiles(spark, *records))
+
+    expected, files, written = {}, set(), []
+    for version, (day, own) in enumerate(players.items(), 1):
+        expected |= {player: (player, day.day, day) for player in own}
+        assert weights(stored, version) == sorted(expected.values())
+        new_files = set(stored.read(version).inputFiles()) - files
+        files |= new_files
+        written.append(spark.read.parquet(*new_files).count())
+    assert written == [40, 3, 2, 41]
+
+
 def test_a_strict_load_refuses_unsound_extracts_and_goes_on(spark, stored):
     records = profiles(spark, (JANUARY, "1", "1"), (JANUARY, "1", "1"), (MARCH, "", "2"), (APRIL, "3", "3"))
     assert outcomes(load_records(stored, PROFILES, records, strict=True)) == ["refused", "refused", "loaded"]

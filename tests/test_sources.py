@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from scorebook.operators.conform import MissingColumnsError
 from scorebook.plans.uploads import bind_records, under_prefix
 from scorebook.schemas import INT, STRING, struct_of
-from scorebook.sources.catalog import DEFAULT_CATALOG, CatalogTable, create_database, merge_into
+from scorebook.sources.catalog import DEFAULT_CATALOG, CatalogTable, create_database, merge_into, offer_versions
 from scorebook.sources.csv_files import export_csv, read_csv, read_export, read_whole_files
 from scorebook.sources.keyed import REMOVED, KeyedTable
 from scorebook.sources.landing import LandingZone
 from scorebook.sources.markers import ConcurrentWriteError, MarkerLog
-from scorebook.sources.scratch import materialize, shared_root, stage
+from scorebook.sources.scratch import Staging, materialize, shared_root, stage
 from scorebook.sources.tables import Change, VersionedTable
 from tests.support import ordered, rows_of, table, using
 
@@ -121,6 +121,22 @@ def test_the_catalog_follows_the_current_version_and_catches_up_after_a_crash(sp
     assert rows_of(spark.table(catalogued.name)) == [(2, "b")]
 
 
+def test_overlays_show_alike_in_the_catalog_and_in_offered_versions(spark, catalogued):
+    version = catalogued.overwrite(people(spark, (1, "a"), (2, "a"), (3, "a")))
+    for rows in ([(2, "b"), (3, "b")], [(3, None), (4, "c")]):
+        version = catalogued.commit(version, people(spark, *rows), Change(upsert_on=["id"]))
+    current = [(1, "a"), (2, "b"), (3, None), (4, "c")]
+    assert rows_of(spark.table(catalogued.name)) == current
+
+    offer_versions({"second": (catalogued, 2), "newest": (catalogued, None), "dated": (catalogued, MONDAY)})
+    catalogued.overwrite(people(spark))
+    assert rows_of(spark.table("second")) == [(1, "a"), (2, "b"), (3, "b")]
+    assert rows_of(spark.table("newest")) == rows_of(spark.table("dated")) == current
+    assert len(catalogued.expired_folders(keep=1)) == 3 and catalogued.expired_folders(keep=2) == []
+    with pytest.raises(LookupError, match="has no version 9"):
+        offer_versions({"unknown": (catalogued, 9)})
+
+
 def test_a_plain_table_is_neither_taken_over_nor_merged_into(spark, catalogued):
     people(spark, (1, "a")).write.saveAsTable(catalogued.name)
     with pytest.raises(ValueError, match="not versioned"):
@@ -145,16 +161,25 @@ def test_the_newest_complete_extract_is_current_and_publishing_again_replaces(sp
 
 def test_an_export_reads_back_exactly_here_and_in_other_tools(spark, tmp_path):
     rows = list(enumerate([None, *TRICKY_TEXT]))
-    export_csv(people(spark, (99, "earlier export")), tmp_path)
-    files = Path(export_csv(people(spark, *rows), tmp_path)).glob("*.csv")
+    export_csv(spark.range(0, 9, 1, 9).selectExpr("id AS other", "'earlier export' AS name"), tmp_path)
+    export_csv(people(spark, *rows), tmp_path)
+    with pytest.raises(Exception, match="disk full"):
+        export_csv(failing(spark).coalesce(1), tmp_path)
     assert rows_of(read_export(spark, tmp_path)) == rows
     records = []
-    for path in files:
+    for path in tmp_path.rglob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             records += [(int(record["ID"]), record["NAME"] or None) for record in csv.DictReader(file)]
     assert ordered(records) == rows
 
 
+def test_an_export_leaves_other_files_alone(spark, tmp_path):
+    (tmp_path / "part-000000.csv").write_text("someone else's")
+    with pytest.raises(FileExistsError):
+        export_csv(people(spark, (1, "a")), tmp_path)
+    assert [path.read_text() for path in tmp_path.rglob("*.csv")] == ["someone else's"]
+
+
 # Files made up to differ in every way that uploads do.
 UNEVEN_FILES = {
     "plain": 'ID,NAME\n1, a \n2,"x ""y"", z"\n\n3\n4,,surplus',
@@ -174,10 +199,37 @@ def test_every_file_is_bound_by_its_own_header(spark, tmp_path, last_name):
     assert rows_of(bind_records(uploads, ["id", "name"]), "id", "name") == expected
 
 
-def test_a_large_file_is_split_among_tasks(spark, tmp_path):
-    folder = write_files(tmp_path, large="THEIR_ID,NAME\n" + "".join(f'{n},"a, b"\n' for n in range(2000)))
+@pytest.mark.parametrize(("header_end", "record_end"), [("\r\n", "\n"), ("\n", "\r\n")])
+def test_mixed_line_ends_lose_no_record_beside_a_quoted_break(spark, tmp_path, header_end, record_end):
+    plain = f"ID,NAME{header_end}" + "".join(f"{n},a{record_end}" for n in range(100))
+    broken = f'ID,NAME{header_end}100,"two\r\nlines"{record_end}101,b{header_end}102,c{record_end}'
+    records = read_csv(spark, write_files(tmp_path, plain=plain, broken=broken), ["id", "name"])
+    expected = [*((n, "a") for n in range(100)), (100, "two\r\nlines"), (101, "b"), (102, "c")]
+    assert rows_of(records.selectExpr("int(id)", "name")) == expected
+
+
+def test_files_are_read_whatever_their_names(spark, tmp_path):
+    names = ["_b", "_late/c", "_late/_d", "a", "odd [1]+{2} 100%"]
+    texts = {name: f"ID\n{name}\n" for name in [*names, "_temporary/unfinished", ".draft"]}
+    folder = write_files(tmp_path, **texts, empty="")
+    (tmp_path / "_SUCCESS").write_text("{}")
+    records = read_csv(spark, folder, ["id"])
+    assert rows_of(records, "id", "source.file") == [(name, f"file:{folder}/{name}.csv") for name in sorted(names)]
+    files = read_whole_files(spark, folder)
+    assert rows_of(files, "object_key") == sorted((f"{name}.csv",) for name in [*names, "empty"])
+
+
+def test_landed_files_are_bound_by_their_own_headers(spark, tmp_path):
+    zone = LandingZone(spark, tmp_path, "stats")
+    write_files(Path(zone.publish(people(spark, (1, "a")), MONDAY).folder), nested__more="NAME,ID\r\nb,2\r\n")
+    assert rows_of(zone.read(), "id", "name", "run_date") == [("1", "a", MONDAY), ("2", "b", MONDAY)]
+
+
+def test_a_large_file_is_split_among_tasks_although_another_has_a_break(spark, tmp_path):
+    large = "THEIR_ID,NAME\n" + "".join(f'{n},"a, b"\n' for n in range(2000))
+    folder = write_files(tmp_path, large=large, other='THEIR_ID,NAME\n-1,"two\nlines"\n')
     with using(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        records = read_csv(spark, folder, ["id"], optional=["absent"], renames={"THEIR_ID": "id"})
+        records = read_csv(spark, folder, ["id"], optional=["absent"], renames={"THEIR_ID": "id"}).where("id != -1")
         rows = rows_of(records.selectExpr("int(id)", "absent", "source.offset", "spark_partition_id()"))
     assert [row[:2] for row in rows] == [(n, None) for n in range(2000)]
     assert rows == sorted(rows, key=lambda row: row[2])
@@ -198,6 +250,13 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert root in spark.sparkContext.getCheckpointDir()
 
 
+def test_staged_tables_are_removed_at_the_end_of_their_block(spark):
+    with Staging() as staging:
+        [path, *_] = (Path(file.removeprefix("file://")) for file in staging.stage(spark.range(3)).inputFiles())
+        assert path.exists()
+    assert not path.parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session_without_folder(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
