@@ -5,8 +5,6 @@ Both take cleaned profiles of any number of extracts, with one row per player an
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -17,8 +15,6 @@ from scorebook.sources.keyed import KeyedTable
 from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import STEP, VersionedTable
 
-logger = logging.getLogger(__name__)
-
 COUNTED_PROFILES = StructType([*PLAYER_METADATA, *struct_of(change_count=BIGINT)])
 
 TRACKED = ("team_name", "position", "weight", "country")
@@ -36,36 +32,35 @@ def upsert_changed_profiles(profiles: DataFrame, path: str) -> KeyedTable:
     """Store only the profiles that are new or differ from the stored ones, counting each replacement.
 
     ``ingestion_date`` then means "last changed". An extract without changes writes no rows. One that is
-    older than the last loaded is passed over, as it cannot be told which of its values are outdated.
+    older than the last loaded adds its new players, but overwrites no stored one.
     """
     table = KeyedTable(profiles.sparkSession, path, ["player_id"])
     base = table.create(COUNTED_PROFILES)
-    offered = sorted(row[0] for row in profiles.select("ingestion_date").distinct().collect())
-    days = [day for day in offered if day >= base.as_of]
-    if len(days) < len(offered):
-        logger.warning("passed over %d extracts from before %s", len(offered) - len(days), base.as_of)
-    if not days:
+    if (last_day := profiles.agg(F.max("ingestion_date")).first()[0]) is None:
         return table
 
-    incoming = profiles.where(F.col("ingestion_date") >= days[0]).select(*PLAYER_METADATA.names)
+    incoming = profiles.select(*PLAYER_METADATA.names)
     is_incoming = F.isnull("change_count")
+    is_late = is_incoming & (F.col("ingestion_date") < F.lit(base.as_of.isoformat()).cast("date"))
     in_order = Window.partitionBy("player_id").orderBy(is_incoming, "ingestion_date")
     values = F.struct(*[name for name in PLAYER_METADATA.names if name != "ingestion_date"])
     changed = materialize(
         table.read(base)
         .unionByName(incoming, allowMissingColumns=True)
+        .withColumn("_stored_count", F.max("change_count").over(in_order))
+        .where(~is_late | F.isnull("_stored_count"))
         .withColumn("_differs", ~F.lag(values).over(in_order).eqNullSafe(values))
         .where("_differs")
-        .withColumn("_count", or_zero(F.max("change_count").over(in_order)) + F.row_number().over(in_order) - 1)
+        .withColumn("_count", or_zero("_stored_count") + F.row_number().over(in_order) - 1)
         .where(is_incoming)
         .withColumn("change_count", F.col("_count"))
     )
     changed_on = sorted(row[0] for row in changed.select("ingestion_date").distinct().collect())
     if changed_on:
         steps = changed.withColumn(STEP, F.array_position(F.lit(changed_on), F.col("ingestion_date")))
-        base = table.upsert(base, steps, *[{"as_of": str(day)} for day in changed_on])
-    if base.as_of < days[-1]:
-        table.layers.restore(base, base, as_of=str(days[-1]))
+        base = table.upsert(base, steps, *[{"as_of": str(max(day, base.as_of))} for day in changed_on])
+    if base.as_of < last_day:
+        table.layers.restore(base, base, as_of=str(last_day))
     return table
 
 

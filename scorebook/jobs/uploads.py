@@ -10,14 +10,11 @@ from pyspark.sql.types import StructField, StructType
 
 from scorebook.functions.parsing import typed
 from scorebook.operators.latest import latest_per_key
-from scorebook.plans.uploads import ORIGIN, bind_records, compare_headers, complete_files, under_prefix
+from scorebook.plans.uploads import ORIGIN, bind_records, compare_headers, complete_files, named_records, under_prefix
 from scorebook.schemas import BIGINT, INT, PROFILE_COLUMNS, STRING, TIMESTAMP, struct_of
 from scorebook.sources.landing import RAW_PREFIXES
 from scorebook.sources.tables import VersionedTable
 
-# More distinct header names than this mean that data is being read as headers.
-MAX_COLUMNS = 5000
-
 UPLOADED_PROFILES = struct_of(
     **{ORIGIN: struct_of(uploaded_at=TIMESTAMP, object_key=STRING, position=INT)},
     **dict.fromkeys(PROFILE_COLUMNS, STRING) | {"player_id": BIGINT},
@@ -35,22 +32,21 @@ def conform_uploads(files: DataFrame, path: str, prefix: str = RAW_PREFIXES["met
 def merge_uploads(files: DataFrame, path: str, prefix: str = RAW_PREFIXES["metadata"]) -> VersionedTable:
     """Upsert each player's last uploaded record into a table that gains every new column, as text.
 
-    A row remembers its origin, so the files can be merged in any order and any number of times.
+    A row remembers its origin, so the files can be merged in any order and any number of times. A file
+    whose header names no player_id has no record to store, and adds no column either.
     """
     table = VersionedTable(files.sparkSession, path)
     base = table.create(UPLOADED_PROFILES)
-    uploads = under_prefix(files, prefix)
-    names = uploads.select(F.explode("header")).distinct().take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the files under {prefix} name more than {MAX_COLUMNS} different columns")
+    uploads = under_prefix(files, prefix).where(F.array_contains("header", "player_id"))
+    names = uploads.select(F.explode_outer("header")).distinct().collect()
     added = sorted({name for (name,) in names} - {"", *base.schema.names})
     schema = StructType([*base.schema, *(StructField(name, STRING) for name in added)])
 
-    records = (
-        bind_records(uploads, [name for name in schema.names if name != ORIGIN])
-        .withColumn("player_id", typed("player_id", BIGINT))
-        .where(F.isnotnull("player_id"))
-    )
-    candidates = table.read(base).unionByName(records, allowMissingColumns=True)
-    table.commit(dataclasses.replace(base, schema=schema), latest_per_key(candidates, ["player_id"], [ORIGIN]))
+    records = named_records(uploads).withColumn("player_id", F.col("values")["player_id"])
+    identified = records.withColumn("player_id", typed("player_id", BIGINT)).where(F.isnotnull("player_id"))
+    texts = [F.col("values")[name].alias(name) for name in schema.names if name not in (ORIGIN, "player_id")]
+    rows = latest_per_key(identified, ["player_id"], [ORIGIN]).select(ORIGIN, "player_id", *texts)
+    if base.folders:
+        rows = latest_per_key(table.read(base).unionByName(rows, allowMissingColumns=True), ["player_id"], [ORIGIN])
+    table.commit(dataclasses.replace(base, schema=schema), rows)
     return table

@@ -18,8 +18,8 @@ from scorebook.sources.landing import RAW_PREFIXES
 # The column that says where a record came from: uploaded_at, object_key and its position in the file.
 ORIGIN = "_origin"
 
-# Records are dealt out to the tasks in runs of this many, so that one huge file is shared among them.
-RECORDS_PER_RUN = 1000
+# A file is parsed where it is read. One above this size is shared among the tasks, in runs of so many records.
+LARGE_FILE_BYTES, RECORDS_PER_RUN = 16 * 2**20, 1000
 
 # The share of a column's values, in percent, that must fit a type for it to be proposed.
 TYPE_QUORUM = 90
@@ -33,13 +33,14 @@ def under_prefix(files: DataFrame, prefix: str) -> DataFrame:
 
 def _split_into_records(files: DataFrame, *carried: Column | str) -> DataFrame:
     """One row per record with its ``fields``; the header has ``position`` 0."""
-    return (
-        files.select("object_key", "csv_text", *carried)
-        .select("*", F.posexplode(records(F.col("csv_text"))).alias("position", "record"))
-        .drop("csv_text")
-        .repartition("object_key", F.expr(f"position div {RECORDS_PER_RUN}"))
-        .withColumn("fields", fields(F.col("record")))
-    )
+
+    def split(some: DataFrame) -> DataFrame:
+        numbered = F.posexplode(records(F.col("csv_text"))).alias("position", "record")
+        return some.select("object_key", "csv_text", *carried).select("*", numbered).drop("csv_text")
+
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    shared = split(files.where(is_large)).repartition("object_key", F.expr(f"position div {RECORDS_PER_RUN}"))
+    return split(files.where(~is_large)).union(shared).withColumn("fields", fields(F.col("record")))
 
 
 def bind_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,6 +53,20 @@ def bind_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return split.where("position > 0").selectExpr(f"struct(uploaded_at, object_key, position) AS {ORIGIN}", *values)
 
 
+def named_records(files: DataFrame) -> DataFrame:
+    """One row per data record: its ``ORIGIN``, and its non-empty ``values`` by the names in its own file's header."""
+    split = _split_into_records(files, "uploaded_at", _usable_names()).where("position > 0")
+    values = "map_from_entries(filter(arrays_zip(names, fields), cell -> cell.names != '' AND cell.fields != ''))"
+    return split.selectExpr(f"struct(uploaded_at, object_key, position) AS {ORIGIN}", f"{values} AS `values`")
+
+
+def _usable_names() -> Column:
+    """Of a repeated name only the first counts; the others are blanked, like columns that have no name."""
+    return F.transform(
+        "header", lambda name, index: F.when(F.array_position("header", name) == index + 1, name).otherwise("")
+    ).alias("names")
+
+
 def _missing(declared: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(declared)), "header")
 
@@ -80,14 +95,10 @@ def propose_schemas(files: DataFrame) -> DataFrame:
     key, value = F.col("object_key"), F.col("value")
     dataset = F.coalesce(*[F.when(key.startswith(prefix), name) for name, prefix in RAW_PREFIXES.items()])
     header = header_names(F.col("csv_text"))
-    # Of a repeated name only the first counts; the others are blanked, like columns that have no name.
-    names = F.transform(
-        "header", lambda name, index: F.when(F.array_position("header", name) == index + 1, name).otherwise("")
-    )
     crawled = files.where(dataset.isNotNull()).withColumn("header", header)
     # A plain explode would add a filter for empty lists, which parses each header again for every name in it.
     cells = (
-        _split_into_records(crawled, dataset.alias("dataset"), names.alias("names"))
+        _split_into_records(crawled, dataset.alias("dataset"), _usable_names())
         .select("dataset", "position", "fields", F.posexplode_outer("names").alias("index", "column_name"))
         .where(F.col("column_name") != "")
         .withColumn("value", F.expr("if(position > 0, nullif(get(fields, index), ''), NULL)"))
