@@ -36,6 +36,19 @@ def fantasy_points(weights: Mapping[str, float | str] = STANDARD_WEIGHTS) -> Col
     return F.expr(" + ".join(f"{name} * coalesce(double({weight}), 0)" for name, weight in weights.items()))
 
 
+def exact_fantasy_points(weights: Mapping[str, str]) -> Column:
+    """As :func:`fantasy_points` for columns of weights, but summed in decimal, so that 6 × 1.2 ties with 6 + 1.2.
+
+    Where a weight has more than 11 decimals or a figure is too large for that, the sum of doubles stands in.
+    """
+    terms = []
+    for name, column in weights.items():
+        weight = f"coalesce(double({column}), 0)"
+        decimal = f"try_cast({weight} AS decimal(17, 11))"
+        terms.append(f"try_cast({name} AS decimal(15, 0)) * if(double({decimal}) = {weight}, {decimal}, NULL)")
+    return F.coalesce(F.expr(" + ".join(terms)).cast("double"), fantasy_points(weights))
+
+
 def categories_in_double_figures() -> Column:
     """How many of a line's milestone categories reach ten."""
     return F.expr(" + ".join(f"if({name} >= {DOUBLE_FIGURES}, 1, 0)" for name in MILESTONE_CATEGORIES))

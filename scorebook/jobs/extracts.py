@@ -35,7 +35,7 @@ def extract_stats(
     game_log: DataFrame, output_folder: str, scope: Scope = ALL_GAMES, run_date: datetime.date | None = None
 ) -> Extraction:
     """Land the totals and ranks of every player in scope as the 64-column stats extract of ``run_date``."""
-    ranked = rank_measures(player_totals(lines_in_scope(game_log, scope))).selectExpr(*STATS_COLUMNS)
+    ranked = materialize(rank_measures(player_totals(lines_in_scope(game_log, scope))).selectExpr(*STATS_COLUMNS))
     zone = LandingZone(game_log.sparkSession, output_folder, STATS.name)
     return Extraction(zone.publish(ranked, run_date or datetime.date.today()), ranked)
 

@@ -19,6 +19,7 @@ from scorebook.operators.latest import latest_per_key
 from scorebook.operators.lookup import Lookup
 from scorebook.operators.prefix import aggregate_higher
 from scorebook.operators.skew import Crowds, shuffle_partitions
+from scorebook.sources.scratch import materialize
 
 # Beyond this many lookups in a row, generated code grows too large to pay for the shuffle that it saves.
 _MAX_CHAINED_LOOKUPS = 8
@@ -54,7 +55,7 @@ def add_ranks(
     This suits a few large groups, such as whole extracts; for many groups see :func:`ranks_by_group`.
     """
     entries = _entries(rows, rankings, [*within, *key])
-    standings = _standings(entries, [*within, _METRIC])
+    standings = _standings(entries, [*within, _METRIC], reused=1 < len(rankings) <= _MAX_CHAINED_LOOKUPS)
 
     if len(rankings) <= (_MAX_CHAINED_LOOKUPS if standings.small else 1):
         for index, ranking in enumerate(rankings):
@@ -118,9 +119,10 @@ def _side_by_side(rankings: Sequence[Ranking]) -> list[Column]:
     ]
 
 
-def _standings(entries: DataFrame, groups: Sequence[str]) -> Lookup:
-    """The rank of every distinct merit in every group."""
+def _standings(entries: DataFrame, groups: Sequence[str], reused: bool) -> Lookup:
+    """The rank of every distinct merit in every group, computed once if several lookups will read it."""
     keys = [*groups, _MERIT]
     histogram = Lookup.computed(entries.groupBy(*keys).agg(F.count("*").alias(_TIES)), keys)
     ahead = aggregate_higher(histogram.table, groups, _MERIT, {"_ahead": (F.sum, F.col(_TIES))}, histogram.small)
-    return Lookup(ahead.selectExpr(*keys, f"int(coalesce(_ahead, 0) + 1) AS {_RANK}"), keys, histogram.small)
+    ranks = ahead.selectExpr(*keys, f"int(coalesce(_ahead, 0) + 1) AS {_RANK}")
+    return Lookup(materialize(ranks) if reused else ranks, keys, histogram.small)

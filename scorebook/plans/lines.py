@@ -69,9 +69,13 @@ def players_in_scope(game_log: DataFrame, scope: Scope) -> DataFrame:
 
 
 def with_fixture(lines: DataFrame, games: DataFrame) -> DataFrame:
-    """Add the ``home_team_id`` and ``away_team_id`` of each line's game; null if it is not listed."""
+    """Add the ``home_team_id`` and ``away_team_id`` of each line's game; null if it is not listed.
+
+    The schedule comes straight from its files, so adaptive execution splits a crowded game. Salting it would mean
+    working the lines out twice, once only to count them.
+    """
     fixtures = Lookup.of(games.select("game_id", "home_team_id", "away_team_id"), ["game_id"])
-    return fixtures.attach(lines, spread_by=["line_id"])
+    return fixtures.attach(lines)
 
 
 def scope_sizes(lines: DataFrame, scope: Scope) -> DataFrame:

@@ -9,7 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.functions.measures import STANDARD_WEIGHTS, categories_in_double_figures, fantasy_points, ratio, total
+from scorebook.functions.measures import (
+    STANDARD_WEIGHTS,
+    categories_in_double_figures,
+    exact_fantasy_points,
+    fantasy_points,
+    ratio,
+    total,
+)
 from scorebook.operators.ranking import Ranking, add_ranks, ranks_by_group
 from scorebook.schemas import BOX_SCORE_COUNTS, MEASURES, PLAYER_DETAILS
 from scorebook.sources.scratch import materialize
@@ -32,13 +39,15 @@ def player_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The 29 measures of every player in every ``per`` group, with the details on their latest line.
 
     All of it is aggregated before the shuffle, so the id that all guests share costs no more than another.
+    Lines are first summed per set of details, which is a hash aggregate; only those few rows are then sorted.
     """
-    latest = F.max_by(F.struct(*PLAYER_DETAILS), F.struct("game_date", "line_id"))
-    sums = (
+    # The day and the line id as one number, since the maximum of a struct would need a sort.
+    recency = F.expr(f"unix_date(game_date) * {2**64}BD + line_id")
+    per_details = (
         lines.withColumn("double_figures", categories_in_double_figures())
-        .groupBy("player_id", *per)
+        .groupBy("player_id", *per, *PLAYER_DETAILS)
         .agg(
-            latest.alias("latest"),
+            F.max(recency).alias("recency"),
             F.count("*").alias("gp"),
             F.count_if("won").alias("w"),
             F.count_if(~F.col("won")).alias("l"),
@@ -47,6 +56,10 @@ def player_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
             *map(total, ("secs", *BOX_SCORE_COUNTS)),
         )
     )
+    sums = per_details.groupBy("player_id", *per).agg(
+        F.max_by(F.struct(*PLAYER_DETAILS), "recency").alias("latest"),
+        *map(total, ("gp", "w", "l", "dd2", "td3", "secs", *BOX_SCORE_COUNTS)),
+    )
     percentages = {name: ratio(made, tried, 3) for name, (made, tried) in PERCENTAGE_PARTS.items()}
     derived = {"min": F.col("secs") / 60, "fantasy_pts": fantasy_points(), **percentages}
     return sums.withColumns(derived).select(*per, "player_id", "latest.*", *MEASURES)
@@ -76,7 +89,7 @@ def fantasy_scores(lines: DataFrame, rules: DataFrame, schemes_per_pass: int = S
     share = F.pmod(F.xxhash64("scheme"), F.lit(passes))
     lists = [rules.where(share == n).agg(F.collect_list(F.struct("*"))).scalar() for n in range(passes)]
     weighted = reduce(DataFrame.union, [totals.withColumn("schemes", schemes) for schemes in lists])
-    score = fantasy_points({name: f"{name}_weight" for name in STANDARD_WEIGHTS})
+    score = exact_fantasy_points({name: f"{name}_weight" for name in STANDARD_WEIGHTS})
     scores = weighted.select("*", F.inline("schemes")).select(
         "scheme", "season", "player_id", "gp", score.alias("fantasy_pts")
     )
