@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from scorebook.operators.latest import latest_per_key
 from scorebook.operators.lookup import among
 from scorebook.schemas import BIGINT, BOOLEAN, struct_of
-from scorebook.sources.tables import STEP, Change, Version, VersionedTable
+from scorebook.sources.parts import PART, Parts
+from scorebook.sources.tables import STEP, Change, Partition, Version, VersionedTable
 
 # Set this column to true in a row given to ``upsert`` to remove its key from the table.
 REMOVED = "_removed"
@@ -23,40 +24,48 @@ _WRITTEN_IN = "_written_in"
 class KeyedTable:
     """One row per key, stored as layers of changed rows of which readers take the newest.
 
-    Once ``max_layers`` have piled up they are folded into one, which bounds the cost of a read.
+    The table is divided into ``parts``, which must follow from the keys. A lookup reads only the parts of its keys,
+    and a part in which ``max_layers`` have piled up is folded into one, on its own.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_layers: int = 32) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], parts: Parts = Parts(), max_layers: int = 16
+    ) -> None:
         self.layers = VersionedTable(spark, path)
-        self.keys = list(keys)
-        self.max_layers = max_layers
+        self.keys, self.parts, self.max_layers = list(keys), parts, max_layers
 
     def create(self, schema: StructType) -> Version:
         """Store the empty table unless it exists, and return the current version."""
         bookkeeping = struct_of(**{_WRITTEN_IN: BIGINT, REMOVED: BOOLEAN})
-        return self.layers.create(StructType([*schema, *bookkeeping]))
+        return self.layers.create(StructType([*schema, *bookkeeping]), [PART])
 
     def read(self, version: Version | int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows of a version; optionally only those among ``keys``, a table of some key columns."""
+        """The rows of a version; optionally only those among ``keys``, some key columns that decide the part."""
         if not isinstance(version, Version):
             version = self.layers.version(version)
-        rows = self.layers.read(version)
-        if keys is not None and version.folders:
-            rows = among(rows, keys)
-        if len(version.folders) > 1:
-            rows = latest_per_key(rows, self.keys, [_WRITTEN_IN])
-        return rows.where(~F.col(REMOVED)).drop(_WRITTEN_IN, REMOVED)
+        return self._newest(version, None if keys is None else self.parts.touched(version, keys), keys)
 
     def upsert(self, base: Version, rows: DataFrame, *notes: dict[str, Any]) -> Version:
         """Store ``rows``, one per key, as a new version.
 
         Given several ``notes``, it makes a version for each, and the column ``STEP`` assigns the rows.
         """
-        if len(base.folders) >= self.max_layers:
-            folded = self.read(base).withColumns({_WRITTEN_IN: F.lit(base.number), REMOVED: F.lit(False)})
-            base = self.layers.commit(base, folded)
+        if crowded := base.crowded_partitions(self.max_layers):
+            folded = self._newest(base, crowded).withColumns({_WRITTEN_IN: F.lit(base.number), REMOVED: F.lit(False)})
+            base = self.layers.commit(base, self.parts.placed(base, folded), Change(crowded))
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         step = F.col(STEP) if len(notes) > 1 else F.lit(1)
-        changes = [Change(replaces=(), notes=note) for note in notes or [{}]]
-        return self.layers.commit(base, rows.withColumn(_WRITTEN_IN, step + base.number), *changes)
+        changes = [Change(replaces=(), notes=note | self.parts.notes(base)) for note in notes or [{}]]
+        numbered = rows.withColumn(_WRITTEN_IN, step + base.number)
+        return self.layers.commit(base, self.parts.placed(base, numbered), *changes)
+
+    def _newest(
+        self, version: Version, partitions: Collection[Partition] | None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self.layers.read(version, partitions)
+        if keys is not None and partitions:
+            rows = among(rows, keys)
+        if version.crowded_partitions(2):
+            rows = latest_per_key(rows, self.keys, [_WRITTEN_IN])
+        return rows.where(~F.col(REMOVED)).drop(_WRITTEN_IN, REMOVED)

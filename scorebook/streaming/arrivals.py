@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scorebook.functions.measures import total
 from scorebook.jobs.datasets import Dataset
@@ -14,6 +14,7 @@ from scorebook.jobs.loads import load_landed
 from scorebook.plans.notices import DEFAULT_BUCKET, route_notices
 from scorebook.schemas import BIGINT, STRING, TIMESTAMP, struct_of
 from scorebook.sources.landing import LandingZone
+from scorebook.sources.markers import MarkerLog
 from scorebook.sources.tables import Change, VersionedTable
 from scorebook.streaming.base import StreamJob
 from scorebook.streaming.logs import NoticeLog, has_batch
@@ -41,8 +42,8 @@ class ArrivalLoader(StreamJob):
 
     Notices only say which extracts to load. Each is then read whole from the raw layer, so its ranks never
     depend on how the notices were batched. Batches run one after another, and a load passes over what the
-    table already has, so the stream needs no state. A notice that comes before its extract is complete does
-    nothing; writing the extract's marker, last and under the same day, brings another.
+    table already has. A notice usually comes before its extract is complete, so the announced days are kept:
+    every batch and every start loads those whose extract has been completed or published again since.
     """
 
     def __init__(
@@ -57,23 +58,38 @@ class ArrivalLoader(StreamJob):
         """``after_batch`` runs once a batch's loads are committed, for example to refresh the dashboard."""
         super().__init__(table.spark, folder)
         self.dataset, self.zone, self.table, self.bucket = dataset, zone, table, bucket
-        self.after_batch = after_batch
+        self.after_batch, self.announced = after_batch, MarkerLog(self.spark, f"{folder}/announced")
         table.create(dataset.schema, dataset.partition_by)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
         notices = route_notices(source, self.bucket).where(F.col("dataset") == self.dataset.name)
         return notices.select("run_date").writeStream.foreachBatch(self.apply)
 
+    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
+        if self._load_announced() and self.after_batch:
+            self.after_batch()
+        return super().start(source, interval)
+
     def apply(self, notices: DataFrame, batch_id: int) -> None:
-        """Load the complete extracts that a batch of notices names."""
-        announced = notices.where(F.col("run_date").isin(self.zone.run_dates())).distinct().collect()
-        load_landed(self.table, self.dataset, self.zone, [self.zone.extract(day) for (day,) in announced])
+        """Note the days that a batch of notices names, which the calendar bounds, and load what is complete."""
+        known = self._announced_days()
+        if named := {str(day) for (day,) in notices.dropna().distinct().collect()} - known:
+            self.announced.add({"days": sorted(known | named)})
+        self._load_announced()
         if self.after_batch:
             self.after_batch()
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _announced_days(self) -> set[str]:
+        return set((self.announced.latest() or {}).get("days", ()))
+
+    def _load_announced(self) -> bool:
+        days = self._announced_days()
+        complete = [self.zone.extract(day) for day in self.zone.run_dates() if str(day) in days]
+        return bool(complete and load_landed(self.table, self.dataset, self.zone, complete))
+
 
 class UploadBursts(StreamJob):
     """Groups each dataset's notices into bursts, which end after more than ``gap_minutes`` of silence.

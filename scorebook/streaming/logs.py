@@ -17,6 +17,7 @@ from scorebook.operators.latest import latest_per_key
 from scorebook.operators.lookup import among
 from scorebook.plans.lines import current_lines
 from scorebook.schemas import BIGINT, DATE, FEEDS, INT, STRING, TIMESTAMP, struct_of
+from scorebook.sources.parts import PART, Parts
 from scorebook.sources.tables import Change, Version, VersionedTable
 
 NOTICES = struct_of(
@@ -33,55 +34,52 @@ def has_batch(version: Version, batch_id: int) -> bool:
 
 
 class BatchLog:
-    """A table that each batch appends to, once."""
+    """A table that each batch appends to, once. A batch reads and rewrites only the ``parts`` that it touches."""
 
-    # When this many folders have piled up, their small files are rewritten as large ones.
-    max_folders = 500
+    # When a part is spread over this many folders, its small files are rewritten as large ones.
+    max_folders = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
-        self.table = VersionedTable(spark, path)
-        self.table.create(schema, partition_by)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, parts: Parts, partition_by: Sequence[str] = ()
+    ) -> None:
+        self.table, self.parts = VersionedTable(spark, path), parts
+        self.table.create(schema, [*partition_by, PART])
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored; for a repeated batch, return those stored before."""
         version = self.table.version()
         if not has_batch(version, batch_id):
-            if len(version.folders) >= self.max_folders:
-                version = self.table.commit(version, self.worth_keeping())
-            version = self.table.commit(version, rows, Change((), {"batch_id": batch_id}))
+            if crowded := version.crowded_partitions(self.max_folders):
+                kept = self.worth_keeping(self.table.read(version, crowded))
+                version = self.table.commit(version, self.parts.placed(version, kept), Change(crowded))
+            change = Change((), {"batch_id": batch_id} | self.parts.notes(version))
+            version = self.table.commit(version, self.parts.placed(version, rows), change)
         added = set(version.folders) - set(self.table.version(version.number - 1).folders)
         return self.table.read(dataclasses.replace(version, folders=list(added)))
 
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return self.table.read()
-
-    def worth_keeping(self) -> DataFrame:
-        """The rows that a rewrite keeps."""
-        return self.read()
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows so far, or those of the parts that the rows of ``near`` belong to."""
+        version = self.table.version()
+        return self.table.read(version, None if near is None else self.parts.touched(version, near))
 
-    def seen_before(self, batch: DataFrame, key: str, rising: str) -> DataFrame:
-        """The logged rows whose ``key`` occurs in a batch.
+    def matching(self, batch: DataFrame, key: str) -> DataFrame:
+        """The logged rows whose ``key``, which must decide their part, occurs in a batch."""
+        return among(self.read(near=batch), batch.select(key)) if self.table.version().folders else self.read()
 
-        ``rising`` is a column that a key fixes and that mostly rises with time. Its lowest value in the
-        batch lets the scan skip the files of older batches.
-        """
-        version = self.table.version()
-        logged = self.table.read(version)
-        if not version.folders:
-            return logged
-        return among(logged.where(F.col(rising) >= batch.agg(F.min(rising)).scalar()), batch.select(key))
+    def worth_keeping(self, rows: DataFrame) -> DataFrame:
+        """Those rows of some parts that a rewrite keeps."""
+        return rows
 
 
 class NoticeLog(BatchLog):
     """Each routed notice once, in a folder for its dataset."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, NOTICES, partition_by=["dataset"])
+        super().__init__(spark, path, NOTICES, Parts.by_month("event_time"), partition_by=["dataset"])
 
     def record(self, notices: DataFrame, batch_id: int) -> DataFrame:
         """Store the notices of a batch that are not repeats, and return them."""
-        known = self.seen_before(notices, "event_id", rising="event_time")
+        known = self.matching(notices, "event_id")
         once = latest_per_key(notices, ["event_id"], ["event_time"])
         return self.append(once.join(known, "event_id", "left_anti"), batch_id)
 
@@ -96,17 +94,18 @@ class LineLedger(BatchLog):
     def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
         self.columns = ["line_id", "revision", *columns]
         fields = [FEEDS["game_log"][name] for name in self.columns]
-        super().__init__(spark, path, StructType([*fields, *struct_of(sign=INT)]))
+        self.schema = StructType([*fields, *struct_of(sign=INT)])
+        super().__init__(spark, path, self.schema, Parts.by_id_range(spark, "line_id"))
 
     def record(self, delivery: DataFrame, batch_id: int) -> DataFrame:
         """Store the entries that a batch of delivered lines makes, and return them."""
-        known = self.seen_before(delivery, "line_id", rising="line_id").where("sign > 0")
+        known = self.matching(delivery, "line_id").where("sign > 0")
         old = current_lines(known).withColumn("sign", F.lit(-1))
         new = current_lines(delivery.select(*self.columns)).withColumn("sign", F.lit(1))
         # A stored revision wins against an equal one, as it sorts first.
         winner = F.first("sign").over(Window.partitionBy("line_id").orderBy(F.desc("revision"), "sign"))
         return self.append(old.unionByName(new).withColumn("winner", winner).where("winner > 0"), batch_id)
 
-    def worth_keeping(self) -> DataFrame:
+    def worth_keeping(self, rows: DataFrame) -> DataFrame:
         """The entries that no other cancels out."""
-        return current_lines(self.read().where("sign > 0"))
+        return current_lines(rows.where("sign > 0"))

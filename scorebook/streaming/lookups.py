@@ -12,9 +12,10 @@ from scorebook.operators.lookup import Lookup
 from scorebook.plans.profiles import decode_responses
 from scorebook.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, struct_of
 from scorebook.sources.keyed import KeyedTable
+from scorebook.sources.parts import Parts
 from scorebook.sources.scratch import materialize
 from scorebook.streaming.base import StreamJob
-from scorebook.streaming.logs import BatchLog
+from scorebook.streaming.logs import BatchLog, has_batch
 
 HTTP_OK, HTTP_TOO_MANY_REQUESTS = 200, 429
 
@@ -34,13 +35,14 @@ class ProfileCache(StreamJob):
     """Each player's last good profile, and how many lookups have failed since.
 
     A late good answer can fall between two failures, so the time of every failure is kept. They go into a
-    table and not into per-player state, which an id that always fails would grow without limit.
+    table and not into per-player state, which an id that always fails would grow without limit. A batch reads
+    that table only from the month of its earliest good answer on.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.failures = BatchLog(spark, f"{folder}/failures", struct_of(**_RESPONSE))
-        self.table = KeyedTable(spark, f"{folder}/profiles", ["player_id"])
+        self.failures = BatchLog(spark, f"{folder}/failures", struct_of(**_RESPONSE), Parts.by_month("fetched_at"))
+        self.table = KeyedTable(spark, f"{folder}/profiles", ["player_id"], Parts.by_id_range(spark, "player_id"))
         self.table.create(CACHED_PROFILES)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -49,23 +51,34 @@ class ProfileCache(StreamJob):
 
     def apply(self, decoded: DataFrame, batch_id: int) -> None:
         """Take in one batch of decoded responses."""
-        decoded = materialize(decoded)
-        self.failures.append(decoded.where(F.isnotnull("failure")), batch_id)
-
         base = self.table.layers.version()
-        cached = self.table.read(base, keys=decoded.select("player_id")).drop("failures_since")
-        good = cached.unionByName(decoded.where(F.isnull("failure")).drop("failure"))
-        last_good = materialize(latest_per_key(good, ["player_id"], ["fetched_at", "response_id"]))
-
+        if has_batch(base, batch_id):
+            return
+        decoded = materialize(decoded)
+        new_failures = self.failures.append(decoded.where(F.isnotnull("failure")), batch_id)
+        first_good, last = decoded.selectExpr(
+            "date(min(if(failure IS NULL, fetched_at, NULL)))", "date(max(fetched_at))"
+        ).first()
+        as_of = max(base.as_of, last or base.as_of)
+        since = f"sequence(trunc(date('{first_good or as_of}'), 'month'), date('{as_of}'), INTERVAL 1 MONTH)"
+        recent_failures = self.failures.read(near=self.spark.range(1).selectExpr(f"explode({since}) AS fetched_at"))
+
+        # A cached profile goes on from its count. One from this batch has none yet, and counts all that followed it.
+        cached = self.table.read(base, keys=decoded.select("player_id"))
+        good = cached.unionByName(decoded.where(F.isnull("failure")).drop("failure"), allowMissingColumns=True)
+        last_good = materialize(latest_per_key(good, ["player_id"], ["fetched_at", "response_id", "failures_since"]))
+        failures = new_failures.selectExpr("*", "false AS anew").union(recent_failures.selectExpr("*", "true"))
         moment = F.struct("fetched_at", "response_id")
-        failures_since = (
-            Lookup.of(last_good.select("player_id", moment.alias("last_good")), ["player_id"])
-            .attach(self.failures.read(), spread_by=["response_id"], how="inner")
+        marks = last_good.select("player_id", moment.alias("last_good"), F.isnull("failures_since").alias("is_new"))
+        further = (
+            Lookup.of(marks, ["player_id"])
+            .attach(failures, spread_by=["response_id"], how="inner")
             .groupBy("player_id")
-            .agg(F.count_if(moment > F.col("last_good")).alias("failures_since"))
+            .agg(F.count_if((moment > F.col("last_good")) & (F.col("anew") == F.col("is_new"))).alias("further"))
         )
-        rows = last_good.join(failures_since, "player_id", "left")
-        self.table.upsert(base, rows.withColumn("failures_since", or_zero("failures_since")))
+        rows = last_good.join(further, "player_id", "left")
+        counted = rows.withColumn("failures_since", or_zero("failures_since") + or_zero("further"))
+        self.table.upsert(base, counted, {"batch_id": batch_id, "as_of": as_of.isoformat()})
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -76,7 +89,7 @@ class LookupAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/periods", ["window_start"])
+        self.table = KeyedTable(spark, f"{folder}/periods", ["window_start"], Parts.by_month("window_start"))
         self.table.create(CALL_PERIODS)
 
     def writer(self, source: DataFrame) -> DataStreamWriter:

@@ -13,9 +13,10 @@ from scorebook.functions.measures import ratio, total
 from scorebook.operators.lookup import among, not_among
 from scorebook.schemas import BIGINT, DATE, DOUBLE, INT, STRING, struct_of
 from scorebook.sources.keyed import REMOVED, KeyedTable
+from scorebook.sources.parts import Parts
 from scorebook.sources.scratch import materialize
 from scorebook.streaming.base import StreamJob
-from scorebook.streaming.logs import LineLedger, has_batch
+from scorebook.streaming.logs import BatchLog, LineLedger, has_batch
 
 
 class LineStream(StreamJob):
@@ -27,15 +28,16 @@ class LineStream(StreamJob):
     line_columns: tuple[str, ...]
     keys: tuple[str, ...]
     schema: StructType
+    parts: Parts
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.ledger = LineLedger(spark, f"{folder}/ledger", self.line_columns)
-        self.table = KeyedTable(spark, f"{folder}/table", self.keys)
+        self.table = KeyedTable(spark, f"{folder}/table", self.keys, self.parts)
         self.table.create(self.schema)
 
     @abstractmethod
-    def updates(self, changes: DataFrame) -> DataFrame:
+    def updates(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The rows to upsert or remove, given the ledger's newest entries."""
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
@@ -45,11 +47,25 @@ class LineStream(StreamJob):
         """Take in one batch of delivered lines."""
         base = self.table.layers.version()
         if not has_batch(base, batch_id):
-            self.table.upsert(base, self.updates(self.ledger.record(delivery, batch_id)), {"batch_id": batch_id})
+            updates = self.updates(self.ledger.record(delivery, batch_id), batch_id)
+            self.table.upsert(base, updates, {"batch_id": batch_id})
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+
+class CalendarStream(LineStream):
+    """Works out whole days or weeks afresh. It keeps the ledger's entries by date too, to read only theirs."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        whole_weeks = Parts.by_month("trunc(game_date, 'week')")
+        self.entries = BatchLog(spark, f"{folder}/entries", self.ledger.schema, whole_weeks)
+
+    def _entries_near(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """All entries of the weeks that the newest fall in, and of the other weeks of their months."""
+        return self.entries.read(near=self.entries.append(changes, batch_id))
+
     def _replacing(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
         """``rows``, and a removal for every other stored row of the ``groups``."""
         rows = materialize(rows.select(*self.schema.names))
@@ -62,6 +78,7 @@ class SeasonTotals(LineStream):
 
     line_columns = ("season", "season_type", "player_id", "pts", "reb", "ast")
     keys = ("season", "season_type", "player_id")
+    parts = Parts("xxhash64(season, season_type)")
     schema = struct_of(
         season=STRING,
         season_type=STRING,
@@ -69,7 +86,7 @@ class SeasonTotals(LineStream):
         pts_per_game=DOUBLE,
     )
 
-    def updates(self, changes: DataFrame) -> DataFrame:
+    def updates(self, changes: DataFrame, batch_id: int) -> DataFrame:
         counts = ("pts", "reb", "ast")
         gains = changes.groupBy(*self.keys).agg(
             F.sum("sign").alias("gp"), *[F.expr(f"sum(sign * bigint({name})) AS {name}") for name in counts]
@@ -84,18 +101,19 @@ class SeasonTotals(LineStream):
         )
 
 
-class DailyLeaders(LineStream):
+class DailyLeaders(CalendarStream):
     """The registered players with the most points in each league on each day."""
 
     line_columns = ("league_id", "game_date", "player_id", "player_name", "pts", "is_guest")
     keys = ("line_id", "league_id", "game_date")
+    parts = Parts.by_month("game_date")
     schema = struct_of(line_id=BIGINT, league_id=BIGINT, game_date=DATE, player_id=BIGINT, player_name=STRING, pts=INT)
 
-    def updates(self, changes: DataFrame) -> DataFrame:
+    def updates(self, changes: DataFrame, batch_id: int) -> DataFrame:
         board = ["league_id", "game_date"]
         competes = ~F.col("is_guest") & F.isnotnull("pts")
         boards = changes.where(competes).select(*board)
-        entries = self.ledger.read().where(competes & (F.col("game_date") >= boards.agg(F.min("game_date")).scalar()))
+        entries = self._entries_near(changes, batch_id).where(competes)
 
         def standing(rows: DataFrame, *columns: str) -> DataFrame:
             return rows.groupBy(*columns).agg(total("sign")).where("sign > 0")
@@ -104,25 +122,24 @@ class DailyLeaders(LineStream):
         return self._replacing(boards, standing(among(entries, best), *self.schema.names))
 
 
-class CountryScoring(LineStream):
+class CountryScoring(CalendarStream):
     """Lines, players and points per week and country. Players without a known country share the null one."""
 
     line_columns = ("game_date", "player_id", "pts")
     keys = ("week_start", "country")
+    parts = Parts.by_month("week_start")
     schema = struct_of(week_start=DATE, country=STRING, line_count=BIGINT, player_count=BIGINT, pts=BIGINT)
 
     def __init__(self, spark: SparkSession, folder: str, profiles: DataFrame) -> None:
         super().__init__(spark, folder)
         self.countries = profiles.select("player_id", "country")
 
-    def updates(self, changes: DataFrame) -> DataFrame:
+    def updates(self, changes: DataFrame, batch_id: int) -> DataFrame:
         week = F.trunc("game_date", "week").alias("week_start")
         weeks = changes.select(week).distinct()
-        recent = F.col("game_date") >= weeks.agg(F.min("week_start")).scalar()
         # The weeks are bounded by the calendar. Lines are totalled per player before they meet the profiles.
         scoring = (
-            self.ledger.read()
-            .where(recent)
+            self._entries_near(changes, batch_id)
             .withColumn("week_start", week)
             .join(F.broadcast(weeks), "week_start", "left_semi")
             .groupBy("week_start", "player_id")
