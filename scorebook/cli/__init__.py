@@ -12,6 +12,7 @@ from scorebook.cli.commands import CommandError
 from scorebook.operators.conform import MissingColumnsError
 from scorebook.session import build_session
 from scorebook.sources.markers import ConcurrentWriteError
+from scorebook.sources.tables import LoadOrderError
 
 logger = logging.getLogger("scorebook")
 
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"scorebook {options.command}")
     try:
         options.run(spark, options)
-    except (CommandError, ConcurrentWriteError, MissingColumnsError) as error:
+    except (CommandError, ConcurrentWriteError, LoadOrderError, MissingColumnsError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -133,13 +133,16 @@ def build_parser() -> ArgumentParser:
     plays.add_argument("--input", required=True, metavar="FOLDER", help="the delivered logs, as Parquet")
     plays.add_argument("--folder", required=True, help="the folder of the play-by-play table")
 
+    command(commands.injuries, _feeds, _output)
+
     backfill = command(commands.backfill, _feeds, _output, _scope)
     backfill.add_argument("--first-day", **_DAY, required=True)
     backfill.add_argument("--last-day", **_DAY, required=True)
 
     command(commands.history, _dataset, _tables, _answer)
     command(commands.quarantine, _dataset, _tables, _answer)
-    command(commands.rollback, _dataset, _tables, _answer, _then_publish)
+    rollback = command(commands.rollback, _dataset, _tables, _answer, _then_publish)
+    rollback.add_argument("--run-date", **_DAY, help="the extract to withdraw, if a late one was loaded last")
     expired = command(commands.expired, _dataset, _tables)
     expired.add_argument("--keep", type=int, required=True, metavar="VERSIONS", help="how many must stay readable")
 

@@ -11,7 +11,7 @@ from scorebook.plans.archive import profiles_by_load
 from scorebook.quality import timeliness, values
 from scorebook.reports import dashboard, slices, versions
 from scorebook.sources.tables import VersionedTable
-from scorebook.streaming import arrivals, lookups, scoring
+from scorebook.streaming import arrivals, lookups, scoreboard, scoring
 
 DATASETS = {dataset.name: dataset for dataset in (STATS, PROFILES)}
 
@@ -22,6 +22,7 @@ STREAMS = {
     "season-totals": ("game_log", scoring.SeasonTotals),
     "daily-leaders": ("game_log", scoring.DailyLeaders),
     "country-scoring": ("game_log", scoring.CountryScoring),
+    "live-scores": ("plays", scoreboard.LiveScores),
     "profile-cache": ("profile_responses", lookups.ProfileCache),
     "lookup-alerts": ("profile_responses", lookups.LookupAlerts),
 }

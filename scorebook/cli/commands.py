@@ -13,19 +13,20 @@ from scorebook.jobs import extracts, loads, revisions, screening
 from scorebook.jobs.dashboard import Edition
 from scorebook.jobs.datasets import PROFILES, STATS
 from scorebook.jobs.history import backfill_standings
+from scorebook.jobs.injuries import store_injury_spells
 from scorebook.jobs.rollback import withdraw_last_load
 from scorebook.jobs.setup import create_tables
 from scorebook.operators.lookup import among
-from scorebook.plans.lines import Scope
+from scorebook.plans.lines import Scope, current_lines
 from scorebook.plans.possessions import possessions, team_efficiency
 from scorebook.queries import available_queries, parameters
-from scorebook.reports.dashboard import run_sql
-from scorebook.schemas import PLAYS
-from scorebook.sources.catalog import CatalogTable, merge_into
+from scorebook.schemas import FEEDS
+from scorebook.sources.catalog import CatalogTable, merge_into, offer_versions
 from scorebook.sources.csv_files import export_csv, read_whole_files
 from scorebook.sources.feeds import read_feed, stream_feed
 from scorebook.sources.landing import LandingZone
 from scorebook.streaming.arrivals import ArrivalLoader
+from scorebook.streaming.scoreboard import LiveScores
 from scorebook.streaming.scoring import CountryScoring
 
 
@@ -132,6 +133,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         job = partial(job, bucket=options.bucket)
     elif job is CountryScoring:
         job = partial(job, profiles=_tables(spark, options)[PROFILES.name].read())
+    elif job is LiveScores:
+        job = partial(job, games=read_feed(spark, options.data, "games"))
     source = stream_feed(spark, options.data, feed, options.files_per_batch)
     job(spark, options.folder).start(source, options.interval).awaitTermination()
 
@@ -149,11 +152,17 @@ def store(spark: SparkSession, options: Namespace) -> None:
 
 def plays(spark: SparkSession, options: Namespace) -> None:
     """Merge play-by-play logs into their table, and give the possession figures of their games."""
-    delivery = spark.read.schema(PLAYS).parquet(options.input)
+    delivery = spark.read.schema(FEEDS["plays"]).parquet(options.input)
     stored = revisions.load_plays(delivery, options.folder).read()
     _answer(team_efficiency(possessions(among(stored, delivery.select("game_id")))), options)
 
 
+def injuries(spark: SparkSession, options: Namespace) -> None:
+    """Bring the table of injury spells up to date with the reports."""
+    reports, games = (read_feed(spark, options.data, feed) for feed in ("injury_reports", "games"))
+    store_injury_spells(reports, games, current_lines(_game_log(spark, options)), options.output)
+
+
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Store the scoring standings for every day of a period."""
     game_log = _game_log(spark, options)
@@ -172,7 +181,7 @@ def quarantine(spark: SparkSession, options: Namespace) -> None:
 
 def rollback(spark: SparkSession, options: Namespace) -> None:
     """Withdraw a table's newest load, and list the players that it had written."""
-    _answer(withdraw_last_load(_table(spark, options)), options)
+    _answer(withdraw_last_load(_table(spark, options), run_date=options.run_date), options)
     _publish(spark, options)
 
 
@@ -194,7 +203,7 @@ def export(spark: SparkSession, options: Namespace) -> None:
     table = _table(spark, options)
     rows = table.read(table.version_as_of(options.as_of))
     if options.output:
-        print(export_csv(rows, options.output))
+        export_csv(rows, options.output)
     else:
         merge_into(rows, options.merge_into, DATASETS[options.dataset].keys)
 
@@ -202,11 +211,9 @@ def export(spark: SparkSession, options: Namespace) -> None:
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Answer SQL over the curated tables and their earlier states."""
     tables = _tables(spark, options)
-    views = {table.name_parts[-1]: table.read() for table in tables.values()}
-    for view, dataset, when in options.snapshot:
-        table = tables[dataset]
-        views[view] = table.read(table.version_as_of(when) if isinstance(when, date) else when)
-    _answer(run_sql(spark, options.statement, dict(options.param), views), options)
+    current = {table.name_parts[-1]: (table, None) for table in tables.values()}
+    offer_versions(current | {view: (tables[dataset], when) for view, dataset, when in options.snapshot})
+    _answer(spark.sql(options.statement, args=dict(options.param)), options)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:

@@ -17,23 +17,36 @@ from scorebook.functions.measures import total
 from scorebook.jobs import extracts, history, profile_changes, revisions, setup, uploads
 from scorebook.jobs.dashboard import Edition
 from scorebook.jobs.datasets import PROFILES, STATS, STATS_BY_SEASON, Dataset
+from scorebook.jobs.injuries import store_injury_spells
 from scorebook.jobs.loads import load_landed, load_log, load_records
 from scorebook.jobs.rollback import withdraw_last_load
 from scorebook.jobs.screening import quarantine
 from scorebook.operators.concurrency import concurrently
 from scorebook.plans.archive import current_profiles, profiles_by_load
+from scorebook.plans.folder import FeedFolder
 from scorebook.plans.lines import Scope
+from scorebook.plans.possessions import possessions, team_efficiency
 from scorebook.plans.queries import MARCH_SCOPE
 from scorebook.plans.stats import SUMMARY_COLUMNS
 from scorebook.reports.versions import points_added
 from scorebook.schemas import PLAYER_DETAILS
 from scorebook.season import APRIL_REPORT, MARCH_REPORT, PREVIOUS_SEASON, REGULAR_SEASON, SEASON, SEASON_START
-from scorebook.sources.catalog import DEFAULT_CATALOG, CatalogTable, create_database
+from scorebook.sources.catalog import DEFAULT_CATALOG, CatalogTable, create_database, offer_versions
 from scorebook.sources.csv_files import export_csv, read_export
 from scorebook.sources.feeds import read_feed
 from scorebook.sources.landing import LandingZone
 from scorebook.sources.scratch import new_folder
-from scorebook.sources.tables import VersionedTable
+from scorebook.sources.tables import Change, VersionedTable
+
+POINTS_ADDED_BY_COUNTRY = """
+SELECT profile.country, count(*) AS player_count, sum(march.pts) AS pts_march, sum(april.pts) AS pts_april,
+       sum(april.pts) - sum(march.pts) AS new_pts_scored
+FROM march_stats AS march
+JOIN april_stats AS april USING (player_id)
+LEFT JOIN march_profiles AS profile USING (player_id)
+WHERE march.gp >= :min_games AND march.pts IS NOT NULL AND april.pts IS NOT NULL
+GROUP BY profile.country
+"""
 
 
 def _land_archive(spark: SparkSession, data_dir: str, dataset: Dataset) -> LandingZone:
@@ -144,6 +157,23 @@ def snapshot_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return points_added(march, april).withColumnsRenamed({"pts_before": "pts_march", "pts_after": "pts_april"})
 
 
+def time_travel_sql(spark: SparkSession, data_dir: str, min_games: int = 10) -> DataFrame:
+    """The points that each country's regular players added from March to April, asked in SQL over stored versions."""
+    stats, profiles = concurrently(spark, [partial(_load_archive, spark, data_dir, kind) for kind in (STATS, PROFILES)])
+    march = {"march_stats": (stats, MARCH_REPORT), "march_profiles": (profiles, MARCH_REPORT)}
+    offer_versions(march | {"april_stats": (stats, APRIL_REPORT)})
+    return spark.sql(POINTS_ADDED_BY_COUNTRY, args={"min_games": min_games})
+
+
+def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile table after the newest extract is upserted into a stored table of the earlier ones."""
+    records, table = read_feed(spark, data_dir, "raw_metadata"), VersionedTable(spark, new_folder(spark, "profiles"))
+    is_newest = F.col("run_date") == records.agg(F.max("run_date")).scalar()
+    earlier = table.overwrite(current_profiles(records.where(~is_newest)))
+    table.commit(earlier, current_profiles(records.where(is_newest)), Change(upsert_on=PROFILES.keys))
+    return table.read()
+
+
 def upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stats table's load log."""
     return load_log(_load_archive(spark, data_dir, STATS)).drop("version")
@@ -211,6 +241,18 @@ def game_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def play_by_play_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's possessions and ratings per game, from the stored table of current plays."""
+    stored = revisions.load_plays(read_feed(spark, data_dir, "plays"), new_folder(spark, "plays"))
+    return team_efficiency(possessions(stored.read()))
+
+
+def injury_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored spells of injury, with how late each player returned and how many games they missed."""
+    data, path = FeedFolder(spark, data_dir), new_folder(spark, "injury_spells")
+    return store_injury_spells(data.feed("injury_reports"), data.feed("games"), data.lines, path).read()
+
+
 def season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals of every player in every season and season type."""
     game_log = read_feed(spark, data_dir, "game_log")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.conform import conform
 from scorebook.operators.latest import latest_per_key
 from scorebook.operators.lookup import Lookup
-from scorebook.schemas import PLAYS
+from scorebook.schemas import FEEDS
 from scorebook.sources.scratch import materialize
 from scorebook.sources.tables import Change, VersionedTable
 
@@ -28,8 +28,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_plays(delivery: DataFrame, path: str) -> VersionedTable:
-    """Merge delivered play-by-play logs, with the columns of ``PLAYS``, into the table of current plays."""
-    return upsert_revisions(conform(delivery, PLAYS), path, ["game_id", "play_number"])
+    """Merge delivered play-by-play logs into the table of current plays."""
+    return upsert_revisions(conform(delivery, FEEDS["plays"]), path, ["game_id", "play_number"])
 
 
 def upsert_revisions(delivery: DataFrame, path: str, key: Sequence[str]) -> VersionedTable:

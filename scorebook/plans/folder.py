@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.plans import archive
 from scorebook.plans.lines import current_lines
+from scorebook.plans.possessions import current_plays
+from scorebook.schemas import PLAYER_STATS, RATES
 from scorebook.sources.feeds import read_feed
 
 
@@ -27,6 +29,11 @@ class FeedFolder:
         """The current box-score lines."""
         return current_lines(self.feed("game_log"))
 
+    @property
+    def plays(self) -> DataFrame:
+        """The current plays."""
+        return current_plays(self.feed("plays"))
+
     @property
     def stats(self) -> DataFrame:
         """The stats table after all loads, without the ranks of its rates."""
@@ -37,6 +44,12 @@ class FeedFolder:
         """The rates in the stats table after all loads, with their stored ranks."""
         return archive.current_rate_ranks(self.feed("raw_stats"))
 
+    @property
+    def ranked_stats(self) -> DataFrame:
+        """The stats table after all loads, with all its 81 columns in their order."""
+        ranks = self.rate_ranks.drop("ingestion_date", *RATES)
+        return self.stats.join(ranks, "player_id").selectExpr(*PLAYER_STATS.names)
+
     @property
     def profiles(self) -> DataFrame:
         """The profile table after all loads."""

@@ -1,4 +1,4 @@
-"""From play-by-play logs to possessions, and from those to figures that do not depend on a game's pace."""
+"""From play-by-play logs to running scores and possessions, and to figures that do not depend on a game's pace."""
 
 from __future__ import annotations
 
@@ -6,10 +6,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.measures import ratio, total
+from scorebook.operators.latest import latest_per_key
+from scorebook.operators.lookup import Lookup
 from scorebook.operators.timeline import Timeline
 
 # The actions that only the team with the ball can make. Others, such as fouls, say nothing about who has it.
-BALL_ACTIONS = ("shot", "free_throw", "rebound", "turnover")
+BALL_ACTIONS = ("two_pointer", "three_pointer", "free_throw", "rebound", "turnover")
+
+_GAME, _ORDER = ["game_id"], ["play_number"]
+
+
+def current_plays(deliveries: DataFrame) -> DataFrame:
+    """Each play once, at its highest revision."""
+    return latest_per_key(deliveries, [*_GAME, *_ORDER], ["revision"])
+
+
+def with_margins(plays: DataFrame, games: DataFrame) -> DataFrame:
+    """The current plays of the listed games, with the further columns of ``games`` and the state after each.
+
+    ``home_pts`` and ``away_pts`` are what the play scores, ``home_margin`` is the home team's lead after it, and
+    ``clock`` is the latest playing time logged so far.
+    """
+    listed = Lookup.of(games, _GAME).attach(plays, how="inner")
+    scored = listed.selectExpr(
+        "*",
+        "if(team_id = home_team_id, coalesce(pts, 0), 0L) AS home_pts",
+        "if(team_id = away_team_id AND team_id != home_team_id, coalesce(pts, 0), 0L) AS away_pts",
+    )
+    swing = F.col("home_pts") - F.col("away_pts")
+    so_far = {"home_margin": (F.sum, swing), "clock": (F.max, F.col("elapsed_secs"))}
+    earlier = Timeline.computed(scored, _GAME, _ORDER).earlier(so_far)
+    return earlier.withColumns(
+        {"home_margin": F.coalesce("home_margin", F.lit(0)) + swing, "clock": F.greatest("clock", "elapsed_secs")}
+    )
 
 
 def possessions(plays: DataFrame) -> DataFrame:
@@ -17,15 +46,15 @@ def possessions(plays: DataFrame) -> DataFrame:
 
     A rebound that opens a possession is a defensive one. Any other is offensive and lets it go on.
     """
-    counts = [f"{action}s" for action in BALL_ACTIONS]
     actions = plays.where(F.col("action").isin(*BALL_ACTIONS)).dropna(subset=["team_id", "period"])
     counted = actions.selectExpr(
         *("game_id", "period", "play_number", "team_id", "pts"),
-        *[f"int(action = '{action}') AS {action}s" for action in BALL_ACTIONS],
+        "int(action LIKE '%pointer') AS shots",
+        *[f"int(action = '{action}') AS {action}s" for action in ("free_throw", "rebound", "turnover")],
     )
     # The play number alone sets the order; naming rebounds after it only brings that count along in `first`.
-    runs = Timeline(counted, ["game_id", "period"], ["play_number", "rebounds"]).runs("team_id", ["pts", *counts])
-    return runs.selectExpr(
+    timeline = Timeline(counted, ["game_id", "period"], ["play_number", "rebounds"])
+    return timeline.runs("team_id", ["pts", "shots", "free_throws", "rebounds", "turnovers"]).selectExpr(
         "game_id",
         "period",
         "run_number AS possession_number",
@@ -37,6 +66,32 @@ def possessions(plays: DataFrame) -> DataFrame:
     )
 
 
+def matchups(plays: DataFrame) -> DataFrame:
+    """Per season, the ``possessions`` and ``pts`` of each ``attack`` against each ``defence``, from stored plays.
+
+    Both are a team_id with its five sorted players. At a possession's last play, the attack is its team's latest
+    lineup and the defence the latest of any other team. A possession counts only if both name five players.
+    """
+    five = "if(size(on_court) = 5 AND size(array_compact(on_court)) = 5, array_sort(on_court), NULL)"
+    lineups = plays.where("action = 'lineup' AND team_id IS NOT NULL").selectExpr(
+        *_GAME, *_ORDER, "team_id", f"struct(play_number, struct(team_id, {five} AS players) AS side) AS lineup"
+    )
+    # Where the teams take turns, the lineup before is the latest of another team, and stays so until the next turn.
+    lineups = Timeline(lineups, _GAME, _ORDER).earlier({"before": (F.max, F.col("lineup"))})
+    lineups = lineups.withColumn("before", F.expr("if(before.side.team_id != team_id, before, NULL)"))
+
+    ends = possessions(plays).selectExpr(*_GAME, "last_play AS play_number", "team_id", "pts")
+    events = ends.join(plays.select(*_GAME, *_ORDER, "season"), [*_GAME, *_ORDER]).unionByName(lineups, True)
+    latest = {"latest": (F.max, F.col("lineup")), "other": (F.max, F.col("before"))}
+    events = Timeline.computed(events, _GAME, _ORDER).earlier(latest)
+    events = Timeline.computed(events, [*_GAME, "team_id"], _ORDER).earlier({"own": (F.max, F.col("lineup"))})
+    sides = events.where("lineup IS NULL").selectExpr(
+        "season", "pts", "own.side AS attack", "if(latest.side.team_id != team_id, latest.side, other.side) AS defence"
+    )
+    complete = sides.where("attack.players IS NOT NULL AND defence.players IS NOT NULL")
+    return complete.groupBy("season", "attack", "defence").agg(F.count("*").alias("possessions"), total("pts"))
+
+
 def team_efficiency(by_possession: DataFrame) -> DataFrame:
     """Per game and team: the points scored and allowed per 100 possessions, and how possessions were used."""
     of_game = Window.partitionBy("game_id")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators import merge
 from scorebook.operators.ranking import add_ranks
 from scorebook.plans import archive, lines, profiles, stats, totals, uploads
 from scorebook.plans.folder import FeedFolder
@@ -155,11 +154,3 @@ def height_cm(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_kg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived weight as delivered and in kilograms."""
     return _raw_beside_clean(spark, data_dir, weight_kg="weight")
-
-
-def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the newest profile load: the table that merging it onto the earlier ones gives."""
-    records = read_feed(spark, data_dir, "raw_metadata")
-    is_newest = F.col("run_date") == records.agg(F.max("run_date")).scalar()
-    stored, incoming = (archive.current_profiles(records.where(part)) for part in (~is_newest, is_newest))
-    return merge.upsert(stored, incoming, ["player_id"])

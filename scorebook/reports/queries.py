@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.plans import archive
 from scorebook.plans.folder import FeedFolder
-from scorebook.reports import dashboard, estimates, form, slices, teammates, versions
+from scorebook.reports import dashboard, estimates, form, lineups, slices, teammates, versions
 
 REGULARS_FROM_ABROAD = """
 SELECT player_id, stats.player_name, profile.country, stats.gp, stats.pts_per_game
@@ -59,7 +59,7 @@ def view_sql(spark: SparkSession, data_dir: str, min_games: int = 10, home_count
     """The regular players from abroad, asked in SQL with parameters."""
     data = FeedFolder(spark, data_dir)
     parameters = {"min_games": min_games, "home_country": home_country}
-    views = {"player_stats": data.stats, "player_metadata": data.profiles}
+    views = {"player_stats": data.ranked_stats, "player_metadata": data.profiles}
     return dashboard.run_sql(spark, REGULARS_FROM_ABROAD, parameters, views)
 
 
@@ -181,3 +181,8 @@ def approx_game_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-exact table-wide ranks on minutes and fantasy points."""
     return estimates.approximate_ranks(FeedFolder(spark, data_dir).stats)
+
+
+def lineup_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much each five-player lineup outscores its opponents per 100 possessions."""
+    return lineups.lineup_ratings(FeedFolder(spark, data_dir).plays)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -98,19 +99,6 @@ PLAYER_METADATA = struct_of(
     weight_kg=DOUBLE,
 )
 
-# A play-by-play log. Plays are numbered in order within their game, and a correction has a higher revision.
-PLAYS = struct_of(
-    game_id=BIGINT,
-    play_number=INT,
-    revision=INT,
-    season=STRING,
-    game_date=DATE,
-    period=INT,
-    team_id=BIGINT,
-    action=STRING,
-    pts=INT,
-)
-
 # The input feeds, by table name.
 FEEDS = {
     "game_log": struct_of(
@@ -168,4 +156,28 @@ FEEDS = {
         blk_weight=DOUBLE,
         tov_weight=DOUBLE,
     ),
+    "plays": struct_of(
+        game_id=BIGINT,
+        play_number=INT,
+        revision=INT,
+        published_at=TIMESTAMP,
+        season=STRING,
+        game_date=DATE,
+        period=INT,
+        elapsed_secs=INT,
+        team_id=BIGINT,
+        player_id=BIGINT,
+        action=STRING,
+        pts=INT,
+        on_court=ArrayType(BIGINT),
+    ),
+    "injury_reports": struct_of(
+        report_id=BIGINT,
+        player_id=BIGINT,
+        team_id=BIGINT,
+        reported_at=TIMESTAMP,
+        status=STRING,
+        injury=STRING,
+        expected_return=DATE,
+    ),
 }

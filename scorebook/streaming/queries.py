@@ -17,6 +17,7 @@ from scorebook.sources.scratch import new_folder
 from scorebook.sources.tables import VersionedTable
 from scorebook.streaming.arrivals import ArrivalLoader, NoticeRouter, UploadBursts
 from scorebook.streaming.lookups import LookupAlerts, ProfileCache
+from scorebook.streaming.scoreboard import LiveScores
 from scorebook.streaming.scoring import CountryScoring, DailyLeaders, SeasonTotals
 
 
@@ -77,3 +78,9 @@ def stream_lookup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile service's failures over a sliding hour, with outages flagged."""
     alerts = LookupAlerts(spark, new_folder(spark, "lookup_alerts"))
     return alerts.catch_up(stream_feed(spark, data_dir, "profile_responses"))
+
+
+def stream_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's score, largest leads and lead changes, revised as plays and their corrections arrive."""
+    scores = LiveScores(spark, new_folder(spark, "live_scores"), FeedFolder(spark, data_dir).feed("games"))
+    return scores.catch_up(stream_feed(spark, data_dir, "plays"))

@@ -66,6 +66,8 @@ def feeds(seed=1):
             for vote_id in range(12)
         ],
         "scoring_rules": [{"scheme": ""}, {"scheme": "it's", "pts_weight": 0.5, "tov_weight": -2.25}],
+        "plays": _plays(dice, games),
+        "injury_reports": _injury_reports(dice),
     }
 
 
@@ -198,3 +200,47 @@ def _notices(dice):
         notices += [notice] * dice.choice([1, 1, 3])
     dice.shuffle(notices)
     return notices
+
+
+def _plays(dice, games):
+    actions = ["two_pointer", "three_pointer", "free_throw", "turnover", "rebound", "lineup"] * 3
+    actions += ["foul", "void", "LINEUP", None]
+    deliveries = []
+    for play_number in range(-3, 900):
+        game = dice.choice(games[:24] + [games[9]] * 12)
+        for revision in dice.sample(range(1, 4), dice.choice([1, 1, 1, 2])):
+            five = dice.choices(PLAYERS[10:22], k=5)
+            play = game | {
+                "play_number": play_number,
+                "revision": revision,
+                "published_at": datetime(2025, 3, 1),
+                "season": dice.choice([game["season"]] * 9 + ["2023-24"]),
+                "period": dice.choice([1 + play_number // 250] * 9 + [2]),
+                "elapsed_secs": dice.choice([3 * play_number] * 8 + [None, 9999]),
+                "team_id": dice.choice([game["home_team_id"], game["away_team_id"]] * 9 + [77, None]),
+                "player_id": dice.choice(PLAYERS),
+                "action": dice.choice(actions),
+                "pts": dice.choice([0, 0, 0, 1, 2, 2, 3, -1, None]),
+                "on_court": dice.choice([five] * 20 + [None, [], five[:4], [*five, 7], [*five[:4], None]]),
+            }
+            deliveries += [play] * dice.choice([1, 1, 1, 2])
+    dice.shuffle(deliveries)
+    return deliveries
+
+
+def _injury_reports(dice):
+    statuses = ["out", "doubtful", "questionable", "probable", " OUT ", "available", "available", "Available "]
+    deliveries = []
+    for report_id in range(300):
+        moment = datetime(2025, 2, 10, dice.choice([0, 23])) + timedelta(dice.randrange(40))
+        report = {
+            "report_id": report_id,
+            "player_id": dice.choice(PLAYERS),
+            "team_id": dice.choice([*TEAMS, None]),
+            "reported_at": moment,
+            "status": dice.choice(statuses * 2 + ["", "day-to-day", "\tout", None]),
+            "injury": dice.choice(["ankle", " Knee", None]),
+            "expected_return": dice.choice([None, moment.date() + timedelta(dice.randrange(-3, 9))]),
+        }
+        deliveries += [report] * dice.choice([1, 1, 2])
+    return deliveries

@@ -10,13 +10,12 @@ import pytest
 from scorebook.cli import choices, main
 from scorebook.jobs.dashboard import Edition
 from scorebook.jobs.extracts import land_archive
-from scorebook.schemas import PLAYS, PROFILE_COLUMNS
+from scorebook.schemas import PROFILE_COLUMNS
 from scorebook.sources.csv_files import read_export
-from scorebook.sources.literals import literal_table
 from scorebook.sources.tables import VersionedTable
 from scorebook.statements import statement
 from scorebook.streaming.arrivals import NoticeRouter
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, feed, rows_of
 
 
 def run(command):
@@ -130,12 +129,18 @@ def test_backfill_from_the_stored_game_log(spark, tiny_data, empty_data, tmp_pat
 
 
 def test_plays(spark, tmp_path):
-    play = dict(zip(PLAYS.names, (1, 1, 1, "2024-25", date(2025, 3, 1), 1, 5, "shot", 3), strict=True))
-    literal_table(spark, PLAYS, [play]).write.parquet(f"{tmp_path}/in")
+    play = {"game_id": 1, "play_number": 1, "revision": 1, "season": "2024-25", "game_date": date(2025, 3, 1)}
+    play |= {"period": 1, "team_id": 5, "action": "three_pointer", "pts": 3}
+    feed(spark, "plays", [play]).write.parquet(f"{tmp_path}/in")
     assert run(f"plays --input {tmp_path}/in --folder {tmp_path}/table --output {tmp_path}/out") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out"), "team_id", "offensive_rating") == [(5, 300.0)]
 
 
+def test_injuries(spark, tiny_data, tmp_path):
+    assert run(f"injuries --data {tiny_data} --output {tmp_path}") == 0
+    assert_matches_sql(VersionedTable(spark, tmp_path).read(), tiny_data, statement("injury_spells"))
+
+
 def test_a_query_prints_its_answer_and_the_help_lists_all(spark, tiny_data, capsys):
     assert run(f"query top_scorer --data {tiny_data}") == 0
     assert "pts_per_game" in capsys.readouterr().out

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from scorebook.functions.responses import RECORD_LIST
 from scorebook.jobs import extracts, history, profile_changes, queries, revisions, uploads
 from scorebook.jobs.dashboard import Edition
+from scorebook.jobs.injuries import store_injury_spells
 from scorebook.plans.archive import profiles_by_load
 from scorebook.plans.lines import ALL_GAMES, Scope, lines_in_scope
 from scorebook.plans.possessions import possessions, team_efficiency
 from scorebook.quality.values import quarantine_rule_breakers
-from scorebook.schemas import PLAYER_METADATA, PLAYER_STATS, PLAYS, PROFILE_COLUMNS, STATS_COLUMNS
+from scorebook.schemas import PLAYER_METADATA, PLAYER_STATS, PROFILE_COLUMNS, STATS_COLUMNS
 from scorebook.sources.feeds import read_feed
 from scorebook.sources.landing import LandingZone
 from scorebook.sources.literals import literal_table
@@ -119,17 +120,18 @@ def test_a_moved_line_rewrites_only_the_months_that_it_leaves_and_enters(spark,
 
 
 def test_possessions_follow_the_ball_through_a_corrected_log(spark, tmp_path, either_size):
+    shot = "two_pointer"
     log = [
-        *[(1, 1, "shot", 0), (1, 1, "rebound", 0), (1, 2, "foul", 0), (1, 1, "shot", 2), (1, 1, "free_throw", 1)],
-        *[(1, 2, "shot", 0), (1, None, "timeout", None), (1, 1, "rebound", 0), (1, 1, "turnover", 0)],
-        *[(1, 2, "shot", 0), (1, 2, "rebound", 0), (1, 2, "shot", 0), (1, 2, "rebound", None), (1, 2, "shot", 2)],
-        (2, 2, "shot", 2),
+        *[(1, 1, shot, 0), (1, 1, "rebound", 0), (1, 2, "foul", 0), (1, 1, shot, 2), (1, 1, "free_throw", 1)],
+        *[(1, 2, shot, 0), (1, None, "timeout", None), (1, 1, "rebound", 0), (1, 1, "turnover", 0)],
+        *[(1, 2, shot, 0), (1, 2, "rebound", 0), (1, 2, shot, 0), (1, 2, "rebound", None), (1, 2, shot, 2)],
+        (2, 2, shot, 2),
     ]
     game = {"game_id": 1, "season": "2024-25", "game_date": FIRST, "revision": 1}
     fields = ("period", "team_id", "action", "pts")
     plays = [game | dict(zip(fields, play, strict=True), play_number=number) for number, play in enumerate(log)]
-    revisions.load_plays(literal_table(spark, PLAYS, [plays[-1] | {"revision": 2, "pts": 3}]), tmp_path)
-    stored = revisions.load_plays(literal_table(spark, PLAYS, plays * 2), tmp_path)
+    revisions.load_plays(feed(spark, "plays", [plays[-1] | {"revision": 2, "pts": 3}]), tmp_path)
+    stored = revisions.load_plays(feed(spark, "plays", plays * 2), tmp_path)
 
     assert rows_of(team_efficiency(possessions(stored.read()))) == [
         (1, 1, 2, 3, 1, 1, 3, 150.0, 500 / 3, 0.5),
@@ -166,6 +168,14 @@ def test_only_changed_profiles_are_written(spark, tmp_path):
     assert changes == [(0, FIRST, 0), (1, THIRD, 1), (2, THIRD, 0)]
 
 
+def test_a_late_extract_adds_its_new_profiles_and_changes_no_other(spark, tmp_path):
+    for day, countries in [(THIRD, {"1": "new"}), (FIRST, {"1": "old", "2": "late"}), (SECOND, {"1": "older"})]:
+        records = [{"run_date": day, "player_id": player, "country": name} for player, name in countries.items()]
+        cleaned = profiles_by_load(archive(spark, "raw_metadata", *records))
+        stored = profile_changes.upsert_changed_profiles(cleaned, tmp_path)
+    assert rows_of(stored.read(), "player_id", "country", "change_count") == [(1, "new", 0), (2, "late", 0)]
+
+
 def test_changed_profiles_can_be_loaded_in_parts(spark, awkward_data, tmp_path):
     cleaned = profiles_by_load(read_feed(spark, awkward_data, "raw_metadata"))
     profile_changes.upsert_changed_profiles(cleaned.where(F.col("run_date") <= FIRST), tmp_path)
@@ -193,6 +203,30 @@ def test_the_upload_table_gains_columns_and_loses_none(spark, tmp_path):
     assert "jersey" not in stored.read(1).columns
 
 
+def test_a_junk_header_does_not_stop_the_good_uploads(spark, tmp_path):
+    junk = upload(spark, 1, ",".join(f"junk{number}" for number in range(5001)) + "\n1,2\n")
+    stored = uploads.merge_uploads(junk.union(upload(spark, 2, "PLAYER_ID,JERSEY\n2,23\n")), tmp_path)
+    assert rows_of(stored.read(), "player_id", "jersey") == [(2, "23")]
+
+
+def test_injury_spells_end_with_an_all_clear_and_count_missed_games(spark, tmp_path):
+    statuses = [(1, " OUT", None), (2, "doubtful", SECOND), (2, "sore", None), (4, "available", None), (5, "out", None)]
+    reports = [
+        {"report_id": number, "player_id": 1, "team_id": 1, "reported_at": datetime(2025, 3, day, 9)}
+        | {"status": status, "expected_return": expected}
+        for number, (day, status, expected) in enumerate(statuses)
+    ]
+    games = [
+        {"game_id": day, "game_date": date(2025, 3, day), "home_team_id": 1, "home_pts": 90, "away_pts": score}
+        for day, score in [(1, 80), (2, 80), (3, None), (4, 80), (6, 80)]
+    ]
+    inputs = feed(spark, "injury_reports", reports * 2), feed(spark, "games", games), game_log(spark, {"game_id": 2})
+    store_injury_spells(*inputs, tmp_path)
+    spells = store_injury_spells(*inputs, tmp_path).read().drop("player_id", "team_id", "injury")
+    assert rows_of(spells) == [(0, FIRST, date(2025, 3, 4), 2, 2, 1), (4, date(2025, 3, 5), None, 1, None, 1)]
+    assert rows_of(VersionedTable(spark, tmp_path / "quarantine").read(), "status") == [("sore",)]
+
+
 def test_no_record_of_a_refused_upload_is_stored(spark, tmp_path):
     complete = ",".join(reversed(PROFILE_COLUMNS)) + "\n" + "," * 11 + "1\n"
     uploads.conform_uploads(upload(spark, 1, complete).union(upload(spark, 2, "PLAYER_ID\n2\n")), tmp_path)

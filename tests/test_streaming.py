@@ -11,11 +11,13 @@ from scorebook.plans.folder import FeedFolder
 from scorebook.plans.notices import DEFAULT_BUCKET, DETAIL_TYPE, EVENT_NAME, EVENT_SOURCE
 from scorebook.sources.feeds import stream_feed
 from scorebook.sources.landing import LandingZone
+from scorebook.sources.parts import IDS_PER_PART
 from scorebook.sources.tables import VersionedTable
 from scorebook.statements import statement
 from scorebook.streaming.arrivals import ArrivalLoader, NoticeRouter, UploadBursts
 from scorebook.streaming.logs import LineLedger
 from scorebook.streaming.lookups import LookupAlerts, ProfileCache
+from scorebook.streaming.scoreboard import LiveScores
 from scorebook.streaming.scoring import CountryScoring, DailyLeaders, SeasonTotals
 from tests import awkward
 from tests.support import archive, assert_same_rows, game_log, rows_of, run_sql, write_feed
@@ -39,6 +41,10 @@ def country_scoring(spark, folder, data_dir):
     return CountryScoring(spark, folder, FeedFolder(spark, data_dir).profiles)
 
 
+def live_scores(spark, folder, data_dir):
+    return LiveScores(spark, folder, FeedFolder(spark, data_dir).feed("games"))
+
+
 STREAMS = {
     "stream_upsert": ("arrival_events", loader(STATS)),
     "stream_metadata_upsert": ("arrival_events", loader(PROFILES)),
@@ -47,6 +53,7 @@ STREAMS = {
     "stream_season_totals": ("game_log", plain(SeasonTotals)),
     "stream_daily_leaders": ("game_log", plain(DailyLeaders)),
     "stream_country_scoring": ("game_log", country_scoring),
+    "stream_live_scores": ("plays", live_scores),
     "stream_profile_cache": ("profile_responses", plain(ProfileCache)),
     "stream_lookup_alerts": ("profile_responses", plain(LookupAlerts)),
 }
@@ -113,7 +120,32 @@ def test_folding_the_ledger_keeps_its_balance(spark, tmp_path):
     assert rows_of(ledger.read(), "pts", "sign") == [(3, -1), (3, 1), (4, 1)]
 
 
-def notice(event_id, key, minute=0):
+def test_a_correction_reads_and_rewrites_only_its_own_parts(spark, tmp_path, monkeypatch):
+    leaders = DailyLeaders(spark, tmp_path)
+    leaders.ledger.max_folders = leaders.entries.max_folders = leaders.table.max_layers = 2
+    lines = [{"line_id": month * IDS_PER_PART, "game_date": date(2025, month, 15), "pts": 9} for month in (1, 2, 3)]
+    leaders.apply(game_log(spark, *lines), batch_id=0)
+    tables = [leaders.ledger.table, leaders.entries.table, leaders.table.layers]
+    others = {file for table in tables for file in sorted(table.read().inputFiles())[1:]}
+
+    scanned, read = set(), VersionedTable.read
+
+    def watched_read(*arguments):
+        rows = read(*arguments)
+        scanned.update(rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "read", watched_read)
+        for batch_id in (1, 2):
+            leaders.apply(game_log(spark, lines[0] | {"revision": batch_id + 1, "pts": batch_id}), batch_id)
+    assert len(others) == 6 and scanned and not scanned & others
+    assert others < {file for table in tables for file in table.read().inputFiles()}
+    assert [len(table.version().folders) for table in tables] == [4, 4, 4]
+    assert rows_of(leaders.read(), "pts") == [(2,), (9,), (9,)]
+
+
+def notice(event_id, key, minute=0, event_name=EVENT_NAME):
     moment = datetime(2025, 3, 3, 12 + minute // 60, minute % 60)
     return {
         "event_id": event_id,
@@ -121,7 +153,7 @@ def notice(event_id, key, minute=0):
         "received_at": moment,
         "event_source": EVENT_SOURCE,
         "detail_type": DETAIL_TYPE,
-        "detail": {"event_name": EVENT_NAME, "bucket_name": DEFAULT_BUCKET, "object_key": key},
+        "detail": {"event_name": event_name, "bucket_name": DEFAULT_BUCKET, "object_key": key},
     }
 
 
@@ -145,7 +177,22 @@ def test_the_notice_of_an_extracts_marker_loads_it(spark, tmp_path):
     zone.publish_all(archive(spark, "raw_metadata", {"run_date": date(2025, 3, 3), "player_id": "1"}))
     [marker] = tmp_path.glob("raw_metadata/*/_ready/*.json")
     assert rows_of(deliver(job, tmp_path, notice("ready", str(marker.relative_to(tmp_path)))), "player_id") == [(1,)]
-    assert [version.number for version in versions] == [0, 1]
+    # The first batch, the load at the second start, and the second batch, which finds nothing more to load.
+    assert [version.number for version in versions] == [0, 1, 1]
+
+
+@pytest.mark.parametrize("later_notices", [[], [notice("moved", "raw_metadata/2025-03-03/x", event_name="CopyObject")]])
+def test_a_notice_that_comes_before_its_extract_still_loads_it_after_a_restart(spark, tmp_path, later_notices):
+    zone = LandingZone(spark, tmp_path, "metadata")
+
+    def restarted():
+        return ArrivalLoader(tmp_path / "job", PROFILES, zone, VersionedTable(spark, tmp_path / "table"))
+
+    assert deliver(restarted(), tmp_path, notice("early", "raw_metadata/2025-03-03/part.csv")).isEmpty()
+    records = [{"run_date": date(2025, 3, day), "player_id": str(day)} for day in (3, 10)]
+    announced, _ = zone.publish_all(archive(spark, "raw_metadata", *records))
+    assert announced.folder.startswith(f"{tmp_path}/raw_metadata/2025-03-03/")
+    assert rows_of(deliver(restarted(), tmp_path, *later_notices), "player_id") == [(3,)]
 
 
 def test_a_running_stream_picks_up_new_files_and_folds_its_log(spark, tmp_path):
@@ -163,5 +210,5 @@ def test_a_running_stream_picks_up_new_files_and_folds_its_log(spark, tmp_path):
         running.stop()
     routed = rows_of(router.read(), "event_id", "dataset")
     assert routed == [("a", "stats"), ("b", "metadata"), ("c", "stats"), ("d", "stats")]
-    folders = [folder.rpartition("/")[2] for folder in router.log.table.version().folders]
+    folders = [folder.split("/")[2] for folder in router.log.table.version().folders]
     assert folders == ["dataset=metadata", "dataset=stats", "dataset=stats"]
