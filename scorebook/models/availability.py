@@ -1,7 +1,7 @@
 """Who will play in their team's coming games, and what they can be expected to score.
 
-No feed reports injuries, so they are read from the game log: a player who misses games that their team
-plays is out, and the longer the absence the likelier it is to go on.
+The latest injury report says the most. Many absences are never reported, so they are also read from the game
+log: a player who misses games that their team plays is out, and the longer the absence the likelier it is to go on.
 """
 
 from __future__ import annotations
@@ -22,30 +22,38 @@ from scorebook.models.fitting import (
     root_mean_squared_error,
 )
 from scorebook.models.games import LONGEST_REST
+from scorebook.models.teams import with_team_form
 from scorebook.operators.concurrency import concurrently
+from scorebook.operators.latest import latest_per_key
 from scorebook.operators.lookup import Lookup
+from scorebook.plans.injuries import AVAILABLE, INJURED, read_statuses
 from scorebook.sources.scratch import materialize
 
 # The share of free throws that end a possession, as usually assumed when possessions are not logged.
 POSSESSIONS_PER_FREE_THROW = 0.44
 # How many of a team's games count as recent.
 RECENT_GAMES = 5
+# All-clears go missing, so a report loses half its weight in this many days.
+REPORT_HALF_LIFE = 7
 
 
-def forecast_availability(lines: DataFrame, games: DataFrame, cutoff: datetime.date) -> Fitted:
+def forecast_availability(lines: DataFrame, games: DataFrame, reports: DataFrame, cutoff: datetime.date) -> Fitted:
     """For each game day after ``cutoff``, the chance that each of the team's players plays, and their points.
 
     A player belongs to the team of their latest earlier line of the season. ``expected_pts`` allows for
     the chance that they sit out. ``played`` and ``actual_pts`` are null for a game without a result. Both
     models are fitted to the days through ``cutoff``, and a row's features come from earlier days only.
     """
-    rows = materialize(_with_absences(_call_ups(lines, games)))
+    rows = materialize(_with_reports(_with_absences(_call_ups(lines, games)), reports))
     training = rows.where((F.col("game_date") <= cutoff) & F.isnotnull("played"))
 
     is_out = "int(games_missed > 0)"
     fitness = [is_out, "log1p(games_missed)", "recent_attendance", "season_attendance", "minutes", "rest"]
-    form = ["scoring", "scoring / appearances", "1 / appearances", "usage", "minutes", f"{is_out} * scoring"]
-    scored = training.where(f"played AND {plausible('actual_pts', 0, MOST_POINTS)} IS NOT NULL")
+    fitness += [f"if(status = '{status}', freshness, 0)" for status in (*INJURED, AVAILABLE)] + ["int(before_return)"]
+    form = ["scoring", "scoring / appearances", "1 / appearances", "usage", "minutes"]
+    setting = (is_out, "rest", "at_home", "opponent_form", f"if(status != '{AVAILABLE}', freshness, 0)")
+    form += [f"{circumstance} * scoring" for circumstance in setting]
+    scored = training.where("played AND actual_pts IS NOT NULL")
     chance, points, usual = concurrently(
         lines.sparkSession,
         [
@@ -55,7 +63,7 @@ def forecast_availability(lines: DataFrame, games: DataFrame, cutoff: datetime.d
         ],
     )
     forecast = rows.where(F.col("game_date") > cutoff).selectExpr(
-        *("player_id", "season", "game_date", "team_id", "games_missed"),
+        *("player_id", "season", "game_date", "team_id", "status", "games_missed", "rest", "at_home"),
         f"{chance} AS play_probability",
         f"{points} AS pts_if_playing",
         f"{chance} * {points} AS expected_pts",
@@ -81,17 +89,18 @@ def _call_ups(lines: DataFrame, games: DataFrame) -> DataFrame:
     A team's game days travel as one list, which the calendar bounds however many games it has. Each
     appearance takes the days up to the player's next one.
     """
-    sides = games.selectExpr(
+    sides = with_team_form(games).selectExpr(
         "season",
-        "explode(array(home_team_id, away_team_id)) AS team_id",
+        "stack(2, home_team_id, 1, away_form, away_team_id, 0, home_form) AS (team_id, at_home, opponent_form)",
         "game_date AS day",
         "coalesce(home_pts, away_pts) IS NOT NULL AS has_result",
     )
+    fixture = ("at_home", "opponent_form")
     calendars = (
         sides.groupBy("season", "team_id", "day")
-        .agg(F.bool_or("has_result").alias("has_result"))
+        .agg(F.bool_or("has_result").alias("has_result"), *[F.avg(name).alias(name) for name in fixture])
         .groupBy("season", "team_id")
-        .agg(F.collect_list(F.struct("day", "has_result")).alias("calendar"))
+        .agg(F.collect_list(F.struct("day", "has_result", *fixture)).alias("calendar"))
     )
     figures = {
         "scoring": plausible("pts", 0, MOST_POINTS),
@@ -121,7 +130,7 @@ def _call_ups(lines: DataFrame, games: DataFrame) -> DataFrame:
         .attach(appearances, spread_by=["player_id", "game_date"], how="inner")
         .selectExpr("*", f"inline({until_next})")
         .selectExpr(
-            *("player_id", "season", "day AS game_date", "team_id", "appearances", *figures),
+            *("player_id", "season", "day AS game_date", "team_id", "appearances", *figures, *fixture),
             "CASE WHEN day = next_date THEN true WHEN has_result THEN false END AS played",
             "CASE WHEN day = next_date THEN next_pts WHEN has_result THEN 0 END AS actual_pts",
             "game_date AS last_played",
@@ -146,3 +155,19 @@ def _with_absences(call_ups: DataFrame) -> DataFrame:
             "games_missed": F.count_if(~F.col("played")).over(since_last_played),
         }
     )
+
+
+def _with_reports(call_ups: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add what the player's latest report of an earlier day says. Both sides have a row per player and day at most."""
+    known = read_statuses(reports).where("fitness IS NOT NULL").withColumn("game_date", F.to_date("reported_at"))
+    daily = latest_per_key(known, ["player_id", "game_date"], ["reported_at", "report_id"])
+    report = F.struct(F.col("game_date").alias("day"), "fitness", "expected_return").alias("report")
+    events = call_ups.unionByName(daily.select("player_id", "game_date", report), allowMissingColumns=True)
+    so_far = Window.partitionBy("player_id").orderBy("game_date", F.isnotnull("report"))
+    informed = events.withColumn("latest", F.last("report", ignorenulls=True).over(so_far)).where("report IS NULL")
+    return informed.selectExpr(
+        *call_ups.columns,
+        "latest.fitness AS status",
+        f"pow(0.5, datediff(game_date, latest.day) / {REPORT_HALF_LIFE}) AS freshness",
+        f"coalesce(latest.fitness != '{AVAILABLE}' AND game_date < latest.expected_return, false) AS before_return",
+    )

@@ -1,4 +1,4 @@
-"""Fitting Spark ML models, with a fallback for when there is too little to learn from.
+"""Fitting Spark ML models to all the examples there are.
 
 Features, labels and fitted models are all SQL expressions. A model therefore scores rows in generated
 code, and can be logged or stored as the formula that it is.
@@ -19,10 +19,11 @@ from scorebook.functions.measures import ratio, total
 from scorebook.operators.lookup import Lookup
 from scorebook.operators.prefix import aggregate_higher
 
-# A regression needs this many examples per feature; with fewer, their mean is the better forecast.
-EXAMPLES_PER_FEATURE = 5
+# A regression's loss is quadratic up to this many times the distance from the median label within which four
+# fifths of the labels lie, and linear beyond. So many reweighted fits approach its minimum.
+HUBER_WIDTH, HUBER_PASSES = 4, 2
 
-# No line with more points, or more seconds played, than these is believed.
+# More points, or more seconds played, than these are taken for typing errors where a line serves as a feature.
 MOST_POINTS, MOST_SECONDS = 150, 6000
 
 
@@ -55,13 +56,22 @@ def linear_score(features: Sequence[str], weights: Iterable[float], intercept: f
 
 
 def fit_regression(examples: DataFrame, features: Sequence[str], label: str, shrinkage: float = 1e-3) -> str:
-    """Fit a ridge regression by its normal equations, and return its prediction."""
-    summary = examples.selectExpr("count(*)", f"avg({label})", f"min({label}) < max({label})")
-    count, mean, varies = summary.first()
-    if count < EXAMPLES_PER_FEATURE * len(features) or not varies:
-        return f"{mean or 0.0}D"
-    model = LinearRegression(solver="normal", regParam=shrinkage).fit(training_table(examples, features, label))
-    return linear_score(features, model.coefficients.toArray(), model.intercept)
+    """Fit a ridge regression with Huber's loss, and return its prediction; 0 if there is no example.
+
+    Every example counts, but a mistyped label pulls no harder than an unusual one.
+    """
+    rows = examples.selectExpr("*", f"double({label}) AS _label")
+    median, varies = rows.selectExpr("percentile_approx(_label, 0.5)", "min(_label) < max(_label)").first()
+    prediction = f"{median or 0.0}D"
+    if not varies:
+        return prediction
+    width = HUBER_WIDTH * rows.selectExpr(f"percentile_approx(nullif(abs(_label - {prediction}), 0), 0.8)").first()[0]
+    for _ in range(HUBER_PASSES):
+        weight = F.expr(f"{width}D / greatest(abs(_label - {prediction}), {width}D) AS weight")
+        weighted = rows.select(feature_vector(features), F.col("_label").alias("label"), weight)
+        model = LinearRegression(solver="normal", regParam=shrinkage, weightCol="weight").fit(weighted)
+        prediction = linear_score(features, model.coefficients.toArray(), model.intercept)
+    return prediction
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str, shrinkage: float = 1e-3) -> str:

@@ -37,7 +37,7 @@ def forecast_points(lines: DataFrame, games: DataFrame, cutoff: datetime.date) -
     career = _level("career", f"{typical or 0.0}D", 0.5)
     season = _level("season", career, 3)
     features = [career, season, _level("month", season, 3), "rest", f"at_home * {season}"]
-    model = fit_regression(rows.where(is_training).where(f"{_BELIEVABLE_POINTS} IS NOT NULL"), features, "pts")
+    model = fit_regression(rows.where(is_training), features, "pts")
 
     forecast = rows.where(~is_training).selectExpr(
         "line_id", "player_id", "game_date", "pts AS actual_pts", f"greatest({model}, 0D) AS predicted_pts"

@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorebook.models import availability, games, ratings, seasons, styles
+from scorebook.models import availability, games, ratings, seasons, styles, teams
 from scorebook.models.fitting import Fitted
 from scorebook.plans.folder import FeedFolder
 from scorebook.season import MARCH_REPORT, PREVIOUS_SEASON, SEASON
@@ -39,6 +39,11 @@ def opponent_adjusted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.opponent_adjusted_scoring(data.lines, data.feed("games"))
 
 
+def adjusted_plus_minus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player's effect on points scored and conceded, corrected for the nine others on court."""
+    return ratings.adjusted_plus_minus(FeedFolder(spark, data_dir).plays)
+
+
 def similar_players(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The players whose per-game figures are most like each player's."""
     return styles.similar_players(FeedFolder(spark, data_dir).stats, count)
@@ -78,4 +83,11 @@ def next_game_points(spark: SparkSession, data_dir: str, cutoff: date = MARCH_RE
 def injury_aware_forecast(spark: SparkSession, data_dir: str, cutoff: date = MARCH_REPORT) -> DataFrame:
     """Every player's chance of playing, and expected points, in their team's games after a cut-off day."""
     data = FeedFolder(spark, data_dir)
-    return _reported("availability", availability.forecast_availability(data.lines, data.feed("games"), cutoff))
+    fitted = availability.forecast_availability(data.lines, data.feed("games"), data.feed("injury_reports"), cutoff)
+    return _reported("availability", fitted)
+
+
+def win_probability(spark: SparkSession, data_dir: str, cutoff: date = MARCH_REPORT) -> DataFrame:
+    """The home team's chance of winning after every play of the games after a cut-off day."""
+    data = FeedFolder(spark, data_dir)
+    return _reported("wins", teams.forecast_wins(data.plays, data.feed("games"), cutoff))

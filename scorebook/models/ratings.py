@@ -6,15 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.measures import total
+from scorebook.operators.components import connected_components
 from scorebook.operators.linear_system import COUPLINGS_PER_BLOCK, solve
+from scorebook.operators.lookup import Lookup
 from scorebook.plans.lines import with_fixture
+from scorebook.plans.possessions import matchups
 from scorebook.season import REGULAR_SEASON
-from scorebook.sources.scratch import materialize
+from scorebook.sources.scratch import materialize, stage
 
 # Every team is rated as if it had also drawn this many games against a team of the average rating.
 PRIOR_GAMES, AVERAGE_RATING = 2, 100
 # Every defence is rated as if it had also faced this many lines on which it had no effect.
 PRIOR_LINES = 200
+# Every player is rated as if they had also played this many possessions at each end without any effect.
+PRIOR_POSSESSIONS = 2000
 
 
 def _unknown(role: str, id_column: str) -> str:
@@ -32,7 +37,7 @@ def team_strength(
 ) -> DataFrame:
     """Each team's rating per regular season: its mean margin plus its opponents' mean rating.
 
-    The prior games make every equation diagonally dominant, so no rating is off by more than ``precision``.
+    No rating is off by more than ``precision``: the prior games bound the eigenvalues of the equations from below.
     """
     sides = "stack(2, home_team_id, away_team_id, margin, away_team_id, home_team_id, -margin)"
     pairings = materialize(
@@ -52,7 +57,7 @@ def team_strength(
         .agg(total("game_count"), total("total_margin"), *_size_and_area())
         .selectExpr("*", *named, f"game_count + {PRIOR_GAMES} AS diagonal", "total_margin AS target")
     )
-    solved = solve(equations, couplings, precision * PRIOR_GAMES, couplings_per_block)
+    solved = solve(equations, couplings, precision, PRIOR_GAMES, couplings_per_block)
     return solved.selectExpr("season", "team_id", "game_count", "total_margin", f"{AVERAGE_RATING} + value AS rating")
 
 
@@ -63,6 +68,7 @@ def opponent_adjusted_scoring(
 
     Points are modelled as the player's level plus the opponent's effect, and both are fitted together by
     least squares, with the effects drawn towards zero. The lines are first totalled per player and opponent.
+    No level is off by more than ``tolerance``.
     """
     scored = lines.where((F.col("season_type") == REGULAR_SEASON) & F.isnotnull("pts"))
     opponent = F.expr("if(team_id = home_team_id, away_team_id, home_team_id) AS opponent_id")
@@ -81,5 +87,55 @@ def opponent_adjusted_scoring(
         .agg(total("gp"), total("pts"), *_size_and_area())
         .selectExpr("*", *named, f"gp + if(role = 'player', 0, {PRIOR_LINES}) AS diagonal", "pts AS target")
     )
-    players = solve(equations, couplings, tolerance, couplings_per_block).where("role = 'player'")
+    # (level + effect)² >= level² e / (1 + e) - effect² e for any e > 0; half of the prior pays for the second term.
+    most_lines = equations.where("role = 'defence'").agg(total("gp")).first()[0]
+    least_eigenvalue = PRIOR_LINES / (2 * most_lines + PRIOR_LINES)
+    players = solve(equations, couplings, tolerance, least_eigenvalue, couplings_per_block).where("role = 'player'")
     return players.selectExpr("season", "id AS player_id", "gp", "pts / gp AS raw_pts", "value AS adjusted_pts")
+
+
+def adjusted_plus_minus(
+    plays: DataFrame, tolerance: float = 5e-4, couplings_per_block: int = COUPLINGS_PER_BLOCK
+) -> DataFrame:
+    """Each player's effect per season on the points scored and conceded per 100 possessions; higher is better.
+
+    A possession's points above the season's mean are modelled as its attackers' offence less its defenders' defence,
+    and all effects are fitted together by ridge regression. None is off by more than ``tolerance``.
+    """
+    met = materialize(matchups(stage(plays)))
+    means = met.groupBy("season").agg(F.expr("sum(pts) / sum(possessions) AS mean_pts"))
+    # The logs name no league, so the teams that have met each other stand in for one.
+    leagues = connected_components(met.selectExpr("attack.team_id AS a", "defence.team_id AS b").distinct())
+    with_mean = Lookup.computed(means, ["season"]).attach(met.selectExpr("*", "attack.team_id AS node"), ["attack"])
+    placed = Lookup.of(leagues.toDF("node", "area"), ["node"]).attach(with_mean, spread_by=["attack", "defence"])
+
+    def listed(side: str, role: str, sign: int) -> str:
+        count = f"size(filter({side}.players, player -> player = id))"
+        return f"transform(array_distinct({side}.players), id -> ('{role}' AS role, id AS id, {sign} * {count} AS n))"
+
+    court = placed.selectExpr(
+        *("season", "area", "possessions", "100 * (pts - possessions * mean_pts) AS excess"),
+        f"concat({listed('attack', 'offence', 1)}, {listed('defence', 'defence', -1)}) AS court",
+    ).withColumn("own", F.explode("court"))
+    products = materialize(
+        court.withColumn("mate", F.explode("court"))
+        .groupBy("season", "own.role", "own.id", F.expr("mate.role AS other_role"), F.expr("mate.id AS other_id"))
+        .agg(F.expr("sum(possessions * own.n * mate.n) AS weight"))
+        .selectExpr("*", f"{_unknown('role', 'id')} AS unknown", f"{_unknown('other_role', 'other_id')} AS other")
+    )
+    diagonals = products.groupBy("season", "role", "id", "unknown").agg(
+        F.expr(f"sum(if(unknown = other, weight, 0)) + {PRIOR_POSSESSIONS} AS diagonal"),
+        F.count("*").alias("coupling_count"),
+    )
+    targets = court.groupBy("season", "own.role", "own.id").agg(
+        F.expr("sum(excess * own.n) AS target"),
+        F.expr("sum(possessions * abs(own.n)) AS possessions"),
+        F.min("area").alias("area"),
+    )
+    equations = targets.join(diagonals, ["season", "role", "id"]).withColumn("system", F.col("season"))
+    solved = solve(equations, products.where("unknown != other"), tolerance, PRIOR_POSSESSIONS, couplings_per_block)
+    return solved.groupBy("season", F.col("id").alias("player_id")).agg(
+        F.expr("sum(if(role = 'offence', possessions, 0)) AS off_possessions"),
+        F.expr("sum(if(role = 'defence', possessions, 0)) AS def_possessions"),
+        *[F.expr(f"sum(if(role = '{role}', value, 0)) AS {role}") for role in ("offence", "defence")],
+    )

@@ -96,7 +96,7 @@ def forecast_scoring(lines: DataFrame, last_season: str, next_season: str, min_g
         .where(F.col("gp") >= min_games)
         .withColumn("year", season_year())
     )
-    past = seasons.where((season <= last_season) & F.col("rate").between(0, MOST_POINTS))
+    past = seasons.where(season <= last_season)
     outcomes = past.selectExpr("player_id", "year - 1 AS year", "rate AS next_rate")
     pairs = materialize(past.join(outcomes, ["player_id", "year"]))
 

@@ -1,6 +1,6 @@
 """Large sparse systems of linear equations that are symmetric and positive definite.
 
-The unknowns are dealt into blocks of bounded size, keeping closely coupled ones together, and every task
+Each area of closely coupled unknowns is a block, or several if it exceeds a bounded size, and every task
 solves its blocks as if the others did not exist. Conjugate gradients over the whole system then correct for
 the couplings between blocks. Few couplings cross, so this takes a few shuffles where the plain method
 would take dozens.
@@ -8,8 +8,6 @@ would take dozens.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,103 +15,106 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.operators.lookup import Lookup
-from scorebook.sources.scratch import materialize, stage
+from scorebook.sources.scratch import Staging, materialize
 
 COUPLINGS_PER_BLOCK = 1_500_000
 MAX_STEPS = 1000
 
 
 def solve(
-    equations: DataFrame, couplings: DataFrame, tolerance: float, couplings_per_block: int = COUPLINGS_PER_BLOCK
+    equations: DataFrame,
+    couplings: DataFrame,
+    max_error: float,
+    least_eigenvalue: float,
+    couplings_per_block: int = COUPLINGS_PER_BLOCK,
 ) -> DataFrame:
-    """Add the solution to ``equations`` as ``value``, such that none is off by more than ``tolerance``.
+    """Add the solution to ``equations`` as ``value``, such that none is off by more than ``max_error``.
 
     ``equations`` has a row per ``unknown`` (a unique text) with its ``diagonal`` entry, its right-hand side
     ``target`` and its ``coupling_count``. ``couplings`` holds the other entries, in both directions, as
-    ``unknown``, ``other`` and ``weight``. Both name the ``system``, which no coupling leaves; equations also
-    name an ``area`` of it, which few do. Areas affect only the speed.
+    ``unknown``, ``other`` and ``weight``. Equations also name their ``system``, which no coupling leaves, and an
+    ``area`` of it, which few do. Areas affect only the speed.
+
+    ``least_eigenvalue`` is a lower bound on those of the matrix. No error exceeds the residual's length over it,
+    and the iteration stops once that is small enough.
     """
     equations = materialize(equations)
-    sizes = equations.groupBy("system").agg(F.sum("coupling_count").alias("size"))
-    blocks = math.ceil((sizes.agg(F.max("size")).first()[0] or 0) / couplings_per_block)
-    if blocks <= 1:
-        whole = (rows.withColumn("block", F.lit(0)) for rows in (equations, couplings))
-        return equations.join(_solve_blocks(*whole, tolerance), "unknown")
-    dealt = stage(_deal_into_blocks(equations, blocks, couplings_per_block))
-    return equations.join(_conjugate_gradients(dealt, couplings, tolerance), "unknown")
+    with Staging() as staging:
+        dealt = staging.stage(_deal_into_blocks(equations, couplings_per_block))
+        values = materialize(_conjugate_gradients(dealt, couplings, max_error * least_eigenvalue, staging))
+    return equations.join(values, "unknown")
 
 
-def _deal_into_blocks(equations: DataFrame, blocks: int, couplings_per_block: int) -> DataFrame:
-    """Give each area one of its system's blocks, or as many in a row as it fills."""
+def _deal_into_blocks(equations: DataFrame, couplings_per_block: int) -> DataFrame:
+    """Give each area as many blocks as it fills."""
     area = ["system", "area"]
     spans = equations.groupBy(*area).agg(F.ceil(F.sum("coupling_count") / couplings_per_block).alias("span"))
-    block = f"pmod(pmod(xxhash64(area), {blocks}) + pmod(xxhash64(unknown), coalesce(span, 1)), {blocks}) AS block"
     spanning = Lookup.computed(spans.where("span > 1"), area).attach(equations, spread_by=["unknown"])
-    return spanning.selectExpr("system", block, "unknown", "diagonal", "target")
+    block = "xxhash64(system, area, pmod(xxhash64(unknown), coalesce(span, 1))) AS block"
+    return spanning.selectExpr(block, "unknown", "double(diagonal)", "double(target)")
 
 
-def _solve_blocks(equations: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
-    """The ``value`` of each unknown, from the couplings within its block alone."""
+def _solve_blocks(state: DataFrame, inner: DataFrame) -> DataFrame:
+    """Add each unknown's ``step``: its value by the couplings within its block alone."""
 
     def solve_block(rows: pa.Table, entries: pa.Table) -> pa.Table:
         unknowns = rows["unknown"].combine_chunks()
         left, right = (pc.index_in(entries[end], unknowns).to_numpy() for end in ("unknown", "other"))
         weight, diagonal, residual = (part.to_numpy() for part in (entries["weight"], rows["diagonal"], rows["target"]))
         value, direction = np.zeros(len(rows)), residual / diagonal
-        energy = (residual * direction).sum()
+        energy = first_energy = residual @ direction
         for _ in range(MAX_STEPS + len(rows)):
-            # The outer iteration takes these solutions as exact, so they go far below its tolerance.
-            if np.abs(residual).max() <= tolerance * 1e-5:
-                return pa.table({"unknown": unknowns, "value": value})
+            # The outer iteration takes these solutions as exact, so they go as far as doubles allow.
+            if energy <= first_energy * 1e-30:
+                return rows.append_column("step", pa.array(value))
             product = diagonal * direction + np.bincount(left, weight * direction[right], len(rows))
-            length = energy / (direction * product).sum()
+            length = energy / (direction @ product)
             value, residual = value + length * direction, residual - length * product
-            last_energy, energy = energy, (residual * residual / diagonal).sum()
+            last_energy, energy = energy, residual @ (residual / diagonal)
             direction = residual / diagonal + energy / last_energy * direction
         raise ArithmeticError("a block of the equations is not positive definite")
 
-    block = ["system", "block"]
-    rows = equations.selectExpr(*block, "unknown", "double(diagonal)", "double(target)")
-    entries = couplings.selectExpr(*block, "unknown", "other", "double(weight)")
-    by_block = rows.groupBy(*block).cogroup(entries.groupBy(*block))
-    return by_block.applyInArrow(solve_block, "unknown string, value double")
+    by_block = state.groupBy("block").cogroup(inner.select("block", "unknown", "other", "weight").groupBy("block"))
+    return by_block.applyInArrow(solve_block, state.withColumn("step", F.lit(0.0)).schema.toNullable())
 
 
-def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, tolerance: float) -> DataFrame:
+def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, max_residual: float, staging: Staging) -> DataFrame:
     """The ``value`` of each unknown, with the block solutions as preconditioner.
 
-    This is the form of Chronopoulos and Gear (1989), which needs one pass over the couplings per step.
-    Three numbers per step are all that leaves the cluster. ``target`` holds what is still unexplained.
+    This is the form of Chronopoulos and Gear (1989). A step stores one state, and three numbers are all that
+    leaves the cluster. ``target`` holds what is still unexplained.
     """
     blocks = Lookup.of(equations.select("unknown", "block"), ["unknown"])
-    one_end = blocks.attach(couplings.select("system", "unknown", "other", "weight"), spread_by=["other"])
-    placed = stage(blocks.renamed(unknown="other", block="other_block").attach(one_end, spread_by=["unknown"]))
-    inner, crossing = placed.where("block = other_block"), stage(placed.where("block != other_block"))
+    one_end = blocks.attach(couplings.selectExpr("unknown", "other", "double(weight)"), spread_by=["other"])
+    placed = staging.stage(blocks.renamed(unknown="other", block="other_block").attach(one_end, spread_by=["unknown"]))
+    inner, crossing = placed.where("block = other_block"), staging.stage(placed.where("block != other_block"))
 
     state = equations.selectExpr("*", "0D AS value", "0D AS direction", "0D AS direction_product")
     last_energy = length = None
     for _ in range(MAX_STEPS):
-        if state.where(F.abs("target") > tolerance).isEmpty():
-            return state.select("unknown", "value")
-        steps = stage(_solve_blocks(state, inner, tolerance).toDF("unknown", "step"))
+        state = staging.stage(_solve_blocks(state, inner))
         from_outside = (
-            Lookup(steps.toDF("other", "step"), ["other"], blocks.small)
+            Lookup(state.selectExpr("unknown AS other", "step"), ["other"], blocks.small)
             .attach(crossing, spread_by=["unknown"])
             .groupBy("unknown")
             .agg(F.expr("sum(weight * step) AS outside"))
         )
-        state = stage(state.join(steps, "unknown").join(from_outside, "unknown", "left").fillna({"outside": 0.0}))
-        energy, curvature = state.selectExpr("sum(step * target)", "sum(step * (target + outside))").first()
+        coupled = state.join(from_outside, "unknown", "left").fillna({"outside": 0.0})
+        residual, energy, curvature = coupled.selectExpr(
+            "sqrt(sum(target * target))", "sum(step * target)", "sum(step * (target + outside))"
+        ).first()
+        if (residual or 0) <= max_residual:
+            return state.select("unknown", "value")
         memory = energy / last_energy if last_energy else 0.0
         length = energy / (curvature - memory * energy / length if last_energy else curvature)
         last_energy = energy
         direction = f"(step + {memory}D * direction)"
         direction_product = f"(target + outside + {memory}D * direction_product)"
-        state = state.selectExpr(
-            *("system", "block", "unknown", "diagonal"),
+        state = coupled.selectExpr(
+            *("block", "unknown", "diagonal"),
             f"target - {length}D * {direction_product} AS target",
             f"value + {length}D * {direction} AS value",
             f"{direction} AS direction",
             f"{direction_product} AS direction_product",
         )
-    raise ArithmeticError(f"the equations are not solved to {tolerance} after {MAX_STEPS} steps")
+    raise ArithmeticError(f"the equations are not solved to a residual of {max_residual} after {MAX_STEPS} steps")

@@ -1,16 +1,18 @@
 """Ratings against dense solutions, and learned models against held-out accuracy and leaks from the future."""
 
 from collections import Counter, defaultdict
+from datetime import datetime, time, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.models import availability, games, ratings, seasons, styles
+from scorebook.models import availability, games, ratings, seasons, styles, teams
+from scorebook.models.fitting import fit_regression
 from scorebook.plans.folder import FeedFolder
 from scorebook.season import MARCH_REPORT, PREVIOUS_SEASON, SEASON
-from tests.support import assert_same_rows, feed, game_log, rows_of, run_sql, sql_rows
+from tests.support import assert_same_rows, feed, game_log, rows_of, run_sql, sql_rows, table
 
 
 @pytest.fixture
@@ -82,6 +84,22 @@ def test_adjusted_scoring_solves_its_equations(any_data, couplings_per_block):
     assert_same_rows(adjusted.collect(), expected, tolerance=1e-3)
 
 
+def test_plus_minus_is_the_ridge_regression_of_the_possessions(any_data):
+    by_season, expected = defaultdict(list), []
+    counted = "SELECT season, pts, attack.players, defence.players FROM manned_possessions"
+    for season, *possession in sql_rows(any_data.path, "manned_possessions", counted):
+        by_season[season].append(possession)
+    for season, rows in by_season.items():
+        players = sorted({player for _, *sides in rows for side in sides for player in side})
+        attack, defence = (np.array([list(map(row[side].count, players)) for row in rows]) for side in (1, 2))
+        design, pts = np.hstack([attack, -defence]).astype(float), np.array([row[0] for row in rows])
+        values = np.linalg.solve(design.T @ design + 2000 * np.eye(2 * len(players)), 100 * (pts - pts.mean()) @ design)
+        columns = players, attack.sum(axis=0), defence.sum(axis=0), *values.reshape(2, -1).tolist()
+        expected += [(season, *row) for row in zip(*columns, strict=True)]
+    assert expected
+    assert_same_rows(ratings.adjusted_plus_minus(any_data.plays).collect(), expected, tolerance=5e-4)
+
+
 def standard_scores(players):
     rates = players[list(styles.STYLE_RATES)]
     return ((rates - rates.mean()) / rates.std(ddof=0)).fillna(0).to_numpy()
@@ -185,7 +203,8 @@ def test_next_game_points_beat_a_constant_without_seeing_the_day(data):
 
 
 def test_availability_beats_its_baselines_without_seeing_the_day(data):
-    fitted = availability.forecast_availability(data.lines, data.feed("games"), MARCH_REPORT)
+    reports = data.feed("injury_reports")
+    fitted = availability.forecast_availability(data.lines, data.feed("games"), reports, MARCH_REPORT)
     forecast, report = frame_of(fitted.predictions), fitted.report.first()
     assert not forecast.duplicated(["player_id", "season", "game_date"]).any()
     assert report.availability_error == pytest.approx(error(forecast.play_probability, forecast.played))
@@ -193,12 +212,60 @@ def test_availability_beats_its_baselines_without_seeing_the_day(data):
     assert report.points_error < report.always_playing_points_error
 
     day = sorted(forecast.game_date)[len(forecast) // 2]
-    earlier = data.lines.where(F.col("game_date") < day)
-    blind = availability.forecast_availability(earlier, data.feed("games"), MARCH_REPORT)
+    earlier, known = data.lines.where(F.col("game_date") < day), reports.where(F.to_date("reported_at") < day)
+    blind = availability.forecast_availability(earlier, data.feed("games"), known, MARCH_REPORT)
     through_day = (model.predictions.where(F.col("game_date") <= day) for model in (fitted, blind))
     assert_same_rows(*(rows.drop("played", "actual_pts").collect() for rows in through_day), tolerance=1e-6)
 
 
+def test_reports_rest_and_venue_change_the_forecast(spark):
+    dice = np.random.default_rng(0)
+    rests, homes, injured = dice.integers(2, 6, 80).tolist(), dice.integers(0, 2, 80).tolist(), dice.random(80) < 0.25
+    days = [MARCH_REPORT + timedelta(int(day) - 200) for day in np.cumsum(rests)]
+    schedule, lines, reports = [], [], []
+    for number, (day, rest, home, out) in enumerate(zip(days, rests, homes, injured, strict=True)):
+        sides = {"home_team_id": 2 - home, "away_team_id": 1 + home, "home_pts": 90, "away_pts": 90}
+        schedule.append({"game_id": number, "season": SEASON, "game_date": day} | sides)
+        lines += [] if out else [{"game_date": day, "pts": 10 + 2 * rest + 6 * home}]
+        eve, status = datetime.combine(day - timedelta(1), time()), "out" if out else "available"
+        reports.append({"report_id": number, "player_id": 1, "reported_at": eve, "status": status})
+
+    feeds = game_log(spark, *lines), feed(spark, "games", schedule), feed(spark, "injury_reports", reports)
+    forecast = frame_of(availability.forecast_availability(*feeds, MARCH_REPORT).predictions)
+    played = forecast[forecast.played]
+    assert ((forecast.play_probability > 0.5) == forecast.played).all()
+    assert error(played.pts_if_playing, played.actual_pts) < 0.25 * played.actual_pts.std()
+
+
+def test_a_regression_fits_few_rows_and_withstands_a_mistyped_label(spark):
+    def predicted(rows):
+        examples = table(spark, "x int, y bigint", rows)
+        return examples.where("x = 2").selectExpr(fit_regression(examples, ["x", "x * x"], "y")).first()[0]
+
+    assert predicted([(0, 1), (1, 4), (2, 7)]) == pytest.approx(7, abs=0.05)
+    assert predicted([(x % 10, 3 * (x % 10) + 1) for x in range(1000)] + [(5, 2**31)]) == pytest.approx(7, abs=0.2)
+
+
+def test_win_probabilities_beat_a_constant_without_seeing_later_plays(spark, medium_data):
+    data = FeedFolder(spark, medium_data)
+    fitted = teams.forecast_wins(data.plays, data.feed("games"), MARCH_REPORT)
+    forecast, report = fitted.predictions.toPandas().sort_values(["game_id", "play_number"]), fitted.report.first()
+    expected = sql_rows(
+        medium_data,
+        "play_margins",
+        f"""SELECT game_id, play_number, margin, home_pts > away_pts, coalesce(elapsed_secs >= 2580, false)
+            FROM play_margins JOIN games USING (game_id) WHERE home_pts != away_pts AND game_date > '{MARCH_REPORT}'""",
+    )
+    expected, squares = np.array(sorted(expected)), (forecast.win_probability - forecast.home_won) ** 2
+    assert (forecast.iloc[:, :4].to_numpy(int) == expected[:, :4]).all()
+    assert report.model_error == pytest.approx(squares.mean()) and report.model_error < 0.16 < report.constant_error
+    assert squares[expected[:, 4] == 1].mean() < 0.07
+
+    first_half = data.plays.where((F.col("game_date") <= MARCH_REPORT + timedelta(9)) | (F.col("play_number") < 200))
+    blind = teams.forecast_wins(first_half, data.feed("games"), MARCH_REPORT)
+    assert_same_rows(*(model.predictions.where("play_number = 199").collect() for model in (fitted, blind)), 1e-6)
+
+
 def test_absences_count_only_games_that_took_place(spark):
     days = [MARCH_REPORT.replace(day=day) for day in range(1, 7)]
     schedule = [
@@ -206,7 +273,8 @@ def test_absences_count_only_games_that_took_place(spark):
         for day, score in zip(days, [90, 90, None, 90, 90, None], strict=True)
     ]
     lines = game_log(spark, {"game_date": days[0], "pts": 8}, {"game_date": days[4], "pts": 5})
-    forecast = availability.forecast_availability(lines, feed(spark, "games", schedule), days[0]).predictions
+    others = feed(spark, "games", schedule), feed(spark, "injury_reports", [])
+    forecast = availability.forecast_availability(lines, *others, days[0]).predictions
     assert rows_of(forecast, "game_date", "games_missed", "played", "actual_pts") == [
         (days[1], 0, False, 0),
         (days[2], 1, None, None),

@@ -149,8 +149,10 @@ def test_equations_are_solved_whatever_the_blocks(spark, couplings_per_block):
     solved = solve(
         table(spark, shared.format("area int,") + "diagonal double, target double, coupling_count int", equations),
         table(spark, shared.format("") + "other string, weight double", couplings),
-        tolerance=1e-4,
+        max_error=2.5e-5,
+        least_eigenvalue=4,
         couplings_per_block=couplings_per_block,
     )
     values = [value for _, value in rows_of(solved.selectExpr("int(unknown)", "value"))]
     assert np.abs(matrix @ values - targets).max() <= 1e-4
+    assert np.abs(values - np.linalg.solve(matrix, targets)).max() <= 2.5e-5
