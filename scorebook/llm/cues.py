@@ -88,8 +88,8 @@ def _find_cues(sample: DataFrame, staging: Staging) -> np.ndarray:
     def count_stems(batches: Batches) -> Batches:
         for flagged, _, words in _labelled_words(batches):
             hashes, sizes = stems(words)
-            uses = [np.repeat(np.bincount(words.types[own], minlength=len(sizes)), sizes) for own in (flagged, ~flagged)]
-            yield pa.record_batch([hashes, *uses], ["stem", "flagged", "clean"])
+            uses = [np.bincount(words.types[own], minlength=len(sizes)) for own in (flagged, ~flagged)]
+            yield pa.record_batch([hashes, *np.repeat(uses, sizes, axis=1)], ["stem", "flagged", "clean"])
 
     sums, totals = [F.sum(name).alias(name) for name in ("flagged", "clean")], Observation()
     counts = per_partition(sample, count_stems, "stem bigint, flagged bigint, clean bigint").groupBy("stem").agg(*sums)
@@ -110,10 +110,11 @@ def _find_cues(sample: DataFrame, staging: Staging) -> np.ndarray:
             own, places = hashes[firsts].view(np.uint64), ranges(0, words.counts)
             context = mix(mix(np.roll(own, 1) * (places > 0)) + own) + np.roll(own * (places > 0), -1)
             document = np.repeat(reduce_each(np.add, context, words.counts), words.counts)
-            columns = [known.to_numpy()[entry], clean[entry], context[word].view(np.int64), document[word].view(np.int64)]
+            columns = [known.to_numpy()[entry], clean[entry], *np.stack([context[word], document[word]]).view(np.int64)]
             yield pa.record_batch(columns, ["stem", "clean", "context", "document"])
 
-    uses = per_partition(sample.where("label = 1"), list_uses, "stem bigint, clean bigint, context bigint, document bigint")
+    flagged_texts = sample.where("label = 1")
+    uses = per_partition(flagged_texts, list_uses, "stem bigint, clean bigint, context bigint, document bigint")
     recounted = uses.groupBy("stem", "clean").agg(
         F.count_distinct("context").alias("flagged"), F.count_distinct("document").alias("documents")
     )

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.arrays import as_lists, as_structs, per_text, reduce_each
-from scorebook.llm.corpus import uniform, with_fields
+from scorebook.llm.corpus import uniform
 from scorebook.llm.learning import count_features, log_likelihoods, sample_per_label, softmax
 from scorebook.llm.words import hashed_words
 from scorebook.sources.scratch import Staging
@@ -153,8 +153,9 @@ def plan_mix(
         present = overlap[:domains].sum(axis=0)
         if not (tokens := present[:domains].sum()):
             return replace(plan, wanted=present, expected=present)
-        flattened = np.where(present > _RIDGE * tokens, present**targets.flattening, 0)[:domains]
-        by_domain = dict(zip(classifier.domains, flattened, strict=True)) if targets.domains is None else targets.domains
+        if (by_domain := targets.domains) is None:
+            flattened = np.where(present > _RIDGE * tokens, present**targets.flattening, 0)
+            by_domain = dict(zip(classifier.domains, flattened[:domains], strict=True))
         shares = [_shares(by_domain, classifier.domains), _shares(by_source, [*plan.sources, None])]
         wanted = targets.volume * np.concatenate(shares)
 

@@ -23,7 +23,8 @@ shingles AS (
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
-    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles AS x JOIN shingles AS y USING (shingle) GROUP BY ALL
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
+    FROM shingles AS x JOIN shingles AS y USING (shingle) GROUP BY ALL
 ),
 links AS (
     SELECT a, b FROM shared JOIN sizes AS x ON x.doc_id = a JOIN sizes AS y ON y.doc_id = b

@@ -77,7 +77,8 @@ class ToxicityModel:
         tagged = self.tagger.tag(text)
         log_odds = sum((slope * tagged.evidence[i] for i, slope in enumerate(self.slopes)), F.lit(self.intercept))
         score = 1 / (1 + F.exp(-log_odds))
-        return F.struct(score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), tagged.spans.alias("spans"))
+        predicted = (score >= 0.5).cast("int")
+        return F.struct(score.alias("score"), predicted.alias("predicted"), tagged.spans.alias("spans"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

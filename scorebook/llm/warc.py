@@ -11,7 +11,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -116,7 +116,7 @@ def index_pages(records: DataFrame) -> DataFrame:
 
     stored = ["payload_bytes", "payload_digest"]
     responses = index.where("record_type = 'response'")
-    targets = responses.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *stored)
+    targets = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *stored)
     targets = stage(targets.dropDuplicates(["refers_to_record"]))
     revisits = index.where("record_type = 'revisit'").drop(*stored).join(targets, "refers_to_record", "left")
     return responses.unionByName(revisits, True).select(
@@ -166,7 +166,7 @@ def _without_final_zero(member: bytes) -> bytes:
 
 
 def _open(path: str) -> BinaryIO:
-    files, inner_path = pa.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), "/:@"))
+    files, inner_path = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), "/:@"))
     return files.open_input_file(inner_path)
 
 

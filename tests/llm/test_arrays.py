@@ -66,7 +66,8 @@ def test_letter_words_keep_marks_and_split_between_scripts():
     texts = ["😀 Déjà-vu, DÉJÀ 42x", "", "́ हिन्दी abcдом", "..."]
     words = LetterWords.of(pa.array(texts))
     places = zip(arrays.owners(words.counts), words.starts, words.ends, strict=True)
-    assert [texts[text][start:end] for text, start, end in places] == ["Déjà", "vu", "DÉJÀ", "x", "हिन्दी", "abc", "дом"]
+    found = [texts[text][start:end] for text, start, end in places]
+    assert found == ["Déjà", "vu", "DÉJÀ", "x", "हिन्दी", "abc", "дом"]
     assert words.types[0] == words.types[2] and len(words.type_starts) == 6
 
 

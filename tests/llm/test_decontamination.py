@@ -16,7 +16,7 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Alice", "Bob", 3, 7.5, "miles")
 NUMBERS = " ".join(str(number * number) for number in range(14))
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, "What is the square root of 81?"), (3, NUMBERS), (4, "the market"), (5, None)]
+ITEMS = [(1, ORIGINAL)] * 2 + [(2, "What is the square root of 81?"), (3, NUMBERS), (4, "the market"), (5, None)]
 
 CASES = {
     "copied": (f"{prose(1, 50)} {ORIGINAL} {prose(2, 50)}", [(1, "verbatim")]),

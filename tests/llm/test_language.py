@@ -40,8 +40,8 @@ def test_the_path_is_the_best_of_all(penalty):
     scores[0, 2] = -np.inf
 
     def best_of_all(own):
-        paths = itertools.product(range(3), repeat=own.shape[1])
-        return max(paths, key=lambda path: own[path, range(len(path))].sum() - penalty * np.count_nonzero(np.diff(path)))
+        paths, words = itertools.product(range(3), repeat=own.shape[1]), range(own.shape[1])
+        return max(paths, key=lambda path: own[path, words].sum() - penalty * np.count_nonzero(np.diff(path)))
 
     expected = [label for own in np.split(scores, np.cumsum(lengths), axis=1) for label in best_of_all(own)]
     assert best_path(scores, lengths, penalty).tolist() == expected
@@ -49,7 +49,8 @@ def test_the_path_is_the_best_of_all(penalty):
 
 def test_a_foreign_sentence_opens_a_span_but_a_loan_word_does_not(spark, model):
     first, second = said("north", 100, 40), "lamito " + said("south", 101, 15)
-    mixed, loan, other_script = identify(spark, model, f"😀 {first}. {second}!", f"{first} lamito {first}", f"{first} дани")
+    texts = f"😀 {first}. {second}!", f"{first} lamito {first}", f"{first} дани"
+    mixed, loan, other_script = identify(spark, model, *texts)
     middle = 2 + len(first)
     assert list(map(tuple, mixed.spans)) == [(2, middle, "north"), (middle + 2, middle + 2 + len(second), "south")]
     assert mixed.lang_pred == "north" and 0.6 < mixed.score < 0.85

@@ -38,8 +38,8 @@ def test_exactly_the_later_runs_go(spark, as_if_large, min_run):
 
 
 def test_a_run_is_extended_both_ways_and_emptied_documents_are_dropped(spark):
-    rows = [(1, "c\nx\ne"), (2, "a\nb\nc\nd\ne"), (3, "x\na\nb\n\nc\nd\ne\ny"), (4, "b\nc\nd\n"), (5, "a\nb"), (6, None)]
-    docs = documents(spark, rows)
+    rows = [(1, "c\nx\ne"), (2, "a\nb\nc\nd\ne"), (3, "x\na\nb\n\nc\nd\ne\ny"), (4, "b\nc\nd\n")]
+    docs = documents(spark, [*rows, (5, "a\nb"), (6, None)])
     kept = drop_repeated_lines(docs)
     assert rows_of(kept, "doc_id", "text") == [rows[0], rows[1], (3, "x\ny"), (5, "a\nb"), (6, None)]
     assert kept.columns == docs.columns
@@ -48,8 +48,8 @@ def test_a_run_is_extended_both_ways_and_emptied_documents_are_dropped(spark):
 def test_a_text_of_very_many_lines_takes_linear_time(spark):
     lines = [f"line {number}" for number in range(60_000)]
     rows = [(1, "\n".join(lines)), (2, "\n".join(["new", *lines[30_000:], *(line.upper() for line in lines)]))]
-    found = dedup_lines(documents(spark, rows)).selectExpr("doc_id", "n_lines", "size(removed_lines)", "length(text) > 0")
-    assert rows_of(found) == [(1, 60_000, 0, True), (2, 90_001, 30_000, True)]
+    found = dedup_lines(documents(spark, rows)).selectExpr("doc_id", "n_lines", r"size(split(text, '\n'))")
+    assert rows_of(found) == [(1, 60_000, 60_000), (2, 90_001, 60_001)]
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -26,8 +26,9 @@ def corpus(spark, tmp_path_factory):
     rows = [(seed, prose(seed, 120)) for seed in range(100)]
     rows += [(seed, " grumph ".join(prose(f"{seed} {part}", 30) for part in range(4))) for seed in TOXIC]
     more = ["if(doc_id % 9 = 0, NULL, 'xx') AS lang", "if(doc_id % 5 = 0, 'books', 'web') AS source"]
+    docs = documents(spark, rows + PLANTED + odd_rows())
     tables = {
-        "documents": documents(spark, rows + PLANTED + odd_rows()).selectExpr("*", *more, "bigint(length(text)) AS n_chars"),
+        "documents": docs.selectExpr("*", *more, "bigint(length(text)) AS n_chars"),
         "labels": table(spark, "doc_id bigint, toxic int", [(doc_id, int(doc_id in TOXIC)) for doc_id, _ in rows]),
         "benchmark": table(spark, "item_id bigint, text string", [(1, ITEM)]),
     }

@@ -29,7 +29,8 @@ def outcomes(*members):
 
 
 def test_content_length_frames_blocks_that_look_like_records():
-    blocks = [b"", b"\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", random.Random(0).randbytes(3_000_000), b"\0" * 99_999]
+    lookalike = b"\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
+    blocks = [b"", lookalike, random.Random(0).randbytes(3_000_000), b"\0" * 99_999]
     members = list(map(record, blocks))
     assert outcomes(*members) == blocks
     found = list(read_records(io.BytesIO(b"".join(members)), with_payload=False))
@@ -62,15 +63,16 @@ def test_a_cut_off_archive_keeps_its_whole_records():
 
 
 def test_other_writers_may_fold_headers_and_use_hex_digests():
-    head = f"WARC/1.0\r\nwarc-payload-digest:\r\n SHA-256:{hashlib.sha256(b'hi').hexdigest()}\r\nCONTENT-LENGTH: 2\r\n\r\n"
+    digest = hashlib.sha256(b"hi").hexdigest()
+    head = f"WARC/1.0\r\nwarc-payload-digest:\r\n SHA-256:{digest}\r\nCONTENT-LENGTH: 2\r\n\r\n"
     assert outcomes(gzip.compress(head.encode() + b"hi\r\n\r\n")) == [b"hi"]
 
 
 def test_pages_round_trip_with_repeated_payloads_stored_once(spark, as_if_large, tmp_path):
     pages = [(1, "http://a/ü\r\nWARC-Type: x", LARGE), (7, None, LARGE), (7, None, LARGE), (None, "", LARGE)]
     pages += [(2, "u", SMALL), (3, "u", SMALL), (4, "u", None), (5, "u", ""), (6, "u", "\0\r\n\r\n" * 3_500_000)]
-    folder = tmp_path / "crawl 1"
-    write_archives(table(spark, PAGE, pages).selectExpr("*", "1 AS key", "2 AS payload"), str(folder), records_per_archive=2)
+    rows, folder = table(spark, PAGE, pages).selectExpr("*", "1 AS key", "2 AS payload"), tmp_path / "crawl 1"
+    write_archives(rows, str(folder), records_per_archive=2)
 
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in pages]
     kinds = {1: ("revisit", 7), None: ("revisit", 7)}
