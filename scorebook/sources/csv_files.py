@@ -119,8 +119,8 @@ def _literally(paths: Iterable[str]) -> list[str]:
     return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
 
-def _file() -> Column:
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file")
+def _file(encoded_path: str = "_metadata.file_path") -> Column:
+    return F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B"))).alias("file")
 
 
 def _describe_files(spark: SparkSession, paths: Sequence[str], wanted: Sequence[str]) -> list[Row]:
@@ -129,16 +129,14 @@ def _describe_files(spark: SparkSession, paths: Sequence[str], wanted: Sequence[
         return []
     lines = spark.read.text(_literally(paths)).where("value != ''")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    files = (
-        lines.select("value", _file(), place)
-        .groupBy("file")
-        .agg(
-            header_names(F.min_by("value", "place")).alias("header"),
-            F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1).alias("has_breaks"),
-        )
+    quotes = F.when(F.col("value").contains('"'), F.regexp_count("value", F.lit('"')))
+    # Collecting a set makes Spark aggregate in a hash table, where the text of the header alone would need a sort.
+    files = lines.select("value", "_metadata.file_path", place).groupBy("file_path").agg(
+        header_names(F.min_by("value", "place")).alias("header"),
+        F.array_contains(F.collect_set(quotes % 2), 1).alias("has_breaks"),
     )
     layout = F.size("header").alias("width"), field_indexes(F.col("header"), wanted).alias("at")
-    return sorted(file for file in files.select("file", "has_breaks", *layout).collect() if file.width)
+    return sorted(file for file in files.select(_file("file_path"), "has_breaks", *layout).collect() if file.width)
 
 
 def _split_by_line(spark: SparkSession, files: Sequence[Row]) -> DataFrame:
