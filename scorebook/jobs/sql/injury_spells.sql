@@ -6,7 +6,9 @@ WITH kept AS (
     SELECT *, row_number() OVER onwards AS place,
            first_value(if(fit, {id: report_id, day: reported_at::DATE}, NULL) IGNORE NULLS) OVER onwards AS all_clear
     FROM kept
-    WINDOW onwards AS (PARTITION BY player_id ORDER BY reported_at, report_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+    WINDOW onwards AS (
+        PARTITION BY player_id ORDER BY reported_at, report_id ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING
+    )
 ), spells AS (
     SELECT arg_min(report_id, place) AS first_report_id, player_id, arg_min_null(team_id, place) AS team_id,
            arg_min_null(injury, place) AS injury, min(reported_at)::DATE AS start_date, all_clear.day AS end_date,

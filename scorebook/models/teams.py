@@ -21,7 +21,8 @@ FORM_DAYS, DRAWN_GAMES, ROUT = 200, 4, 40
 def with_team_form(games: DataFrame) -> DataFrame:
     """Add ``home_form`` and ``away_form``: each team's mean winning margin on strictly earlier days."""
     margin = f"if(home_pts + 0L + away_pts IS NULL, NULL, greatest(-{ROUT}, least(home_pts + 0L - away_pts, {ROUT})))"
-    sides = games.selectExpr("game_date", f"stack(2, home_team_id, {margin}, away_team_id, -{margin}) AS (team, margin)")
+    both_teams = f"stack(2, home_team_id, {margin}, away_team_id, -{margin}) AS (team, margin)"
+    sides = games.selectExpr("game_date", both_teams)
     days = sides.groupBy("team", "game_date").agg(F.sum("margin").alias("margin"), F.count("margin").alias("games"))
     before = Window.partitionBy("team").orderBy(F.unix_date("game_date")).rangeBetween(-FORM_DAYS, -1)
     mean = or_zero(F.sum("margin").over(before) / (F.sum("games").over(before) + DRAWN_GAMES))

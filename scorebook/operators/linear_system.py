@@ -78,7 +78,9 @@ def _solve_blocks(state: DataFrame, inner: DataFrame) -> DataFrame:
     return by_block.applyInArrow(solve_block, state.withColumn("step", F.lit(0.0)).schema.toNullable())
 
 
-def _conjugate_gradients(equations: DataFrame, couplings: DataFrame, max_residual: float, staging: Staging) -> DataFrame:
+def _conjugate_gradients(
+    equations: DataFrame, couplings: DataFrame, max_residual: float, staging: Staging
+) -> DataFrame:
     """The ``value`` of each unknown, with the block solutions as preconditioner.
 
     This is the form of Chronopoulos and Gear (1989). A step stores one state, and three numbers are all that

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.ranking import add_ranks
-from scorebook.plans import archive, lines, profiles, stats, totals, uploads
+from scorebook.plans import lines, profiles, stats, totals, uploads
 from scorebook.plans.folder import FeedFolder
 from scorebook.schemas import MEASURES, PER_GAME_RATES, PLAYER_DETAILS, PROFILE_COLUMNS
 from scorebook.season import MARCH_REPORT, REGULAR_SEASON, SEASON

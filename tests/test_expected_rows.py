@@ -32,8 +32,8 @@ def stats(spark):
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    extract = records(spark, "raw_metadata", "player_id country", (MARCH, 1, "Velmora"), (MARCH, 3, None), (MARCH, 9, "X"))
-    return stage(current_profiles(extract))
+    rows = (MARCH, 1, "Velmora"), (MARCH, 3, None), (MARCH, 9, "Ostrel")
+    return stage(current_profiles(records(spark, "raw_metadata", "player_id country", *rows)))
 
 
 def test_tied_top_scorers_all_show_with_or_without_a_profile(stats, profiles):
@@ -83,7 +83,8 @@ def test_a_name_shows_in_every_version_until_its_row_is_replaced(spark):
     rows = (MARCH, 1, "Ada", 10), (APRIL, 2, "Ada", 5), (APRIL, 3, "ada", 7), (MAY, 1, "Ada Lind", 30)
     raw = records(spark, "raw_stats", "player_id player_name pts", *rows)
     found = versions.points_by_version(stats_by_load(raw), raw.select("run_date"), "Ada")
-    assert rows_of(found, "version_date", "player_id", "pts") == [(MARCH, 1, 10), (APRIL, 1, 10), (APRIL, 2, 5), (MAY, 2, 5)]
+    expected = [(MARCH, 1, 10), (APRIL, 1, 10), (APRIL, 2, 5), (MAY, 2, 5)]
+    assert rows_of(found, "version_date", "player_id", "pts") == expected
 
 
 def test_a_stats_row_gets_the_profile_of_its_own_day_or_before(spark):
