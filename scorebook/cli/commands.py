@@ -17,7 +17,8 @@ from scorebook.jobs.injuries import store_injury_spells
 from scorebook.jobs.rollback import withdraw_last_load
 from scorebook.jobs.setup import create_tables
 from scorebook.operators.lookup import among
-from scorebook.plans.lines import Scope, current_lines
+from scorebook.plans.folder import FeedFolder
+from scorebook.plans.lines import Scope
 from scorebook.plans.possessions import possessions, team_efficiency
 from scorebook.queries import available_queries, parameters
 from scorebook.schemas import FEEDS
@@ -159,8 +160,8 @@ def plays(spark: SparkSession, options: Namespace) -> None:
 
 def injuries(spark: SparkSession, options: Namespace) -> None:
     """Bring the table of injury spells up to date with the reports."""
-    reports, games = (read_feed(spark, options.data, feed) for feed in ("injury_reports", "games"))
-    store_injury_spells(reports, games, current_lines(_game_log(spark, options)), options.output)
+    data = FeedFolder(spark, options.data)
+    store_injury_spells(data.feed("injury_reports"), data.feed("games"), data.lines, options.output)
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:

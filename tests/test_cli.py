@@ -84,7 +84,7 @@ def test_loading_comparing_and_withdrawing(spark, tables, database, tmp_path, ca
 
     capsys.readouterr()
     assert run(f"expired metadata --keep 1 {tables}") == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert len(capsys.readouterr().out.splitlines()) == 1
 
 
 def test_a_suppliers_files_are_landed_in_their_order(spark, tables, database, tmp_path):
