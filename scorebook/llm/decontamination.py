@@ -74,7 +74,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
                 'doc_words', transform(sequence(place.first, place.last), i -> get(words, i)),
                 'doc_template', transform(sequence(place.first, place.last), i -> get(template, i)))))""",
         )
-        return stored_for_joins(_judge(_compare(excerpts.join(items, "item")), evidence))
+        return stored_for_joins(_decide(_compare(excerpts.join(items, "item")), evidence))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
@@ -154,7 +154,7 @@ def _compare(aligned: DataFrame) -> DataFrame:
     return covered.withColumn("consistent", one_value_each & names_stay_apart)
 
 
-def _judge(compared: DataFrame, evidence: Evidence) -> DataFrame:
+def _decide(compared: DataFrame, evidence: Evidence) -> DataFrame:
     """Pool the alignments of a document and an item, since an inserted or missing word splits one in two."""
 
     def tokens(places: Column) -> Column:

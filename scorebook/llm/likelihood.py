@@ -21,7 +21,8 @@ from scorebook.llm.lattice import PieceModel
 from scorebook.llm.words import spaced_words
 from scorebook.sources.scratch import stage
 
-COMMON_WORDS = 2**18
+# Tasks hold at most so many words, of at most so many bytes each.
+COMMON_WORDS, COMMON_WORD_BYTES = 2**18, 64
 
 _ADDED_COUNT = 0.5
 _SLICE_BYTES = 2**22
@@ -75,8 +76,8 @@ def score_texts(docs: DataFrame, model: CorpusModel, common_words: int = COMMON_
     def word_log_probs(words: pa.Array) -> pa.Array:
         return pa.array(pieces.word_log_probs(words))
 
-    common = model.words.where(F.col("count") >= least)
-    common = common.withColumn("log_prob", per_text(word_log_probs, "double")("word")).toArrow()
+    is_common = (F.col("count") >= least) & (F.octet_length("word") <= COMMON_WORD_BYTES)
+    common = model.words.where(is_common).withColumn("log_prob", per_text(word_log_probs, "double")("word")).toArrow()
     spellings = common["word"].combine_chunks().cast(pa.large_string())
     # The last entry, which a failed lookup gets, stands for the words that are not common.
     gains = np.append(np.log10(1 + common["count"].to_numpy() / _ADDED_COUNT), 0)
@@ -100,7 +101,7 @@ def score_texts(docs: DataFrame, model: CorpusModel, common_words: int = COMMON_
     scored = docs.select("doc_id", own("text").alias("own"))
     scored = stage(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "own.*"))
 
-    rare = scored.select("row", F.explode("rare").alias("word")).join(model.words.where(F.col("count") < least), "word")
+    rare = scored.select("row", F.explode("rare").alias("word")).join(model.words.where(~is_common), "word")
     found = rare.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / _ADDED_COUNT)).alias("rare_gain")
     )

@@ -158,8 +158,8 @@ def _with_survivors(docs: DataFrame, similarity: Similarity, block_rows: int) ->
         grouped = rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         smallest = F.min(F.struct(F.isnull("key.doc_id"), "key")).key.alias("survivor")
         groups = grouped.groupBy("component").agg(smallest, F.count("*").alias("size"))
-        judged = grouped.join(stored_for_joins(groups.where("size > 1"), staging.stage), "component", "left")
-        return stage(judged.select("key", "n_shingles", F.coalesce("survivor", "key").alias("survivor")))
+        settled = grouped.join(stored_for_joins(groups.where("size > 1"), staging.stage), "component", "left")
+        return stage(settled.select("key", "n_shingles", F.coalesce("survivor", "key").alias("survivor")))
 
 
 def _signed(docs: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:

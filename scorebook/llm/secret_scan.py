@@ -107,7 +107,8 @@ def scan_history(
         F.array_sort(F.collect_set(F.struct("start", "rank", "end"))),
         lambda own: F.struct(kinds[own.rank - 1].alias("kind"), own.start.alias("start"), own.end.alias("end")),
     )
-    found = attach(addressed, F.col("blob"), stored_for_joins(current.groupBy("key").agg(findings.alias("findings"))))
+    by_blob = stored_for_joins(current.groupBy("key").agg(findings.alias("findings")))
+    found = attach(addressed.drop(version), F.col("blob"), by_blob)
     return found.withColumn("findings", F.coalesce("findings", F.array()))
 
 

@@ -72,7 +72,7 @@ class ToxicityModel:
     intercept: float
     slopes: list[float]
 
-    def judge(self, text: Column | str) -> Column:
+    def assess(self, text: Column | str) -> Column:
         """A struct of ``score``, ``predicted`` and ``spans``."""
         tagged = self.tagger.tag(text)
         log_odds = sum((slope * tagged.evidence[i] for i, slope in enumerate(self.slopes)), F.lit(self.intercept))
@@ -86,12 +86,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text that is null or has no word gets no span and the score of a text without any evidence.
     """
-    return with_fields(docs, model.judge("text"))
+    return with_fields(docs, model.assess("text"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents that are not predicted to be toxic, unchanged."""
-    return docs.where(model.judge("text").predicted == 0)
+    return docs.where(model.assess("text").predicted == 0)
 
 
 def fit_toxicity(examples: DataFrame, label: str = "toxic", texts_per_label: int = 3000) -> ToxicityModel:

@@ -138,14 +138,14 @@ def _encode_page(date: str, page_id: int | None, url: str | None, payload: bytes
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     if original is None or original["page_id"] == page_id:
         return encode_record(headers, head.encode() + payload)
-    reference = {
+    revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest),
         "WARC-Refers-To-Target-URI": _uri(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return encode_record(headers | reference, head.encode())
+    return encode_record(headers | revisit, head.encode())
 
 
 def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
