@@ -1,9 +1,9 @@
 """Deleting runs of lines that occurred earlier, found by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 
-Of every window of ``min_run`` line hashes the smallest is a fingerprint, so two copies of a run always share
-one. The positions of repeated fingerprints are extended to the lines on both sides, and each extension is
-compared with the earliest equal one. No position is ever paired with all others, and only hashes are shuffled
-until the deletions meet their texts.
+A window is ``min_run`` lines, or fewer that hold ``min_words`` words. Of its line hashes the smallest is a
+fingerprint, so two copies of a run always share one. The positions of repeated fingerprints are extended to the
+lines on both sides, and each extension is compared with the earliest equal one. No position is ever paired with all
+others, and only hashes are shuffled until the deletions meet their texts.
 """
 
 from __future__ import annotations
@@ -16,19 +16,22 @@ from scorebook.operators.lookup import stored_for_joins
 from scorebook.sources.scratch import Staging
 
 MIN_RUN = 3
+MIN_WORDS = 50
 
 _BLANKS = " \t\r\x0b\x0c"
+_WINDOW_HASHES = "slice(hashes, w.start, w.width)"
 
 
-def dedup_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """Delete from ``text`` every run of ``min_run`` or more lines that also starts at an earlier place.
+def dedup_lines(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
+    """Delete from ``text`` every long enough run of whole lines that also starts at an earlier place.
 
+    A run is long enough with ``min_run`` lines or ``min_words`` words, so a paragraph goes and a heading stays.
     Adds ``n_lines`` and ``removed_lines``, the numbers from 0 of the deleted ones. Places are ordered by doc_id
     (null first; different texts of one id by their hash), then by line, so a text can repeat itself. Lines are
     compared without the white space around them. Blank ones are skipped, and go only with a run that encloses
     them. A null text stays null and has no lines. Repeated rows are one document and do not delete each other.
     """
-    found, removed = _with_removed_lines(docs, min_run)
+    found, removed = _with_removed_lines(docs, min_run, min_words)
     result = F.struct(
         _remaining_text(F.col(removed)).alias("text"),
         F.coalesce(F.array_size(_lines()), F.lit(0)).cast("bigint").alias("n_lines"),
@@ -37,9 +40,9 @@ def dedup_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     return with_fields(found, result).drop(removed)
 
 
-def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with their own columns after :func:`dedup_lines`, but for those of which it left nothing."""
-    found, removed = _with_removed_lines(docs, min_run)
+    found, removed = _with_removed_lines(docs, min_run, min_words)
     shortened = found.withColumn("text", _remaining_text(F.col(removed)))
     return shortened.where(F.col(removed).isNull() | F.col("text").rlike(r"\S")).drop(removed)
 
@@ -57,15 +60,15 @@ def _remaining_text(removed: Column) -> Column:
     return F.when(removed.isNull(), F.col("text")).otherwise(F.transform(F.array(_lines()), without_removed)[0])
 
 
-def _with_removed_lines(docs: DataFrame, min_run: int) -> tuple[DataFrame, str]:
+def _with_removed_lines(docs: DataFrame, min_run: int, min_words: int) -> tuple[DataFrame, str]:
     """The documents with a new column, and its name: the lines to delete, or null for none."""
-    if min_run < 1:
-        raise ValueError("a run has at least one line")
+    if min_run < 1 or min_words < 1:
+        raise ValueError("a run has at least one line and one word")
     removed = unused_name()
     with Staging() as staging:
-        positions = staging.stage(_winnow(docs, min_run))
+        positions = staging.stage(_winnow(docs, min_run, min_words))
         shared = stored_for_joins(positions.groupBy("fingerprint").count().where("count > 1"), staging.stage)
-        stretches = staging.stage(_extend(positions.join(shared, "fingerprint", "left_semi"), min_run))
+        stretches = staging.stage(_extend(positions.join(shared, "fingerprint", "left_semi"), min_run, min_words))
 
         content, place = ["fingerprint", "stretch"], F.struct("key", "first")
         places = stretches.groupBy(*content).agg(F.min(place).alias("earliest"), F.count("*").alias("places"))
@@ -76,31 +79,49 @@ def _with_removed_lines(docs: DataFrame, min_run: int) -> tuple[DataFrame, str]:
     return attach(docs, document_key(), deletions), removed
 
 
-def _winnow(docs: DataFrame, min_run: int) -> DataFrame:
-    """One row per selected line: its hash, and the hashes and numbers of the lines that share a window with it."""
+def _windows(min_run: int, min_words: int) -> str:
+    """SQL for the ``start``, from 1, and ``width`` of every run of at most ``min_run`` lines that is long enough."""
+    stretches = f"""flatten(transform(words, (own, i) -> transform(
+        sequence(1, least({min_run}, size(words) - i)), width -> named_struct('start', i + 1, 'width', width))))"""
+    words = "aggregate(slice(words, w.start, w.width), 0L, (total, own) -> total + own)"
+    return f"filter({stretches}, w -> w.width = {min_run} OR {words} >= {min_words})"
+
+
+def _winnow(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """One row per selected line: its hash, the lines that may share a window with it, and its place among them."""
     trimmed = F.transform(
         _lines(), lambda line, number: F.struct(number.alias("number"), F.btrim(line, F.lit(_BLANKS)).alias("line"))
     )
     filled = docs.select(document_key().alias("key"), F.filter(trimmed, lambda each: each.line != "").alias("lines"))
-    hashed = filled.selectExpr("key", "lines.number AS numbers", "transform(lines.line, x -> xxhash64(x)) AS hashes")
-    minima = f"""if(size(hashes) < {min_run}, NULL, array_distinct(transform(
-        sequence(1, size(hashes) - {min_run} + 1),
-        i -> int(i - 1 + array_position(slice(hashes, i, {min_run}), array_min(slice(hashes, i, {min_run})))))))"""
+    hashed = filled.select(
+        "key",
+        F.col("lines.number").alias("numbers"),
+        F.transform("lines.line", lambda line: F.xxhash64(line)).alias("hashes"),
+        # Counting can stop at the number of words that makes any window long enough.
+        F.transform("lines.line", lambda line: F.size(F.split(line, r"\s+", min_words))).alias("words"),
+    )
+    minima = f"""array_distinct(transform({_windows(min_run, min_words)},
+        w -> int(w.start - 1 + array_position({_WINDOW_HASHES}, array_min({_WINDOW_HASHES})))))"""
     around = f"greatest(at - {min_run} + 1, 1), least(at, {min_run}) + {min_run} - 1"
     return hashed.selectExpr(
         "key",
         f"""inline(transform({minima}, at -> named_struct(
-            'fingerprint', hashes[at - 1], 'hashes', slice(hashes, {around}), 'numbers', slice(numbers, {around}))))""",
+            'fingerprint', hashes[at - 1],
+            'at', least(at, {min_run}),
+            'hashes', slice(hashes, {around}),
+            'numbers', slice(numbers, {around}),
+            'words', slice(words, {around}))))""",
     )
 
 
-def _extend(positions: DataFrame, min_run: int) -> DataFrame:
-    """Every way of extending a position left and right to ``min_run`` lines. A longer run is a chain of these."""
+def _extend(positions: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """Every way of extending a position left and right to a window. A longer run is a chain of these."""
+    holding = f"filter({_windows(min_run, min_words)}, w -> w.start <= at AND at < w.start + w.width)"
     return positions.selectExpr(
         "key",
         "fingerprint",
-        f"""inline(transform(sequence(0, size(hashes) - {min_run}), i -> named_struct(
-            'stretch', xxhash64(slice(hashes, i + 1, {min_run})),
-            'first', numbers[i],
-            'last', numbers[i + {min_run} - 1])))""",
+        f"""inline(transform({holding}, w -> named_struct(
+            'stretch', xxhash64({_WINDOW_HASHES}),
+            'first', numbers[w.start - 1],
+            'last', numbers[w.start + w.width - 2])))""",
     )

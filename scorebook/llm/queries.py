@@ -27,9 +27,11 @@ def mixing_rates(spark: SparkSession, data_dir: str, domain: str = "lang", flatt
     return mixing.with_rates(docs, plan).select("doc_id", "source", "n_tokens", "posteriors", "rate", "copies")
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, min_run: int = line_dedup.MIN_RUN) -> DataFrame:
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, min_run: int = line_dedup.MIN_RUN, min_words: int = line_dedup.MIN_WORDS
+) -> DataFrame:
     """Each document's text without the runs of lines that occurred earlier, and which lines those were."""
-    cleaned = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"), min_run)
+    cleaned = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"), min_run, min_words)
     removed = F.size("removed_lines").cast("bigint").alias("n_removed")
     return cleaned.select("doc_id", "n_lines", removed, "removed_lines", "text")
 

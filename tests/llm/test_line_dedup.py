@@ -1,5 +1,6 @@
 """Line deduplication against a search of every window."""
 
+import itertools
 import random
 
 import pytest
@@ -7,18 +8,20 @@ import pytest
 from scorebook.llm import queries
 from scorebook.llm.corpus import read_table
 from scorebook.llm.line_dedup import dedup_lines, drop_repeated_lines
-from tests.llm.support import documents, keeps_other_columns, odd_rows
+from tests.llm.support import documents, keeps_other_columns, odd_rows, prose, spaced
 from tests.support import ordered, rows_of
 
 
-def without_repeats(rows, min_run):
+def without_repeats(rows, min_run, min_words=50):
     seen, cleaned = set(), {}
     for doc_id, text in ordered(set(rows)):
         lines, removed = (text or "").split("\n"), set()
         filled = [(number, line.strip(" \t\r\x0b\x0c")) for number, line in enumerate(lines)]
         filled = [(number, line) for number, line in filled if line]
-        for start in range(len(filled) - min_run + 1):
-            numbers, window = zip(*filled[start : start + min_run], strict=True)
+        for start, width in itertools.product(range(len(filled)), range(1, min_run + 1)):
+            numbers, window = zip(*filled[start : start + width], strict=True)
+            if len(window) < width or width < min_run and len(spaced(" ".join(window))) < min_words:
+                continue
             if window in seen:
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(window)
@@ -37,6 +40,21 @@ def test_exactly_the_later_runs_go(spark, as_if_large, min_run):
     assert any(row.removed_lines for row in found) and keeps_other_columns(found)
 
 
+def test_fewer_lines_go_exactly_when_they_hold_enough_words(spark):
+    draw = random.Random(0)
+    lines = ["", *(" \t".join([f"w{number}"] * (1 + number % 7)) for number in range(40))]
+    rows = [(number, "\n".join(draw.choices(lines, k=draw.randint(1, 25)))) for number in range(150)]
+    found = dedup_lines(documents(spark, rows), min_run=4, min_words=7)
+    assert rows_of(found, "doc_id", "text", "removed_lines") == without_repeats(rows, 4, 7) != without_repeats(rows, 4)
+
+
+def test_a_repeated_paragraph_goes_with_the_lines_that_repeat_beside_it(spark):
+    paragraph, shorter = prose(1, 50), prose(2, 49)
+    texts = [f"title\n{paragraph}\nend\n{shorter}", f"a\n{paragraph}\nend\nb", f"title\n{paragraph}\nc", shorter]
+    kept = drop_repeated_lines(documents(spark, list(enumerate(texts))))
+    assert rows_of(kept, "doc_id", "text") == [(0, texts[0]), (1, "a\nb"), (2, "c"), (3, shorter)]
+
+
 def test_a_run_is_extended_both_ways_and_emptied_documents_are_dropped(spark):
     rows = [(1, "c\nx\ne"), (2, "a\nb\nc\nd\ne"), (3, "x\na\nb\n\nc\nd\ne\ny"), (4, "b\nc\nd\n")]
     docs = documents(spark, [*rows, (5, "a\nb"), (6, None)])
