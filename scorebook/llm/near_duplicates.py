@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm import arrays
-from scorebook.llm.corpus import attach, document_key, unused_name
+from scorebook.llm.corpus import attach, document_key, matching, unused_name
 from scorebook.llm.linking import link_within_groups
 from scorebook.llm.words import hashed_words
 from scorebook.operators.lookup import stored_for_joins
@@ -135,11 +135,19 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 256) -> DataFrame:
-    """One unchanged row per group of near duplicates: that with the smallest id, once even if it is repeated."""
+    """One unchanged row per group of near duplicates: that with the smallest id, once even if it is repeated.
+
+    While the keys of the duplicates are few enough to broadcast, only the texts of repeated rows are shuffled.
+    """
+    rows = _with_survivors(docs, similarity, block_rows)
+    counted = rows.groupBy("key", F.expr("key = survivor").alias("survives")).count()
+    duplicates = stored_for_joins(counted.where("count > 1 OR NOT survives").drop("count"))
+    single, repeated = matching(docs, document_key(), duplicates, "left_anti"), duplicates.where("survives")
+    if repeated.isEmpty():
+        return single
     key = unused_name()
-    others = _with_survivors(docs, similarity, block_rows).where("key != survivor").select(F.col("key").alias(key))
-    once = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return once.join(others.distinct(), key, "left_anti").drop(key)
+    copies = matching(docs, document_key(), repeated).withColumn(key, document_key())
+    return single.union(copies.dropDuplicates([key]).drop(key))
 
 
 def _with_survivors(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from scorebook.llm import queries, statements
 from scorebook.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from scorebook.sources.scratch import stage
 from tests.llm.support import documents, keeps_other_columns, odd_rows, prose, spaced
 from tests.support import assert_matches_sql, ordered, rows_of
 
@@ -53,7 +54,7 @@ def test_groups_are_exact_although_crowds_are_split_into_blocks(spark, as_if_lar
     assert rows_of(found) == ordered(groups_of(rows, 0.85))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_size):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(5, text), (3, variant(text, 1, 1)), (3, variant(text, 2, 1)), (None, text), (8, other), (8, other)]
     docs = documents(spark, [*rows, (10, ""), (11, ""), (12, None)])
@@ -63,6 +64,12 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns and keeps_other_columns(found)
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark):
+    kept = drop_near_duplicates(stage(documents(spark, [(1, prose(1, 30)), (2, prose(1, 30)), (3, prose(3, 30))])))
+    assert rows_of(kept, "doc_id") == [(1,), (3,)]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
