@@ -9,7 +9,7 @@ from scorebook.llm import decontamination, language, likelihood, line_dedup, mix
 from scorebook.llm.corpus import in_fold, read_table
 from scorebook.llm.lattice import load_pieces
 from scorebook.llm.secret_scan import BASE_RULES, Ledger, scan_history
-from scorebook.operators.lookup import is_small
+from scorebook.operators.lookup import stored_for_joins
 from scorebook.sources.scratch import new_folder
 
 
@@ -44,10 +44,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``text`` and ``toxic`` label of the labelled documents, but for the fifth that is held out."""
+    """The ``text`` and ``toxic`` label of the labelled documents, but for the fifth that is held out.
+
+    A repeated label counts once, so an id that is common in both tables does not multiply its rows.
+    """
     labels = read_table(spark, data_dir, "labels").where(~in_fold(0)).select("doc_id", "toxic")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return docs.join(F.broadcast(labels) if is_small(labels) else labels, "doc_id")
+    return docs.join(stored_for_joins(labels.distinct()), "doc_id")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

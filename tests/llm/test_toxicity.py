@@ -90,6 +90,12 @@ def test_an_empty_table_stays_empty(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_repeated_labels_do_not_multiply_the_examples(spark, tmp_path):
+    documents(spark, [(1, "a grumph")] * 3).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, "doc_id bigint, toxic int", [(1, 1)] * 50).write.parquet(f"{tmp_path}/labels.parquet")
+    assert rows_of(queries.toxicity_examples(spark, str(tmp_path)), "text", "toxic") == [("a grumph", 1)] * 3
+
+
 def test_held_out_accuracy(spark, medium_data):
     scored = queries.toxicity_scores(spark, medium_data).where("held_out")
     rows = scored.join(read_table(spark, medium_data, "labels"), "doc_id").collect()
