@@ -2,6 +2,7 @@
 
 import math
 import os
+import struct
 from collections import Counter
 
 import numpy as np
@@ -39,6 +40,18 @@ def base_scores(training, rows):
         yield doc_id, len(own), sum(map(bool, own)), total, score
 
 
+def unigram_file(pieces):
+    """A made-up SentencePiece file, as protocol buffer bytes, from (piece, score, kind)."""
+
+    def message(field, content):
+        return bytes([field << 3 | 2, len(content)]) + content
+
+    return b"".join(
+        message(1, message(1, piece.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+        for piece, score, kind in pieces
+    )
+
+
 def test_a_word_is_the_sum_of_its_segmentations():
     words, counts = ["abab", "a", "aébaba", "xyz", "babbaab"], np.array([3, 1, 2, 1, 5])
     pieces, paths = PieceModel.of(WEIGHTS, END), [list(segmentations(f" {word}".encode())) for word in words]
@@ -77,6 +90,16 @@ def test_empty_tables(spark):
     assert score_texts(documents(spark, []), model).collect() == []
 
 
+def test_the_scores_of_a_unigram_file_are_the_log_weights_of_its_pieces(tmp_path):
+    normal, unknown, control = 1, 2, 3
+    scored = [(piece.decode().replace(" ", "\u2581"), math.log(own / 500), normal) for piece, own in WEIGHTS.items()]
+    unusable = [("<unk>", 0.0, unknown), ("</s>", 0.0, control), ("Ab", -1.5, normal)]
+    (tmp_path / "pieces.model").write_bytes(unigram_file(unusable + scored))
+    words = pa.array(["abab", "aébaba", "xyz", "</s>"])
+    found = load_pieces(tmp_path / "pieces.model").word_log_probs(words)
+    assert found == pytest.approx(PieceModel.of(WEIGHTS).word_log_probs(words))
+
+
 @needs_vocabulary
 def test_a_vocabulary_file_gives_a_distribution_that_prefers_real_words():
     pieces = load_pieces()
