@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm.corpus import attach, unused_name
-from scorebook.operators.lookup import stored_for_joins
+from scorebook.operators.lookup import is_small, stored_for_joins
 from scorebook.sources.markers import MarkerLog
 from scorebook.sources.scratch import Staging, stage
 
 _FINDINGS = "array<struct<rule: string, start: bigint, end: bigint>>"
 _SCANS = f"blob binary, rules array<string>, findings {_FINDINGS}"
+_DUE = "size(rules) > 0"
 
 
 @dataclass(frozen=True)
@@ -91,14 +92,13 @@ def scan_history(
 
     with Staging() as staging:
         # One version carries each blob's text to the scan, so a content that many paths share is no hot key.
-        carriers = addressed.groupBy("blob").agg(F.min(version).alias(version))
+        carriers = addressed.groupBy("blob").agg(F.min(version).alias("carrier"), F.count("*").alias("holders"))
         seen = ledger.read().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
         missing = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rules")
-        pending = carriers.join(seen, "blob", "left").select("blob", version, missing).where("size(rules) > 0")
-        pending = staging.stage(pending)
-        if not pending.isEmpty():
-            texts = versions.select(text.alias("text"), *(value.alias(name) for name, value in addresses.items()))
-            ledger.add(_scan(texts.join(pending, list(addresses)), rules))
+        blobs = staging.stage(carriers.join(seen, "blob", "left").select("blob", "carrier", "holders", missing))
+        if not blobs.where(_DUE).isEmpty():
+            texts = versions.select(text, *addresses.values()).toDF("text", "blob", "version")
+            ledger.add(_scan(_due_texts(texts, blobs), rules))
 
     current = ledger.read().select(F.col("blob").alias("key"), F.inline("findings"))
     current = current.withColumn("rank", F.array_position(wanted, F.col("rule")).cast("int")).where("rank > 0")
@@ -112,6 +112,21 @@ def scan_history(
     return found.withColumn("findings", F.coalesce("findings", F.array()))
 
 
+def _due_texts(texts: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The text of each blob that lacks some ``rules``, from the version that carries it.
+
+    Most blobs lack the same rules: all on a first run, one after its change, none after a few commits. So only the
+    other blobs, and those with copies to skip, need to meet the texts. While they are few, no text is shuffled.
+    """
+    commonest = blobs.groupBy("rules").count().orderBy(F.desc("count"), "rules").first()["rules"]
+    usual = F.lit(commonest).cast("array<string>")
+    exceptions = blobs.where((F.col("rules") != usual) | F.expr(f"holders > 1 AND {_DUE}"))
+    if not is_small(exceptions):
+        return texts.join(blobs.where(_DUE).withColumnRenamed("carrier", "version"), ["blob", "version"])
+    carried = texts.join(F.broadcast(exceptions), "blob", "left").where("carrier IS NULL OR carrier = version")
+    return carried.withColumn("rules", F.coalesce("rules", usual)).where(_DUE)
+
+
 def _scan(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Ledger rows for texts with their ``blob`` and missing ``rules``. Offsets are running sums of lengths."""
     matches = F.flatten(F.array_compact(F.array(*map(_matches, rules))))
