@@ -179,17 +179,27 @@ def with_rates(docs: DataFrame, plan: MixPlan, seed: int = 0) -> DataFrame:
 
     The draw depends on id, text and ``seed`` alone. A null or empty text has no tokens and the prior as posterior.
     """
-    own = plan.classifier.classify("text")
-    rate = plan.rate(plan.memberships(own.posteriors, F.col("source")))
-    posteriors = F.map_from_arrays(F.lit(plan.classifier.domains), own.posteriors)
-    rated = docs.withColumns({"n_tokens": own.n_tokens, "posteriors": posteriors, "rate": rate})
-    return rated.withColumn("copies", F.floor(F.col("rate") + uniform("doc_id", "text", F.lit(seed))).cast("int"))
+    return docs.withColumns(_rating(plan)).withColumn("copies", _copies(seed))
 
 
 def resample(docs: DataFrame, plan: MixPlan, seed: int = 0) -> DataFrame:
-    """The mix: each document as often as :func:`with_rates` says, with its ``rate`` and a ``copy`` number from 1."""
-    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
-    return with_rates(docs, plan, seed).withColumn("copy", F.explode(numbers)).drop("posteriors", "copies")
+    """The mix: each document as often as :func:`with_rates` says, with ``n_tokens``, ``rate`` and ``copy`` from 1."""
+    rating = _rating(plan)
+    rated = docs.withColumns({name: rating[name] for name in ("n_tokens", "rate")})
+    return rated.withColumn("copy", F.explode(F.array_remove(F.sequence(F.lit(0), _copies(seed)), 0)))
+
+
+def _rating(plan: MixPlan) -> dict[str, Column]:
+    own = plan.classifier.classify("text")
+    return {
+        "n_tokens": own.n_tokens,
+        "posteriors": F.map_from_arrays(F.lit(plan.classifier.domains), own.posteriors),
+        "rate": plan.rate(plan.memberships(own.posteriors, F.col("source"))),
+    }
+
+
+def _copies(seed: int) -> Column:
+    return F.floor(F.col("rate") + uniform("doc_id", "text", F.lit(seed))).cast("int")
 
 
 def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from scorebook.llm import queries
-from scorebook.llm.mixing import Targets, fit_domains, plan_mix, resample, with_rates
+from scorebook.llm.mixing import MixPlan, Targets, fit_domains, plan_mix, resample, with_rates
 from tests.llm.support import documents, keeps_other_columns, odd_rows, prose
 from tests.support import ordered, plan_of, rows_of, table
 
@@ -76,6 +76,12 @@ def test_the_mix_repeats_documents_as_their_rates_say(docs, classifier):
     assert rows_of(resample(docs.repartition(5), plan), "doc_id", "text", "copy") == expected
 
 
+def test_the_mix_keeps_columns_that_are_named_like_those_of_the_rates(docs, classifier):
+    own = docs.selectExpr("*", "'mine' AS copies", "'mine' AS posteriors", "'old' AS copy")
+    mix = resample(own, MixPlan(classifier, Targets(), []))
+    assert set(rows_of(mix, "copies", "posteriors", "copy")) == {("mine", "mine", 1)}
+
+
 def test_an_unknown_domain_is_refused(docs, classifier):
     with pytest.raises(ValueError, match="weights must be among"):
         plan_mix(docs, classifier, Targets({"poetry": 1}, FREE))
