@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm import decontamination, language, likelihood, line_dedup, mixing, near_duplicates, toxicity, warc
 from scorebook.llm.corpus import in_fold, read_table
+from scorebook.llm.fingerprints import fingerprint
 from scorebook.llm.lattice import load_pieces
 from scorebook.llm.secret_scan import BASE_RULES, Ledger, scan_history
 from scorebook.operators.lookup import stored_for_joins
@@ -27,6 +28,11 @@ def mixing_rates(spark: SparkSession, data_dir: str, domain: str = "lang", flatt
     return mixing.with_rates(docs, plan).select("doc_id", "source", "n_tokens", "posteriors", "rate", "copies")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's set of chunk digests, to store and compare by containment."""
+    return read_table(spark, data_dir, "documents").select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def deduplicated_lines(
     spark: SparkSession, data_dir: str, min_run: int = line_dedup.MIN_RUN, min_words: int = line_dedup.MIN_WORDS
 ) -> DataFrame:
@@ -53,9 +59,12 @@ def toxicity_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.join(stored_for_joins(labels.distinct()), "doc_id")
 
 
-def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to WARC archives in a scratch folder, and list each page's record as it is read back."""
-    folder = new_folder(spark, "archives")
+def archived_pages(spark: SparkSession, data_dir: str, archives: str | None = None) -> DataFrame:
+    """Write all pages to WARC files, and list each page's record as it is read back.
+
+    The files go to the new folder ``archives``, or else to a scratch folder.
+    """
+    folder = archives or new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     return warc.index_pages(warc.read_archives(spark, folder, with_payload=False)).drop("archive", "offset")
 
