@@ -37,9 +37,9 @@ _SLOTS = (
     (r" \p{Lu}\p{Ll}\S*+", f" {NAME}"),
 )
 
-# Every window of an item is indexed, so every fourth of a document still finds any 11 tokens that they share.
-# Items shorter than that have narrower windows, which are looked for at every token.
-_WIDTH, _STRIDE, _SHORT_WIDTH = 8, 4, 5
+# Windows start at every token on both sides, since each part of a leak that an edit has split needs its own hit.
+# Items of at most _SHORT_ITEM tokens have narrower windows.
+_WIDTH, _SHORT_WIDTH, _SHORT_ITEM = 8, 5, 10
 # A template window needs this many words that are no slots, or it would match any list of numbers or names.
 _FIXED_WORDS = 3
 
@@ -61,7 +61,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evide
     """
     with Staging() as staging:
         items = _tokenised(benchmark.select("item_id", "text").distinct(), "item_id", F.xxhash64("item_id", "text"))
-        width = F.when(F.size("words") >= _WIDTH + _STRIDE - 1, _WIDTH).otherwise(_SHORT_WIDTH)
+        width = F.when(F.size("words") > _SHORT_ITEM, _WIDTH).otherwise(_SHORT_WIDTH)
         items = items.toDF("item_id", "item", "words", "template").withColumn("width", width)
         items = stored_for_joins(items, staging.stage).withColumn("size", F.size("words")).where("size >= width")
 
@@ -106,9 +106,9 @@ def _tokenised(rows: DataFrame, *kept: Column | str) -> DataFrame:
     return spaced.withColumns(split).drop("spaced")
 
 
-def _windows(form: str, width: int | str, stride: int, condition: str = "true") -> str:
+def _windows(form: str, width: int | str, condition: str = "true") -> str:
     """SQL for the place and hash of the windows of an array. A window starts at ``i``, counted from 1."""
-    starts = f"if(size({form}) >= {width}, sequence(1, size({form}) - {width} + 1, {stride}), array())"
+    starts = f"if(size({form}) >= {width}, sequence(1, size({form}) - {width} + 1), array())"
     window = f"named_struct('at', i, 'window', xxhash64('{form}', slice({form}, i, {width})))"
     return f"transform(filter({starts}, i -> {condition}), i -> {window})"
 
@@ -119,13 +119,13 @@ def _alignments(docs: DataFrame, items: DataFrame, staging: Staging) -> DataFram
     Windows of plain words are joined too. They find copies in another case, and items that are nearly all slots.
     """
     distinctive = f"size(filter(slice(template, i, width), token -> token NOT LIKE '<%')) >= {_FIXED_WORDS}"
-    indexed = f"concat({_windows('template', 'width', 1, distinctive)}, {_windows('words', 'width', 1)})"
+    indexed = f"concat({_windows('template', 'width', distinctive)}, {_windows('words', 'width')})"
     index = stored_for_joins(items.selectExpr("item", "size", f"inline({indexed}) AS (item_at, window)"), staging.stage)
 
-    shapes = [(_WIDTH, _STRIDE)]
+    widths = [_WIDTH]
     if not items.where(F.col("width") == _SHORT_WIDTH).isEmpty():
-        shapes.append((_SHORT_WIDTH, 1))
-    probes = ", ".join(_windows(form, *shape) for shape in shapes for form in ("template", "words"))
+        widths.append(_SHORT_WIDTH)
+    probes = ", ".join(_windows(form, width) for width in widths for form in ("template", "words"))
     hits = _tokenised(docs, _key()).selectExpr("key", f"inline(concat({probes}))").join(index, "window")
     place = "named_struct('item', item, 'first', at - item_at, 'last', at - item_at + size - 1)"
     return hits.groupBy("key").agg(F.expr(f"collect_set({place})").alias("places"))

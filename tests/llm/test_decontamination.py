@@ -68,6 +68,15 @@ def test_no_python_runs_on_the_executors(flagged):
     assert "regexp_replace" in flagged[1] and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", flagged[1])
 
 
+@pytest.mark.parametrize("size", [10, 16, 17, 18])
+def test_an_item_split_by_an_inserted_word_is_found_at_every_offset(spark, size):
+    words = "which of these old river towns was first to build a stone bridge over its deep northern gorge".split()[:size]
+    split = [*words[: size // 2], "really", *words[size // 2 :]]
+    docs = documents(spark, [(offset, " ".join(["so"] * offset + split)) for offset in range(4)])
+    rows = flag_contamination(docs, benchmark(spark, [(1, " ".join(words))])).collect()
+    assert [[tuple(leak) for leak in row.leaks] for row in rows] == [[(1, "verbatim", 1.0)]] * 4
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, ORIGINAL)])
     assert drop_contaminated(docs, benchmark(spark, [])).collect() == docs.collect()
