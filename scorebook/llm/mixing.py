@@ -4,25 +4,27 @@ A classifier learned from a labelled table gives each document a posterior over
 partly towards several. Every document gets a rate, its expected number of copies. The rates solve a least-squares
 problem, expected token totals against targets, by accelerated projected gradient descent from a uniform rate.
 
-A step moves a rate by an amount that depends only on the document's memberships and one short vector. So the
-solver stores those vectors instead of the rates: a step is one aggregation, and applying a plan needs no join.
+A step moves a rate by an amount that depends only on the document's posteriors, one short vector and one number for
+its source. So the solver stores those instead of the rates, and a step is one aggregation. The sources' targets,
+totals and steps stay in a table, so there may be any number of them.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scorebook.llm.arrays import as_lists, as_structs, per_text, reduce_each
-from scorebook.llm.corpus import uniform
+from scorebook.llm.corpus import attach, uniform, unused_name
 from scorebook.llm.learning import count_features, log_likelihoods, sample_per_label, softmax
 from scorebook.llm.words import hashed_words
+from scorebook.operators.lookup import stored_for_joins
 from scorebook.sources.scratch import Staging
 
 log = logging.getLogger(__name__)
@@ -32,8 +34,8 @@ UNKNOWN_DOMAIN = "unknown"
 _BUCKETS = 2**16
 # Words are not independent evidence: a text counts as this many of them at most, which keeps posteriors soft.
 _INDEPENDENT_WORDS = 8
-# Default targets name this many of the largest sources; the others meet the sum of their targets together.
-_NAMED_SOURCES = 256
+# Below this share of the tokens a group's tolerance shrinks with it, or any rate would do for a small one.
+_SMALL_SHARE = 0.01
 # Keeps a group that holds next to no tokens from pulling all rates to their bounds.
 _RIDGE = 1e-4
 
@@ -79,6 +81,7 @@ class Targets:
     Where ``domains`` or ``sources`` is None, each one's weight is its present token count to the power
     ``flattening``: 1 keeps the shares and 0 evens them out. The source None stands for all that are not named,
     null too, so ``sources={None: 1}`` leaves them free. ``volume`` is the size of the mix over that of the corpus.
+    A source's flattened target is at most ``max_rate`` times its tokens; the others share the rest, with a warning.
     """
 
     domains: Mapping[object, float] | None = None
@@ -92,40 +95,35 @@ class Targets:
 class MixPlan:
     """The fitted rates, as the steps that lead to them.
 
-    ``wanted`` and ``expected`` are token totals over the corpus's: first of the domains, then of the named
-    ``sources``, last of all other sources.
+    A step holds a number for each domain, then its momentum. ``source_steps`` has the sources' numbers: a table of
+    ``key`` and ``steps``, or where the targets name the sources, a list for each of those and one for the others.
+    ``wanted`` and ``expected`` are token totals over the corpus's: first of the domains, then of those lists' sources.
     """
 
     classifier: DomainClassifier
     targets: Targets
-    sources: list[str]
     steps: list[np.ndarray] = field(default_factory=list)
+    source_steps: DataFrame | list[list[float]] = field(default_factory=list)
     wanted: np.ndarray | None = None
     expected: np.ndarray | None = None
 
-    def memberships(self, posteriors: Column, source: Column) -> Column:
-        """A document's ``share`` in each ``group`` that it belongs to: every domain and one source."""
-        domains = len(self.classifier.domains)
-        place = F.array_position(F.lit(self.sources).cast("array<string>"), source.cast("string"))
-        group = domains + F.when(place > 0, place - 1).otherwise(len(self.sources)).cast("int")
-        soft = F.transform(posteriors, lambda share, number: F.struct(number.alias("group"), share.alias("share")))
-        return F.array_append(soft, F.struct(group.alias("group"), F.lit(1.0).alias("share")))
+    def rate(self, posteriors: Column, source_steps: Column) -> Column:
+        """Replay the steps for one document. A source that the plan has not seen adds nothing to them."""
 
-    def rate(self, memberships: Column) -> Column:
-        """Replay the steps for one document. The last number of a step is its momentum."""
+        def state(shares: Column, rate: Column, previous: Column) -> Column:
+            return F.struct(shares.alias("shares"), rate.alias("rate"), previous.alias("previous"))
 
-        def state(groups: Column, rate: Column, previous: Column) -> Column:
-            return F.struct(groups.alias("groups"), rate.alias("rate"), previous.alias("previous"))
+        def paired(common: Column, own: Column) -> Column:
+            return F.struct(common.alias("common"), F.coalesce(own, F.lit(0.0)).alias("own"))
 
         def advance(now: Column, step: Column) -> Column:
-            gradient = F.aggregate(now.groups, F.lit(0.0), lambda total, own: total + own.share * step[own.group])
-            moved = now.rate + F.element_at(step, -1) * (now.rate - now.previous) - gradient
-            return state(now.groups, F.greatest(F.lit(0.0), F.least(moved, F.lit(self.targets.max_rate))), now.rate)
+            gradient = _dot(now.shares, step.common) + step.own
+            moved = now.rate + F.element_at(step.common, -1) * (now.rate - now.previous) - gradient
+            return state(now.shares, F.greatest(F.lit(0.0), F.least(moved, F.lit(self.targets.max_rate))), now.rate)
 
-        listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in step.tolist())})" for step in self.steps)
-        steps = F.expr(f"array({listed})").cast("array<array<double>>")
-        start = F.lit(float(min(self.targets.volume, self.targets.max_rate)))
-        return F.aggregate(steps, state(memberships, start, start), advance).rate
+        steps = F.zip_with(_matrix(self.steps), F.coalesce(source_steps, F.array()), paired)
+        start = F.lit(_uniform_rate(self.targets))
+        return F.aggregate(steps, state(posteriors, start, start), advance).rate
 
 
 def plan_mix(
@@ -137,41 +135,53 @@ def plan_mix(
 ) -> MixPlan:
     """Fit rates from 0 to ``max_rate`` to all documents, which need ``text`` and ``source``.
 
-    It stops once every total is within ``tolerance`` of its target, as a share of the corpus's tokens. Targets out
-    of reach give the closest mix and a warning. A corpus without tokens keeps the uniform rate.
+    It stops once every total is within ``tolerance`` of its target, as a share of the corpus's tokens, and closer in
+    proportion for a domain or source with less than 1% of them. Targets out of reach give the closest mix and a
+    warning. A corpus without tokens keeps the uniform rate.
     """
+    plan, domains = MixPlan(classifier, targets), len(classifier.domains)
     with Staging() as staging:
-        classified = docs.select(F.col("source").cast("string"), classifier.classify("text").alias("own"))
-        classified = staging.stage(classified.select("source", "own.*")).where("n_tokens > 0")
-        by_source = _flattened_sources(classified, targets.flattening) if targets.sources is None else targets.sources
-        plan = MixPlan(classifier, targets, [source for source in by_source if source is not None])
-        members = classified.select("n_tokens", plan.memberships(F.col("posteriors"), F.col("source")).alias("groups"))
-
-        domains, size = len(classifier.domains), len(classifier.domains) + len(plan.sources) + 1
-        overlap = _overlap(members, size)
-        # A document's posteriors sum to 1, so its overlaps with all domains sum to its own share.
-        present = overlap[:domains].sum(axis=0)
-        if not (tokens := present[:domains].sum()):
-            return replace(plan, wanted=present, expected=present)
-        if (by_domain := targets.domains) is None:
-            flattened = np.where(present > _RIDGE * tokens, present**targets.flattening, 0)
-            by_domain = dict(zip(classifier.domains, flattened[:domains], strict=True))
-        shares = [_shares(by_domain, classifier.domains), _shares(by_source, [*plan.sources, None])]
-        wanted = targets.volume * np.concatenate(shares)
-
-        # Whitening the residual gives the gradient a Lipschitz constant of 1, however the groups overlap.
-        whiten = np.linalg.inv(overlap / tokens + _RIDGE * np.eye(size))
-        expected = previous = present / tokens * min(targets.volume, targets.max_rate)
-        while (miss := np.abs(expected - wanted).max()) > tolerance:
-            taken = len(plan.steps)
-            if taken == max_steps or taken and np.abs(expected - previous).max() < tolerance / 10:
-                log.warning("the closest mix misses a target by %.2f%% of all tokens", 100 * miss)
+        classified = docs.select(_source_key(targets).alias("key"), classifier.classify("text").alias("own"))
+        members = staging.stage(classified.select("key", "own.*")).where("n_tokens > 0")
+        sizes = staging.stage(_totals(members, F.col("n_tokens"), domains))
+        if not (tokens := sizes.agg(F.sum("total")).first()[0]):
+            return replace(plan, wanted=np.zeros(domains), expected=np.zeros(domains))
+        share, start = F.col("total") / tokens, _uniform_rate(targets)
+        blend = F.transform("by_domain", lambda own: own / F.col("total"))
+        sources = sizes.select("key", share.alias("share"), blend.alias("blend"))
+        sources = _with_targets(sources, targets).withColumns(
+            {
+                "steps": F.array().cast("array<double>"),
+                "total": F.col("share") * start,
+                "previous": F.col("share") * start,
+                "by_domain": F.transform("blend", lambda own: own * F.col("share")),
+            }
+        )
+        sources, now = _store_sources(sources, domains, staging)
+        present = np.array(now["by_domain"])
+        wanted = _domain_targets(present, classifier.domains, targets)
+
+        # Whitening the residual gives the gradient a Lipschitz constant of 1, however the groups overlap. Sources do
+        # not overlap each other, so they can be eliminated, which leaves the domains' covariance within sources.
+        covariance = _covariance(attach(members, F.col("key"), sources.select("key", "blend")), domains) / tokens
+        whiten = np.linalg.inv(covariance + _RIDGE * np.eye(domains))
+        slack = (np.maximum(present, wanted) / _SMALL_SHARE).clip(np.finfo(float).eps, 1)
+        expected = previous = present * start
+        residual = earlier = expected - wanted - now["excess"]
+        while max((np.abs(expected - wanted) / slack).max(), now["scaled_miss"]) > tolerance:
+            taken, moved = len(plan.steps), max((np.abs(expected - previous) / slack).max(), now["scaled_move"])
+            if taken == max_steps or taken and moved < tolerance / 10:
+                miss = max(np.abs(expected - wanted).max(), now["miss"])
+                log.warning("the closest mix misses a target by %.2g%% of all tokens", 100 * miss)
                 break
             momentum = max(taken - 1, 0) / (taken + 2)
-            gradient = whiten @ (expected + momentum * (expected - previous) - wanted)
-            plan = replace(plan, steps=[*plan.steps, np.append(gradient, momentum)])
-            previous, expected = expected, _expected_tokens(members, plan, size) / tokens
-    return replace(plan, wanted=wanted, expected=expected)
+            gradient = whiten @ (residual + momentum * (residual - earlier))
+            # Posteriors sum to 1, so what would move all documents alike can be left to the sources.
+            plan = replace(plan, steps=[*plan.steps, np.append(gradient - present @ gradient, momentum)])
+            sources, now = _store_sources(_after_step(members, sources, plan, tokens), domains, staging)
+            previous, expected = expected, np.array(now["by_domain"])
+            earlier, residual = residual, expected - wanted - now["excess"]
+        return _with_sources(replace(plan, wanted=wanted, expected=expected), sources)
 
 
 def with_rates(docs: DataFrame, plan: MixPlan, seed: int = 0) -> DataFrame:
@@ -179,23 +189,28 @@ def with_rates(docs: DataFrame, plan: MixPlan, seed: int = 0) -> DataFrame:
 
     The draw depends on id, text and ``seed`` alone. A null or empty text has no tokens and the prior as posterior.
     """
-    return docs.withColumns(_rating(plan)).withColumn("copies", _copies(seed))
+    return _rated(docs, plan, "n_tokens", "posteriors", "rate").withColumn("copies", _copies(seed))
 
 
 def resample(docs: DataFrame, plan: MixPlan, seed: int = 0) -> DataFrame:
     """The mix: each document as often as :func:`with_rates` says, with ``n_tokens``, ``rate`` and ``copy`` from 1."""
-    rating = _rating(plan)
-    rated = docs.withColumns({name: rating[name] for name in ("n_tokens", "rate")})
+    rated = _rated(docs, plan, "n_tokens", "rate")
     return rated.withColumn("copy", F.explode(F.array_remove(F.sequence(F.lit(0), _copies(seed)), 0)))
 
 
-def _rating(plan: MixPlan) -> dict[str, Column]:
+def _rated(docs: DataFrame, plan: MixPlan, *columns: str) -> DataFrame:
+    steps, key = unused_name(), _source_key(plan.targets)
+    if isinstance(plan.source_steps, DataFrame):
+        docs = attach(docs, key, plan.source_steps.withColumnRenamed("steps", steps))
+    else:
+        docs = docs.withColumn(steps, F.get(_matrix(plan.source_steps), _place(key, plan.targets)))
     own = plan.classifier.classify("text")
-    return {
+    rating = {
         "n_tokens": own.n_tokens,
         "posteriors": F.map_from_arrays(F.lit(plan.classifier.domains), own.posteriors),
-        "rate": plan.rate(plan.memberships(own.posteriors, F.col("source"))),
+        "rate": plan.rate(own.posteriors, F.col(steps)),
     }
+    return docs.withColumns({name: rating[name] for name in columns}).drop(steps)
 
 
 def _copies(seed: int) -> Column:
@@ -207,11 +222,67 @@ def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64) & (_BUCKETS - 1), counts
 
 
-def _flattened_sources(classified: DataFrame, flattening: float) -> dict[str | None, float]:
-    weights = classified.groupBy("source").agg(F.pow(F.sum("n_tokens"), flattening).alias("weight"))
-    named = dict(weights.where("source IS NOT NULL").orderBy(F.desc("weight"), "source").take(_NAMED_SOURCES))
-    others = weights.where(F.col("source").isNull() | ~F.col("source").isin(list(named)))
-    return named | {None: others.agg(F.sum("weight")).first()[0] or 0.0}
+def _uniform_rate(targets: Targets) -> float:
+    return float(min(targets.volume, targets.max_rate))
+
+
+def _named_sources(targets: Targets) -> list[str]:
+    return [source for source in targets.sources or () if source is not None]
+
+
+def _source_key(targets: Targets) -> Column:
+    """The source that a document counts towards, in a struct so that null joins like any other."""
+    source = F.col("source").cast("string")
+    if targets.sources is not None:
+        source = F.when(source.isin(_named_sources(targets)), source)
+    return F.struct(source.alias("source"))
+
+
+def _place(key: Column, targets: Targets) -> Column:
+    """A source's number among the named ones, from 0. The others come last."""
+    named = _named_sources(targets)
+    place = F.array_position(F.lit(named).cast("array<string>"), key.source)
+    return F.when(place > 0, place - 1).otherwise(len(named)).cast("int")
+
+
+def _named_targets(targets: Targets) -> np.ndarray:
+    return targets.volume * _shares(targets.sources, [*_named_sources(targets), None])
+
+
+def _with_targets(sources: DataFrame, targets: Targets) -> DataFrame:
+    """Add the total that is ``wanted`` of each source, given its present ``share``."""
+    if targets.sources is not None:
+        return sources.withColumn("wanted", _matrix([_named_targets(targets)])[0][_place(F.col("key"), targets)])
+    weight, reach = F.pow("share", targets.flattening), F.col("share") * targets.max_rate
+
+    def split(scale: float) -> tuple[int, float, float]:
+        full = weight * scale > reach
+        sums = (F.sum(F.when(own, value).otherwise(0.0)) for own, value in ((full, reach), (~full, weight)))
+        return sources.agg(F.count_if(full), *sums).first()
+
+    return sources.withColumn("wanted", F.least(weight * _filling_scale(split, targets, "sources"), reach))
+
+
+def _domain_targets(present: np.ndarray, domains: list, targets: Targets) -> np.ndarray:
+    if (weights := targets.domains) is None:
+        weights = dict(zip(domains, np.where(present > _RIDGE, present**targets.flattening, 0), strict=True))
+    return targets.volume * _shares(weights, domains)
+
+
+def _filling_scale(split: Callable[[float], tuple[int, float, float]], targets: Targets, groups: str) -> float:
+    """The factor from weights to targets that fills the volume, with no target beyond the reach of ``max_rate``.
+
+    For a factor, ``split`` gives the number of groups beyond their reach, that reach, and the weight of the others.
+    """
+    scale, known = 0.0, -1
+    while True:
+        full, reach, weight = split(scale)
+        if full <= known or not weight:
+            break
+        scale, known = (targets.volume - reach) / weight, full
+    if full:
+        log.warning("max_rate = %g keeps %d of the %s below their flattened share", targets.max_rate, full, groups)
+    return scale
 
 
 def _shares(weights: Mapping, names: list) -> np.ndarray:
@@ -221,20 +292,67 @@ def _shares(weights: Mapping, names: list) -> np.ndarray:
     return values / values.sum()
 
 
-def _overlap(members: DataFrame, size: int) -> np.ndarray:
-    """The Gram matrix of the memberships, weighted by tokens."""
-    pairs = members.withColumn("a", F.explode("groups")).withColumn("b", F.explode("groups"))
-    cell, weight = F.col("a.group") * size + F.col("b.group"), F.expr("n_tokens * a.share * b.share")
-    return _sums(pairs, cell, weight, size * size).reshape(size, size)
+def _totals(members: DataFrame, tokens: Column, domains: int) -> DataFrame:
+    """Per source ``key``, the ``total`` of its documents' ``tokens``, and that total ``by_domain``."""
+    drawn = members.select("key", "posteriors", tokens.alias("tokens"))
+    by_domain = _vector_sum("posteriors", F.col("tokens"), domains)
+    return drawn.groupBy("key").agg(F.sum("tokens").alias("total"), by_domain.alias("by_domain"))
+
+
+def _covariance(members: DataFrame, domains: int) -> np.ndarray:
+    """The Gram matrix of the posteriors less their source's mean, its ``blend``, weighted by tokens."""
+    centred = members.select("n_tokens", F.zip_with("posteriors", "blend", lambda own, mean: own - mean).alias("own"))
+    rows = centred.select("*", F.posexplode("own").alias("domain", "deviation"))
+    sums = rows.groupBy("domain").agg(_vector_sum("own", F.expr("n_tokens * deviation"), domains))
+    return np.array([row for _, row in sorted(sums.collect())])
+
+
+def _after_step(members: DataFrame, sources: DataFrame, plan: MixPlan, tokens: int) -> DataFrame:
+    """The sources with their part in the plan's last step, and with the totals that it leads to."""
+    step, total = plan.steps[-1], F.col("total")
+    excess = total + float(step[-1]) * (total - F.col("previous")) - F.col("wanted")
+    own = excess / F.col("share") - _dot(F.col("blend"), _matrix([step])[0])
+    moved = sources.withColumns({"steps": F.array_append("steps", own), "previous": total}).drop("total", "by_domain")
+    drawn = F.col("n_tokens") / tokens * plan.rate(F.col("posteriors"), F.col("steps"))
+    totals = _totals(members.join(moved.select("key", "steps"), "key"), drawn, len(plan.classifier.domains))
+    return totals.join(moved, "key")
+
+
+def _store_sources(sources: DataFrame, domains: int, staging: Staging) -> tuple[DataFrame, dict]:
+    """The stored table and a summary, whose ``excess`` is what the sources' own misses add to each domain."""
+    excess, summary = F.col("total") - F.col("wanted"), Observation()
+    slack = F.least(F.greatest("share", "wanted") / _SMALL_SHARE, F.lit(1.0))
+    observed = sources.observe(
+        summary,
+        _vector_sum("by_domain", F.lit(1.0), domains).alias("by_domain"),
+        _vector_sum("blend", excess, domains).alias("excess"),
+        F.max(F.abs(excess)).alias("miss"),
+        F.max(F.abs(excess) / slack).alias("scaled_miss"),
+        F.max(F.abs(F.col("total") - F.col("previous")) / slack).alias("scaled_move"),
+    )
+    return stored_for_joins(observed, staging.stage), summary.get
+
+
+def _with_sources(plan: MixPlan, sources: DataFrame) -> MixPlan:
+    """The plan with its sources' steps. Named sources are as few as their targets, so they need no join."""
+    if plan.targets.sources is None:
+        return replace(plan, source_steps=stored_for_joins(sources.select("key", "steps")))
+    found = {row.key.source: (row.steps, row.total) for row in sources.collect()}
+    absent = ([0.0] * len(plan.steps), 0.0)
+    steps, totals = zip(*(found.get(name, absent) for name in [*_named_sources(plan.targets), None]), strict=True)
+    wanted, expected = np.append(plan.wanted, _named_targets(plan.targets)), np.append(plan.expected, totals)
+    return replace(plan, source_steps=list(steps), wanted=wanted, expected=expected)
+
+
+def _vector_sum(vectors: str, weight: Column, size: int) -> Column:
+    return F.array(*(F.sum(F.col(vectors)[number] * weight) for number in range(size)))
 
 
-def _expected_tokens(members: DataFrame, plan: MixPlan, size: int) -> np.ndarray:
-    drawn = members.select((F.col("n_tokens") * plan.rate(F.col("groups"))).alias("tokens"), "groups")
-    return _sums(drawn.select("tokens", F.inline("groups")), F.col("group"), F.expr("tokens * share"), size)
+def _dot(shares: Column, values: Column) -> Column:
+    products = F.transform(shares, lambda share, number: share * values[number])
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _sums(rows: DataFrame, cell: Column, value: Column, size: int) -> np.ndarray:
-    sums = np.zeros(size)
-    for number, total in rows.groupBy(cell).agg(F.sum(value)).collect():
-        sums[number] = total
-    return sums
+def _matrix(rows: Iterable[Iterable[float]]) -> Column:
+    listed = ", ".join(f"array({', '.join(f'{float(value)!r}D' for value in row)})" for row in rows)
+    return F.expr(f"array({listed})").cast("array<array<double>>")

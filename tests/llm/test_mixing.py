@@ -6,7 +6,7 @@ import pytest
 from scorebook.llm import queries
 from scorebook.llm.mixing import MixPlan, Targets, fit_domains, plan_mix, resample, with_rates
 from tests.llm.support import documents, keeps_other_columns, odd_rows, prose
-from tests.support import ordered, plan_of, rows_of, table
+from tests.support import AS_IF_LARGE, ordered, plan_of, rows_of, table, using
 
 SYLLABLES = {"code": ("if", "for", "def", "var"), "law": ("act", "lex", "jur", "tor"), "news": ("day", "say", "win")}
 FREE = {None: 1}
@@ -82,6 +82,19 @@ def test_the_mix_keeps_columns_that_are_named_like_those_of_the_rates(docs, clas
     assert set(rows_of(mix, "copies", "posteriors", "copy")) == {("mine", "mine", 1)}
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_each_of_many_sources_meets_its_own_target(spark, settings):
+    sizes = {f"host{number}": 100 + number for number in range(300)} | {"small": 16, "tiny": 1, None: 49}
+    rows = [(number, "ba " * size, source) for number, (source, size) in enumerate(sizes.items())]
+    docs = table(spark, "doc_id bigint, text string, source string", rows)
+    with using(spark, settings):
+        plan = plan_mix(docs, fit_domains(docs.limit(0), "source"))
+        rates = dict(with_rates(docs, plan).select("source", "rate").collect())
+    assert [rates.pop("tiny"), rates.pop("small")] == pytest.approx([4, 4])
+    scale = (sum(sizes.values()) - 4 * (1 + 16)) / sum(sizes[source] ** 0.5 for source in rates)
+    assert rates == pytest.approx({source: scale / size**0.5 for source, size in sizes.items() if size > 16})
+
+
 def test_an_unknown_domain_is_refused(docs, classifier):
     with pytest.raises(ValueError, match="weights must be among"):
         plan_mix(docs, classifier, Targets({"poetry": 1}, FREE))
