@@ -36,7 +36,8 @@ _BUCKETS = 2**16
 _INDEPENDENT_WORDS = 8
 # Below this share of the tokens a group's tolerance shrinks with it, or any rate would do for a small one.
 _SMALL_SHARE = 0.01
-# Keeps a group that holds next to no tokens from pulling all rates to their bounds.
+# Keeps a domain that hardly varies within sources from pulling all rates to their bounds. A domain with a smaller
+# share and target is damped only by as much as those, so that its documents still move.
 _RIDGE = 1e-4
 
 
@@ -81,7 +82,7 @@ class Targets:
     Where ``domains`` or ``sources`` is None, each one's weight is its present token count to the power
     ``flattening``: 1 keeps the shares and 0 evens them out. The source None stands for all that are not named,
     null too, so ``sources={None: 1}`` leaves them free. ``volume`` is the size of the mix over that of the corpus.
-    A source's flattened target is at most ``max_rate`` times its tokens; the others share the rest, with a warning.
+    A flattened target is at most ``max_rate`` times the present tokens; the others share the rest, with a warning.
     """
 
     domains: Mapping[object, float] | None = None
@@ -164,8 +165,9 @@ def plan_mix(
         # Whitening the residual gives the gradient a Lipschitz constant of 1, however the groups overlap. Sources do
         # not overlap each other, so they can be eliminated, which leaves the domains' covariance within sources.
         covariance = _covariance(attach(members, F.col("key"), sources.select("key", "blend")), domains) / tokens
-        whiten = np.linalg.inv(covariance + _RIDGE * np.eye(domains))
-        slack = (np.maximum(present, wanted) / _SMALL_SHARE).clip(np.finfo(float).eps, 1)
+        extent = np.maximum(present, wanted).clip(np.finfo(float).eps)
+        whiten = np.linalg.inv(covariance + np.diag(np.minimum(extent, _RIDGE)))
+        slack = np.minimum(extent / _SMALL_SHARE, 1)
         expected = previous = present * start
         residual = earlier = expected - wanted - now["excess"]
         while max((np.abs(expected - wanted) / slack).max(), now["scaled_miss"]) > tolerance:
@@ -264,9 +266,15 @@ def _with_targets(sources: DataFrame, targets: Targets) -> DataFrame:
 
 
 def _domain_targets(present: np.ndarray, domains: list, targets: Targets) -> np.ndarray:
-    if (weights := targets.domains) is None:
-        weights = dict(zip(domains, np.where(present > _RIDGE, present**targets.flattening, 0), strict=True))
-    return targets.volume * _shares(weights, domains)
+    if targets.domains is not None:
+        return targets.volume * _shares(targets.domains, domains)
+    weights, reach = np.where(present > 0, present**targets.flattening, 0), present * targets.max_rate
+
+    def split(scale: float) -> tuple[int, float, float]:
+        full = weights * scale > reach
+        return full.sum(), reach[full].sum(), weights[~full].sum()
+
+    return np.minimum(weights * _filling_scale(split, targets, "domains"), reach)
 
 
 def _filling_scale(split: Callable[[float], tuple[int, float, float]], targets: Targets, groups: str) -> float:

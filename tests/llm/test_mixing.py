@@ -95,6 +95,16 @@ def test_each_of_many_sources_meets_its_own_target(spark, settings):
     assert rates == pytest.approx({source: scale / size**0.5 for source, size in sizes.items() if size > 16})
 
 
+def test_a_very_rare_domain_is_repeated_as_often_as_allowed(spark, classifier, caplog):
+    rows = [(seed, about(("news", "code")[seed % 2], seed, 5000)) for seed in range(40)] + [(40, "act lex " * 5)]
+    docs = documents(spark, rows).selectExpr("*", "'web' AS source")
+    rated = with_rates(docs, plan_mix(docs, classifier))
+    *common, (_, tokens, rate) = sorted(rows_of(rated, "doc_id", "n_tokens", "rate"))
+    assert tokens / sum(size for _, size, _ in common) < 1e-4 and rate == pytest.approx(4, abs=0.05)
+    assert [own for _, _, own in common] == pytest.approx([1] * 40, abs=0.05)
+    assert "1 of the domains below their flattened share" in caplog.text
+
+
 def test_an_unknown_domain_is_refused(docs, classifier):
     with pytest.raises(ValueError, match="weights must be among"):
         plan_mix(docs, classifier, Targets({"poetry": 1}, FREE))
