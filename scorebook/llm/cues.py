@@ -29,13 +29,14 @@ from scorebook.llm.words import LetterWords
 from scorebook.sources.scratch import Staging
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
+PASSAGES_PER_KIND = 8000
+# The strongest so many candidates make up the lexicon, which every task is sent.
+LEXICON_SIZE = 50_000
 
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
 _PASSAGE_WORDS = 24
 # A cue is at least this many times as common in flagged documents, and occurs in this many of them.
 _MIN_LIFT, _MIN_DOCUMENTS = 8, 3
-# The strongest so many candidates make up the lexicon, which every task is sent.
-_LEXICON_SIZE = 50_000
 
 
 def stems(words: LetterWords) -> tuple[np.ndarray, np.ndarray]:
@@ -48,13 +49,16 @@ def stems(words: LetterWords) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), sizes
 
 
-def mark_passages(sample: DataFrame, staging: Staging, passages_per_kind: int = 8000) -> DataFrame:
+def mark_passages(
+    sample: DataFrame, staging: Staging, passages_per_kind: int = PASSAGES_PER_KIND, lexicon_size: int = LEXICON_SIZE
+) -> DataFrame:
     """Short passages (``text``, ``spans``) of a stored sample of texts with ``label`` 1 (flagged) or 0.
 
     The spans are the cue words of flagged documents. About ``passages_per_kind`` passages have a cue, in whichever
-    kind of document, so that a tagger also sees its harmless uses; as many have none.
+    kind of document, so that a tagger also sees its harmless uses; as many have none. The cues are among the
+    ``lexicon_size`` strongest stems.
     """
-    lexicon = pd.Index(_find_cues(sample, staging))
+    lexicon = pd.Index(_find_cues(sample, staging, lexicon_size))
 
     def cut(batches: Batches) -> Batches:
         for flagged, texts, words in _labelled_words(batches):
@@ -82,7 +86,7 @@ def mark_passages(sample: DataFrame, staging: Staging, passages_per_kind: int =
     return passages.where(uniform("text") * of_its_kind < passages_per_kind).drop("cued")
 
 
-def _find_cues(sample: DataFrame, staging: Staging) -> np.ndarray:
+def _find_cues(sample: DataFrame, staging: Staging, lexicon_size: int) -> np.ndarray:
     """Count all stems, then recount the promising ones by distinct context, so that copied passages count once."""
 
     def count_stems(batches: Batches) -> Batches:
@@ -98,7 +102,7 @@ def _find_cues(sample: DataFrame, staging: Staging) -> np.ndarray:
     if not all(totals.get.values()):
         return np.empty(0, np.int64)
     strength, is_cue = _association(**totals.get)
-    candidates = counts.where(is_cue).orderBy(strength.desc(), "stem").limit(_LEXICON_SIZE).toArrow()
+    candidates = counts.where(is_cue).orderBy(strength.desc(), "stem").limit(lexicon_size).toArrow()
     known, clean = pd.Index(candidates["stem"].to_numpy()), candidates["clean"].to_numpy()
 
     def list_uses(batches: Batches) -> Batches:

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.arrays import Lanes, as_lists, as_structs, owners, per_text, reduce_each, runs, slices
 from scorebook.llm.corpus import with_fields
-from scorebook.llm.cues import SPANS, mark_passages, stems
+from scorebook.llm.cues import LEXICON_SIZE, PASSAGES_PER_KIND, SPANS, mark_passages, stems
 from scorebook.llm.learning import minimise, sample_per_label
 from scorebook.llm.words import LetterWords
 from scorebook.sources.scratch import Staging
 
+MAX_PASSAGES = 20_000
+
 _FEATURE_BITS = 20
 _RIDGE = 0.1
 # Keeps the odds of a tag within what a double can hold.
@@ -94,9 +96,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.assess("text").predicted == 0)
 
 
-def fit_toxicity(examples: DataFrame, label: str = "toxic", texts_per_label: int = 3000) -> ToxicityModel:
+def fit_toxicity(
+    examples: DataFrame,
+    label: str = "toxic",
+    texts_per_label: int = 3000,
+    passages_per_kind: int = PASSAGES_PER_KIND,
+    max_passages: int = MAX_PASSAGES,
+    lexicon_size: int = LEXICON_SIZE,
+) -> ToxicityModel:
     """Learn from documents labelled 1 (toxic) or 0, of which about ``texts_per_label`` each are sampled.
 
+    The field learns from about ``passages_per_kind`` of their passages with a cue and as many without, at most
+    ``max_passages`` in all. The cues are among the ``lexicon_size`` strongest stems.
+
     Rows without label or text are left out. Without both labels nothing is tagged and all texts score alike:
     high if all examples are toxic, else low.
     """
@@ -107,7 +119,7 @@ def fit_toxicity(examples: DataFrame, label: str = "toxic", texts_per_label: int
 
     with Staging() as staging:
         sample = staging.stage(sample)
-        tagger = fit_tagger(mark_passages(sample, staging))
+        tagger = fit_tagger(mark_passages(sample, staging, passages_per_kind, lexicon_size), max_passages)
         tagged = sample.select("label", tagger.tag("text").evidence.alias("evidence"))
         rows = np.array(sorted([row.label, 1.0, *row.evidence] for row in tagged.collect())).reshape(-1, 5)
 
@@ -125,7 +137,7 @@ def fit_toxicity(examples: DataFrame, label: str = "toxic", texts_per_label: int
     return ToxicityModel(tagger, intercept, slopes)
 
 
-def fit_tagger(passages: DataFrame, max_passages: int = 20_000) -> SpanTagger:
+def fit_tagger(passages: DataFrame, max_passages: int = MAX_PASSAGES) -> SpanTagger:
     """Fit the field by maximum likelihood to passages, such as sentences, with ``text`` and toxic ``spans``.
 
     A word is labelled toxic if it starts in a span. At most ``max_passages`` are used, chosen by their hash.

@@ -50,6 +50,15 @@ def test_marginals_equal_those_of_all_taggings(coupling):
     assert lanes.unpack(found[1]) == pytest.approx(marginals)
 
 
+def test_each_bound_on_the_training_data_can_be_set(spark):
+    rows = [(rude(seed, 80), 1) for seed in range(30)] + [(prose(seed, 80), 0) for seed in range(30, 90)]
+    examples = table(spark, "text string, toxic int", rows)
+    whole = fit_toxicity(examples).tagger.weights
+    for bound in ("passages_per_kind", "max_passages"):
+        assert 0 < np.count_nonzero(fit_toxicity(examples, **{bound: 10}).tagger.weights) < np.count_nonzero(whole)
+    assert not np.allclose(fit_toxicity(examples, lexicon_size=1).tagger.weights, whole, atol=0.1)
+
+
 def test_a_tagger_learns_from_marked_spans_that_neighbours_matter(spark):
     passages = [(f"ba grumph face {prose(seed, 5)}", [{"start": 3, "end": 14}]) for seed in range(40)]
     passages += [(f"ba ke face {prose(seed, 5)}", None) for seed in range(80)]
