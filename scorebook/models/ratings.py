@@ -9,8 +9,9 @@ from scorebook.functions.measures import total
 from scorebook.operators.components import connected_components
 from scorebook.operators.linear_system import COUPLINGS_PER_BLOCK, solve
 from scorebook.operators.lookup import Lookup
+from scorebook.operators.skew import SHARES, Crowds, deal, tasks_filled
 from scorebook.plans.lines import with_fixture
-from scorebook.plans.possessions import matchups
+from scorebook.plans.possessions import MATCHUP_COLUMNS, matchups
 from scorebook.season import REGULAR_SEASON
 from scorebook.sources.scratch import materialize, stage
 
@@ -21,6 +22,9 @@ PRIOR_LINES = 200
 # Every player is rated as if they had also played this many possessions at each end without any effect.
 PRIOR_POSSESSIONS = 2000
 
+# Ten players make so many pairs, counting each one with themselves.
+_PAIRS_ON_COURT = 55
+
 
 def _unknown(role: str, id_column: str) -> str:
     """SQL for the name of a team's or player's unknown in one season."""
@@ -102,40 +106,66 @@ def adjusted_plus_minus(
     A possession's points above the season's mean are modelled as its attackers' offence less its defenders' defence,
     and all effects are fitted together by ridge regression. None is off by more than ``tolerance``.
     """
-    met = materialize(matchups(stage(plays)))
+    met = stage(matchups(stage(plays.select(*MATCHUP_COLUMNS))).dropna(subset="season"))
     means = met.groupBy("season").agg(F.expr("sum(pts) / sum(possessions) AS mean_pts"))
     # The logs name no league, so the teams that have met each other stand in for one.
     leagues = connected_components(met.selectExpr("attack.team_id AS a", "defence.team_id AS b").distinct())
     with_mean = Lookup.computed(means, ["season"]).attach(met.selectExpr("*", "attack.team_id AS node"), ["attack"])
-    placed = Lookup.of(leagues.toDF("node", "area"), ["node"]).attach(with_mean, spread_by=["attack", "defence"])
-
-    def listed(side: str, role: str, sign: int) -> str:
-        count = f"size(filter({side}.players, player -> player = id))"
-        return f"transform(array_distinct({side}.players), id -> ('{role}' AS role, id AS id, {sign} * {count} AS n))"
-
-    court = placed.selectExpr(
-        *("season", "area", "possessions", "100 * (pts - possessions * mean_pts) AS excess"),
-        f"concat({listed('attack', 'offence', 1)}, {listed('defence', 'defence', -1)}) AS court",
-    ).withColumn("own", F.explode("court"))
-    products = materialize(
-        court.withColumn("mate", F.explode("court"))
-        .groupBy("season", "own.role", "own.id", F.expr("mate.role AS other_role"), F.expr("mate.id AS other_id"))
-        .agg(F.expr("sum(possessions * own.n * mate.n) AS weight"))
-        .selectExpr("*", f"{_unknown('role', 'id')} AS unknown", f"{_unknown('other_role', 'other_id')} AS other")
-    )
-    diagonals = products.groupBy("season", "role", "id", "unknown").agg(
-        F.expr(f"sum(if(unknown = other, weight, 0)) + {PRIOR_POSSESSIONS} AS diagonal"),
-        F.count("*").alias("coupling_count"),
+    products = stage(_pair_products(with_mean, tasks_filled(met, _PAIRS_ON_COURT)))
+
+    own, mate = _unknown("role", "id"), _unknown("other_role", "other_id")
+    couplings = products.selectExpr(f"least({own}, {mate}) AS unknown", f"greatest({own}, {mate}) AS other", "weight")
+    ends = "inline(array_distinct(array((role AS role, id AS id), (other_role AS role, other_id AS id))))"
+    sums = ("diagonal", "target", "possessions", "coupling_count")
+    by_team = stage(
+        products.withColumn("coupling_count", F.lit(1))
+        .selectExpr("season", "node", ends, *sums)
+        .groupBy("season", "node", "role", "id")
+        .agg(*map(total, sums))
     )
-    targets = court.groupBy("season", "own.role", "own.id").agg(
-        F.expr("sum(excess * own.n) AS target"),
-        F.expr("sum(possessions * abs(own.n)) AS possessions"),
-        F.min("area").alias("area"),
+    equations = (
+        Lookup.of(leagues.toDF("node", "area"), ["node"])
+        .attach(by_team, spread_by=["season", "id"])
+        .groupBy("season", "role", "id")
+        .agg(*map(total, sums), F.min("area").alias("area"))
+        .withColumn("diagonal", F.col("diagonal") + PRIOR_POSSESSIONS)
+        .selectExpr("*", "season AS system", f"{own} AS unknown")
     )
-    equations = targets.join(diagonals, ["season", "role", "id"]).withColumn("system", F.col("season"))
-    solved = solve(equations, products.where("unknown != other"), tolerance, PRIOR_POSSESSIONS, couplings_per_block)
+    solved = solve(equations, couplings, tolerance, PRIOR_POSSESSIONS, couplings_per_block)
     return solved.groupBy("season", F.col("id").alias("player_id")).agg(
         F.expr("sum(if(role = 'offence', possessions, 0)) AS off_possessions"),
         F.expr("sum(if(role = 'defence', possessions, 0)) AS def_possessions"),
         *[F.expr(f"sum(if(role = '{role}', value, 0)) AS {role}") for role in ("offence", "defence")],
     )
+
+
+def _pair_products(met: DataFrame, tasks: int) -> DataFrame:
+    """What the attacks of each team, the ``node``, add to the equations: the ``weight`` of each two players on court.
+
+    A player paired with themselves also has their ``diagonal``, ``target`` and ``possessions``. A team's matchups
+    repeat the same pairs, so they are brought together first, and the pairs are totalled without being shuffled.
+    """
+
+    def listed(side: str, role: str, sign: int) -> str:
+        count = f"size(filter({side}.players, player -> player = id))"
+        return f"transform(array_distinct({side}.players), id -> ('{role}' AS role, id AS id, {sign} * {count} AS n))"
+
+    team = ["season", "node"]
+    share = [*team, "share"]
+    shared = Crowds(met, team).with_shares(met).withColumn("share", F.pmod(F.xxhash64("attack", "defence"), SHARES))
+    court = f"concat({listed('attack', 'offence', 1)}, {listed('defence', 'defence', -1)}) AS court"
+    return (
+        deal(shared, share, tasks)
+        .sortWithinPartitions(*share)
+        .selectExpr(*share, "possessions", "100 * (pts - possessions * mean_pts) AS excess", court)
+        .selectExpr("*", "posexplode(court) AS (own_place, own)")
+        .selectExpr("*", "posexplode(court) AS (mate_place, mate)")
+        .where("own.role < mate.role OR own.role = mate.role AND own.id <= mate.id")
+        .groupBy(*share, "own.role", "own.id", F.expr("mate.role AS other_role"), F.expr("mate.id AS other_id"))
+        .agg(
+            F.expr("sum(possessions * own.n * mate.n) AS weight"),
+            F.expr("sum(possessions * own.n * own.n) FILTER (WHERE own_place = mate_place) AS diagonal"),
+            F.expr("sum(excess * own.n) FILTER (WHERE own_place = mate_place) AS target"),
+            F.expr("sum(possessions * abs(own.n)) FILTER (WHERE own_place = mate_place) AS possessions"),
+        )
+    )

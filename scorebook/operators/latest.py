@@ -6,6 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from scorebook.operators.skew import Crowds, deal, tasks_filled
+
+# Ids that differ only in so many of their lowest bits form a stretch.
+_STRETCH, _STRETCH_BITS = "_stretch", 10
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
@@ -17,3 +23,20 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
     numbered = rows.withColumn("_recency", F.row_number().over(newest_first))
     return numbered.where(f"_recency <= {count}").drop("_recency")
+
+
+def latest_revisions(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row of the highest ``revision``, for a feed in which most keys come once.
+
+    A limit before the shuffle would sort all such rows to drop next to none, so only crowded keys get one; finding
+    them reads the keys. Neighbouring ids go to the same task, as their rows are alike and compress well together.
+    """
+    *leading, last = keys
+    numbered = isinstance(deliveries.schema[last].dataType, IntegralType)
+    rows = deliveries.withColumn(_STRETCH, F.shiftright(last, _STRETCH_BITS) if numbered else F.col(last))
+    stretch = [*leading, _STRETCH]
+    if crowds := Crowds(rows, stretch):
+        ordinary, crowded = crowds.split(rows)
+        rows = ordinary.union(latest_per_key(crowded, keys, ["revision"]))
+    dealt = deal(rows, stretch, tasks_filled(deliveries))
+    return latest_per_key(dealt, [*keys, _STRETCH], ["revision"]).drop(_STRETCH)

@@ -20,6 +20,8 @@ from scorebook.sources.scratch import Staging, materialize
 COUPLINGS_PER_BLOCK = 1_500_000
 MAX_STEPS = 1000
 
+_COUPLINGS_PER_ROW = 1024
+
 
 def solve(
     equations: DataFrame,
@@ -31,9 +33,10 @@ def solve(
     """Add the solution to ``equations`` as ``value``, such that none is off by more than ``max_error``.
 
     ``equations`` has a row per ``unknown`` (a unique text) with its ``diagonal`` entry, its right-hand side
-    ``target`` and its ``coupling_count``. ``couplings`` holds the other entries, in both directions, as
-    ``unknown``, ``other`` and ``weight``. Equations also name their ``system``, which no coupling leaves, and an
-    ``area`` of it, which few do. Areas affect only the speed.
+    ``target`` and its ``coupling_count``. ``couplings`` holds the other entries as ``unknown``, ``other`` and
+    ``weight``. Rows of the same pair add up, and by symmetry only those with ``unknown < other`` are needed or read.
+    Equations also name their ``system``, which no coupling leaves, and an ``area`` of it, which few do. Areas affect
+    only the speed.
 
     ``least_eigenvalue`` is a lower bound on those of the matrix. No error exceeds the residual's length over it,
     and the iteration stops once that is small enough.
@@ -54,13 +57,34 @@ def _deal_into_blocks(equations: DataFrame, couplings_per_block: int) -> DataFra
     return spanning.selectExpr(block, "unknown", "double(diagonal)", "double(target)")
 
 
+def _pack(equations: DataFrame, inner: DataFrame) -> DataFrame:
+    """The couplings within blocks as arrays, since every step has to bring them to their block again.
+
+    ``left`` and ``right`` are positions among the block's unknowns, in the order of their names.
+    """
+
+    def pack_block(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        unknowns = rows.sort_by("unknown")["unknown"].combine_chunks()
+        left, right = (pc.index_in(entries[end], unknowns).to_numpy() for end in ("unknown", "other"))
+        pairs, pair_of_entry = np.unique(left.astype(np.int64) * len(rows) + right, return_inverse=True)
+        left, right = (end.astype(np.int32) for end in np.divmod(pairs, len(rows)))
+        weight = np.bincount(pair_of_entry, entries["weight"].to_numpy()).astype(np.float64)
+        cuts = pa.array([*range(0, len(pairs), _COUPLINGS_PER_ROW), len(pairs)], pa.int32())
+        arrays = [pa.ListArray.from_arrays(cuts, values) for values in (left, right, weight)]
+        return pa.table([pa.repeat(rows["block"][0], len(cuts) - 1), *arrays], ["block", "left", "right", "weight"])
+
+    by_block = equations.groupBy("block").cogroup(inner.select("block", "unknown", "other", "weight").groupBy("block"))
+    return by_block.applyInArrow(pack_block, "block bigint, left array<int>, right array<int>, weight array<double>")
+
+
 def _solve_blocks(state: DataFrame, inner: DataFrame) -> DataFrame:
     """Add each unknown's ``step``: its value by the couplings within its block alone."""
 
     def solve_block(rows: pa.Table, entries: pa.Table) -> pa.Table:
-        unknowns = rows["unknown"].combine_chunks()
-        left, right = (pc.index_in(entries[end], unknowns).to_numpy() for end in ("unknown", "other"))
-        weight, diagonal, residual = (part.to_numpy() for part in (entries["weight"], rows["diagonal"], rows["target"]))
+        rows = rows.sort_by("unknown")
+        left, right, weight = (pc.list_flatten(entries[name]).to_numpy() for name in ("left", "right", "weight"))
+        left, right, weight = np.concatenate([left, right]), np.concatenate([right, left]), np.tile(weight, 2)
+        diagonal, residual = rows["diagonal"].to_numpy(), rows["target"].to_numpy()
         value, direction = np.zeros(len(rows)), residual / diagonal
         energy = first_energy = residual @ direction
         for _ in range(MAX_STEPS + len(rows)):
@@ -74,7 +98,7 @@ def _solve_blocks(state: DataFrame, inner: DataFrame) -> DataFrame:
             direction = residual / diagonal + energy / last_energy * direction
         raise ArithmeticError("a block of the equations is not positive definite")
 
-    by_block = state.groupBy("block").cogroup(inner.select("block", "unknown", "other", "weight").groupBy("block"))
+    by_block = state.groupBy("block").cogroup(inner.groupBy("block"))
     return by_block.applyInArrow(solve_block, state.withColumn("step", F.lit(0.0)).schema.toNullable())
 
 
@@ -87,9 +111,15 @@ def _conjugate_gradients(
     leaves the cluster. ``target`` holds what is still unexplained.
     """
     blocks = Lookup.of(equations.select("unknown", "block"), ["unknown"])
-    one_end = blocks.attach(couplings.selectExpr("unknown", "other", "double(weight)"), spread_by=["other"])
+    one_way = couplings.where("unknown < other").selectExpr("unknown", "other", "double(weight)")
+    one_end = blocks.attach(one_way, spread_by=["other"])
+    if not blocks.small:
+        one_end = staging.stage(one_end)
     placed = staging.stage(blocks.renamed(unknown="other", block="other_block").attach(one_end, spread_by=["unknown"]))
-    inner, crossing = placed.where("block = other_block"), staging.stage(placed.where("block != other_block"))
+    inner = staging.stage(_pack(equations, placed.where("block = other_block")))
+    both_ways = "stack(2, unknown, other, other, unknown) AS (unknown, other)"
+    crossing = placed.where("block != other_block").groupBy("unknown", "other").agg(F.sum("weight").alias("weight"))
+    crossing = staging.stage(crossing.selectExpr(both_ways, "weight"))
 
     state = equations.selectExpr("*", "0D AS value", "0D AS direction", "0D AS direction_product")
     last_energy = length = None

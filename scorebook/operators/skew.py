@@ -1,4 +1,4 @@
-"""Finding the keys that hold more rows than one task should get."""
+"""Keeping tasks small: finding the keys that hold too many rows for one, and using enough of them."""
 
 from __future__ import annotations
 
@@ -14,10 +14,15 @@ from scorebook.sources.literals import literal_table
 CROWDED_KEY_SETTING = "spark.scorebook.crowdedKeyRows"
 CROWDED_KEY_ROWS = 50_000
 
+# A task gets about so many bytes of rows to sort.
+TASK_BYTES_SETTING = "spark.scorebook.taskBytes"
+TASK_BYTES = 64 * 2**20
+
 # The column that says among how many tasks to split a row's key.
 SHARES = "_shares"
 
 _SHARES_PER_PARTITION = 4
+_SORTED_ROW_BYTES, _FIELD_BYTES = 32, 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,6 +30,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_filled(rows: DataFrame, weight: int = 1) -> int:
+    """How many tasks the rows fill if each takes the memory of ``weight`` rows. This counts them."""
+    size = rows.count() * weight * (_SORTED_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
+    return math.ceil(size / int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES))))
+
+
+def deal(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle by ``keys`` into at least so many tasks. Windows and groups within these keys need no further shuffle.
+
+    Adaptive execution sizes tasks by compressed bytes, which gives them too many of the rows that compress well.
+    """
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 class Crowds:
     """The crowded keys of a table, counted once. ``weight`` is how many rows' work each row causes.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from scorebook.functions.measures import or_zero, total
 from scorebook.operators.latest import latest_per_key
 from scorebook.operators.prefix import Aggregates, aggregate_earlier, aggregate_earlier_in_blocks
-from scorebook.operators.skew import Crowds
+from scorebook.operators.skew import Crowds, deal, tasks_filled
 from scorebook.sources.scratch import materialize
 
 _SEGMENT, _BORROWED = "_segment", "_borrowed"
 
+# Given rows, keys and order, adds aggregates over the strictly earlier rows of each key.
+Earlier = Callable[[DataFrame, Sequence[str], Sequence[str], Aggregates], DataFrame]
+
 
 class Timeline:
     """Rows in order of ``keys`` and then ``order``.
@@ -152,3 +155,19 @@ class Timeline:
             .withColumns({_SEGMENT: F.explode("_borrowers"), _BORROWED: F.lit(True)})
             .drop("_borrowers")
         )
+
+
+def within_keys(rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, Earlier], DataFrame]) -> DataFrame:
+    """Apply ``steps`` that never look beyond a key to stored ``rows``, giving them the way to reach earlier rows.
+
+    Ordinary keys are shuffled once for all the steps. Crowded ones get a :class:`Timeline` at each.
+    """
+
+    def in_segments(own: DataFrame, by: Sequence[str], order: Sequence[str], aggregates: Aggregates) -> DataFrame:
+        return Timeline.computed(own, by, order).earlier(aggregates)
+
+    tasks, crowds = tasks_filled(rows), Crowds(rows, keys)
+    if not crowds:
+        return steps(deal(rows, keys, tasks), aggregate_earlier)
+    ordinary, crowded = crowds.split(rows)
+    return steps(deal(ordinary, keys, tasks), aggregate_earlier).unionByName(steps(crowded, in_segments))

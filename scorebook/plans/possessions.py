@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.measures import ratio, total
-from scorebook.operators.latest import latest_per_key
+from scorebook.operators.latest import latest_revisions
 from scorebook.operators.lookup import Lookup
-from scorebook.operators.timeline import Timeline
+from scorebook.operators.timeline import Earlier, Timeline, within_keys
+from scorebook.sources.scratch import stage
 
 # The actions that only the team with the ball can make. Others, such as fouls, say nothing about who has it.
 BALL_ACTIONS = ("two_pointer", "three_pointer", "free_throw", "rebound", "turnover")
 
+# All that `matchups` reads of a play.
+MATCHUP_COLUMNS = ("game_id", "play_number", "season", "period", "team_id", "action", "pts", "on_court")
+
 _GAME, _ORDER = ["game_id"], ["play_number"]
 
 
 def current_plays(deliveries: DataFrame) -> DataFrame:
     """Each play once, at its highest revision."""
-    return latest_per_key(deliveries, [*_GAME, *_ORDER], ["revision"])
+    return latest_revisions(deliveries, [*_GAME, *_ORDER])
 
 
 def with_margins(plays: DataFrame, games: DataFrame) -> DataFrame:
@@ -41,19 +47,20 @@ def with_margins(plays: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
-def possessions(plays: DataFrame) -> DataFrame:
+def possessions(plays: DataFrame, of_last_play: Sequence[str] = ()) -> DataFrame:
     """One row per possession in stored ``plays``: an unbroken run of one team's ball actions in a period.
 
     A rebound that opens a possession is a defensive one. Any other is offensive and lets it go on.
+    ``of_last_play`` names further columns to take from the play that ends it.
     """
     actions = plays.where(F.col("action").isin(*BALL_ACTIONS)).dropna(subset=["team_id", "period"])
     counted = actions.selectExpr(
-        *("game_id", "period", "play_number", "team_id", "pts"),
+        *("game_id", "period", "play_number", "team_id", "pts", *of_last_play),
         "int(action LIKE '%pointer') AS shots",
         *[f"int(action = '{action}') AS {action}s" for action in ("free_throw", "rebound", "turnover")],
     )
-    # The play number alone sets the order; naming rebounds after it only brings that count along in `first`.
-    timeline = Timeline(counted, ["game_id", "period"], ["play_number", "rebounds"])
+    # The play number alone sets the order; naming columns after it only brings them along in `first` and `last`.
+    timeline = Timeline(counted, ["game_id", "period"], ["play_number", "rebounds", *of_last_play])
     return timeline.runs("team_id", ["pts", "shots", "free_throws", "rebounds", "turnovers"]).selectExpr(
         "game_id",
         "period",
@@ -63,6 +70,7 @@ def possessions(plays: DataFrame) -> DataFrame:
         "last.play_number AS last_play",
         *("pts", "shots", "free_throws", "turnovers"),
         "rebounds - first.rebounds AS offensive_rebounds",
+        *[f"last.{name}" for name in of_last_play],
     )
 
 
@@ -76,22 +84,24 @@ def matchups(plays: DataFrame) -> DataFrame:
     lineups = plays.where("action = 'lineup' AND team_id IS NOT NULL").selectExpr(
         *_GAME, *_ORDER, "team_id", f"struct(play_number, struct(team_id, {five} AS players) AS side) AS lineup"
     )
-    # Where the teams take turns, the lineup before is the latest of another team, and stays so until the next turn.
-    lineups = Timeline(lineups, _GAME, _ORDER).earlier({"before": (F.max, F.col("lineup"))})
-    lineups = lineups.withColumn("before", F.expr("if(before.side.team_id != team_id, before, NULL)"))
-
-    ends = possessions(plays).selectExpr(*_GAME, "last_play AS play_number", "team_id", "pts")
-    events = ends.join(plays.select(*_GAME, *_ORDER, "season"), [*_GAME, *_ORDER]).unionByName(lineups, True)
-    latest = {"latest": (F.max, F.col("lineup")), "other": (F.max, F.col("before"))}
-    events = Timeline.computed(events, _GAME, _ORDER).earlier(latest)
-    events = Timeline.computed(events, [*_GAME, "team_id"], _ORDER).earlier({"own": (F.max, F.col("lineup"))})
-    sides = events.where("lineup IS NULL").selectExpr(
-        "season", "pts", "own.side AS attack", "if(latest.side.team_id != team_id, latest.side, other.side) AS defence"
-    )
+    ends = possessions(plays, ["season"]).selectExpr(*_GAME, "last_play AS play_number", "team_id", "pts", "season")
+    events = stage(ends.unionByName(lineups, allowMissingColumns=True).dropna(subset=_GAME))
+    sides = within_keys(events, _GAME, _sides)
     complete = sides.where("attack.players IS NOT NULL AND defence.players IS NOT NULL")
     return complete.groupBy("season", "attack", "defence").agg(F.count("*").alias("possessions"), total("pts"))
 
 
+def _sides(events: DataFrame, earlier: Earlier) -> DataFrame:
+    """The ``attack`` and ``defence`` of each possession, from events that are its end or a ``lineup``."""
+    events = earlier(events, _GAME, _ORDER, {"latest": (F.max, F.col("lineup"))})
+    # Where the teams take turns, the lineup before is the latest of another team, and stays so until the next turn.
+    before = F.expr("if(latest.side.team_id != lineup.side.team_id, latest, NULL)")
+    events = earlier(events, _GAME, _ORDER, {"other": (F.max, before)})
+    events = events.withColumn("defence", F.expr("if(latest.side.team_id != team_id, latest.side, other.side)"))
+    events = earlier(events.drop("latest", "other"), [*_GAME, "team_id"], _ORDER, {"own": (F.max, F.col("lineup"))})
+    return events.where("lineup IS NULL").selectExpr("season", "pts", "own.side AS attack", "defence")
+
+
 def team_efficiency(by_possession: DataFrame) -> DataFrame:
     """Per game and team: the points scored and allowed per 100 possessions, and how possessions were used."""
     of_game = Window.partitionBy("game_id")

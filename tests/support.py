@@ -82,6 +82,19 @@ def game_log(spark, *lines):
     return feed(spark, "game_log", [LINE_DEFAULTS | {"line_id": n} | line for n, line in enumerate(lines, 1)])
 
 
+def logged_plays(spark, games, plays_per_game=400):
+    """Made-up logs, in which teams 0 and 1 name their lineups and then take turns to shoot."""
+    return spark.range(games * plays_per_game).selectExpr(
+        f"id DIV {plays_per_game} AS game_id",
+        f"int(id % {plays_per_game}) AS play_number",
+        *("1 AS revision", "TIMESTAMP_NTZ '2025-04-01' AS published_at", "'2024-25' AS season"),
+        *("DATE '2025-02-01' AS game_date", "1 AS period", "play_number AS elapsed_secs"),
+        *("id % 2 AS team_id", "1L AS player_id", "if(play_number < 2, 'lineup', 'two_pointer') AS action"),
+        "if(play_number < 2, 0, 2) AS pts",
+        "if(play_number < 2, sequence(5 * team_id, 5 * team_id + 4), NULL) AS on_court",
+    )
+
+
 def archive(spark, name, *records):
     """Raw records of the stats or profile archive, numbered in order."""
     return feed(spark, name, [{"row_id": n, "season": "2024-25"} | record for n, record in enumerate(records)])
@@ -112,6 +125,26 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+def stages_run(spark, action):
+    """Spark's record of each stage that an action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    finished = [info for info in map(tracker.getStageInfo, numbers) if info and info.numCompletedTasks]
+    return [context._jsc.sc().statusStore().lastStageAttempt(info.stageId) for info in finished]
+
+
+def rows_shuffled(spark, action):
+    """How many rows an action writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_run(spark, action))
+
+
 def _same(left, right, tolerance):
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)

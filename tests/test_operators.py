@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from scorebook.operators.components import connected_components
 from scorebook.operators.concurrency import concurrently
 from scorebook.operators.conform import MissingColumnsError, apply_types, conform
+from scorebook.operators.latest import latest_revisions
 from scorebook.operators.linear_system import solve
 from scorebook.operators.lookup import SMALL_TABLE_SETTING, Lookup, is_small
 from scorebook.operators.merge import count_new_keys, successive_upserts
 from scorebook.operators.neighbours import nearest_neighbours
 from scorebook.operators.overlap import frequent_partners
-from scorebook.operators.skew import Crowds
+from scorebook.operators.skew import CROWDED_KEY_SETTING, Crowds
 from scorebook.schemas import INT, STRING, struct_of
-from tests.support import ordered, plan_of, rows_of, table, using
+from tests.support import ordered, plan_of, rows_of, rows_shuffled, table, using
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -156,3 +157,27 @@ def test_equations_are_solved_whatever_the_blocks(spark, couplings_per_block):
     values = [value for _, value in rows_of(solved.selectExpr("int(unknown)", "value"))]
     assert np.abs(matrix @ values - targets).max() <= 1e-4
     assert np.abs(values - np.linalg.solve(matrix, targets)).max() <= 2.5e-5
+
+
+def test_couplings_within_blocks_are_not_shuffled_again_at_every_step(spark):
+    area, size = 150, 300
+    pairs = spark.range(size * size).selectExpr(f"id DIV {size} AS a", f"id % {size} AS b")
+    coupled = pairs.where(f"a != b AND (a DIV {area} = b DIV {area} OR a % {area} = b % {area})")
+    couplings = coupled.selectExpr("string(a) AS unknown", "string(b) AS other", "-1D AS weight")
+    equations = spark.range(size).selectExpr(
+        *("'s' AS system", f"id DIV {area} AS area", "string(id) AS unknown", f"{area} AS coupling_count"),
+        *(f"{area} + 4 AS diagonal", f"if(id < {area}, 3, 9) AS target"),
+    )
+    solved = []
+    shuffled = rows_shuffled(spark, lambda: solved.extend(solve(equations, couplings, 1e-6, 4).collect()))
+    assert [row.value - row.area for row in solved] == pytest.approx([1] * size)
+    assert shuffled < area * size
+
+
+def test_latest_revisions_thin_out_a_crowded_key_before_the_shuffle(spark):
+    rows = spark.range(20_000).selectExpr("least(id DIV 2, 2048) - 1024 AS key", "id AS revision")
+    latest = []
+    with using(spark, {CROWDED_KEY_SETTING: "5000"}):
+        shuffled = rows_shuffled(spark, lambda: latest.extend(latest_revisions(rows, ["key"]).collect()))
+    assert ordered(latest) == [(key - 1024, 2 * key + 1) for key in range(2048)] + [(1024, 19_999)]
+    assert shuffled < 5000
