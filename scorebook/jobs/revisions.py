@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.conform import conform
-from scorebook.operators.latest import latest_per_key
+from scorebook.operators.latest import latest_revisions
 from scorebook.operators.lookup import Lookup
 from scorebook.schemas import FEEDS
 from scorebook.sources.scratch import materialize
@@ -41,7 +41,7 @@ def upsert_revisions(delivery: DataFrame, path: str, key: Sequence[str]) -> Vers
     table = VersionedTable(delivery.sparkSession, path)
     delivery = delivery.withColumn("game_month", F.trunc("game_date", "month"))
     base = table.create(delivery.schema, PARTITIONS)
-    incoming = latest_per_key(delivery, key, ["revision"])
+    incoming = latest_revisions(delivery, key)
 
     if base.folders:
         news, superseded = _compare(materialize(incoming), table.read(base), key)
