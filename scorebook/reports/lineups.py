@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from scorebook.functions.measures import ratio, total
-from scorebook.plans.possessions import matchups
+from scorebook.plans.possessions import MATCHUP_COLUMNS, matchups
 from scorebook.sources.scratch import stage
 
 
@@ -14,7 +14,7 @@ def lineup_ratings(plays: DataFrame) -> DataFrame:
     counts = ("off_possessions", "pts_for", "def_possessions", "pts_against")
     both_ends = "stack(2, attack, possessions, pts, 0L, 0L, defence, 0L, 0L, possessions, pts)"
     return (
-        matchups(stage(plays))
+        matchups(stage(plays.select(*MATCHUP_COLUMNS)))
         .selectExpr("season", f"{both_ends} AS (side, {', '.join(counts)})")
         .selectExpr("*", "side.team_id", "array_join(side.players, ',') AS lineup")
         .groupBy("season", "team_id", "lineup")
