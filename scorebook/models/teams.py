@@ -11,7 +11,7 @@ from scorebook.functions.measures import or_zero
 from scorebook.models.fitting import Fitted, fit_probability
 from scorebook.operators.lookup import Lookup
 from scorebook.plans.possessions import with_margins
-from scorebook.sources.scratch import materialize
+from scorebook.sources.scratch import materialize, stage
 
 GAME_SECONDS, PERIOD_SECONDS = 2880, 720
 # Form looks back so many days, as if the team had also drawn a few games. No margin counts for more than a rout's.
@@ -44,8 +44,9 @@ def forecast_wins(plays: DataFrame, games: DataFrame, cutoff: datetime.date) ->
         *("game_id", "home_team_id", "away_team_id", "game_date"),
         *("home_pts > away_pts AS home_won", "home_form - away_form AS form"),
     )
-    scores = plays.select("game_id", "play_number", "period", "elapsed_secs", "team_id", "pts")
-    rows = materialize(with_margins(scores, materialize(fixtures)))
+    scores = stage(plays.select("game_id", "play_number", "period", "elapsed_secs", "team_id", "pts"))
+    state = ("game_id", "play_number", "game_date", "period", "clock", "home_margin", "form", "home_won")
+    rows = materialize(with_margins(scores, materialize(fixtures)).select(*state))
 
     played = f"least(greatest(clock, (period - 1D) * {PERIOD_SECONDS}, 0), {GAME_SECONDS})"
     # A few seconds are added, as a last shot can still change the result.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.measures import ratio, total
 from scorebook.operators.latest import latest_revisions
-from scorebook.operators.lookup import Lookup
+from scorebook.operators.lookup import is_small
 from scorebook.operators.timeline import Earlier, Timeline, within_keys
 from scorebook.sources.scratch import stage
 
@@ -28,23 +28,26 @@ def current_plays(deliveries: DataFrame) -> DataFrame:
 
 
 def with_margins(plays: DataFrame, games: DataFrame) -> DataFrame:
-    """The current plays of the listed games, with the further columns of ``games`` and the state after each.
+    """The stored current plays of the listed games, with the further columns of ``games`` and the state after each.
 
     ``home_pts`` and ``away_pts`` are what the play scores, ``home_margin`` is the home team's lead after it, and
     ``clock`` is the latest playing time logged so far.
     """
-    listed = Lookup.of(games, _GAME).attach(plays, how="inner")
-    scored = listed.selectExpr(
-        "*",
-        "if(team_id = home_team_id, coalesce(pts, 0), 0L) AS home_pts",
-        "if(team_id = away_team_id AND team_id != home_team_id, coalesce(pts, 0), 0L) AS away_pts",
-    )
-    swing = F.col("home_pts") - F.col("away_pts")
-    so_far = {"home_margin": (F.sum, swing), "clock": (F.max, F.col("elapsed_secs"))}
-    earlier = Timeline.computed(scored, _GAME, _ORDER).earlier(so_far)
-    return earlier.withColumns(
-        {"home_margin": F.coalesce("home_margin", F.lit(0)) + swing, "clock": F.greatest("clock", "elapsed_secs")}
-    )
+    fixtures = F.broadcast(games) if is_small(games) else games
+
+    def margins(own: DataFrame, earlier: Earlier) -> DataFrame:
+        scored = own.join(fixtures, _GAME).selectExpr(
+            "*",
+            "if(team_id = home_team_id, coalesce(pts, 0), 0L) AS home_pts",
+            "if(team_id = away_team_id AND team_id != home_team_id, coalesce(pts, 0), 0L) AS away_pts",
+        )
+        swing = F.col("home_pts") - F.col("away_pts")
+        so_far = {"home_margin": (F.sum, swing), "clock": (F.max, F.col("elapsed_secs"))}
+        return earlier(scored, _GAME, _ORDER, so_far).withColumns(
+            {"home_margin": F.coalesce("home_margin", F.lit(0)) + swing, "clock": F.greatest("clock", "elapsed_secs")}
+        )
+
+    return within_keys(plays, _GAME, margins)
 
 
 def possessions(plays: DataFrame, of_last_play: Sequence[str] = ()) -> DataFrame:

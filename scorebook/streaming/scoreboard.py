@@ -55,7 +55,7 @@ class LiveScores(StreamJob):
 
 
 def _scoreboard(plays: DataFrame, games: DataFrame) -> DataFrame:
-    margins = materialize(with_margins(plays, games))
+    margins = materialize(with_margins(materialize(plays), games))
     leads = margins.where("home_margin != 0").selectExpr("game_id", "play_number", "home_margin > 0 AS home_leads")
     spells = Timeline(leads, ["game_id"], ["play_number"]).runs("home_leads", [])
     changes = spells.groupBy("game_id").agg(F.count("previous_label").alias("lead_changes"))
