@@ -26,8 +26,9 @@ from scorebook.models.teams import with_team_form
 from scorebook.operators.concurrency import concurrently
 from scorebook.operators.latest import latest_per_key
 from scorebook.operators.lookup import Lookup
+from scorebook.operators.skew import deal, tasks_filled
 from scorebook.plans.injuries import AVAILABLE, INJURED, read_statuses
-from scorebook.sources.scratch import materialize
+from scorebook.sources.scratch import stage
 
 # The share of free throws that end a possession, as usually assumed when possessions are not logged.
 POSSESSIONS_PER_FREE_THROW = 0.44
@@ -36,6 +37,11 @@ RECENT_GAMES = 5
 # All-clears go missing, so a report loses half its weight in this many days.
 REPORT_HALF_LIFE = 7
 
+# Player and season as one struct, in which null joins with null.
+_PLAYER_SEASON = "player_season"
+# With its share of the calendars and the call-ups made of it, an appearance takes about the memory of so many.
+_ROWS_PER_APPEARANCE = 3
+
 
 def forecast_availability(lines: DataFrame, games: DataFrame, reports: DataFrame, cutoff: datetime.date) -> Fitted:
     """For each game day after ``cutoff``, the chance that each of the team's players plays, and their points.
@@ -44,7 +50,7 @@ def forecast_availability(lines: DataFrame, games: DataFrame, reports: DataFrame
     the chance that they sit out. ``played`` and ``actual_pts`` are null for a game without a result. Both
     models are fitted to the days through ``cutoff``, and a row's features come from earlier days only.
     """
-    rows = materialize(_with_reports(_with_absences(_call_ups(lines, games)), reports))
+    rows = stage(_with_absences(_with_reports(_call_ups(lines, games, reports))).drop(_PLAYER_SEASON))
     training = rows.where((F.col("game_date") <= cutoff) & F.isnotnull("played"))
 
     is_out = "int(games_missed > 0)"
@@ -80,15 +86,11 @@ def forecast_availability(lines: DataFrame, games: DataFrame, reports: DataFrame
 
 
 def _by_day() -> WindowSpec:
-    return Window.partitionBy("player_id", "season").orderBy("game_date")
-
+    return Window.partitionBy(_PLAYER_SEASON).orderBy("game_date")
 
-def _call_ups(lines: DataFrame, games: DataFrame) -> DataFrame:
-    """One row per player and game day of their team, with their form as of their last appearance before it.
 
-    A team's game days travel as one list, which the calendar bounds however many games it has. Each
-    appearance takes the days up to the player's next one.
-    """
+def _calendars(games: DataFrame) -> Lookup:
+    """Each team's game days of a season as one list, which the calendar bounds however many games it has."""
     sides = with_team_form(games).selectExpr(
         "season",
         "stack(2, home_team_id, 1, away_form, away_team_id, 0, home_form) AS (team_id, at_home, opponent_form)",
@@ -102,12 +104,29 @@ def _call_ups(lines: DataFrame, games: DataFrame) -> DataFrame:
         .groupBy("season", "team_id")
         .agg(F.collect_list(F.struct("day", "has_result", *fixture)).alias("calendar"))
     )
+    return Lookup.computed(calendars, ["season", "team_id"])
+
+
+def _daily_reports(reports: DataFrame) -> Lookup:
+    """Each player's last report of every day as one list, oldest first."""
+    known = read_statuses(reports).where("fitness IS NOT NULL").withColumn("day", F.to_date("reported_at"))
+    daily = latest_per_key(known, ["player_id", "day"], ["reported_at", "report_id"])
+    listed = F.sort_array(F.collect_list(F.struct("day", "fitness", "expected_return")))
+    return Lookup.computed(daily.groupBy("player_id").agg(listed.alias("reports")), ["player_id"])
+
+
+def _call_ups(lines: DataFrame, games: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per player and game day of their team, with their ``reports`` and their form as of their last appearance.
+
+    Each appearance takes its team's days up to the player's next one. Calendars and reports are brought to each
+    player's season, so the appearances and the rows made of them stay where they are from then on.
+    """
     figures = {
         "scoring": plausible("pts", 0, MOST_POINTS),
         "usage": plausible(f"{POSSESSIONS_PER_FREE_THROW}D * fta + fga + tov", 0, MOST_POINTS),
         "minutes": f"{plausible('secs', 0, MOST_SECONDS)} / 60",
     }
-    appearances = (
+    days = stage(
         lines.where("NOT is_guest")
         .groupBy("player_id", "season", "game_date")
         .agg(
@@ -115,22 +134,34 @@ def _call_ups(lines: DataFrame, games: DataFrame) -> DataFrame:
             F.expr("sum(pts) AS pts"),
             *[F.expr(f"avg({value}) AS {name}") for name, value in figures.items()],
         )
-        .withColumns(
-            {
-                **{name: or_zero(F.avg(name).over(_by_day())) for name in figures},
-                "appearances": F.row_number().over(_by_day()),
-                "next_date": F.lead("game_date").over(_by_day()),
-                "next_pts": F.lead("pts").over(_by_day()),
-            }
-        )
     )
-    until_next = "filter(calendar, entry -> entry.day > game_date AND entry.day <= coalesce(next_date, entry.day))"
+    tasks = tasks_filled(days, _ROWS_PER_APPEARANCE)
+
+    def by_player_season(rows: DataFrame) -> DataFrame:
+        return deal(rows.withColumn(_PLAYER_SEASON, F.struct("player_id", "season")), [_PLAYER_SEASON], tasks)
+
+    memberships = stage(_daily_reports(reports).attach(days.select("player_id", "season", "team_id").distinct()))
+    outlooks = (
+        by_player_season(_calendars(games).attach(memberships, spread_by=["player_id"], how="inner"))
+        .groupBy(_PLAYER_SEASON)
+        .agg(F.collect_list(F.struct("team_id", "calendar")).alias("teams"), F.first("reports").alias("reports"))
+    )
+    appearances = by_player_season(days).withColumns(
+        {
+            **{name: or_zero(F.avg(name).over(_by_day())) for name in figures},
+            "appearances": F.row_number().over(_by_day()),
+            "next_date": F.lead("game_date").over(_by_day()),
+            "next_pts": F.lead("pts").over(_by_day()),
+        }
+    )
+    calendar = "get(filter(teams, team -> team.team_id <=> team_id), 0).calendar"
+    until_next = f"filter({calendar}, entry -> entry.day > game_date AND entry.day <= coalesce(next_date, entry.day))"
     return (
-        Lookup.computed(calendars, ["season", "team_id"])
-        .attach(appearances, spread_by=["player_id", "game_date"], how="inner")
+        appearances.join(outlooks.hint("merge"), _PLAYER_SEASON)
         .selectExpr("*", f"inline({until_next})")
         .selectExpr(
-            *("player_id", "season", "day AS game_date", "team_id", "appearances", *figures, *fixture),
+            *(_PLAYER_SEASON, f"{_PLAYER_SEASON}.*", "day AS game_date", "team_id", "appearances", *figures),
+            *("at_home", "opponent_form", "reports"),
             "CASE WHEN day = next_date THEN true WHEN has_result THEN false END AS played",
             "CASE WHEN day = next_date THEN next_pts WHEN has_result THEN 0 END AS actual_pts",
             "game_date AS last_played",
@@ -141,7 +172,7 @@ def _call_ups(lines: DataFrame, games: DataFrame) -> DataFrame:
 def _with_absences(call_ups: DataFrame) -> DataFrame:
     """Add what earlier game days say: the games missed in a row, the attendance, and the days of rest."""
     earlier = _by_day().rowsBetween(Window.unboundedPreceding, -1)
-    since_last_played = earlier.partitionBy("player_id", "season", "last_played")
+    since_last_played = earlier.partitionBy(_PLAYER_SEASON, "last_played")
 
     def attendance(games: WindowSpec) -> Column:
         return (F.count_if("played").over(games) + 1) / (F.count("played").over(games) + 1.5)
@@ -157,16 +188,11 @@ def _with_absences(call_ups: DataFrame) -> DataFrame:
     )
 
 
-def _with_reports(call_ups: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add what the player's latest report of an earlier day says. Both sides have a row per player and day at most."""
-    known = read_statuses(reports).where("fitness IS NOT NULL").withColumn("game_date", F.to_date("reported_at"))
-    daily = latest_per_key(known, ["player_id", "game_date"], ["reported_at", "report_id"])
-    report = F.struct(F.col("game_date").alias("day"), "fitness", "expected_return").alias("report")
-    events = call_ups.unionByName(daily.select("player_id", "game_date", report), allowMissingColumns=True)
-    so_far = Window.partitionBy("player_id").orderBy("game_date", F.isnotnull("report"))
-    informed = events.withColumn("latest", F.last("report", ignorenulls=True).over(so_far)).where("report IS NULL")
-    return informed.selectExpr(
-        *call_ups.columns,
+def _with_reports(call_ups: DataFrame) -> DataFrame:
+    """Replace the player's ``reports`` by what the latest one of an earlier day says."""
+    latest = "try_element_at(filter(reports, report -> coalesce(report.day < game_date, true)), -1)"
+    return call_ups.withColumn("latest", F.expr(latest)).selectExpr(
+        *call_ups.drop("reports").columns,
         "latest.fitness AS status",
         f"pow(0.5, datediff(game_date, latest.day) / {REPORT_HALF_LIFE}) AS freshness",
         f"coalesce(latest.fitness != '{AVAILABLE}' AND game_date < latest.expected_return, false) AS before_return",
