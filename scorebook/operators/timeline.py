@@ -34,12 +34,13 @@ class Timeline:
         self.keys, self.order = list(keys), list(order)
         self._in_segment = Window.partitionBy(*keys, _SEGMENT).orderBy(*order)
         self._segments = None
+        tasks = tasks_filled(rows)
         if crowds := Crowds(rows, keys):
             rows, crowded = crowds.split(rows)
             # The cuts come from a sample, so they are stored for all later passes to agree on them.
             cut = crowded.repartitionByRange(*keys, *order).withColumn(_SEGMENT, F.spark_partition_id())
             self._segments = materialize(cut).withColumn(_BORROWED, F.lit(False))
-        self._ordinary = rows.withColumns({_SEGMENT: F.lit(0), _BORROWED: F.lit(False)})
+        self._ordinary = deal(rows, keys, tasks).withColumns({_SEGMENT: F.lit(0), _BORROWED: F.lit(False)})
 
     @classmethod
     def computed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
