stream_live_scores: carry only what moves the score

Symptom: Replaying the games of a batch shuffled nearly every play three times: to pick revisions, to follow the margin and to count lead changes.
Evidence: On 7.1 million plays (0.04 GB) these shuffles wrote 110, 111 and 53 MB of 383 MB, although only 2.0 million plays score and the scoreboard never reads the clock.
Fix: The replay leaves out the clock, sums each game's scoreless plays into one row before margins are followed, and counts lead changes only over the plays that put a side ahead.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 923 -> 655 s, shuffle 3.85 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.61 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 258 MB; at 6 GB of input CPU 4209 -> 2825 s, shuffle 23.46 -> 13.48 GB, spill 6.52 -> 5.22 GB, read 2.86 -> 3.41 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 1510 -> 1644 MB; with hot keys, at 1 GB of input CPU 895 -> 712 s, shuffle 3.91 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.66 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 604 -> 282 MB.

@@ -31,7 +31,7 @@ def with_margins(plays: DataFrame, games: DataFrame) -> DataFrame:
     """The stored current plays of the listed games, with the further columns of ``games`` and the state after each.
 
     ``home_pts`` and ``away_pts`` are what the play scores, ``home_margin`` is the home team's lead after it, and
-    ``clock`` is the latest playing time logged so far.
+    ``clock`` is the latest playing time logged so far, if the plays come with their ``elapsed_secs``.
     """
     fixtures = F.broadcast(games) if is_small(games) else games
 
@@ -42,10 +42,12 @@ def with_margins(plays: DataFrame, games: DataFrame) -> DataFrame:
             "if(team_id = away_team_id AND team_id != home_team_id, coalesce(pts, 0), 0L) AS away_pts",
         )
         swing = F.col("home_pts") - F.col("away_pts")
-        so_far = {"home_margin": (F.sum, swing), "clock": (F.max, F.col("elapsed_secs"))}
-        return earlier(scored, _GAME, _ORDER, so_far).withColumns(
-            {"home_margin": F.coalesce("home_margin", F.lit(0)) + swing, "clock": F.greatest("clock", "elapsed_secs")}
-        )
+        so_far = {"home_margin": (F.sum, swing)}
+        after = {"home_margin": F.coalesce("home_margin", F.lit(0)) + swing}
+        if "elapsed_secs" in plays.columns:
+            so_far["clock"] = (F.max, F.col("elapsed_secs"))
+            after["clock"] = F.greatest("clock", "elapsed_secs")
+        return earlier(scored, _GAME, _ORDER, so_far).withColumns(after)
 
     return within_keys(plays, _GAME, margins)
 

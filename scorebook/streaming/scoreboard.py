@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from scorebook.functions.measures import total
+from scorebook.functions.measures import or_zero, total
 from scorebook.operators.timeline import Timeline
 from scorebook.plans.possessions import current_plays, with_margins
 from scorebook.schemas import BIGINT, FEEDS, INT, struct_of
@@ -47,7 +47,8 @@ class LiveScores(StreamJob):
         """Take in one batch of delivered plays."""
         base = self.table.layers.version()
         if not has_batch(base, batch_id):
-            plays = current_plays(self.log.matching(self.log.append(delivery, batch_id), "game_id"))
+            logged = self.log.matching(self.log.append(delivery, batch_id), "game_id")
+            plays = current_plays(logged.drop("elapsed_secs"))
             self.table.upsert(base, _scoreboard(plays, self.games), {"batch_id": batch_id})
 
     def read(self) -> DataFrame:
@@ -55,15 +56,29 @@ class LiveScores(StreamJob):
 
 
 def _scoreboard(plays: DataFrame, games: DataFrame) -> DataFrame:
-    margins = materialize(with_margins(materialize(plays), games))
-    leads = margins.where("home_margin != 0").selectExpr("game_id", "play_number", "home_margin > 0 AS home_leads")
+    margins = materialize(with_margins(materialize(_condensed(plays)), games))
+    # A play after which the same side is still ahead cannot change the lead.
+    ahead = margins.where("home_margin != 0 AND sign(home_margin) != sign(home_margin - home_pts + away_pts)")
+    leads = ahead.selectExpr("game_id", "play_number", "home_margin > 0 AS home_leads")
     spells = Timeline(leads, ["game_id"], ["play_number"]).runs("home_leads", [])
     changes = spells.groupBy("game_id").agg(F.count("previous_label").alias("lead_changes"))
     scores = margins.groupBy("game_id").agg(
-        F.count("*").alias("play_count"),
+        total("play_count"),
         F.max_by("period", "play_number").alias("period"),
         *map(total, ("home_pts", "away_pts")),
         F.expr("greatest(max(home_margin), 0) AS max_home_lead"),
         F.expr("greatest(-min(home_margin), 0) AS max_away_lead"),
     )
     return scores.join(changes, "game_id", "left").fillna({"lead_changes": 0})
+
+
+def _condensed(plays: DataFrame) -> DataFrame:
+    """The plays that score, and one row per game for all others, which move no margin; each with its ``play_count``."""
+    plays, scores = materialize(plays.drop("revision")), or_zero("pts") != 0
+    scoring, scoreless = plays.where(scores), plays.where(~scores)
+    others = scoreless.groupBy("game_id").agg(
+        F.count("*").alias("play_count"),
+        F.max("play_number").alias("play_number"),
+        F.max_by("period", "play_number").alias("period"),
+    )
+    return scoring.withColumn("play_count", F.lit(1)).unionByName(others, allowMissingColumns=True)
