stream_live_scores: log large deliveries without a shuffle

Symptom: Every delivered play was shuffled and sorted only to be appended to the log in few files.
Evidence: On 7.1 million plays (0.04 GB) that shuffle wrote 107 of 219 MB, although the ten reading tasks would make just 19 files between them.
Fix: A batch that comes straight from files is counted by task and part. If its tasks are large and each holds fewer than 32 parts, it is written as it lies, unsorted. Small or scattered batches are gathered as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 923 -> 655 s, shuffle 3.85 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.61 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 258 MB; at 6 GB of input CPU 4209 -> 2825 s, shuffle 23.46 -> 13.48 GB, spill 6.52 -> 5.22 GB, read 2.86 -> 3.41 GB, longest task 31 -> 27 s, peak JVM execution memory of a task 1510 -> 1644 MB; with hot keys, at 1 GB of input CPU 895 -> 712 s, shuffle 3.91 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.66 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 604 -> 282 MB.

@@ -24,6 +24,9 @@ NOTICES = struct_of(
     event_id=STRING, dataset=STRING, object_key=STRING, event_time=TIMESTAMP, run_date=DATE, size_bytes=BIGINT
 )
 
+# Until a task has this many files open, Spark writes its rows without first sorting them by partition.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def has_batch(version: Version, batch_id: int) -> bool:
     """Whether a table already holds a batch. Spark hands the last batch over again after a stop."""
@@ -38,6 +41,8 @@ class BatchLog:
 
     # When a part is spread over this many folders, its small files are rewritten as large ones.
     max_folders = 16
+    # A batch makes few files as it lies if its tasks average this many rows, and each holds fewer parts than this.
+    min_task_rows, max_open_files = 100_000, 32
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, parts: Parts, partition_by: Sequence[str] = ()
@@ -45,15 +50,21 @@ class BatchLog:
         self.table, self.parts = VersionedTable(spark, path), parts
         self.table.create(schema, [*partition_by, PART])
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows and return them as stored; for a repeated batch, return those stored before."""
+    def append(self, rows: DataFrame, batch_id: int, from_files: bool = False) -> DataFrame:
+        """Store a batch's rows and return them as stored; for a repeated batch, return those stored before.
+
+        Rows that come straight ``from_files`` are read once more, and shuffled only if that saves many small files.
+        """
         version = self.table.version()
         if not has_batch(version, batch_id):
             if crowded := version.crowded_partitions(self.max_folders):
                 kept = self.worth_keeping(self.table.read(version, crowded))
                 version = self.table.commit(version, self.parts.placed(version, kept), Change(crowded))
             change = Change((), {"batch_id": batch_id} | self.parts.notes(version))
-            version = self.table.commit(version, self.parts.placed(version, rows), change)
+            if from_files and self._makes_few_files(version, rows):
+                version = self._commit_in_place(version, rows, change)
+            else:
+                version = self.table.commit(version, self.parts.placed(version, rows), change)
         added = set(version.folders) - set(self.table.version(version.number - 1).folders)
         return self.table.read(dataclasses.replace(version, folders=list(added)))
 
@@ -70,6 +81,22 @@ class BatchLog:
         """Those rows of some parts that a rewrite keeps."""
         return rows
 
+    def _makes_few_files(self, version: Version, rows: DataFrame) -> bool:
+        placed = self.parts.assign(version, rows).withColumn("_task", F.spark_partition_id())
+        files = placed.groupBy("_task", *version.partition_by).count()
+        tasks = files.groupBy("_task").agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+        few = (F.avg("rows") >= self.min_task_rows) & (F.max("files") < self.max_open_files)
+        return bool(tasks.agg(few).first()[0])
+
+    def _commit_in_place(self, version: Version, rows: DataFrame, change: Change) -> Version:
+        settings = rows.sparkSession.conf
+        before = settings.get(_OPEN_FILES_SETTING)
+        settings.set(_OPEN_FILES_SETTING, self.max_open_files)
+        try:
+            return self.table.commit(version, self.parts.assign(version, rows), change)
+        finally:
+            settings.set(_OPEN_FILES_SETTING, before)
+
 
 class NoticeLog(BatchLog):
     """Each routed notice once, in a folder for its dataset."""

@@ -47,7 +47,7 @@ class LiveScores(StreamJob):
         """Take in one batch of delivered plays."""
         base = self.table.layers.version()
         if not has_batch(base, batch_id):
-            logged = self.log.matching(self.log.append(delivery, batch_id), "game_id")
+            logged = self.log.matching(self.log.append(delivery, batch_id, from_files=True), "game_id")
             plays = current_plays(logged.drop("elapsed_secs"))
             self.table.upsert(base, _scoreboard(plays, self.games), {"batch_id": batch_id})
 

@@ -1,9 +1,11 @@
 """What it costs to keep the live scoreboard, and what it makes of odd plays. All plays are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from scorebook.sources.parts import ID_RANGE_SETTING
 from scorebook.streaming.scoreboard import LiveScores
-from tests.support import feed, logged_plays, rows_of, stages_run
+from tests.support import feed, logged_plays, rows_of, stages_run, using
 
 
 def scoreboard(spark, folder, game_ids):
@@ -25,6 +27,27 @@ def test_a_replay_shuffles_all_plays_once_and_then_only_those_that_score(spark,
     assert rows_of(scores.read()) == [(game_id, 400, 1, 200, 0, 200, 0, 0) for game_id in range(20)]
 
 
+def test_a_large_delivery_in_order_is_logged_without_a_shuffle_or_a_sort(spark, tmp_path):
+    with using(spark, {ID_RANGE_SETTING: "5"}):
+        scores = scoreboard(spark, tmp_path, range(20))
+    scores.log.min_task_rows = 1000
+    stages = stages_run(spark, lambda: scores.apply(logged_plays(spark, games=20), batch_id=0))
+    [logging] = [stage for stage in stages if stage.outputRecords() == 8000]
+    assert (logging.shuffleReadRecords(), logging.peakExecutionMemory()) == (0, 0)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    scores.apply(plays_of(spark, (7, 2, 2, 1, 0, 3)), batch_id=1)
+    assert rows_of(scores.read(), "play_count", "home_pts") == [(400, 398)] * 19 + [(400, 399)]
+
+
+@pytest.mark.parametrize(("parts", "min_task_rows"), [(2, 100_000), (40, 1000)], ids=["small", "scattered"])
+def test_a_small_or_scattered_delivery_is_logged_in_one_file_per_part(spark, tmp_path, parts, min_task_rows):
+    with using(spark, {ID_RANGE_SETTING: "1"}):
+        log = scoreboard(spark, tmp_path, []).log
+    log.min_task_rows = min_task_rows
+    plays = logged_plays(spark, games=parts).repartition(3)
+    assert len(log.append(plays, batch_id=0, from_files=True).inputFiles()) == parts
+
+
 def test_ties_and_scoreless_plays_change_no_lead_until_they_are_corrected(spark, tmp_path, either_size):
     scores = scoreboard(spark, tmp_path, [1])
     # The home team leads by 2, 2, 0, 0, 2, -1, -1, -1, 1 and then 1 to the end.
