rank_totals: total the lines without player details

Symptom: Ranking shuffled seven times its input, 481 MB for 0.07 GB of game log.
Evidence: Totals were grouped by name, nickname, team and age, which the ranks then drop, so Spark could not prune them. They went through the choice of revisions (286 MB) and the first sum (164 MB), and called for a second sum (15 MB).
Fix: player_totals takes the details that its caller needs. League ranks ask for none, so those columns are never read and the lines are summed in one step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 669 -> 541 s, shuffle 5.68 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.44 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 872 -> 705 MB; at 6 GB of input CPU 2750 -> 2372 s, shuffle 35.76 -> 21.80 GB, spill 13.51 -> 10.38 GB, read 3.73 -> 2.64 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 1040 -> 940 MB; with hot keys, at 1 GB of input CPU 616 -> 600 s, shuffle 5.90 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.44 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 872 -> 705 MB.

@@ -35,17 +35,20 @@ MEASURE_RANKINGS = tuple(Ranking(name, ascending=name in LOWER_IS_BETTER) for na
 SCHEMES_PER_PASS = 10_000
 
 
-def player_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The 29 measures of every player in every ``per`` group, with the details on their latest line.
+def player_totals(
+    lines: DataFrame, per: Sequence[str] = (), details: Sequence[str] = tuple(PLAYER_DETAILS)
+) -> DataFrame:
+    """The 29 measures of every player in every ``per`` group, with the ``details`` on their latest line.
 
     All of it is aggregated before the shuffle, so the id that all guests share costs no more than another.
     Lines are first summed per set of details, which is a hash aggregate; only those few rows are then sorted.
+    Spark cannot prune what it groups by, so ask only for the details that are needed.
     """
     # The day and the line id as one number, since the maximum of a struct would need a sort.
     recency = F.expr(f"unix_date(game_date) * {2**64}BD + line_id")
-    per_details = (
+    sums = (
         lines.withColumn("double_figures", categories_in_double_figures())
-        .groupBy("player_id", *per, *PLAYER_DETAILS)
+        .groupBy("player_id", *per, *details)
         .agg(
             F.max(recency).alias("recency"),
             F.count("*").alias("gp"),
@@ -56,13 +59,14 @@ def player_totals(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
             *map(total, ("secs", *BOX_SCORE_COUNTS)),
         )
     )
-    sums = per_details.groupBy("player_id", *per).agg(
-        F.max_by(F.struct(*PLAYER_DETAILS), "recency").alias("latest"),
-        *map(total, ("gp", "w", "l", "dd2", "td3", "secs", *BOX_SCORE_COUNTS)),
-    )
+    if details:
+        sums = sums.groupBy("player_id", *per).agg(
+            F.max_by(F.struct(*details), "recency").alias("latest"),
+            *map(total, ("gp", "w", "l", "dd2", "td3", "secs", *BOX_SCORE_COUNTS)),
+        )
     percentages = {name: ratio(made, tried, 3) for name, (made, tried) in PERCENTAGE_PARTS.items()}
     derived = {"min": F.col("secs") / 60, "fantasy_pts": fantasy_points(), **percentages}
-    return sums.withColumns(derived).select(*per, "player_id", "latest.*", *MEASURES)
+    return sums.withColumns(derived).select(*per, "player_id", *[f"latest.{name}" for name in details], *MEASURES)
 
 
 def rank_measures(totals: DataFrame) -> DataFrame:
@@ -73,7 +77,7 @@ def rank_measures(totals: DataFrame) -> DataFrame:
 def league_ranks(lines: DataFrame) -> DataFrame:
     """Each player's rank on each of the 29 measures, within every season and league that they played in."""
     league = ["season", "league_id"]
-    totals = materialize(player_totals(lines, league).drop(*PLAYER_DETAILS))
+    totals = materialize(player_totals(lines, league, details=()))
     return ranks_by_group(totals, MEASURE_RANKINGS, ["player_id"], league)
 
 
