injury_spells: look for lines only in a spell's games

Symptom: Counting missed games made the load shuffle five times its input, 377 MB for 0.07 GB, and the shuffle grew faster than the data.
Evidence: Every appearance was shuffled five times, three of them for both teams, to build and join a calendar per team and player (216 MB). Each spell then carried its team's whole calendar through that join (69 MB).
Fix: Spells are joined to their team's games first, so the lines are shuffled once to meet them, and the team's calendar becomes a number before spells move. Beyond four games of a team on one day, games meet their lines first, which keeps a crowded team linear.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 916 -> 569 s, shuffle 3.83 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.32 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 621 -> 237 MB; at 6 GB of input CPU 4096 -> 1871 s, shuffle 25.99 -> 10.56 GB, spill 2.92 -> 0.00 GB, read 1.87 -> 1.89 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1594 -> 405 MB; with hot keys, at 1 GB of input CPU 1028 -> 638 s, shuffle 4.05 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 549 -> 377 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.operators.latest import latest_per_key
@@ -13,6 +13,9 @@ from scorebook.sources.scratch import materialize
 AVAILABLE = "available"
 INJURED = ("out", "doubtful", "questionable", "probable")
 
+# A spell is paired with at most this many of its team's games on a day.
+_PAIRED_GAMES_PER_DAY = 4
+
 
 def read_statuses(deliveries: DataFrame) -> DataFrame:
     """Each report once, with its ``fitness``: the status in lower case and trimmed, or null if it is no known one."""
@@ -46,20 +49,39 @@ def injury_spells(reports: DataFrame, games: DataFrame, lines: DataFrame) -> Dat
 
 
 def _with_games_missed(spells: DataFrame, games: DataFrame, lines: DataFrame) -> DataFrame:
-    """Games travel as counts per day, which the calendar bounds, so no spell is paired with each game of its team."""
-
-    def calendars(rows: DataFrame, keys: list[str], name: str) -> Lookup:
-        days = rows.groupBy(*keys, "game_date").count()
-        return Lookup.computed(days.groupBy(*keys).agg(F.expr(f"collect_list((game_date, count)) AS {name}")), keys)
-
-    def during_spell(calendar: str) -> str:
-        within = "day.game_date >= start_date AND coalesce(day.game_date < end_date, true)"
-        return f"coalesce(aggregate({calendar}, 0L, (games, day) -> games + if({within}, day.count, 0)), 0)"
-
+    """The games held less those played. The former travel as counts per day, which the calendar bounds."""
     sides = games.dropna(subset=["home_pts", "away_pts"]).selectExpr(
         "game_id", "game_date", "explode(array_distinct(array(home_team_id, away_team_id))) AS team_id"
     )
-    appearances = materialize(lines.select("game_id", "player_id").distinct()).join(sides, "game_id")
-    with_held = calendars(sides, ["team_id"], "held").attach(spells, spread_by=["first_report_id"])
-    with_both = calendars(appearances, ["team_id", "player_id"], "played").attach(with_held, ["first_report_id"])
-    return with_both.selectExpr(*spells.columns, f"{during_spell('held')} - {during_spell('played')} AS games_missed")
+    days = sides.groupBy("team_id", "game_date").count()
+    calendars = days.groupBy("team_id").agg(F.expr("collect_list((game_date, count)) AS calendar"))
+    held = f"aggregate(calendar, 0L, (games, day) -> games + if({_during_spell('day.game_date')}, day.count, 0))"
+    with_calendar = Lookup.computed(calendars, ["team_id"]).attach(spells, spread_by=["first_report_id"])
+    with_held = with_calendar.selectExpr(*spells.columns, f"{held} AS held")
+    with_both = Lookup(_games_played(spells, sides, lines), ["first_report_id"], small=False).attach(with_held)
+    return with_both.selectExpr(*spells.columns, "coalesce(held, 0) - coalesce(played, 0) AS games_missed")
+
+
+def _games_played(spells: DataFrame, sides: DataFrame, lines: DataFrame) -> DataFrame:
+    """In how many of its team's games each spell's player still ``played``, if in any.
+
+    Few lines fall into a spell, so spells find their games first, and the lines are shuffled once. For a team with
+    many games a day, such as a placeholder, those pairs would multiply; its further games find their lines first.
+    """
+    of_day = Window.partitionBy("team_id", "game_date").orderBy("game_id")
+    slots = materialize(sides.withColumn("slot", F.row_number().over(of_day)).withColumnRenamed("team_id", "side_id"))
+    is_paired = F.col("slot") <= _PAIRED_GAMES_PER_DAY
+    paired, further = slots.where(is_paired), slots.where(~is_paired)
+    # A spell that ends on its first day holds no game. Of the others, a player has at most one on any day.
+    lasting = spells.where(_during_spell("start_date"))
+    in_spell = F.expr(f"team_id <=> side_id AND {_during_spell('game_date')}")
+    appearances, same_player = lines.selectExpr("game_id", "player_id AS seen_id"), F.expr("player_id <=> seen_id")
+
+    played = lasting.join(paired, in_spell).join(appearances, "game_id").where(same_player)
+    if not further.isEmpty():
+        played = played.unionByName(further.join(appearances, "game_id").join(lasting, in_spell & same_player))
+    return played.groupBy("first_report_id").agg(F.count_distinct("game_date", "slot").alias("played"))
+
+
+def _during_spell(day: str) -> str:
+    return f"{day} >= start_date AND coalesce({day} < end_date, true)"
